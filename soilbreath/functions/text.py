@@ -37,9 +37,17 @@ def loose_name(name: Column) -> Column:
 def parse_number(cell: Column) -> Column:
     """A padded ASCII decimal, NaN or infinity as a double; null for anything else.
 
-    A plain cast would not do: it also accepts Java's forms, such as `1d` and `0x1p3`.
+    A plain cast would also accept Java's forms, such as `1d` and `0x1p3`. It is used only for cells
+    that can't be one of those, which spares nearly all cells the much slower pattern match.
     """
-    return F.regexp_extract(cell, _NUMBER, 1).try_cast("double")
+    text = F.trim(cell)
+    is_plain = (
+        F.ascii(text).between(ord("+"), ord("9"))
+        & F.ascii(F.substring(text, -1, 1)).between(ord("0"), ord("9"))
+        & ~(text.contains("x") | text.contains("X"))
+    )
+    number = F.when(is_plain, text).when(cell.rlike(_NUMBER), F.regexp_extract(cell, _NUMBER, 1))
+    return number.try_cast("double")
 
 
 def parse_integer(cell: Column) -> Column:

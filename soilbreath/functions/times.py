@@ -17,12 +17,14 @@ _MINUTE = "INTERVAL '1' MINUTE"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 _PARTS = {
-    "year": r"(?<year>(?!0000)\d{4})",
-    "month": r"(?<month>0?[1-9]|1[0-2])",
-    "day": r"(?<day>0?[1-9]|[12]\d|3[01])",
-    "hm": r"(?<clock>(?:[01]?\d|2[0-3]):[0-5]\d)",
-    "hms": r"(?<clock>(?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d)",
-    "hms12": r"(?<clock>(?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d) [AaPp][Mm]",
+    "year": r"(?!0000)\d{4}",
+    "month": r"(?:1[0-2]|0?[1-9])",
+    "day": r"\d\d?",
+    "hour": r"\d\d?",
+    "hour12": r"(?:1[0-2]|0?[1-9])",
+    "minute": r"[0-5]\d",
+    "second": r"[0-5]\d",
+    "half": r"[AaPp][Mm]",
 }
 
 
@@ -32,35 +34,52 @@ class TimeFormat(NamedTuple):
     number: int
     layout: str
 
-    def parse(self, text: Column) -> Column:
-        """The time, or null unless the whole text has this layout and is a real date."""
+    def parse(self, column: str) -> Column:
+        """The time in a text column; null unless all of it has this layout and is a real date.
+
+        The text is rearranged into ISO order and cast, which checks the calendar. A look at its
+        first delimiter spares most texts of other layouts the much slower pattern match.
+        """
+        text = f"`{column}`"
+        if self.layout.startswith("{year}"):
+            delimiter = self.layout[len("{year}")]
+            likely = f"instr({text}, '{delimiter}') = 5"
+            iso = f"replace({text}, '{delimiter}', '-')"
+        else:
+            first = f"substring_index({text}, '/', 1)"
+            second = f"substring_index(substring_index({text}, '/', 2), '/', -1)"
+            day, month = (first, second) if self.layout.startswith("{day}") else (second, first)
+            rest = f"substring_index(substring_index({text}, ' ', 2), '/', -1)"
+            likely = f"instr({text}, '/') IN (2, 3)"
+            iso = f"concat(left({rest}, 4), '-', {month}, '-', {day}, substr({rest}, 5))"
+
+        time = f"try_cast({iso} AS TIMESTAMP_NTZ)"
+        if "{half}" in self.layout:
+            likely += f" AND right({text}, 1) IN ('M', 'm')"
+            half_days = f"int(upper(right({text}, 2)) = 'PM') - int(contains({text}, ' 12:'))"
+            time += f" + INTERVAL '12' HOUR * ({half_days})"
         pattern = rf"^{self.layout.format(**_PARTS)}\z"
-        iso_text = F.regexp_replace(text, pattern, "${year}-${month}-${day} ${clock}")
-        time = iso_text.try_cast("timestamp_ntz")
-        if "hms12" in self.layout:
-            half_days = F.upper(text).endswith("PM").cast("int") - text.contains(" 12:").cast("int")
-            time = add_minutes(time, half_days * 720)
-        return F.when(text.rlike(pattern), time)
+        return F.expr(f"CASE WHEN {likely} AND {text} RLIKE r'{pattern}' THEN {time} END")
 
 
 # The supported formats, in order of preference.
 TIME_FORMATS = (
-    TimeFormat(1, "{day}/{month}/{year} {hm}"),
-    TimeFormat(2, "{month}/{day}/{year} {hm}"),
-    TimeFormat(3, "{year}-{month}-{day} {hms}"),
-    TimeFormat(4, "{year}/{month}/{day} {hms}"),
-    TimeFormat(5, "{month}/{day}/{year} {hms12}"),
+    TimeFormat(1, "{day}/{month}/{year} {hour}:{minute}"),
+    TimeFormat(2, "{month}/{day}/{year} {hour}:{minute}"),
+    TimeFormat(3, "{year}-{month}-{day} {hour}:{minute}:{second}"),
+    TimeFormat(4, "{year}/{month}/{day} {hour}:{minute}:{second}"),
+    TimeFormat(5, "{month}/{day}/{year} {hour12}:{minute}:{second} {half}"),
 )
 
 
-def parse_time(text: Column, format_no: Column) -> Column:
-    """The time under the format with the given number."""
-    return F.coalesce(*[F.when(format_no == f.number, f.parse(text)) for f in TIME_FORMATS])
+def parse_time(column: str, format_no: Column) -> Column:
+    """The time in a text column, under the format with the given number."""
+    return F.coalesce(*[F.when(format_no == f.number, f.parse(column)) for f in TIME_FORMATS])
 
 
-def is_time(text: Column) -> Column:
-    """Whether any supported format fits the text."""
-    return F.coalesce(*[f.parse(text) for f in TIME_FORMATS]).isNotNull()
+def is_time(column: str) -> Column:
+    """Whether any supported format fits the text in a column."""
+    return F.coalesce(*[f.parse(column) for f in reversed(TIME_FORMATS)]).isNotNull()
 
 
 def add_minutes(time: Column, minutes: Column | int) -> Column:

@@ -23,7 +23,19 @@ PROPOSED = [*SCHEDULE, "blank_mode", "blank_index"]
 
 # The air changes over in about this many minutes after a switch.
 _SWITCH_MINUTES = 2
-_FEATURES = ["switch_fit", "switch_margin", "level_fit", "level_margin", "one_sample", "log_share"]
+_NOISE_FLOOR = 0.01
+
+# The first four features say how far a schedule falls behind the run's best one, in log units.
+_FEATURES = [
+    "switches",
+    "weakest_switch",
+    "steadiness",
+    "repetition",
+    "one_sample",
+    "log_samples",
+    "log_share",
+]
+_NO_EVIDENCE = -2.0
 
 
 def infer_run_schedule(readings: DataFrame, runs: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -42,7 +54,7 @@ def infer_run_schedule(readings: DataFrame, runs: DataFrame, min_share: float =
         "label", F.struct(*SCHEDULE) == F.col("stored")
     )
     score = fit_classifier(examples, _FEATURES, penalty=1e-4).probability()
-    best = F.max(F.struct(score.alias("score"), "switch_fit", *SCHEDULE))
+    best = F.max(F.struct(score.alias("score"), "switches", *SCHEDULE))
     schedules = materialize(
         evidence.groupBy("run_id").agg(
             *[best[name].alias(name) for name in SCHEDULE],
@@ -133,41 +145,51 @@ def _place_on_schedule(minutes: DataFrame) -> DataFrame:
 
 
 def _weigh_schedules(signal: DataFrame, schedules: Column) -> DataFrame:
-    """Per run and schedule: do steps fall on its switches, and do its samples keep their levels?"""
+    """The `_FEATURES` of each run under each schedule.
+
+    Under the right one the steps fall on the switches, each slot is steady once it has settled, and
+    each sample returns to its level of the cycle before.
+    """
     level = F.when(F.col("settled"), F.col("blankness"))
-    switch_step = F.when(F.col("into_slot") == 1, F.col("step"))
-    samples = (
+    series = ["run_id", *SCHEDULE, "share", "sample"]
+    slots = (
         _place_on_schedule(signal.withColumn("all", schedules).select("*", F.inline("all")))
-        .groupBy("run_id", *SCHEDULE, "share", "sample")
+        .groupBy(*series, "cycle")
+        .agg(
+            F.avg(level).alias("level"),
+            F.avg(F.when(F.col("into_slot") == 1, F.col("step"))).alias("switch_step"),
+            F.avg(F.when(F.col("settled"), F.col("step"))).alias("later_step"),
+        )
+    )
+
+    def log(value: Column) -> Column:
+        return F.log(value + _NOISE_FLOOR)
+
+    samples = (
+        with_previous(slots, series, "cycle", ["level"])
+        .groupBy(series)
         .agg(
-            F.count(level).alias("n"),
-            F.sum(level).alias("total"),
-            F.sum(level**2).alias("squares"),
-            F.count("step").alias("n_steps"),
-            F.sum("step").alias("steps"),
-            F.count(switch_step).alias("n_switches"),
-            F.sum(switch_step).alias("switch_steps"),
+            log(F.avg("switch_step")).alias("switch"),
+            F.avg("later_step").alias("later_step"),
+            F.avg(log(F.abs(F.col("level") - F.col("previous_level")))).alias("change"),
         )
     )
-    n, total, squares = F.sum("n"), F.sum("total"), F.sum("squares")
-    within = squares - F.sum(F.try_divide(F.col("total") ** 2, "n"))
-    overall = squares - F.try_divide(total**2, n)
-    unexplained = F.try_divide(within * (n - 1), overall * (n - F.count_if(F.col("n") > 0)))
-    switch_share = F.try_divide(F.sum("n_switches"), F.sum("n_steps"))
-    step_share = F.try_divide(F.sum("switch_steps"), F.sum("steps"))
     run = Window.partitionBy("run_id")
+    merits = {
+        "switches": F.avg("switch"),
+        "weakest_switch": F.min("switch"),
+        "steadiness": -log(F.avg("later_step")),
+        "repetition": -F.avg("change"),
+    }
     return (
         samples.groupBy("run_id", *SCHEDULE, "share")
-        .agg(
-            F.try_divide(step_share - switch_share, F.sqrt(switch_share)).alias("switch_fit"),
-            F.greatest(1 - unexplained, F.lit(0.0)).alias("level_fit"),
-        )
-        .fillna(0.0)
+        .agg(*[merit.alias(name) for name, merit in merits.items()])
+        .withColumns({name: F.col(name) - F.max(name).over(run) for name in merits})
+        .fillna(_NO_EVIDENCE, list(merits))
         .withColumns(
             {
-                "switch_margin": F.col("switch_fit") - F.max("switch_fit").over(run),
-                "level_margin": F.col("level_fit") - F.max("level_fit").over(run),
                 "one_sample": (F.col("samples_per_cycle") == 1).cast("double"),
+                "log_samples": F.log("samples_per_cycle"),
                 "log_share": F.log("share"),
             }
         )

@@ -25,11 +25,10 @@ def mark_blanks(labelled: DataFrame) -> DataFrame:
     )
 
 
-def attach_blank(rows: DataFrame, blank_means: DataFrame, position: str) -> DataFrame:
-    """Keep the rows that aren't blank and add their blank's figures, all null without one.
+def attach_blank(slots: DataFrame, blank_means: DataFrame) -> DataFrame:
+    """Keep the slots that aren't blank and add their blank's figures, all null without one.
 
-    These are `flux_blank_avg`, `flux_blank_std`, `blank_n_rows` and `blank_n_values`. `position`
-    spreads the rows that share a blank: `seq` for readings, `cycle` for slots.
+    These are `flux_blank_avg`, `flux_blank_std`, `blank_n_rows` and `blank_n_values`.
     """
     blanks = blank_means.select(
         "run_id",
@@ -41,7 +40,7 @@ def attach_blank(rows: DataFrame, blank_means: DataFrame, position: str) -> Data
         "flux_blank_std",
     )
     keys = ["run_id", "blank_cycle", "gas"]
-    return join_lookup(rows.where("NOT is_blank"), blanks, keys, position, "left")
+    return join_lookup(slots.where("NOT is_blank"), blanks, keys, "cycle", "left")
 
 
 def subtract_blank(rows: DataFrame) -> DataFrame:

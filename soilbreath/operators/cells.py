@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from soilbreath.functions.numbers import moles_per_litre, once
 from soilbreath.functions.text import null_if_empty, parse_number, split_fields, strip
 from soilbreath.gases import UNIT_MARKERS, UNIT_SCALES
+from soilbreath.operators.flux import attach_molar_mass, flux_of
 from soilbreath.scale.salting import join_lookup
 
 
@@ -96,20 +97,28 @@ def cell_concentration(cell: Column, scale: Column) -> Column:
     return moles_per_litre(parse_number(cell), scale)
 
 
-def packed_concentrations() -> Column:
-    """A data line's `channels` as an array of `column_no`, `gas` and `concentration`."""
+def weigh_channels(logs: DataFrame, gas_masses: DataFrame) -> DataFrame:
+    """Add `molar_mass` to each log's `channels`. Those without a mass, and logs without any, go."""
+    rest = logs.drop("channels").columns
+    channel = F.struct("column_no", "gas", "scale", "molar_mass")
+    return (
+        attach_molar_mass(logs.select(*rest, F.inline("channels")), gas_masses, "run_id")
+        .groupBy(rest)
+        .agg(F.sort_array(F.collect_list(channel)).alias("channels"))
+    )
+
+
+def packed_fluxes() -> Column:
+    """A data line's weighed `channels` as an array of `gas` and `flux`, in column order."""
 
     def read(fields: Column, channel: Column) -> Column:
-        cell = F.get(fields, channel["column_no"])
-        return F.struct(
-            channel["column_no"].alias("column_no"),
-            channel["gas"].alias("gas"),
-            cell_concentration(cell, channel["scale"]).alias("concentration"),
-        )
+        concentration = cell_concentration(F.get(fields, channel["column_no"]), channel["scale"])
+        flux = flux_of(concentration, channel["molar_mass"])
+        return F.struct(channel["gas"].alias("gas"), flux.alias("flux"))
 
     return once(line_fields(), lambda fields: F.transform("channels", lambda c: read(fields, c)))
 
 
-def unpack_concentrations(readings: DataFrame) -> DataFrame:
-    """One row per reading and entry of its `concentrations` array."""
-    return readings.select("*", F.inline("concentrations")).drop("concentrations")
+def unpack_fluxes(readings: DataFrame) -> DataFrame:
+    """One row per reading and entry of its `fluxes` array."""
+    return readings.select("*", F.inline("fluxes")).drop("fluxes")

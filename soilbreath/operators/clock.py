@@ -19,7 +19,7 @@ def with_time_text(rows: DataFrame) -> DataFrame:
 
 def with_datetime(rows: DataFrame) -> DataFrame:
     """Add `datetime` to data lines that carry their log's `format_no`."""
-    parsed = parse_time(F.col("time_text"), F.col("format_no"))
+    parsed = parse_time("time_text", F.col("format_no"))
     return with_time_text(rows).withColumn("datetime", parsed).drop("time_text")
 
 
@@ -31,7 +31,7 @@ def try_time_formats(rows: DataFrame) -> DataFrame:
     wrong way round jumps by a month at midnight, which is what rules it out. `orders_differ` tells
     whether day-first and month-first give different times anywhere.
     """
-    times = {f"time_{f.number}": f.parse(F.col("time_text")) for f in TIME_FORMATS}
+    times = {f"time_{f.number}": f.parse("time_text") for f in TIME_FORMATS}
     parsed = with_time_text(rows).select(
         "run_id",
         "line_no",

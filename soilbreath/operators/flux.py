@@ -1,6 +1,6 @@
 """From concentrations in a flow-through chamber to fluxes from its soil."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soilbreath.scale.salting import join_lookup
@@ -8,14 +8,18 @@ from soilbreath.scale.salting import join_lookup
 NANOGRAMS_PER_GRAM = 1e9
 
 
-def attach_molar_mass(concentrations: DataFrame, gas_masses: DataFrame) -> DataFrame:
+def attach_molar_mass(rows: DataFrame, gas_masses: DataFrame, position: str = "seq") -> DataFrame:
     """Add each gas's `molar_mass`. Gases that have none are dropped."""
-    return join_lookup(concentrations, gas_masses.select("gas", "molar_mass"), ["gas"], "seq")
+    return join_lookup(rows, gas_masses.select("gas", "molar_mass"), ["gas"], position)
+
+
+def flux_of(concentration: Column, molar_mass: Column) -> Column:
+    """The flux in ng per square metre and minute, under the row's own flow and soil area."""
+    moles = concentration * F.col("flow_rate") / F.col("soil_surface_area")
+    return moles * molar_mass * NANOGRAMS_PER_GRAM
 
 
 def with_flux(weighed: DataFrame) -> DataFrame:
-    """Turn `concentration` and `molar_mass` into `flux`, in ng per square metre and minute."""
-    moles = F.col("concentration") * F.col("flow_rate") / F.col("soil_surface_area")
-    return weighed.withColumn("flux", moles * F.col("molar_mass") * NANOGRAMS_PER_GRAM).drop(
-        "concentration", "molar_mass"
-    )
+    """Turn `concentration` and `molar_mass` into `flux`."""
+    flux = flux_of(F.col("concentration"), F.col("molar_mass"))
+    return weighed.withColumn("flux", flux).drop("concentration", "molar_mass")

@@ -47,7 +47,7 @@ def find_data_starts(lines: DataFrame) -> DataFrame:
     probed = lines.withColumn("leading", leading).select(
         "run_id",
         "line_no",
-        is_time(F.col("leading")).alias("timed"),
+        is_time("leading").alias("timed"),
         F.substring(text, F.length("leading") + 1, 1).alias("ended_by"),
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from soilbreath.functions.text import null_if_empty, parse_integer, parse_number
 from soilbreath.functions.times import iso_text, period_number
 from soilbreath.operators.schedule import SLOT
-from soilbreath.operators.statistics import METRICS
+from soilbreath.operators.statistics import METRICS, SLOT_FIGURES
 from soilbreath.scale.ordering import with_preceding, with_row_number
 from soilbreath.scale.salting import join_lookup
 from soilbreath.scale.scratch import materialize
@@ -82,29 +82,43 @@ def report_name(file_name: Column, sample: Column) -> Column:
     return F.concat(stem, F.lit("_"), sample.cast("string"), F.lit("_out.csv"))
 
 
-def report_headers(reported: DataFrame) -> DataFrame:
-    """The `header_text` of each report, naming its log's gases in the log's column order."""
-    gases = F.sort_array(F.collect_list(F.struct("column_no", "gas")))["gas"]
+def report_headers(shown: DataFrame) -> DataFrame:
+    """The `header_text` of each report, naming the gases in its readings' `fluxes` array."""
 
     def names(metric: str) -> Column:
-        return F.transform(gases, lambda gas: F.concat(gas, F.lit(f"_{metric}")))
+        return F.transform("gases", lambda gas: F.concat(gas, F.lit(f"_{metric}")))
 
     header = F.concat_ws(",", F.lit(LEADING_COLUMNS), *map(names, METRICS))
-    columns = reported.select(*REPORT, "column_no", "gas").distinct()
-    return columns.groupBy(REPORT).agg(header.alias("header_text"))
+    gases = shown.select(*REPORT, F.col("fluxes.gas").alias("gases")).distinct()
+    return gases.select(*REPORT, header.alias("header_text"))
 
 
-def report_rows(reported: DataFrame) -> DataFrame:
-    """The `line_text` of each report and time, at full precision and with nulls left empty."""
-    texts = [F.coalesce(F.col(m).cast("string"), F.lit("")).alias(m) for m in METRICS]
-    cells = F.sort_array(F.collect_list(F.struct("column_no", *texts)))
-    line = F.concat_ws(
-        ",", "cycle", "sample", iso_text(F.col("datetime")), *[f"cells.{m}" for m in METRICS]
-    )
-    return (
-        reported.groupBy("run_id", *LEADING_COLUMNS)
-        .agg(cells.alias("cells"))
-        .select("run_id", *LEADING_COLUMNS, line.alias("line_text"))
+def report_rows(shown: DataFrame, slot_figures: DataFrame) -> DataFrame:
+    """The `line_text` of each shown reading, at full precision and with nulls left empty.
+
+    Printing doubles is the costly part, so a slot's figures are printed once for all its lines.
+    """
+
+    def text(value: Column) -> Column:
+        return F.coalesce(value.cast("string"), F.lit(""))
+
+    def printed(_: Column, figures: Column) -> Column:
+        texts = [text(figures[name]).alias(name) for name in SLOT_FIGURES]
+        return F.struct(*texts, figures["flux_blank_avg"].alias("blank"))
+
+    def cells(metric: str) -> Column:
+        def cell(entry: Column) -> Column:
+            figures = F.col("figures")[entry["gas"]]
+            if metric in SLOT_FIGURES:
+                return figures[metric]
+            return text(entry["flux"] if metric == "flux" else entry["flux"] - figures["blank"])
+
+        return F.transform("fluxes", cell)
+
+    line = F.concat_ws(",", "cycle", "sample", iso_text(F.col("datetime")), *map(cells, METRICS))
+    texts = slot_figures.withColumn("figures", F.transform_values("figures", printed))
+    return join_lookup(shown, texts, SLOT, "seq").select(
+        "run_id", *LEADING_COLUMNS, line.alias("line_text")
     )
 
 

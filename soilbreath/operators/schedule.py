@@ -30,13 +30,14 @@ def label_slots(readings: DataFrame) -> DataFrame:
     switches = floor_quotient(F.col("elapsed_minutes"), F.col("minutes_per_sample"))
     cycles_done = floor_quotient(F.col("switches"), F.col("samples_per_cycle"))
     elapsed = whole_minutes_between(F.col("origin"), F.col("datetime"))
+    # Labels are never null. Saying so keeps Spark from computing them again to filter nulls out.
     return (
         readings.withColumn("elapsed_minutes", elapsed)
         .withColumn("switches", switches)
         .withColumns(
             {
-                "cycle": F.least(cycles_done + 1, "total_cycles"),
-                "sample": F.pmod("switches", "samples_per_cycle") + 1,
+                "cycle": F.coalesce(F.least(cycles_done + 1, "total_cycles"), F.lit(0)),
+                "sample": F.coalesce(F.pmod("switches", "samples_per_cycle") + 1, F.lit(0)),
                 "overrun": cycles_done >= F.col("total_cycles"),
             }
         )

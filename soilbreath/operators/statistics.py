@@ -1,15 +1,17 @@
 """Means, deviations and standard errors of slots and blanks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from soilbreath.functions.numbers import is_finite, steady_avg, steady_std
-from soilbreath.operators.blank import attach_blank, subtract_blank
-from soilbreath.scale.salting import join_lookup
+from soilbreath.operators.blank import attach_blank
 
 SLOT_GAS = ["run_id", "cycle", "sample", "gas"]
 SERIES = ["run_id", "sample", "gas"]
 SLOT_METRICS = ["flux_corrected_avg", "flux_corrected_std", "flux_corrected_sem"]
+SLOT_FIGURES = ["flux_blank_avg", *SLOT_METRICS]
 METRICS = ["flux", "flux_blank_avg", "flux_corrected", *SLOT_METRICS]
 SLOT_COLUMNS = [*SLOT_GAS, "first_datetime", "n_rows", "n_values", *SLOT_METRICS]
 
@@ -58,7 +60,7 @@ def correct_slots(moments: DataFrame) -> DataFrame:
     std = F.when(is_finite(blank), F.col("flux_std")).when(
         blank.isNotNull() & F.col("flux_std").isNotNull(), float("nan")
     )
-    return attach_blank(moments, blank_means(moments), "cycle").withColumns(
+    return attach_blank(moments, blank_means(moments)).withColumns(
         {
             "n_values": F.when(blank.isNull(), 0).otherwise(F.col("n_fluxes")),
             "flux_corrected_avg": F.col("flux_avg") - blank,
@@ -68,10 +70,16 @@ def correct_slots(moments: DataFrame) -> DataFrame:
     )
 
 
-def with_metrics(fluxes: DataFrame, slots: DataFrame) -> DataFrame:
-    """The non-blank fluxes with all six `METRICS`; the slot's three repeat on each of its rows."""
-    figures = slots.select(*SLOT_GAS, "flux_blank_avg", *SLOT_METRICS)
-    return subtract_blank(join_lookup(fluxes.where("NOT is_blank"), figures, SLOT_GAS, "seq"))
+def pack_by_gas(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key with `figures`, a map from each of its gases to the given columns."""
+    entries = F.collect_list(F.struct("gas", F.struct(*columns)))
+    return rows.groupBy(*keys).agg(F.map_from_entries(entries).alias("figures"))
+
+
+def with_own_figures(fluxes: DataFrame) -> DataFrame:
+    """Replace `figures` by the columns that it holds for the row's gas; nulls if it has none."""
+    own = F.try_element_at("figures", "gas")
+    return fluxes.withColumn("figures", own).select("*", "figures.*").drop("figures")
 
 
 def measured_slots(slots: DataFrame) -> DataFrame:

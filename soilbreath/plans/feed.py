@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from soilbreath.operators import feed, schedule
+from soilbreath.operators.flux import attach_molar_mass, with_flux
 from soilbreath.operators.settings import valid_settings
 from soilbreath.plans.flux import FluxPlan
 from soilbreath.scale.salting import join_lookup
@@ -46,9 +47,12 @@ class FeedPlan:
 
     def flux(self, gas_masses: DataFrame, keep_settling: bool = False) -> FluxPlan:
         """The rest of the chain. `keep_settling` serves studies of the settling time itself."""
-        readings = self.marked if keep_settling else self.settled
-        columns = ["measured", *feed.GAS_COLUMNS]
-        return FluxPlan(readings, columns, feed.measured_concentrations, gas_masses)
+
+        def unpivot(readings: DataFrame) -> DataFrame:
+            return with_flux(attach_molar_mass(feed.measured_concentrations(readings), gas_masses))
+
+        chosen = self.marked if keep_settling else self.settled
+        return FluxPlan(chosen, ["measured", *feed.GAS_COLUMNS], unpivot)
 
     def _label(self, readings: DataFrame) -> DataFrame:
         return schedule.label_slots(join_lookup(readings, self.run_facts, ["run_id"], "seq"))

@@ -5,8 +5,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from soilbreath.operators import blank, flux, reports, statistics
-from soilbreath.operators.statistics import SLOT_COLUMNS
+from soilbreath.operators import statistics
+from soilbreath.operators.blank import mark_blanks, subtract_blank
+from soilbreath.operators.reports import first_at_each_time
+from soilbreath.operators.schedule import SLOT
+from soilbreath.scale.salting import join_lookup
 from soilbreath.scale.scratch import materialize
 
 _READING_COLUMNS = ["run_id", "seq", "datetime", "cycle", "sample", "slot_start"]
@@ -16,8 +19,8 @@ _RUN_COLUMNS = ["origin", "flow_rate", "soil_surface_area", "blank_mode", "blank
 class FluxPlan:
     """Fluxes, blanks and statistics of settled readings that carry their run's settings.
 
-    A reading stays one row, with its gases in `gas_columns`, for as long as possible. `unpivot`
-    turns such rows into one row per `gas` with its `concentration`.
+    A reading stays one row, with its gases in `gas_columns`, through every shuffle. Only then does
+    `unpivot` turn it into one row per `gas` with its `flux`.
     """
 
     def __init__(
@@ -25,17 +28,22 @@ class FluxPlan:
         settled: DataFrame,
         gas_columns: Sequence[str],
         unpivot: Callable[[DataFrame], DataFrame],
-        gas_masses: DataFrame,
     ):
-        self._readings = settled.select(*_READING_COLUMNS, *_RUN_COLUMNS, *gas_columns)
+        self._readings = mark_blanks(settled.select(*_READING_COLUMNS, *_RUN_COLUMNS, *gas_columns))
         self._readings_are_stored = False
         self._unpivot = unpivot
-        self._gas_masses = gas_masses
+
+    def store_readings(self) -> "FluxPlan":
+        """Store the settled readings, for callers that pass over them more than once."""
+        if not self._readings_are_stored:
+            self._readings = materialize(self._readings)
+            self._readings_are_stored = True
+        return self
 
     @property
     def fluxes(self) -> DataFrame:
         """One row per reading and gas with its `flux`, blanks included and marked."""
-        return self._fluxes_of(self._readings)
+        return self._unpivot(self._readings)
 
     @property
     def blank_means(self) -> DataFrame:
@@ -45,9 +53,10 @@ class FluxPlan:
     @cached_property
     def corrected(self) -> DataFrame:
         """The non-blank fluxes with `flux_blank_avg` and `flux_corrected`."""
-        self.store_readings()
-        means = materialize(self.blank_means)
-        return blank.subtract_blank(blank.attach_blank(self.fluxes, means, "seq"))
+        readings, keys = self._non_blank_readings, ["run_id", "blank_cycle"]
+        means = self.blank_means.withColumnRenamed("cycle", "blank_cycle")
+        blanks = materialize(statistics.pack_by_gas(means, keys, ["flux_blank_avg"]))
+        return self._correct(readings, blanks, keys)
 
     @cached_property
     def slots(self) -> DataFrame:
@@ -57,32 +66,33 @@ class FluxPlan:
     @property
     def slot_statistics(self) -> DataFrame:
         """Blank-corrected mean, deviation and standard error per run, cycle, sample and gas."""
-        return self.slots.select(SLOT_COLUMNS)
+        return self.slots.select(statistics.SLOT_COLUMNS)
+
+    @cached_property
+    def slot_figures(self) -> DataFrame:
+        """One row per non-blank slot, with its blank mean and statistics by gas."""
+        slots = self.store_readings().slots
+        return materialize(statistics.pack_by_gas(slots, SLOT, statistics.SLOT_FIGURES))
 
     @property
     def metrics(self) -> DataFrame:
         """All six metrics for every non-blank reading and gas."""
-        slots = self._stored_slots
-        return statistics.with_metrics(self.fluxes, slots)
+        return self._correct(self._non_blank_readings, self.slot_figures, SLOT)
+
+    @cached_property
+    def shown(self) -> DataFrame:
+        """The non-blank readings that reports show: the first one at each time."""
+        return materialize(first_at_each_time(self._non_blank_readings))
 
     @property
     def reported(self) -> DataFrame:
-        """The rows of `metrics` that reports show: those of the first reading at each time."""
-        slots = self._stored_slots
-        shown = reports.first_at_each_time(self._readings)
-        return statistics.with_metrics(self._fluxes_of(shown), slots)
+        """The rows of `metrics` for the readings that reports show."""
+        return self._correct(self.shown, self.slot_figures, SLOT)
 
-    def store_readings(self) -> "FluxPlan":
-        """Store the settled readings, for callers that pass over `fluxes` more than once."""
-        if not self._readings_are_stored:
-            self._readings = materialize(self._readings)
-            self._readings_are_stored = True
-        return self
-
-    @cached_property
-    def _stored_slots(self) -> DataFrame:
-        return materialize(self.store_readings().slots.select(*SLOT_COLUMNS, "flux_blank_avg"))
+    @property
+    def _non_blank_readings(self) -> DataFrame:
+        return self.store_readings()._readings.where("NOT is_blank")
 
-    def _fluxes_of(self, readings: DataFrame) -> DataFrame:
-        concentrations = self._unpivot(blank.mark_blanks(readings))
-        return flux.with_flux(flux.attach_molar_mass(concentrations, self._gas_masses))
+    def _correct(self, readings: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+        fluxes = self._unpivot(join_lookup(readings, figures, keys, "seq", "left"))
+        return subtract_blank(statistics.with_own_figures(fluxes))

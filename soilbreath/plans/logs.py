@@ -95,7 +95,8 @@ class LogPlan:
     def flux(self, runs: DataFrame, gas_masses: DataFrame) -> FluxPlan:
         """The rest of the chain, for the readable logs that have valid settings in `runs`."""
         readable = self.profiles.where("error IS NULL")
-        accepted = materialize(readable.join(valid_settings(runs), "run_id"))
+        weighed = cells.weigh_channels(readable, gas_masses)
+        accepted = materialize(weighed.join(valid_settings(runs), "run_id"))
         rows = schedule.label_slots(clock.with_datetime(layout.data_lines(self.lines, accepted)))
         parsed = materialize(
             rows.select(
@@ -104,12 +105,11 @@ class LogPlan:
                 "datetime",
                 "origin",
                 *SETTING_COLUMNS,
-                cells.packed_concentrations().alias("concentrations"),
+                cells.packed_fluxes().alias("fluxes"),
             )
         )
         marked = schedule.mark_settling(parsed.where("datetime IS NOT NULL"))
-        settled = schedule.discard_settling(marked)
-        return FluxPlan(settled, ["concentrations"], cells.unpack_concentrations, gas_masses)
+        return FluxPlan(schedule.discard_settling(marked), ["fluxes"], cells.unpack_fluxes)
 
     def _described_by(self, details: DataFrame) -> DataFrame:
         return materialize(self.data_starts.join(details, "run_id"))

@@ -10,6 +10,11 @@ import re
 from pathlib import Path
 
 
+def sql_names() -> list[str]:
+    """The names of all SQL definitions, which include steps that are not queries themselves."""
+    return sorted(_sql_files())
+
+
 def sql_definition(name: str) -> str:
     """One DuckDB statement over the archive's tables: the named file with the files it builds on."""
     steps: dict[str, str] = {}

@@ -10,7 +10,7 @@ from soilbreath.jobs.validation import screen_logs
 from soilbreath.operators.reports import REPORTED_COLUMNS
 from soilbreath.plans import LogPlan
 from soilbreath.queries.inputs import log_flux_plan, log_plan
-from soilbreath.scale.scratch import materialize, scratch_path
+from soilbreath.scale.scratch import scratch_path
 from soilbreath.sources.archive import Archive
 
 
@@ -63,8 +63,7 @@ def write_sample_reports(
 ) -> DataFrame:
     """Write one CSV report per run and sample, and describe the files as they were written."""
     folder = output_folder or scratch_path(spark)
-    reported = log_flux_plan(spark, data_dir).reported.select(*REPORTED_COLUMNS, "column_no")
-    index = write_reports(materialize(reported), Archive(spark, data_dir)["runs"], folder)
+    index = write_reports(log_flux_plan(spark, data_dir), Archive(spark, data_dir)["runs"], folder)
     return describe_reports(index, folder)
 
 

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from soilbreath.sources.filesystem import TemporaryFolder
+from soilbreath.sources.filesystem import TemporaryFolder, write_splittable
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
@@ -57,5 +57,5 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """
     spark = session or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    write_splittable(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

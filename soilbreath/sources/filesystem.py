@@ -2,7 +2,9 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_ROW_GROUP_BYTES = 8 << 20
 
 
 def _locate(spark: SparkSession, path: str):
@@ -33,6 +35,8 @@ def create_marker(spark: SparkSession, path: str) -> None:
 def read_small_text(spark: SparkSession, path: str) -> str:
     """The UTF-8 text of one small file, such as a config."""
     filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        raise FileNotFoundError(f"no file at {path}")
     stream = filesystem.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
@@ -40,6 +44,11 @@ def read_small_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_splittable(rows: DataFrame, path: str) -> None:
+    """Write a new Parquet folder in small row groups, so that readers can share any one file."""
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+
+
 class TemporaryFolder:
     """A new folder with a random name, removed on request or when the application ends."""
 

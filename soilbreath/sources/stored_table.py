@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from soilbreath.scale.salting import join_lookup
-from soilbreath.sources.filesystem import create_marker, list_names
+from soilbreath.sources.filesystem import create_marker, list_names, write_splittable
 
 
 class _Commit(NamedTuple):
@@ -100,7 +100,7 @@ class StoredTable:
         commit = _Commit(f"{number:010d}", kind, uuid.uuid4().hex[:12], label)
         for part, rows in parts.items():
             numbered = rows.withColumn("_commit", F.lit(number).cast("long"))
-            numbered.write.parquet(f"{self.path}/data/{commit.name}/{part}")
+            write_splittable(numbered, f"{self.path}/data/{commit.name}/{part}")
             self._schemas[part] = numbered.schema
         create_marker(self.spark, f"{self.path}/commits/{commit.name}")
 

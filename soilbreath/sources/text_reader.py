@@ -23,10 +23,15 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     return (
         reader.option("recursiveFileLookup", "true")
         .text(path)
-        .select("_metadata.file_path", "_metadata.file_block_start", "value")
+        .select("_metadata.file_path", "_metadata.file_name", "_metadata.file_block_start", "value")
     )
 
 
+def with_scan_order(scan: DataFrame) -> DataFrame:
+    """Add `scan_order`, which orders the lines within one split of a file."""
+    return scan.withColumn("scan_order", F.monotonically_increasing_id())
+
+
 def number_lines(spark: SparkSession, scan: DataFrame, id_column: str) -> DataFrame:
     """Store a scan as `<id_column>`, `file_name`, `line_no` and `line_text`.
 
@@ -34,20 +39,23 @@ def number_lines(spark: SparkSession, scan: DataFrame, id_column: str) -> DataFr
     hash of its path. `line_no` counts from 0 and keeps the file's order. It skips ahead at each
     split of a large file, so that no split waits for the line count of another.
     """
-    split = Window.partitionBy("file_path", "file_block_start").orderBy("scan_order")
+    split = Window.partitionBy("path_hash", "file_block_start").orderBy("scan_order")
     start = F.col("file_block_start")
     # A line takes at least a byte, and the line at a split's very start belongs to the one before.
     line_no = F.when(start == 0, -1).otherwise(start) + F.row_number().over(split)
-    numbered = scan.withColumn("scan_order", F.monotonically_increasing_id()).select(
-        _file_id(F.col("file_path")).alias(id_column),
-        "file_path",
-        line_no.alias("line_no"),
-        F.col("value").alias("line_text"),
-    )
-    lines = materialize(numbered, spark)
-    _require_one_file_per_id(lines, id_column)
-    file_name = decode_path(F.substring_index("file_path", "/", -1))
-    return lines.select(id_column, file_name.alias("file_name"), "line_no", "line_text")
+    lines = materialize(
+        with_scan_order(scan)
+        .withColumn("path_hash", F.shiftrightunsigned(F.xxhash64("file_path"), 1))
+        .select(
+            F.coalesce(_number_in(F.col("file_name")), "path_hash").alias(id_column),
+            "file_name",
+            line_no.alias("line_no"),
+            F.col("value").alias("line_text"),
+        ),
+        spark,
+    ).withColumn("file_name", decode_name(F.col("file_name")))
+    _require_one_file_per_id(file_names(lines, id_column), id_column)
+    return lines
 
 
 def file_names(lines: DataFrame, id_column: str) -> DataFrame:
@@ -55,25 +63,17 @@ def file_names(lines: DataFrame, id_column: str) -> DataFrame:
     return lines.where("line_no = 0").select(id_column, "file_name")
 
 
-def decode_path(uri: Column) -> Column:
-    """A path from Spark's file metadata, without its percent-encoding."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def decode_name(name: Column) -> Column:
+    """A name from Spark's file metadata, without its percent-encoding."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def _file_id(path: Column) -> Column:
-    name = F.substring_index(path, "/", -1)
+def _number_in(name: Column) -> Column:
     number = F.substring_index(name, ".", 1).try_cast("long")
-    return F.coalesce(F.when(name.rlike(r"^-?\d+(\.\D[^.]*)*\z"), number), F.xxhash64(path))
+    return F.when(name.rlike(r"^-?\d++(?:\.\D[^.]*+)*+\z"), number)
 
 
-def _require_one_file_per_id(lines: DataFrame, id_column: str) -> None:
-    clashes = (
-        lines.where("line_no = 0")
-        .groupBy(id_column)
-        .agg(F.min("file_path").alias("one"), F.max("file_path").alias("other"))
-        .where("one <> other")
-        .take(_CLASHES_SHOWN)
-    )
-    if clashes:
-        pairs = "; ".join(f"{clash.one} and {clash.other}" for clash in clashes)
-        raise ValueError(f"files are named for the same {id_column}: {pairs}")
+def _require_one_file_per_id(files: DataFrame, id_column: str) -> None:
+    if clashes := files.groupBy(id_column).count().where("count > 1").take(_CLASHES_SHOWN):
+        ids = ", ".join(str(clash[id_column]) for clash in clashes)
+        raise ValueError(f"several files are named for the same {id_column}: {ids}")

@@ -20,12 +20,6 @@ _STATE_SETTINGS = {
 }
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
-    """The Parquet files that arrive under a folder, with the schema of the archive table `name`."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **options)
-    return reader.parquet(folder)
-
-
 class StreamJob(ABC):
     """A job that keeps its progress and its tables, `results` among them, in one folder.
 
@@ -33,6 +27,7 @@ class StreamJob(ABC):
     commits that were already made are skipped.
     """
 
+    input_table = "readings"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output_folder: str):
@@ -48,6 +43,14 @@ class StreamJob(ABC):
         """The current results."""
         return self.results.read()
 
+    def watch(self, inbox: str, **options) -> DataFrame:
+        """A stream for `start`: the Parquet files of `input_table` that arrive under a folder.
+
+        Options such as `maxBytesPerTrigger` size its batches.
+        """
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
+        return reader.schema(SCHEMAS[self.input_table]).parquet(inbox)
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume. Without trigger options the query stops once it has caught up."""
         writer = (

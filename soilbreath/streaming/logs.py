@@ -21,18 +21,18 @@ class FinishedLogs(StreamJob):
 
     def __init__(
         self,
+        spark: SparkSession,
         output_folder: str,
         runs: DataFrame,
         gas_headers: DataFrame | None = None,
         gas_masses: DataFrame | None = None,
     ):
-        super().__init__(runs.sparkSession, output_folder)
+        super().__init__(spark, output_folder)
         self._runs, self._gas_headers = runs, gas_headers
         self._gas_masses = gas_masses or default_gas_masses(self.spark)
 
-    def watch(self, drop_folder: str, **options) -> DataFrame:
-        """The stream to pass to `start`. Options such as `maxBytesPerTrigger` size its batches."""
-        return scan_text(self.spark.readStream.options(**options), drop_folder)
+    def watch(self, inbox: str, **options) -> DataFrame:
+        return scan_text(self.spark.readStream.options(**options), inbox)
 
     def land(self, batch: DataFrame) -> DataFrame:
         return number_lines(self.spark, batch, "run_id")
@@ -52,9 +52,12 @@ class GrowingLogs(StreamJob):
     hold, only its new lines are converted; when they change, its stored rows are replaced.
     """
 
+    input_table = "log_lines"
     _PROFILE = ("separator", "first_data_line", "format_no", "channels", "error")
 
-    def __init__(self, spark: SparkSession, output_folder: str, gas_headers: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, output_folder: str, gas_headers: DataFrame | None = None
+    ):
         super().__init__(spark, output_folder)
         self._gas_headers = gas_headers
         self._lines, self._profiles = self.table("lines"), self.table("profiles")

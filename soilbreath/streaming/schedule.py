@@ -8,7 +8,7 @@ look, so that Parquet skips the older ones.
 import functools
 import operator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soilbreath.functions.times import add_minutes
@@ -32,8 +32,10 @@ class LiveSlotStatistics(StreamJob):
     run's origin, brings a new gas or may touch a blank cycle is the whole run redone.
     """
 
-    def __init__(self, output_folder: str, runs: DataFrame, gas_masses: DataFrame):
-        super().__init__(runs.sparkSession, output_folder)
+    def __init__(
+        self, spark: SparkSession, output_folder: str, runs: DataFrame, gas_masses: DataFrame
+    ):
+        super().__init__(spark, output_folder)
         self._settings, self._gas_masses = valid_settings(runs), gas_masses
         self._readings, self._seen = self.table("readings"), self.table("runs_seen")
 
@@ -105,8 +107,8 @@ class LiveSlotStatistics(StreamJob):
 class RunStatusBoard(StreamJob):
     """Keeps one row per run: its latest reading's slot, and 'settling', 'measuring' or 'overrun'."""
 
-    def __init__(self, output_folder: str, runs: DataFrame):
-        super().__init__(runs.sparkSession, output_folder)
+    def __init__(self, spark: SparkSession, output_folder: str, runs: DataFrame):
+        super().__init__(spark, output_folder)
         self._settings = valid_settings(runs)
         self._readings = self.table("readings")
 

@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from soilbreath.sources.archive import SCHEMAS
+from soilbreath.queries import sql_definition
+from soilbreath.sources.archive import SCHEMAS, Archive
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -19,6 +20,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def defined(archive: Archive, name: str) -> pa.Table:
+    """What the SQL definition of this name gives on an archive."""
+    return run_sql(archive.folder, sql_definition(name))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ by summation noise."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

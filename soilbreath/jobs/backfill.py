@@ -57,7 +57,7 @@ class Backfill:
         return self.ledger.read()
 
     def pending_batches(self, n_batches: int) -> Iterator[Batch]:
-        """The unfinished logs, in ranges of `run_id` so that each batch can skip the others' files."""
+        """The unfinished logs, in ranges of `run_id` that the scan can push down."""
         pending, attempt = self._lines.select("run_id").distinct(), 1
         if self.ledger.exists():
             finished = self.ledger.read()
@@ -65,8 +65,8 @@ class Backfill:
             attempt += finished.agg(F.max("attempt")).first()[0] or 0
         pending = materialize(pending)
         for in_range in _id_ranges(pending, n_batches):
-            logs = pending.where(in_range)
-            yield Batch(join_lookup(self._lines.where(in_range), logs, ["run_id"], "line_no"), attempt)
+            lines, logs = self._lines.where(in_range), pending.where(in_range)
+            yield Batch(join_lookup(lines, logs, ["run_id"], "line_no"), attempt)
 
     def write(self, batch: Batch) -> DataFrame:
         """Store a batch's results, and return the ledger entries that would commit it."""

@@ -78,7 +78,8 @@ def _solve_by_joins(edges: DataFrame, tolerance: float) -> DataFrame:
         )
         previous_size = size
         worst, size = nodes.agg(*progress).first()
-        nodes = nodes.withColumn("direction", residual / diagonal + size / previous_size * direction)
+        momentum = size / previous_size
+        nodes = nodes.withColumn("direction", residual / diagonal + momentum * direction)
     return nodes.join(connected_components(edges), "node").selectExpr(
         "node AS analyser_id", "component AS group_id", "n_links", "offset_ppm"
     )

@@ -87,10 +87,11 @@ def _phases_of(cycles: np.ndarray, values: np.ndarray, penalty: float | None) ->
 
 def _segment_long_series(values: DataFrame, limit: int) -> DataFrame:
     step = F.col("value") - F.col("previous_value")
+    penalty = F.log(F.count("*")) * F.avg(step**2)
     whole = materialize(
         with_previous(values, SERIES, "cycle", ["value"])
         .groupBy(SERIES)
-        .agg(F.min("cycle").alias("segment"), (F.log(F.count("*")) * F.avg(step**2)).alias("penalty"))
+        .agg(F.min("cycle").alias("segment"), penalty.alias("penalty"))
     )
     rows, phases = join_lookup(values, whole, SERIES, "cycle"), None
     while rows is not None:

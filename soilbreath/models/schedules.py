@@ -23,19 +23,18 @@ PROPOSED = [*SCHEDULE, "blank_mode", "blank_index"]
 
 # The air changes over in about this many minutes after a switch.
 _SWITCH_MINUTES = 2
-_NOISE_FLOOR = 0.01
 
-# The first four features say how far a schedule falls behind the run's best one, in log units.
+# Steps below this many deviations are all treated as equally small.
+_NOISE_FLOOR = 0.05
+
 _FEATURES = [
-    "switches",
-    "weakest_switch",
-    "steadiness",
-    "repetition",
+    "pile_up",
+    "pile_up_on_time",
+    "agreement_weight",
+    "agreement",
     "one_sample",
-    "log_samples",
     "log_share",
 ]
-_NO_EVIDENCE = -2.0
 
 
 def infer_run_schedule(readings: DataFrame, runs: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -54,7 +53,7 @@ def infer_run_schedule(readings: DataFrame, runs: DataFrame, min_share: float =
         "label", F.struct(*SCHEDULE) == F.col("stored")
     )
     score = fit_classifier(examples, _FEATURES, penalty=1e-4).probability()
-    best = F.max(F.struct(score.alias("score"), "switches", *SCHEDULE))
+    best = F.max(F.struct(score.alias("score"), "pile_up", *SCHEDULE))
     schedules = materialize(
         evidence.groupBy("run_id").agg(
             *[best[name].alias(name) for name in SCHEDULE],
@@ -63,7 +62,8 @@ def infer_run_schedule(readings: DataFrame, runs: DataFrame, min_share: float =
     )
 
     status = F.when(F.col("valid"), "valid").when(~F.col("valid"), "invalid").otherwise("missing")
-    register = validate_settings(runs).select("run_id", "valid", F.struct(*PROPOSED).alias("stored"))
+    proposed = F.struct(*PROPOSED)
+    register = validate_settings(runs).select("run_id", "valid", proposed.alias("stored"))
     return (
         schedules.join(_locate_blanks(signal, schedules), "run_id", "left")
         .join(register, "run_id", "left")
@@ -72,7 +72,7 @@ def infer_run_schedule(readings: DataFrame, runs: DataFrame, min_share: float =
             status.alias("settings"),
             *PROPOSED,
             "confidence",
-            (F.struct(*PROPOSED) == F.col("stored")).alias("agrees"),
+            (proposed == F.col("stored")).alias("agrees"),
         )
     )
 
@@ -99,7 +99,11 @@ def _standard_scores(readings: DataFrame) -> DataFrame:
 
 
 def _blankness_by_minute(scores: DataFrame, known: DataFrame) -> DataFrame:
-    """All gases as one `blankness` per run and minute, high for the blank, and its `step`."""
+    """All gases as one `blankness` per run and minute, high for the blank.
+
+    Its change since the minute before is given in two forms that damp spikes: a signed `step` and
+    a `log_size`.
+    """
     labelled = mark_blanks(label_slots(join_lookup(scores, known, ["run_id"], "seq")))
     in_blanks = labelled.where("is_blank").agg(*map(F.avg, GAS_COLUMNS)).first()
     # A gas never seen in a blank is taken to be emitted, and so to be low in the blank.
@@ -112,9 +116,11 @@ def _blankness_by_minute(scores: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy("run_id", "minute")
         .agg(F.avg("vote").alias("blankness"))
     )
-    step = F.sqrt(F.abs(F.col("blankness") - F.col("previous_blankness")))
+    change = F.col("blankness") - F.col("previous_blankness")
     return with_previous(minutes, ["run_id"], "minute", ["blankness"]).select(
-        *minutes.columns, step.alias("step")
+        *minutes.columns,
+        (F.signum(change) * F.sqrt(F.abs(change))).alias("step"),
+        F.log(F.abs(change) + _NOISE_FLOOR).alias("log_size"),
     )
 
 
@@ -131,65 +137,61 @@ def _schedules_in_use(known: DataFrame, min_share: float) -> Column:
     )
 
 
-def _place_on_schedule(minutes: DataFrame) -> DataFrame:
-    length, n_samples = F.col("minutes_per_sample"), F.col("samples_per_cycle")
-    switches = quotient(F.col("minute"), length)
-    return minutes.withColumns(
-        {
-            "cycle": quotient(switches, n_samples) + 1,
-            "sample": switches % n_samples + 1,
-            "into_slot": F.col("minute") % length,
-            "settled": F.col("minute") % length >= F.least(F.lit(_SWITCH_MINUTES), length - 1),
-        }
-    )
-
-
 def _weigh_schedules(signal: DataFrame, schedules: Column) -> DataFrame:
     """The `_FEATURES` of each run under each schedule.
 
-    Under the right one the steps fall on the switches, each slot is steady once it has settled, and
-    each sample returns to its level of the cycle before.
+    Folded by the right slot length, large steps pile up in one minute of the slot. Folded by the
+    right cycle length, the steps in each minute also agree in direction. Neither is disturbed by
+    trends, or by a run whose first readings were lost.
     """
-    level = F.when(F.col("settled"), F.col("blankness"))
-    series = ["run_id", *SCHEDULE, "share", "sample"]
-    slots = (
-        _place_on_schedule(signal.withColumn("all", schedules).select("*", F.inline("all")))
-        .groupBy(*series, "cycle")
+    length, n = F.col("minutes_per_sample"), F.col("n")
+    trial = ["run_id", *SCHEDULE, "share"]
+    sample = quotient(F.col("minute"), length) % F.col("samples_per_cycle")
+    slot_minutes = (
+        signal.where("step IS NOT NULL")
+        .withColumn("schedules", schedules)
+        .select("*", F.inline("schedules"))
+        .groupBy(*trial, (F.col("minute") % length).alias("into_slot"), sample)
         .agg(
-            F.avg(level).alias("level"),
-            F.avg(F.when(F.col("into_slot") == 1, F.col("step"))).alias("switch_step"),
-            F.avg(F.when(F.col("settled"), F.col("step"))).alias("later_step"),
+            F.count("*").alias("n"),
+            F.sum("step").alias("total"),
+            F.sum(F.col("step") ** 2).alias("squares"),
+            F.sum("log_size").alias("sizes"),
         )
+        .groupBy(*trial, "into_slot")
+        .agg(
+            F.sum(n).alias("n"),
+            F.sum(n * (n - 1.0)).alias("pairs"),
+            F.sum(F.col("total") ** 2 - F.col("squares")).alias("products"),
+            F.sum("squares").alias("squares"),
+            F.sum("sizes").alias("sizes"),
+        )
+        .repartition("run_id")
     )
+    whole, run = Window.partitionBy(trial), Window.partitionBy("run_id")
+    excess = (F.col("sizes") - n * F.sum("sizes").over(whole) / F.sum(n).over(whole)) / F.sqrt(n)
+    agreement = F.try_divide(F.sum("products") * F.sum(n), F.sum("pairs") * F.sum("squares"))
 
-    def log(value: Column) -> Column:
-        return F.log(value + _NOISE_FLOOR)
+    def share_of_best(name: str) -> Column:
+        merit = F.greatest(name, F.lit(0.0))
+        return F.zeroifnull(F.try_divide(merit, F.max(merit).over(run)))
 
-    samples = (
-        with_previous(slots, series, "cycle", ["level"])
-        .groupBy(series)
+    return (
+        slot_minutes.withColumn("excess", excess)
+        .groupBy(trial)
         .agg(
-            log(F.avg("switch_step")).alias("switch"),
-            F.avg("later_step").alias("later_step"),
-            F.avg(log(F.abs(F.col("level") - F.col("previous_level")))).alias("change"),
+            F.max("excess").alias("pile_up"),
+            F.max(F.when(F.col("into_slot") == 1, F.col("excess"))).alias("pile_up_on_time"),
+            (agreement * F.sqrt(F.sum("pairs"))).alias("agreement_weight"),
+            F.zeroifnull(agreement).alias("agreement"),
         )
-    )
-    run = Window.partitionBy("run_id")
-    merits = {
-        "switches": F.avg("switch"),
-        "weakest_switch": F.min("switch"),
-        "steadiness": -log(F.avg("later_step")),
-        "repetition": -F.avg("change"),
-    }
-    return (
-        samples.groupBy("run_id", *SCHEDULE, "share")
-        .agg(*[merit.alias(name) for name, merit in merits.items()])
-        .withColumns({name: F.col(name) - F.max(name).over(run) for name in merits})
-        .fillna(_NO_EVIDENCE, list(merits))
         .withColumns(
             {
+                "pile_up": share_of_best("pile_up"),
+                "pile_up_on_time": share_of_best("pile_up_on_time"),
+                "agreement_weight": share_of_best("agreement_weight"),
+                "agreement": F.col("agreement") - F.max("agreement").over(run),
                 "one_sample": (F.col("samples_per_cycle") == 1).cast("double"),
-                "log_samples": F.log("samples_per_cycle"),
                 "log_share": F.log("share"),
             }
         )
@@ -198,7 +200,15 @@ def _weigh_schedules(signal: DataFrame, schedules: Column) -> DataFrame:
 
 def _locate_blanks(signal: DataFrame, schedules: DataFrame) -> DataFrame:
     """Per run: the one sample or the one cycle that looks most like the blank."""
-    placed = _place_on_schedule(join_lookup(signal, schedules, ["run_id"], "minute"))
+    length, n_samples = F.col("minutes_per_sample"), F.col("samples_per_cycle")
+    switches = quotient(F.col("minute"), length)
+    placed = join_lookup(signal, schedules, ["run_id"], "minute").withColumns(
+        {
+            "cycle": quotient(switches, n_samples) + 1,
+            "sample": switches % n_samples + 1,
+            "settled": F.col("minute") % length >= F.least(F.lit(_SWITCH_MINUTES), length - 1),
+        }
+    )
     options = f"stack(2, '{MULTIPLEXED}', sample, '{SINGLE}', cycle) AS (blank_mode, blank_index)"
     # The extra minute in the divisor keeps a stray reading from outdoing a real blank.
     blankness = F.sum("blankness") / (F.count("*") + 1)

@@ -120,7 +120,7 @@ def _rss_at_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         run_ids, gases = (batch[name].to_numpy(zero_copy_only=False) for name in _CHANNEL)
         changes = (run_ids[1:] != run_ids[:-1]) | (gases[1:] != gases[:-1])
         starts = np.flatnonzero(np.r_[True, changes])
-        sums = np.column_stack([np.add.reduceat(curves.rss(tau), starts) for tau in _tau_at(_NODES)])
+        sums = np.add.reduceat(np.column_stack([*map(curves.rss, _tau_at(_NODES))]), starts)
         yield batch.select(_CHANNEL).take(starts).append_column("rss", pa.array(list(sums)))
 
 

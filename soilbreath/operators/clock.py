@@ -27,8 +27,8 @@ def try_time_formats(rows: DataFrame) -> DataFrame:
     """Try all formats on the data lines in one pass.
 
     Gives one row per log with `n_rows` and, for each format number n, `start_n`: the log's first
-    time if that format reads every line and makes the clock plausible, else null. A date read the
-    wrong way round jumps by a month at midnight, which is what rules it out. `orders_differ` tells
+    time if that format reads every line and makes the clock plausible, else null. A date read in
+    the wrong order jumps by a month at midnight, which is what rules it out. `orders_differ` tells
     whether day-first and month-first give different times anywhere.
     """
     times = {f"time_{f.number}": f.parse("time_text") for f in TIME_FORMATS}

@@ -1,11 +1,11 @@
 """Assigning readings to cycles and samples, and dropping those taken while the air settles."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soilbreath.functions.numbers import floor_quotient
 from soilbreath.functions.times import whole_minutes_between
-from soilbreath.scale.salting import with_totals
+from soilbreath.scale.salting import SALT, with_salt
 
 SLOT = ["run_id", "cycle", "sample"]
 
@@ -45,16 +45,44 @@ def label_slots(readings: DataFrame) -> DataFrame:
     )
 
 
-def mark_settling(labelled: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Add `slot_start` and `settled`, which is false within `discard_minutes` of that start.
+def mark_settling(labelled: DataFrame) -> DataFrame:
+    """Each reading once, with `slot_start` and `settled`: false within `discard_minutes` of it.
 
-    A slot starts at its earliest observed time, not its scheduled one. `source` may give the same
-    labelled readings in a cheaper form, such as before repeats are removed.
+    A slot starts at its earliest observed time, not its scheduled one. As an overrun slot can be of
+    any size, slots are handled in salted pieces, each of which is first told the true start.
     """
+    pieces = with_salt(labelled, "seq")
+    return mark_pieces(pieces.unionByName(start_notices(pieces), allowMissingColumns=True))
+
+
+def start_notices(pieces: DataFrame) -> DataFrame:
+    """One stand-in reading at the slot's start for each salted piece that begins later.
+
+    A slot in a single piece, as nearly all are, needs none.
+    """
+    return (
+        pieces.groupBy(*SLOT, SALT)
+        .agg(F.min("datetime").alias("own_start"))
+        .withColumn("datetime", F.min("own_start").over(Window.partitionBy(SLOT)))
+        .where("datetime < own_start")
+        .drop("own_start")
+    )
+
+
+def mark_pieces(pieces: DataFrame) -> DataFrame:
+    """`mark_settling` for salted readings that already have their `start_notices` among them.
+
+    One sort both finds the start and brings repeats together. Notices have no `seq` and drop out.
+    """
+    piece = Window.partitionBy("run_id", SALT, "cycle", "sample").orderBy("datetime", "seq")
+    start = F.min("datetime").over(piece.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     minutes_in = whole_minutes_between(F.col("slot_start"), F.col("datetime"))
-    return with_totals(
-        labelled, SLOT, "seq", source, slot_start=(F.min, F.col("datetime"))
-    ).withColumn("settled", minutes_in >= F.col("discard_minutes"))
+    return (
+        pieces.withColumns({"slot_start": start, "previous_seq": F.lag("seq").over(piece)})
+        .where("seq IS NOT NULL AND NOT seq <=> previous_seq")
+        .withColumn("settled", minutes_in >= F.col("discard_minutes"))
+        .drop("previous_seq", SALT)
+    )
 
 
 def discard_settling(marked: DataFrame) -> DataFrame:

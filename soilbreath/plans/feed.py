@@ -3,42 +3,76 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from soilbreath.operators import feed, schedule
 from soilbreath.operators.flux import attach_molar_mass, with_flux
 from soilbreath.operators.settings import valid_settings
 from soilbreath.plans.flux import FluxPlan
-from soilbreath.scale.salting import join_lookup
+from soilbreath.scale.salting import (
+    BLOCK_SIZE,
+    block_of,
+    fits_broadcast,
+    join_lookup,
+    partition_and_join,
+    with_salt,
+)
 from soilbreath.scale.scratch import materialize
 
+# A fuller block is mostly repeats, which then get a shuffle of their own that combines them early.
+_MAX_BLOCK_ROWS = BLOCK_SIZE * 9 // 8
+
 
 class FeedPlan:
-    """Timed readings, which may hold repeats, placed on their runs' schedules.
+    """Readings placed on their runs' schedules, with one shuffle of the readings themselves.
 
     `run_facts` has one row per run to process: its eight settings, its `origin` and the gases it
-    has `measured`. `FeedPlan.of` works these out from whole runs.
+    has `measured`. `long_runs` may narrow that down to the runs that span several blocks of `seq`.
+    Readings may be repeated a few times. `FeedPlan.of` works all this out from whole runs.
     """
 
-    def __init__(self, readings: DataFrame, run_facts: DataFrame):
-        self._readings = readings
+    def __init__(
+        self, readings: DataFrame, run_facts: DataFrame, long_runs: DataFrame | None = None
+    ):
         self.run_facts = run_facts
+        self._long_runs = long_runs or run_facts
+        self._timed = with_salt(readings.where("datetime IS NOT NULL"), "seq")
 
     @classmethod
     def of(cls, readings: DataFrame, runs: DataFrame) -> "FeedPlan":
-        """The plan for all readings of the runs that have valid settings."""
-        observed = readings.groupBy("run_id").agg(schedule.run_origin(), feed.measured_gases())
-        return cls(readings, materialize(observed.join(valid_settings(runs), "run_id")))
+        """The plan for all readings, however often repeated, of the runs with valid settings."""
+        blocks = readings.groupBy("run_id", block_of("seq")).agg(
+            F.count("*").alias("n_rows"),
+            F.min(schedule.timed_seq()).alias("first_seq"),
+            schedule.run_origin(),
+            feed.measured_gases(),
+        )
+        observed = blocks.groupBy("run_id").agg(
+            F.min_by("origin", "first_seq").alias("origin"),
+            F.bit_or("measured").alias("measured"),
+            (F.count("*") > 1).alias("is_long"),
+            (F.max("n_rows") > _MAX_BLOCK_ROWS).alias("is_crowded"),
+        )
+        # Runs without settings are shuffled before they are dropped, so they count as crowded too.
+        facts = materialize(observed.join(valid_settings(runs), "run_id", "left"))
+        if not facts.where("is_crowded").isEmpty():
+            readings = feed.distinct_readings(readings)
+
+        facts = facts.where("total_cycles IS NOT NULL")
+        long_runs = facts.where("is_long")
+        return cls(readings, facts, long_runs if fits_broadcast(facts) else materialize(long_runs))
 
     @cached_property
     def labelled(self) -> DataFrame:
-        """Each reading once, with its run's facts, its cycle and its sample."""
-        return self._label(feed.timed_readings(self._readings))
+        """Each timed reading once, with its run's facts, its cycle and its sample."""
+        return self._place(self._timed).drop("slot_start", "settled")
 
     @cached_property
     def marked(self) -> DataFrame:
         """The labelled readings with `slot_start` and `settled`."""
-        deliveries = self._label(self._readings.where("datetime IS NOT NULL"))
-        return schedule.mark_settling(self.labelled, source=deliveries)
+        long = schedule.label_slots(join_lookup(self._timed, self._long_runs, ["run_id"], "seq"))
+        notices = schedule.start_notices(with_salt(long, "seq")).drop("cycle", "sample")
+        return self._place(self._timed.unionByName(notices, allowMissingColumns=True))
 
     @property
     def settled(self) -> DataFrame:
@@ -54,8 +88,9 @@ class FeedPlan:
         chosen = self.marked if keep_settling else self.settled
         return FluxPlan(chosen, ["measured", *feed.GAS_COLUMNS], unpivot)
 
-    def _label(self, readings: DataFrame) -> DataFrame:
-        return schedule.label_slots(join_lookup(readings, self.run_facts, ["run_id"], "seq"))
+    def _place(self, salted: DataFrame) -> DataFrame:
+        joined = partition_and_join(salted, self.run_facts, ["run_id"])
+        return schedule.mark_pieces(schedule.label_slots(joined))
 
 
 def molar_concentrations(readings: DataFrame) -> DataFrame:

@@ -58,20 +58,13 @@ def _read_loosely(lines: DataFrame) -> DataFrame:
     text = F.lower(strip(first_field(F.col("line_text"), F.col("separator"))))
     parts = F.split(F.regexp_replace(text, _FREE_TIME, "$1;$2;$3;$4;$5;0$6;$7"), ";")
     first, second, third = (F.col("parts")[i] for i in range(3))
-    year_first = F.length(first) == 4
-    by_year = _free_time(first, second, third)
+    by_year = F.when(F.length(first) == 4, _free_time(first, second, third))
     return (
         lines.withColumn("separator", F.regexp_extract("line_text", _FIRST_SEPARATOR, 1))
         .where("separator <> ''")
         .withColumn("parts", F.when(text.rlike(_FREE_TIME), parts))
-        .withColumns(
-            {
-                "day_first": F.when(year_first, by_year).otherwise(_free_time(third, second, first)),
-                "month_first": F.when(year_first, by_year).otherwise(
-                    _free_time(third, first, second)
-                ),
-            }
-        )
+        .withColumn("day_first", F.coalesce(by_year, _free_time(third, second, first)))
+        .withColumn("month_first", F.coalesce(by_year, _free_time(third, first, second)))
         .withColumn("is_data", F.coalesce("day_first", "month_first").isNotNull())
         .drop("parts")
     )
@@ -142,7 +135,8 @@ def _borrow_channels(headless: DataFrame, logs: LogPlan, runs: DataFrame) -> Dat
 
 def _concentrations(rows: DataFrame, header_source: str) -> DataFrame:
     time = F.when(F.col("is_month_first"), F.col("month_first")).otherwise(F.col("day_first"))
-    number = F.when(F.col("separator") == ",", F.col("cell")).otherwise(F.translate("cell", ",", "."))
+    with_decimal_point = F.when(F.col("separator") != ",", F.translate("cell", ",", "."))
+    number = F.coalesce(with_decimal_point, "cell")
     return cells.gas_cells(rows.where(time.isNotNull())).select(
         "run_id",
         "line_no",

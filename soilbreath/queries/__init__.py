@@ -16,7 +16,7 @@ def sql_names() -> list[str]:
 
 
 def sql_definition(name: str) -> str:
-    """One DuckDB statement over the archive's tables: the named file with the files it builds on."""
+    """One DuckDB statement over the archive's tables: the named file and those it builds on."""
     steps: dict[str, str] = {}
 
     def include(step: str) -> None:

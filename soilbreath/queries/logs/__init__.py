@@ -42,7 +42,8 @@ def channel_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gas cell as a number in its column's own unit; null where it holds none."""
     value = parse_number(F.col("cell")).alias("value")
-    return log_plan(spark, data_dir).gas_cells.select("run_id", "line_no", "column_no", "gas", value)
+    cells = log_plan(spark, data_dir).gas_cells
+    return cells.select("run_id", "line_no", "column_no", "gas", value)
 
 
 def validate_logs(

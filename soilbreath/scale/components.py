@@ -11,15 +11,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with the smallest node that it can reach, as `component`.
 
     `edges` holds `node` and `other` in both directions. Each pass merges every component into its
-    smallest neighbour and contracts the graph, so long chains take few passes.
+    smallest neighbour and shrinks the graph, so long chains take few passes.
     """
     edges = edges.select("node", "other")
     labels = edges.selectExpr("node", "node AS component").distinct()
     while not edges.isEmpty():
         roots = _roots(edges.groupBy("node").agg(F.least("node", F.min("other")).alias("parent")))
         labels = materialize(_follow(labels, "component", roots, "node"))
-        contracted = _follow(_follow(edges, "node", roots, "other"), "other", roots, "node")
-        edges = materialize(contracted.where("node <> other").distinct())
+        merged = _follow(_follow(edges, "node", roots, "other"), "other", roots, "node")
+        edges = materialize(merged.where("node <> other").distinct())
     return labels
 
 

@@ -108,11 +108,12 @@ def _middle_zones(rows: DataFrame, ranks: DataFrame, keys: Sequence[str]) -> Dat
     cuts = materialize(rows.groupBy(*keys).agg(F.percentile_approx("value", _CUTS).alias("cuts")))
     cuts_below = F.size(F.filter("cuts", lambda cut: cut < F.col("value")))
     zone = 2 * cuts_below + F.array_contains("cuts", F.col("value")).cast("int")
+    running = F.sum("n").over(Window.partitionBy(*keys).orderBy("zone"))
     zones = (
         join_lookup(rows, cuts, keys, "position")
         .groupBy(*keys, zone.alias("zone"))
         .agg(F.count("*").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"))
-        .withColumn("below", F.sum("n").over(Window.partitionBy(*keys).orderBy("zone")) - F.col("n"))
+        .withColumn("below", running - F.col("n"))
     )
 
     def in_zone_of(rank: str, value: Column) -> Column:

@@ -14,8 +14,8 @@ from soilbreath.functions.numbers import quotient
 from soilbreath.scale.scratch import materialize
 
 BLOCK_SIZE = 16_384
-_SALTS = 65_521
-_SALT = "_salt"
+SALT = "_salt"
+_N_SALTS = 65_521
 
 # An aggregate that can be applied to its own results (sum, min, max, bit_or), and its input.
 Total = tuple[Callable[[Column], Column], Column]
@@ -26,6 +26,11 @@ def block_of(position: Column | str) -> Column:
     return quotient(F.col(position) if isinstance(position, str) else position, BLOCK_SIZE)
 
 
+def with_salt(rows: DataFrame, position: Column | str) -> DataFrame:
+    """Add `SALT`, which is 0 throughout a group's first block."""
+    return rows.withColumn(SALT, block_of(position) % _N_SALTS)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -40,10 +45,18 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = _salted(rows, position)
-    further_salts = salted.where(F.col(_SALT) != 0).select(*keys, _SALT).distinct()
-    copies = lookup.withColumn(_SALT, F.lit(0)).unionByName(further_salts.join(lookup, list(keys)))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    return _join_by_salt(with_salt(rows, position), lookup, keys, how).drop(SALT)
+
+
+def partition_and_join(salted: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join a lookup onto salted rows, and leave them partitioned by `keys` and `SALT`.
+
+    This takes one shuffle whatever the lookup's size. Windows and aggregates whose keys include
+    these columns then need no other.
+    """
+    if fits_broadcast(lookup):
+        return salted.repartition(*keys, SALT).join(F.broadcast(lookup), list(keys))
+    return _join_by_salt(salted, lookup, keys, "inner")
 
 
 def with_totals(
@@ -58,15 +71,15 @@ def with_totals(
     `source` may name a cheaper table with the same keys, positions and totals as `rows`.
     """
     pieces = (
-        _salted(rows if source is None else source, position)
-        .groupBy(*keys, _SALT)
+        with_salt(rows if source is None else source, position)
+        .groupBy(*keys, SALT)
         .agg(*[combine(value).alias(name) for name, (combine, value) in totals.items()])
     )
     group = Window.partitionBy(*keys)
     copies = pieces.withColumns(
         {name: combine(F.col(name)).over(group) for name, (combine, _) in totals.items()}
     )
-    return _salted(rows, position).join(copies, [*keys, _SALT]).drop(_SALT)
+    return with_salt(rows, position).join(copies, [*keys, SALT]).drop(SALT)
 
 
 def split_by_size(
@@ -93,5 +106,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().analyzed().stats().sizeInBytes() <= limit
 
 
-def _salted(rows: DataFrame, position: Column | str) -> DataFrame:
-    return rows.withColumn(_SALT, block_of(position) % _SALTS)
+def _join_by_salt(salted: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    further_salts = salted.where(F.col(SALT) != 0).select(*keys, SALT).distinct()
+    copies = lookup.withColumn(SALT, F.lit(0)).unionByName(further_salts.join(lookup, list(keys)))
+    return salted.join(copies, [*keys, SALT], how)

@@ -40,10 +40,6 @@ class StoredTable:
         """Whether anything has been committed, even an empty table."""
         return bool(self._commits())
 
-    def has_commit(self, label: str) -> bool:
-        """Whether a commit with this label has been made."""
-        return any(commit.label == label for commit in self._commits())
-
     def read(self) -> DataFrame:
         """The rows as of now. Later commits don't change the returned DataFrame."""
         commits = self._live_commits()

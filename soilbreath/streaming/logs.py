@@ -1,7 +1,6 @@
 """Jobs on logs that arrive as finished files, or line by line while they are written."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from soilbreath.gases import default_gas_masses
 from soilbreath.operators.layout import data_lines
@@ -42,7 +41,8 @@ class FinishedLogs(StreamJob):
         arrived = logs.profiles.select("run_id")
         rejected = rejected_lines(batch, logs.verdicts(self._runs))
         self.table("quarantine").replace(arrived, rejected, label)
-        self.results.replace(arrived, logs.flux(self._runs, self._gas_masses).slot_statistics, label)
+        slots = logs.flux(self._runs, self._gas_masses).slot_statistics
+        self.results.replace(arrived, slots, label)
 
 
 class GrowingLogs(StreamJob):

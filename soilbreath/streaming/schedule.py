@@ -5,15 +5,12 @@ have seen. Those are stored in order of arrival, and each batch works out how fa
 look, so that Parquet skips the older ones.
 """
 
-import functools
-import operator
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soilbreath.functions.times import add_minutes
 from soilbreath.operators.blank import SINGLE
-from soilbreath.operators.feed import measured_gases, timed_readings
+from soilbreath.operators.feed import distinct_readings, measured_gases, timed_readings
 from soilbreath.operators.schedule import label_slots, mark_settling, run_origin, timed_seq
 from soilbreath.operators.settings import valid_settings
 from soilbreath.plans import FeedPlan
@@ -40,16 +37,10 @@ class LiveSlotStatistics(StreamJob):
         self._readings, self._seen = self.table("readings"), self.table("runs_seen")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self._readings.append(batch, label)
+        self._readings.append(distinct_readings(batch), label)
         facts = materialize(self._plan_revision(batch))
-
-        blank_cycle = F.when(F.col("blank_mode") == SINGLE, F.col("blank_index").cast("double"))
-        periods = [
-            (F.coalesce(_cycle_start(F.col("from_cycle")), "earliest"), F.col("latest")),
-            (_cycle_start(blank_cycle), add_minutes(_cycle_start(blank_cycle + 1), 2)),
-        ]
-        needed = _within(self._readings.read(), facts, periods)
-        slots = FeedPlan(needed, facts).flux(self._gas_masses).slot_statistics
+        plan = FeedPlan(self._needed_readings(facts), facts)
+        slots = plan.flux(self._gas_masses).slot_statistics
 
         # Rows vanish only if a whole run is redone; otherwise the new rows name all outdated ones.
         scope = facts.select("run_id", "from_cycle")
@@ -68,6 +59,17 @@ class LiveSlotStatistics(StreamJob):
         seen = facts.select("run_id", "first_seq", "origin", "measured", "earliest", "latest")
         self._seen.replace(seen.select("run_id"), seen, label)
 
+    def _needed_readings(self, facts: DataFrame) -> DataFrame:
+        """The stored readings of the cycles to redo, and of the blank cycles that they use."""
+        stored = self._readings.read()
+        start = F.coalesce(_cycle_start(F.col("from_cycle")), "earliest")
+        redone = _between(stored, facts, start, F.col("latest"))
+
+        past_blank = facts.where((F.col("blank_mode") == SINGLE) & F.col("from_cycle").isNotNull())
+        blank = F.col("blank_index")
+        end = add_minutes(_cycle_start(blank + 1), 2)
+        return redone.unionByName(_between(stored, past_blank, _cycle_start(blank), end))
+
     def _plan_revision(self, batch: DataFrame) -> DataFrame:
         """The facts of the batch's runs, and `from_cycle`: where to start, null for everything."""
         parts = batch.groupBy("run_id").agg(
@@ -105,7 +107,7 @@ class LiveSlotStatistics(StreamJob):
 
 
 class RunStatusBoard(StreamJob):
-    """Keeps one row per run: its latest reading's slot, and 'settling', 'measuring' or 'overrun'."""
+    """Keeps each run's latest reading, its slot, and whether it is settling or overrun."""
 
     def __init__(self, spark: SparkSession, output_folder: str, runs: DataFrame):
         super().__init__(spark, output_folder)
@@ -120,9 +122,7 @@ class RunStatusBoard(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._readings.append(batch, label)
-        parts = batch.selectExpr(
-            "run_id", "1L AS n_readings", "seq AS first_seq", "datetime AS origin", "seq", "datetime"
-        )
+        parts = batch.selectExpr("*", "1L AS n_readings", "seq AS first_seq", "datetime AS origin")
         if self.results.exists():
             earlier = (
                 self.results.read()
@@ -142,7 +142,7 @@ class RunStatusBoard(StreamJob):
         # Whether the latest reading is settled depends only on those since the last switch.
         elapsed = F.col("elapsed_minutes")
         switch = _just_before(elapsed - F.pmod(elapsed, F.col("minutes_per_sample")))
-        recent = _within(self._readings.read(), latest, [(switch, F.col("datetime"))])
+        recent = _between(self._readings.read(), latest, switch, F.col("datetime"))
         facts = latest.select(*progress.drop("run_id", "datetime").columns, *self._settings.columns)
         marked = mark_settling(label_slots(join_lookup(recent, facts, ["run_id"], "seq")))
         status = F.when(F.col("overrun"), "overrun").when(F.col("settled"), "measuring")
@@ -167,25 +167,14 @@ def _just_before(elapsed_minutes: Column) -> Column:
     return add_minutes(F.col("origin"), bounded.cast("long") - 1)
 
 
-def _within(
-    readings: DataFrame, runs: DataFrame, periods: list[tuple[Column, Column]]
-) -> DataFrame:
-    """The readings that lie in one of their run's periods, each given by its first and last time."""
-    time = F.col("datetime")
-    bounds = runs.select(
-        "run_id",
-        *[F.array(*period).alias(f"period_{i}") for i, period in enumerate(periods)],
-    )
-    names = bounds.columns[1:]
-    extents = bounds.agg(
-        *[F.array(F.min(F.col(n)[0]), F.max(F.col(n)[1])).cast("array<string>") for n in names]
-    ).first()
-
-    def in_any(arrays: list[Column]) -> Column:
-        tests = [time.between(array[0], array[1]) for array in arrays]
-        return functools.reduce(operator.or_, tests)
-
-    near = readings.where(in_any([F.lit(e).cast("array<timestamp_ntz>") for e in extents]))
+def _between(readings: DataFrame, runs: DataFrame, start: Column, end: Column) -> DataFrame:
+    """The readings of these runs from each run's `start` to its `end`."""
+    periods = runs.select("run_id", start.alias("start"), end.alias("end"))
+    # Only literal bounds reach the Parquet reader. They pass as text, which fits any year.
+    bounds = periods.agg(F.min("start").cast("string"), F.max("end").cast("string")).first()
+    near = F.col("datetime").between(*[F.lit(bound).cast("timestamp_ntz") for bound in bounds])
     return (
-        join_lookup(near, bounds, ["run_id"], "seq").where(in_any([*map(F.col, names)])).drop(*names)
+        join_lookup(readings.where(near), periods, ["run_id"], "seq")
+        .where("datetime BETWEEN start AND end")
+        .drop("start", "end")
     )

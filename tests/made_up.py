@@ -170,9 +170,13 @@ def _odd_readings(rng: random.Random) -> list[dict]:
             if not 60 < i < 66 + run_id or not values:
                 values = {gas: level + rng.gauss(0, 0.05) + (rng.random() < 0.02) for gas in gases}
             cells = {gas: None if rng.random() < 0.06 else value for gas, value in values.items()}
-            cells |= {10: {"no_ppm": 0.1}, 11: {"no_ppm": None} if i % 18 < 6 else {}}.get(run_id, {})
-            minutes = rng.choices([offset + i, None, offset + i - 1, offset + i - 25.5], [90, 3, 4, 3])
-            row = reading(run_id, (i - 3) * step, minutes[0], **cells)
+            if run_id == 10:
+                cells["no_ppm"] = 0.1
+            if run_id == 11 and i % 18 < 6:
+                cells["no_ppm"] = None
+            [slip] = rng.choices([0, None, 1, 25.5], [90, 3, 4, 3])
+            minutes = None if slip is None else offset + i - slip
+            row = reading(run_id, (i - 3) * step, minutes, **cells)
             if rng.random() < 0.02 or (i, run_id % 5) == (0, 2):
                 row["received_at"] += timedelta(minutes=rng.choice([60, 61, 3000]))
             rows += [row] * rng.choices([1, 2, 5], [95, 4, 1])[0]
@@ -222,7 +226,8 @@ def _odd_reports(rng: random.Random) -> list[dict]:
             + rng.choices(cells, k=len(names) - rng.choice([0, 0, 0, 2]))
             for _ in range(30)
         ]
-        return [",".join(row) for row in [["cycle", "sample", "datetime", *names], *rows, [], rows[0]]]
+        header = ["cycle", "sample", "datetime", *names]
+        return [",".join(row) for row in [header, *rows, [], rows[0]]]
 
     texts = [
         report(["NO", "NOY-NO"]),

@@ -52,7 +52,7 @@ def test_integers_are_digits_with_a_sign(spark):
 @pytest.mark.parametrize("separator", [",", "\t", "|"])
 def test_lines_split_like_csv(spark, separator):
     rng = random.Random(1)
-    fields = ["", "a", " b ", f'"c{separator}d"', '"""e"" f"', '""', 'g"h', "µ\x85", '"i""' '"']
+    fields = ["", "a", " b ", f'"c{separator}d"', '"""e"" f"', '""', 'g"h', "µ\x85", '"i"""']
     lines = [separator.join(rng.choices(fields, k=rng.randint(2, 6))) for _ in range(300)]
     lines.append(separator.join(['"' + f'x{separator}""' * 20_000 + '"', "end"]))
     expected = list(csv.reader(lines, delimiter=separator))

@@ -28,7 +28,7 @@ CASES = {
     "starts with data": (log_text()[1:], ",", None, None, "no_header"),
     "unknown time style": (timed("1/2/2025 11:00AM"), ",", None, None, "no_header"),
     "ambiguous date": (timed("4/3/2025 23:58", "4/3/2025 23:59"), ",", 0, 1, None),
-    "midnight decides": (timed("4/3/2025 23:58", "4/3/2025 23:59", "4/4/2025 0:00"), ",", 0, 2, None),
+    "midnight": (timed("4/3/2025 23:58", "4/3/2025 23:59", "4/4/2025 0:00"), ",", 0, 2, None),
     "spread of 59": (timed("1/1/2025 0:00", "1/1/2025 0:01", "1/1/2025 1:01"), ",", 0, 1, None),
     "spread of 60": (
         timed("1/1/2025 0:00", "1/1/2025 0:01", "1/1/2025 1:02"),

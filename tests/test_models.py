@@ -66,8 +66,8 @@ def phases_by_trying_every_cut(cycles: list[int], values: np.ndarray, penalty=No
         penalty = penalty or math.log(n) * (np.diff(values) ** 2).mean()
         least, cut = min((cost(values[:k]) + cost(values[k:]), k) for k in range(3, n - 2))
         if cost(values) - least > penalty:
-            halves = (slice(cut), slice(cut, None))
-            return [p for h in halves for p in phases_by_trying_every_cut(cycles[h], values[h], penalty)]
+            earlier = phases_by_trying_every_cut(cycles[:cut], values[:cut], penalty)
+            return earlier + phases_by_trying_every_cut(cycles[cut:], values[cut:], penalty)
     return [(cycles[0], cycles[-1], n, values.mean())]
 
 
@@ -137,9 +137,9 @@ def assert_offsets(found, links: list[tuple[int, int, float]]):
     incidence = np.array([[int(i == a) - int(i == b) for i in ids] for a, b, _ in links])
     system = incidence.T @ incidence + np.eye(len(ids))
     solution = np.linalg.solve(system, incidence.T @ [link[2] for link in links])
-    reachable = np.linalg.matrix_power(np.abs(system), len(ids)) > 0
+    groups = (np.linalg.matrix_power(np.abs(system), len(ids)) > 0).argmax(axis=1)
     assert {row[0]: row[1:] for row in found.collect()} == {
-        analyser: pytest.approx((ids[reachable[i].argmax()], system[i, i] - 1, solution[i]), abs=1e-7)
+        analyser: pytest.approx((ids[groups[i]], system[i, i] - 1, solution[i]), abs=1e-7)
         for i, analyser in enumerate(ids)
     }
 

@@ -81,7 +81,7 @@ def test_explode_range_covers_long_short_and_empty_ranges(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join(rows, how):
-    lookup = rows.sparkSession.createDataFrame([(1, "a"), (3, "b"), (4, "c"), (9, "d")], ["key", "x"])
+    lookup = rows.sparkSession.createDataFrame([(1, 10), (3, 30), (4, 40), (9, 90)], ["key", "x"])
     assert not salting.fits_broadcast(lookup)
     assert_same_rows(
         salting.join_lookup(rows, lookup, ["key"], "position", how), rows.join(lookup, "key", how)

@@ -94,6 +94,7 @@ def test_a_file_that_only_fills_a_null_counts_as_an_update(spark, tmp_path):
     file = {"saved_at": at(0), "config_text": config_text()}
     store = SettingsStore(spark, str(tmp_path))
     store.seed(runs)
-    store.merge(table(spark, "config_files", [file | {"config_id": i, "run_id": i} for i in (1, 2)]))
+    files = [file | {"config_id": i, "run_id": i} for i in (1, 2)]
+    store.merge(table(spark, "config_files", files))
     actions = store.compared_with(runs).select("config_id", "action")
     assert dict(actions.collect()) == {1: "unchanged", 2: "updated"}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from soilbreath.functions.numbers import quotient
 from soilbreath.functions.times import micro_number
-from soilbreath.operators.feed import distinct_readings, gas_values
+from soilbreath.operators.feed import feed_channels, gas_values, timed_readings
 from soilbreath.scale.salting import join_lookup, with_totals
 from soilbreath.scale.scratch import materialize
 
@@ -24,7 +24,8 @@ def align_analysers(
     gas, so a station with thousands of visiting runs costs no more than the matches it yields.
     """
     reach = max_lag_seconds * 1_000_000
-    run_id = F.col("run_id")
+    columns = [channel.column for channel in feed_channels(gases)]
+    run_id, time = F.col("run_id"), F.col("time")
     members = materialize(
         with_totals(
             runs.where("experiment_id IS NOT NULL").select("run_id", "experiment_id"),
@@ -34,34 +35,40 @@ def align_analysers(
             last_run=(F.max, run_id),
         )
     )
-    timed = readings.where("datetime IS NOT NULL")
-
-    def values(source: DataFrame, role: str) -> DataFrame:
-        chosen = join_lookup(source, members.where(role), ["run_id"], "seq")
-        return gas_values(chosen.withColumn("time", micro_number(F.col("datetime"))), gases)
+    shared = members.where("first_run < last_run")
+    points = materialize(
+        join_lookup(timed_readings(readings), shared, ["run_id"], "seq").select(
+            *members.columns, "seq", micro_number(F.col("datetime")).alias("time"), *columns
+        )
+    )
 
-    def cell(time: Column) -> Column:
-        return quotient(time, 2 * reach)
+    def cell(micros: Column) -> Column:
+        return quotient(micros, 2 * reach)
 
     # A cell offers one candidate per clock tick within reach of it, whatever a stuck clock sends.
-    keys = ["experiment_id", "gas", "cell"]
-    time = F.col("time")
+    seqs = [F.when(F.col(column).isNotNull(), F.col("seq")) for column in columns]
     offers = materialize(
-        values(timed, "run_id > first_run")
-        .groupBy("experiment_id", "gas", run_id.alias("run_b"), "time")
-        .agg(F.min("seq").alias("seq"), F.min_by("value", "seq").alias("value"))
+        points.where("run_id > first_run")
+        .groupBy("experiment_id", run_id.alias("run_b"), "time")
+        .agg(
+            F.array(*map(F.min, seqs)).alias("seqs"),
+            F.array(*map(F.min_by, columns, seqs)).alias("values"),
+        )
         .withColumn("cell", F.explode(F.sequence(cell(time - reach), cell(time + reach))))
-        .groupBy(*keys, "run_b")
-        .agg(F.collect_list(F.struct("time", "seq", "value")).alias("candidates"))
+        .groupBy("experiment_id", "cell", "run_b")
+        .agg(F.collect_list(F.struct("time", "seqs", "values")).alias("candidates"))
     )
-    seekers = values(distinct_readings(timed), "run_id < last_run").withColumn("cell", cell(time))
+    seekers = points.where("run_id < last_run").withColumn("cell", cell(time))
+    met = join_lookup(seekers, offers, ["experiment_id", "cell"], "seq").where("run_id < run_b")
 
     def by_distance(candidate: Column) -> Column:
-        return F.struct(F.abs(candidate["time"] - time).alias("distance"), candidate.alias("b"))
+        seq, value = (candidate[name][F.col("channel")] for name in ("seqs", "values"))
+        lag = candidate["time"] - time
+        fields = {"distance": F.abs(lag), "lag": lag, "seq_b": seq, "value_b": value}
+        return F.when(seq.isNotNull(), F.struct(*[c.alias(name) for name, c in fields.items()]))
 
     return (
-        join_lookup(seekers, offers, keys, "seq")
-        .where("run_id < run_b")
+        gas_values(met, gases)
         .select("*", F.inline(F.array(F.array_min(F.transform("candidates", by_distance)))))
         .where(F.col("distance") <= reach)
         .select(
@@ -69,8 +76,8 @@ def align_analysers(
             "run_b",
             "gas",
             F.col("seq").alias("seq_a"),
-            F.col("b.seq").alias("seq_b"),
-            ((F.col("b.time") - time) / 1e6).alias("lag_s"),
-            (F.col("value") - F.col("b.value")).alias("difference"),
+            "seq_b",
+            (F.col("lag") / 1e6).alias("lag_s"),
+            (F.col("value") - F.col("value_b")).alias("difference"),
         )
     )

@@ -1,104 +1,107 @@
-"""Slot means that spikes can't drag away."""
+"""Slot means that spikes can't drag away.
 
-from pyspark.sql import Column, DataFrame
+The Huber mean is where the clipped differences from it add up to 0. It lies within one clip of the
+median, and is found by Newton steps that fall back on bisection when they leave the known bracket.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soilbreath.functions.numbers import MAD_TO_STD
+from soilbreath.operators.blank import attach_blank
 from soilbreath.operators.statistics import SLOT_GAS
 from soilbreath.scale.medians import GATHER_LIMIT, robust_spread
 from soilbreath.scale.salting import join_lookup
 from soilbreath.scale.scratch import materialize
+from soilbreath.scale.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Clipping at this many deviations keeps 95% of the plain mean's efficiency on normal noise.
 HUBER_CLIP = 1.345
-_MAX_STEPS = 48
-_TOLERANCE = 1e-12
+_MAX_STEPS = 64
+_TOLERANCE = 1e-14
+_KEYS = [*SLOT_GAS, "is_blank", "blank_cycle"]
 
 
-def robust_slot_means(corrected: DataFrame, limit: int = GATHER_LIMIT) -> DataFrame:
+def robust_slot_means(
+    fluxes: DataFrame, blank_means: DataFrame, limit: int = GATHER_LIMIT
+) -> DataFrame:
     """Per slot and gas: the median, robust scale and Huber mean of its corrected fluxes.
 
-    The Huber mean is where the clipped differences from it add up to 0. Ordinary slots search for
-    it inside their own row. Slots above `limit` values take the same steps, one aggregate each.
+    All three follow a shift, so the blank is subtracted last. Slots of up to `limit` values are
+    solved inside tasks; larger ones take one aggregate per step.
     """
-    values = corrected.where("flux_corrected IS NOT NULL").selectExpr(
-        *SLOT_GAS, "seq AS position", "flux_corrected AS value"
-    )
-    spread, large_values = robust_spread(values, SLOT_GAS, limit)
-    slots = (
-        spread.withColumn("flux_scale", MAD_TO_STD * F.col("mad"))
-        .withColumn("clip", HUBER_CLIP * F.col("flux_scale"))
-        .withColumn("search", _start())
+    values = fluxes.where("NOT is_blank AND flux IS NOT NULL").selectExpr(
+        *_KEYS, "seq AS position", "flux AS value"
     )
-    solved = slots.where("values IS NOT NULL").withColumn("search", _solve_in_row())
-    if large_values is not None:
-        solved = solved.unionByName(_solve_by_passes(slots.where("values IS NULL"), large_values))
-    return solved.select(
-        *SLOT_GAS,
-        "n_values",
-        F.col("median").alias("flux_median"),
-        "flux_scale",
-        F.col("search.at").alias("robust_avg"),
+    small, large, large_values = robust_spread(values, _KEYS, limit)
+    scale = MAD_TO_STD * F.col("mad")
+    solve = F.arrow_udf(_solve_in_task, "DOUBLE")
+    slots = small.withColumn("mean", solve("values", "median", HUBER_CLIP * scale)).drop("values")
+    if large is not None:
+        solved = _solve_by_passes(large.withColumn("clip", HUBER_CLIP * scale), large_values)
+        slots = slots.unionByName(solved.select(slots.columns))
+
+    blank = F.col("flux_blank_avg")
+    return (
+        attach_blank(materialize(slots), materialize(blank_means))
+        .where(blank.isNotNull())
+        .select(
+            *SLOT_GAS,
+            "n_values",
+            (F.col("median") - blank).alias("flux_median"),
+            scale.alias("flux_scale"),
+            (F.col("mean") - blank).alias("robust_avg"),
+        )
     )
 
 
-def _search(at: Column, low: Column, high: Column, done: Column) -> Column:
-    return F.struct(at.alias("at"), low.alias("low"), high.alias("high"), done.alias("done"))
-
-
-def _start() -> Column:
-    median, clip = F.col("median"), F.col("clip")
-    return _search(median, median - clip, median + clip, clip == 0)
-
-
-def _pull(value: Column, search: Column) -> tuple[Column, Column]:
-    """A value's clipped difference from the current guess, and 1 if it needed no clipping."""
-    difference, clip = value - search["at"], F.col("clip")
-    return F.greatest(-clip, F.least(clip, difference)), (F.abs(difference) <= clip).cast("double")
-
-
-def _step(search: Column, pull: Column, n_unclipped: Column) -> Column:
-    """One Newton step, or a bisection where that would leave the known bracket."""
-    at = search["at"]
-    low = F.when(pull > 0, at).otherwise(search["low"])
-    high = F.when(pull < 0, at).otherwise(search["high"])
-    newton = at + pull / F.greatest(n_unclipped, F.lit(1.0))
-    done = F.abs(newton - at) <= _TOLERANCE * (F.col("clip") + F.abs(at))
-    moved = F.when(done | ((newton > low) & (newton < high)), newton).otherwise((low + high) / 2)
-    return _search(moved, low, high, done)
-
-
-def _solve_in_row() -> Column:
-    def advance(search: Column, _: Column) -> Column:
-        def add(sums: Column, value: Column) -> Column:
-            pull, unclipped = _pull(value, search)
-            return F.array(sums[0] + pull, sums[1] + unclipped)
-
-        stepped = F.aggregate(
-            "values", F.lit([0.0, 0.0]), add, lambda sums: _step(search, sums[0], sums[1])
-        )
-        return F.when(search["done"], search).otherwise(stepped)
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_STEPS)), F.col("search"), advance)
+def _solve_in_task(values: pa.Array, medians: pa.Array, clips: pa.Array) -> pa.Array:
+    x, mean, clip = values.flatten().to_numpy(), medians.to_numpy(), clips.to_numpy()
+    slot = np.repeat(np.arange(len(mean)), values.value_lengths().to_numpy())
+    low, high, reach = mean - clip, mean + clip, clip[slot]
+    for _ in range(_MAX_STEPS):
+        difference = x - mean[slot]
+        pull = np.bincount(slot, np.clip(difference, -reach, reach))
+        step = pull / np.bincount(slot, np.abs(difference) <= reach).clip(min=1)
+        low, high = np.where(pull > 0, mean, low), np.where(pull < 0, mean, high)
+        done = np.abs(step) <= _TOLERANCE * (clip + np.abs(mean))
+        inside = (mean + step > low) & (mean + step < high)
+        mean = np.where(done, mean, np.where(inside, mean + step, (low + high) / 2))
+        if done.all():
+            break
+    return pa.array(mean)
 
 
 def _solve_by_passes(slots: DataFrame, values: DataFrame) -> DataFrame:
-    search = F.col("search")
-    pull, unclipped = _pull(F.col("value"), search)
-    stepped = _step(search, F.col("pull"), F.col("n_unclipped"))
-    slots = materialize(slots)
+    mean, clip, step = F.col("mean"), F.col("clip"), F.col("step")
+    difference = F.col("value") - mean
+    pull = F.sum(F.greatest(-clip, F.least(clip, difference)))
+    n_unclipped = F.greatest(F.count_if(F.abs(difference) <= clip), F.lit(1))
+    low = F.when(step > 0, mean).otherwise(F.col("low"))
+    high = F.when(step < 0, mean).otherwise(F.col("high"))
+    inside = (mean + step > low) & (mean + step < high)
+    moved = F.when(step.isNull(), mean).when(inside, mean + step).otherwise((low + high) / 2)
+
+    slots = slots.withColumn("mean", F.col("median"))
+    slots = slots.withColumns({"low": mean - clip, "high": mean + clip})
     for _ in range(_MAX_STEPS):
-        unsolved = slots.where("NOT search.done").select(*SLOT_GAS, "search", "clip")
-        if unsolved.isEmpty():
-            break
-        sums = (
-            join_lookup(values, unsolved, SLOT_GAS, "position")
-            .groupBy(SLOT_GAS)
-            .agg(F.sum(pull).alias("pull"), F.sum(unclipped).alias("n_unclipped"))
+        slots = materialize(slots)
+        steps = materialize(
+            join_lookup(values, slots, _KEYS, "position")
+            .groupBy(*_KEYS, mean, clip)
+            .agg((pull / n_unclipped).alias("step"))
+            .where(F.abs(step) > _TOLERANCE * (clip + F.abs(mean)))
+            .select(*_KEYS, "step")
         )
-        slots = materialize(
-            slots.join(sums, SLOT_GAS, "left")
-            .withColumn("search", F.when(search["done"], search).otherwise(stepped))
-            .drop("pull", "n_unclipped")
+        if steps.isEmpty():
+            break
+        slots = (
+            slots.join(steps, _KEYS, "left")
+            .withColumns({"mean": moved, "low": low, "high": high})
+            .drop("step")
         )
     return slots

@@ -3,64 +3,77 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from soilbreath.functions.numbers import all_equal
-from soilbreath.functions.times import add_minutes, micro_number, period_number, period_start
-from soilbreath.operators.feed import gas_concentrations, timed_readings
+from soilbreath.functions.numbers import all_equal, moles_per_litre
+from soilbreath.functions.times import micro_number, period_number, period_start
+from soilbreath.gases import FEED_CHANNELS, UNIT_SCALES, FeedChannel
+from soilbreath.operators.feed import GAS_COLUMNS, timed_readings
 from soilbreath.operators.statistics import SERIES, SLOT_GAS, measured_slots
-from soilbreath.scale.ordering import with_previous
-
-_WINDOWS_PER_STRETCH = 64
+from soilbreath.scale.ordering import overlapping_blocks
 
 
 def resample_minutes(readings: DataFrame, max_gap_minutes: int = 10) -> DataFrame:
     """Mean concentration per clock minute, with straight lines across short gaps."""
-    minute, mean, previous = F.col("minute"), F.col("mean"), F.col("previous_mean")
+    minute = F.col("minute")
     measured = (
-        gas_concentrations(
-            timed_readings(readings).withColumn("minute", period_number(F.col("datetime")))
+        timed_readings(readings)
+        .groupBy("run_id", period_number(F.col("datetime")).alias("minute"))
+        .agg(
+            *[F.avg(column).alias(column) for column in GAS_COLUMNS],
+            *[F.count(column).alias(f"n_{column}") for column in GAS_COLUMNS],
         )
-        .groupBy("run_id", "gas", "minute")
-        .agg(F.count("*").alias("n"), F.avg("concentration").alias("mean"))
     )
-    gap = minute - F.col("previous_minute")
+    earlier = (
+        Window.partitionBy("run_id", "block")
+        .orderBy(minute)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+
+    def step(channel: FeedChannel) -> Column:
+        mean = F.col(channel.column)
+        return F.struct(
+            F.lit(channel.gas).alias("gas"),
+            F.lit(UNIT_SCALES[channel.unit]).alias("scale"),
+            F.col(f"n_{channel.column}").alias("n"),
+            mean.alias("mean"),
+            F.last(mean, True).over(earlier).alias("previous"),
+            (minute - F.max(F.when(mean.isNotNull(), minute)).over(earlier)).alias("gap"),
+        )
+
+    mean, gap, back = F.col("mean"), F.col("gap"), F.col("back")
     n_missing = F.when(gap <= max_gap_minutes, gap - 1).otherwise(0)
-    back = F.col("back")
-    bridged = previous + (mean - previous) * (gap - back) / gap
+    value = F.when(back == 0, mean).otherwise(mean + (F.col("previous") - mean) * back / gap)
     return (
-        with_previous(measured, ["run_id", "gas"], "minute", ["minute", "mean"])
+        overlapping_blocks(measured, minute, max_gap_minutes)
+        .withColumn("steps", F.array(*map(step, FEED_CHANNELS)))
+        .where("NOT lent")
+        .select("run_id", minute, F.inline("steps"))
+        .where("n > 0")
         .withColumn("back", F.explode(F.sequence(F.lit(0), n_missing)))
         .select(
             "run_id",
             "gas",
             period_start(minute - back).alias("minute_start"),
             F.when(back == 0, F.col("n")).otherwise(0).alias("n_values"),
-            F.when(back == 0, mean).otherwise(bridged).alias("concentration"),
+            moles_per_litre(value, F.col("scale")).alias("concentration"),
         )
     )
 
 
 def rolling_flux(slots: DataFrame, window_minutes: int = 180) -> DataFrame:
-    """Each slot with the mean flux of its chamber over the trailing window.
-
-    A series is cut into stretches of time. The slots near the end of a stretch are also lent to
-    the next one, so that every stretch can be smoothed on its own.
-    """
+    """Each slot with the mean flux of its chamber over the trailing window."""
     time, flux = F.col("first_datetime"), "flux_corrected_avg"
-    stretch_minutes = _WINDOWS_PER_STRETCH * window_minutes
-    home = period_number(time, stretch_minutes)
-    reached = period_number(add_minutes(time, window_minutes), stretch_minutes)
     trailing = (
-        Window.partitionBy(*SERIES, "stretch")
+        Window.partitionBy(*SERIES, "block")
         .orderBy("micros")
         .rangeBetween(1 - window_minutes * 60_000_000, 0)
     )
     return (
-        slots.withColumns({"home": home, "micros": micro_number(time)})
-        .withColumn("stretch", F.explode(F.sequence("home", reached)))
+        overlapping_blocks(slots, period_number(time), window_minutes)
+        .withColumn("micros", micro_number(time))
         .withColumns(
             {"n_slots": F.count(flux).over(trailing), "rolling_avg": F.avg(flux).over(trailing)}
         )
-        .where("stretch = home")
+        .where("NOT lent")
         .select(*SLOT_GAS, time, flux, "n_slots", "rolling_avg")
     )
 

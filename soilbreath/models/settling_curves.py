@@ -90,22 +90,37 @@ class _Curves:
         self._starts = np.cumsum(self._sizes) - self._sizes
         t, self._n, mean = (column.to_numpy() for column in points.flatten().flatten())
         self._total_n = self._sum(1)
-        self._t = t - self.per_point(t[self._starts])
-        self._y = self._centred(mean - self.per_point(mean[self._starts]))
+        self._t = t - self._per_point(t[self._starts])
+        self._times, self._time_index = np.unique(self._t, return_inverse=True)
+        self._y = self._centred(mean - self._per_point(mean[self._starts]))
 
-    def per_point(self, per_curve: np.ndarray) -> np.ndarray:
-        return np.repeat(per_curve, self._sizes)
-
-    def rss(self, tau: float | np.ndarray) -> np.ndarray:
-        x = self._centred(np.expm1(-self._t / tau))
+    def rss(self, tau: np.ndarray) -> np.ndarray:
+        """Each curve's sum of squared residuals under its own tau."""
+        x = self._centred(np.expm1(-self._t / self._per_point(tau)))
         slope = self._sum(x * self._y) / self._sum(x * x)
-        return self._sum((self._y - self.per_point(slope) * x) ** 2)
+        return self._sum((self._y - self._per_point(slope) * x) ** 2)
+
+    def quick_rss(self, taus: np.ndarray) -> np.ndarray:
+        """`rss` for each tau from sums alone, which is faster but blurs near-perfect fits."""
+        weighted_y, explained = self._n * self._y, []
+        for tau in taus:
+            x = np.expm1(self._times / -tau)[self._time_index]
+            weighted_x = self._n * x
+            sum_x, sum_xx, sum_xy = (
+                np.add.reduceat(terms, self._starts)
+                for terms in (weighted_x, weighted_x * x, weighted_y * x)
+            )
+            explained.append(sum_xy**2 / (sum_xx - sum_x**2 / self._total_n))
+        return (self._sum(self._y**2) - np.array(explained)).T
+
+    def _per_point(self, per_curve: np.ndarray) -> np.ndarray:
+        return np.repeat(per_curve, self._sizes)
 
     def _sum(self, values: float | np.ndarray) -> np.ndarray:
         return np.add.reduceat(self._n * values, self._starts)
 
     def _centred(self, values: np.ndarray) -> np.ndarray:
-        return values - self.per_point(self._sum(values) / self._total_n)
+        return values - self._per_point(self._sum(values) / self._total_n)
 
 
 def _tau_at(place: np.ndarray) -> np.ndarray:
@@ -120,7 +135,7 @@ def _rss_at_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         run_ids, gases = (batch[name].to_numpy(zero_copy_only=False) for name in _CHANNEL)
         changes = (run_ids[1:] != run_ids[:-1]) | (gases[1:] != gases[:-1])
         starts = np.flatnonzero(np.r_[True, changes])
-        sums = np.add.reduceat(np.column_stack([*map(curves.rss, _tau_at(_NODES))]), starts)
+        sums = np.add.reduceat(curves.quick_rss(_tau_at(_NODES)), starts)
         yield batch.select(_CHANNEL).take(starts).append_column("rss", pa.array(list(sums)))
 
 
@@ -136,5 +151,4 @@ def _best_tau(node_sums: pa.Array) -> pa.Array:
 
 
 def _rss_at_tau(points: pa.Array, tau: pa.Array) -> pa.Array:
-    curves = _Curves(points)
-    return pa.array(curves.rss(curves.per_point(tau.to_numpy())))
+    return pa.array(_Curves(points).rss(tau.to_numpy()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from soilbreath.functions.numbers import moles_per_litre
 from soilbreath.functions.times import add_minutes
-from soilbreath.gases import FEED_CHANNELS, UNIT_SCALES
+from soilbreath.gases import FEED_CHANNELS, UNIT_SCALES, FeedChannel
 
 GAS_COLUMNS = [channel.column for channel in FEED_CHANNELS]
 LATE_AFTER_MINUTES = 60
@@ -35,9 +35,17 @@ def measured_gases() -> Column:
     return F.bit_or(F.expr(" + ".join(bits))).alias("measured")
 
 
+def feed_channels(gases: Sequence[str] | None = None) -> list[FeedChannel]:
+    """The feed's channels for the given gases, by default all of them."""
+    return [channel for channel in FEED_CHANNELS if gases is None or channel.gas in gases]
+
+
 def gas_values(readings: DataFrame, gases: Sequence[str] | None = None) -> DataFrame:
-    """One row per reading and non-null gas column: `gas`, and `value` in the column's own unit."""
-    return _unpivot(readings, gases).where("value IS NOT NULL").drop("channel")
+    """One row per reading and non-null gas column, with `value` in the column's own unit.
+
+    `channel` is the place of its `gas` in `feed_channels(gases)`.
+    """
+    return _unpivot(readings, gases).where("value IS NOT NULL")
 
 
 def gas_concentrations(readings: DataFrame) -> DataFrame:
@@ -52,7 +60,7 @@ def measured_concentrations(readings: DataFrame) -> DataFrame:
 
 
 def _unpivot(readings: DataFrame, gases: Sequence[str] | None = None) -> DataFrame:
-    channels = [c for c in FEED_CHANNELS if gases is None or c.gas in gases]
+    channels = feed_channels(gases)
     values = F.expr(f"posexplode(array({', '.join(c.column for c in channels)}))")
     return (
         readings.select("*", values.alias("channel", "value"))

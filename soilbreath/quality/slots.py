@@ -57,10 +57,10 @@ def spike_readings(
         return F.abs(score(flux)) > min_score
 
     values = fluxes.where("flux IS NOT NULL").select(*SLOT_GAS, "seq", "flux")
-    spread, _ = robust_spread(values.toDF(*SLOT_GAS, "position", "value"), SLOT_GAS, limit)
+    spreads = robust_spread(values.toDF(*SLOT_GAS, "position", "value"), SLOT_GAS, limit)
     # A slot's extremes tell whether it has any spike, so only those few slots are joined back.
     spiked = materialize(
-        spread.where(F.col("n_values") >= min_values)
+        spreads.all.where(F.col("n_values") >= min_values)
         .where(is_spike("lowest") | is_spike("highest"))
         .select(*SLOT_GAS, "median", "mad")
     )

@@ -35,7 +35,8 @@ def settling_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_slot_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slot's median and Huber mean, which spikes can't drag away."""
-    return robust.robust_slot_means(flux_plan(spark, data_dir).corrected)
+    plan = flux_plan(spark, data_dir).store_readings()
+    return robust.robust_slot_means(plan.fluxes, plan.blank_means)
 
 
 def resample_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ Inputs have the key columns, a whole-number `position` that spreads a group, and
 
 import functools
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,14 +28,26 @@ def medians(rows: DataFrame, keys: Sequence[str], limit: int = GATHER_LIMIT) ->
     return found if large is None else found.unionByName(_large_medians(large, keys, limit))
 
 
-def robust_spread(
-    rows: DataFrame, keys: Sequence[str], limit: int = GATHER_LIMIT
-) -> tuple[DataFrame, DataFrame | None]:
-    """Each group's `n_values`, `lowest`, `highest`, `median` and median absolute deviation, `mad`.
+class Spreads(NamedTuple):
+    """Per group: `n_values`, `lowest`, `highest`, `median` and median absolute deviation, `mad`.
 
-    Groups within the limit also get their sorted `values`. The rows of the other groups, if there
-    are any, are returned alongside.
+    `small` groups also have their sorted `values`. If there are `large` ones, their input rows come
+    along for further passes.
     """
+
+    small: DataFrame
+    large: DataFrame | None = None
+    large_rows: DataFrame | None = None
+
+    @property
+    def all(self) -> DataFrame:
+        """The groups of both sizes, without their values."""
+        small = self.small.drop("values")
+        return small if self.large is None else small.unionByName(self.large)
+
+
+def robust_spread(rows: DataFrame, keys: Sequence[str], limit: int = GATHER_LIMIT) -> Spreads:
+    """Each group's centre and spread, by measures that outliers don't move."""
     small, large = split_by_size(rows, keys, "position", limit)
     values = F.col("values")
 
@@ -51,7 +64,7 @@ def robust_spread(
         }
     )
     if large is None:
-        return spread, None
+        return Spreads(spread)
 
     centres = materialize(_large_medians(large, keys, limit))
     deviations = join_lookup(large, centres, keys, "position").select(
@@ -63,8 +76,7 @@ def robust_spread(
         F.min("value").alias("lowest"),
         F.max("value").alias("highest"),
     )
-    large_spread = extents.join(centres, list(keys)).join(mads, list(keys))
-    return spread.unionByName(large_spread, allowMissingColumns=True), large
+    return Spreads(spread, extents.join(centres, list(keys)).join(mads, list(keys)), large)
 
 
 def _gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,9 +117,10 @@ def _large_medians(rows: DataFrame | None, keys: Sequence[str], limit: int) -> D
 def _middle_zones(rows: DataFrame, ranks: DataFrame, keys: Sequence[str]) -> DataFrame:
     # The cuts are approximate but the counts are exact. Each cut is a zone of its own, so even
     # heavily repeated values leave the search.
-    cuts = materialize(rows.groupBy(*keys).agg(F.percentile_approx("value", _CUTS).alias("cuts")))
-    cuts_below = F.size(F.filter("cuts", lambda cut: cut < F.col("value")))
-    zone = 2 * cuts_below + F.array_contains("cuts", F.col("value")).cast("int")
+    quantiles = F.percentile_approx("value", _CUTS, accuracy=200)
+    cuts = materialize(rows.groupBy(*keys).agg(quantiles.alias("cuts")))
+    passed = [f"int(cuts[{i}] < value) + int(cuts[{i}] <= value)" for i in range(len(_CUTS))]
+    zone = F.expr(" + ".join(passed))
     running = F.sum("n").over(Window.partitionBy(*keys).orderBy("zone"))
     zones = (
         join_lookup(rows, cuts, keys, "position")

@@ -93,6 +93,16 @@ def with_neighbours(
     return with_preceding(looked_back, keys, -place, after=(F.min, known))
 
 
+def overlapping_blocks(rows: DataFrame, position: Column, reach: int) -> DataFrame:
+    """Add `block`, and copies marked `lent` for the later blocks that a row is within `reach` of.
+
+    A window that looks back no further than that can then run on each block alone.
+    """
+    home = block_of(position)
+    reached = F.explode(F.sequence(home, block_of(position + reach)))
+    return rows.withColumn("block", reached).withColumn("lent", F.col("block") != home)
+
+
 def merge_spans(
     spans: DataFrame,
     keys: Sequence[str],

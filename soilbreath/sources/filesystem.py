@@ -4,7 +4,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_ROW_GROUP_BYTES = 8 << 20
+_PARQUET_OPTIONS = {
+    "parquet.block.size": 8 << 20,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -26,6 +29,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with its parents, unless it exists."""
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears all at once. Fails if it exists."""
     filesystem, location = _locate(spark, path)
@@ -46,7 +55,7 @@ def read_small_text(spark: SparkSession, path: str) -> str:
 
 def write_splittable(rows: DataFrame, path: str) -> None:
     """Write a new Parquet folder in small row groups, so that readers can share any one file."""
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path)
 
 
 class TemporaryFolder:

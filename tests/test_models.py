@@ -50,7 +50,8 @@ def huber_by_bisection(values: np.ndarray) -> tuple[float, float, float]:
 def test_robust_means_equal_a_bisection(odd, limit):
     groups = frame(odd, "blank_correction").dropna().groupby(SLOT_GAS).flux_corrected
     assert groups.size().max() > 40
-    found = robust_slot_means(inputs.flux_plan(odd.spark, odd.folder).corrected, limit)
+    plan = inputs.flux_plan(odd.spark, odd.folder).store_readings()
+    found = robust_slot_means(plan.fluxes, plan.blank_means, limit)
     assert {row[:4]: row[4:] for row in found.collect()} == {
         key: pytest.approx((len(x), *huber_by_bisection(x.to_numpy())), rel=1e-8, abs=1e-8)
         for key, x in groups

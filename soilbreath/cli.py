@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from soilbreath import __version__, streaming
 from soilbreath.config import EXAMPLE_CONFIG, ConfigError
+from soilbreath.functions.times import FORMAT_NUMBERS, TIME_FORMATS
 from soilbreath.jobs.backfill import Backfill
-from soilbreath.jobs.logs import process_log_folder, process_with_config, standardize_log_folder
+from soilbreath.jobs.logs import (
+    LogOptions,
+    process_log_folder,
+    process_with_config,
+    standardize_log_folder,
+)
 from soilbreath.jobs.reports import chart_report_folder
 from soilbreath.jobs.validation import RejectedLogsError
 from soilbreath.queries import analysis, feed, logs, models, quality, reports, settings
@@ -55,12 +61,12 @@ def _example_config(args: argparse.Namespace) -> None:
 
 def _process(args: argparse.Namespace) -> None:
     """Turn a log, or a folder of logs, into one CSV report per run and sample."""
-    spark = _session(args)
+    spark, options = _session(args), LogOptions(time_formats=args.time_formats, strict=args.strict)
     if args.config:
-        done = process_with_config(spark, args.input, args.config, args.output, strict=args.strict)
+        done = process_with_config(spark, args.input, args.config, args.output, options)
     else:
         runs = spark.read.parquet(args.runs)
-        done = process_log_folder(spark, args.input, runs, args.output, strict=args.strict)
+        done = process_log_folder(spark, args.input, runs, args.output, options)
     for error, count in done.verdicts.groupBy("error").count().orderBy("error").collect():
         print(f"{count} logs " + (f"rejected: {error}" if error else "processed"))
     print(f"{done.report_index.count()} reports in {args.output}/reports")
@@ -68,7 +74,8 @@ def _process(args: argparse.Namespace) -> None:
 
 def _standardize(args: argparse.Namespace) -> None:
     """Load a folder of logs into one table of concentrations in mol/L."""
-    rows = standardize_log_folder(_session(args), args.input, args.output)
+    options = LogOptions(time_formats=args.time_formats)
+    rows = standardize_log_folder(_session(args), args.input, args.output, options)
     print(f"{rows.count()} rows in {args.output}/concentrations")
 
 
@@ -147,7 +154,16 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("-c", "--config", help="TOML file with the settings of all logs")
     source.add_argument("--runs", help="Parquet table of settings, for logs named by run_id")
     process.add_argument("--strict", action="store_true", help="fail if any log is rejected")
-    command("standardize", _standardize, "input", "output")
+    layouts = "; ".join(f"{number}: {layout}" for number, layout in TIME_FORMATS)
+    for child in process, command("standardize", _standardize, "input", "output"):
+        child.add_argument(
+            "--time-formats",
+            type=int,
+            nargs="+",
+            choices=FORMAT_NUMBERS,
+            default=FORMAT_NUMBERS,
+            help=f"the formats to accept, in order of preference ({layouts})",
+        )
     command("chart", _chart, "reports", "output")
     backfill = command("backfill", _backfill, "archive", "output")
     backfill.add_argument("--batches", type=int, default=10, help="commits to make (default 10)")

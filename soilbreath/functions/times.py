@@ -70,6 +70,7 @@ TIME_FORMATS = (
     TimeFormat(4, "{year}/{month}/{day} {hour}:{minute}:{second}"),
     TimeFormat(5, "{month}/{day}/{year} {hour12}:{minute}:{second} {half}"),
 )
+FORMAT_NUMBERS = tuple(time_format.number for time_format in TIME_FORMATS)
 
 
 def parse_time(column: str, format_no: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from soilbreath.config import SETTING_COLUMNS
 from soilbreath.operators.statistics import SLOT_COLUMNS
 from soilbreath.plans import FeedPlan
-from soilbreath.scale.salting import join_lookup
+from soilbreath.scale.salting import rows_with_ids
 from soilbreath.scale.scratch import materialize
 from soilbreath.sources.stored_table import StoredTable
 
@@ -55,7 +55,7 @@ class SlotStore:
 
     def _recompute(self, readings: DataFrame, runs: DataFrame) -> None:
         keys = runs.select("run_id")
-        theirs = join_lookup(readings, keys, ["run_id"], "seq")
+        theirs = rows_with_ids(readings, keys, "seq")
         self.slots.replace(keys, self._compute(theirs, runs, recomputed=True))
 
     def _compute(self, readings: DataFrame, runs: DataFrame, recomputed: bool) -> DataFrame:

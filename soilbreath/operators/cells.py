@@ -58,17 +58,13 @@ def gas_channels(headers: DataFrame, gas_headers: DataFrame) -> DataFrame:
     """The columns that the catalogue knows, with their `gas`, `unit` and `duplicate_gas` flag."""
     catalogue = gas_headers.select("header_text", "gas")
     same_gas = Window.partitionBy("run_id", "gas")
-    return (
-        join_lookup(value_columns(headers), catalogue, ["header_text"], "run_id")
-        .repartition("run_id")
-        .select(
-            "run_id",
-            "column_no",
-            "header_text",
-            "gas",
-            unit_of(F.col("header_text")).alias("unit"),
-            (F.count("*").over(same_gas) > 1).alias("duplicate_gas"),
-        )
+    return join_lookup(value_columns(headers), catalogue, ["header_text"], "run_id").select(
+        "run_id",
+        "column_no",
+        "header_text",
+        "gas",
+        unit_of(F.col("header_text")).alias("unit"),
+        (F.count("*").over(same_gas) > 1).alias("duplicate_gas"),
     )
 
 

@@ -1,5 +1,7 @@
 """Judging clocks by the gaps between readings, and choosing each log's time format by them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,9 +57,9 @@ def try_time_formats(rows: DataFrame) -> DataFrame:
     )
 
 
-def choose_time_formats(trials: DataFrame) -> DataFrame:
-    """The first passing `format_no` of each log and its first time, `origin`; null if none."""
-    starts = {f.number: F.col(f"start_{f.number}") for f in TIME_FORMATS}
+def choose_time_formats(trials: DataFrame, preference: Sequence[int]) -> DataFrame:
+    """Each log's first passing `format_no` in `preference`, and its first time, `origin`."""
+    starts = {number: F.col(f"start_{number}") for number in preference}
     numbers = [F.when(start.isNotNull(), number) for number, start in starts.items()]
     return trials.select(
         "run_id",

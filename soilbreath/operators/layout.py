@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soilbreath.functions.times import is_time
-from soilbreath.scale.salting import join_lookup
+from soilbreath.scale.salting import block_of, join_lookup
 
 # The separator is whichever of these first occurs this many times.
 SEPARATORS = {"comma": ",", "tab": "\t"}
@@ -40,7 +40,8 @@ def find_data_starts(lines: DataFrame) -> DataFrame:
     """Per log: `n_lines`, `separator`, `first_data_line` and the layout's `error`, if any.
 
     Data begins at the first line whose first field is a time. That line is found for both
-    separators in the same pass, since a time holds neither.
+    separators in the same pass, since a time holds neither. `is_long` marks the logs whose line
+    numbers span several blocks.
     """
     text = F.col("line_text")
     leading = F.substring_index(F.substring_index(text, ",", 1), "\t", 1)
@@ -57,6 +58,7 @@ def find_data_starts(lines: DataFrame) -> DataFrame:
     overview = probed.groupBy("run_id").agg(
         F.count("*").alias("n_lines"),
         F.min("line_no").alias("first_line"),
+        (block_of(F.min("line_no")) < block_of(F.max("line_no"))).alias("is_long"),
         *[first_data_line(mark).alias(name) for name, mark in SEPARATORS.items()],
     )
     start = F.coalesce(
@@ -65,8 +67,10 @@ def find_data_starts(lines: DataFrame) -> DataFrame:
     error = F.when(F.col("separator").isNull(), "no_separator").when(
         start.isNull() | (start == F.col("first_line")), "no_header"
     )
-    return overview.join(find_separators(lines), "run_id", "left").select(
-        "run_id", "n_lines", "separator", start.alias("first_data_line"), error.alias("error")
+    return (
+        overview.join(find_separators(lines), "run_id", "left")
+        .withColumns({"first_data_line": start, "error": error})
+        .select("run_id", "n_lines", "is_long", "separator", "first_data_line", "error")
     )
 
 
@@ -82,8 +86,9 @@ def find_headers(lines: DataFrame, data_starts: DataFrame) -> DataFrame:
     return (
         join_lookup(early, usable, ["run_id"], "line_no")
         .where("line_no < first_data_line")
-        .groupBy("run_id", "separator")
+        .groupBy("run_id")
         .agg(
+            F.first("separator").alias("separator"),
             (F.count("*") - 1).alias("header_row"),
             F.max_by("line_text", "line_no").alias("header_text"),
         )

@@ -1,7 +1,5 @@
 """From the typed readings of networked analysers to settled readings."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,34 +7,19 @@ from soilbreath.operators import feed, schedule
 from soilbreath.operators.flux import attach_molar_mass, with_flux
 from soilbreath.operators.settings import valid_settings
 from soilbreath.plans.flux import FluxPlan
-from soilbreath.scale.salting import (
-    BLOCK_SIZE,
-    block_of,
-    fits_broadcast,
-    join_lookup,
-    partition_and_join,
-    with_salt,
-)
+from soilbreath.plans.schedule import SchedulePlan
+from soilbreath.scale.salting import BLOCK_SIZE, block_of, join_lookup
 from soilbreath.scale.scratch import materialize
 
 # A fuller block is mostly repeats, which then get a shuffle of their own that combines them early.
 _MAX_BLOCK_ROWS = BLOCK_SIZE * 9 // 8
 
 
-class FeedPlan:
-    """Readings placed on their runs' schedules, with one shuffle of the readings themselves.
-
-    `run_facts` has one row per run to process: its eight settings, its `origin` and the gases it
-    has `measured`. `long_runs` may narrow that down to the runs that span several blocks of `seq`.
-    Readings may be repeated a few times. `FeedPlan.of` works all this out from whole runs.
-    """
+class FeedPlan(SchedulePlan):
+    """The feed's timed readings on their schedules. Its `run_facts` also hold `measured`."""
 
-    def __init__(
-        self, readings: DataFrame, run_facts: DataFrame, long_runs: DataFrame | None = None
-    ):
-        self.run_facts = run_facts
-        self._long_runs = long_runs or run_facts
-        self._timed = with_salt(readings.where("datetime IS NOT NULL"), "seq")
+    def __init__(self, readings: DataFrame, run_facts: DataFrame):
+        super().__init__(readings.where("datetime IS NOT NULL"), run_facts)
 
     @classmethod
     def of(cls, readings: DataFrame, runs: DataFrame) -> "FeedPlan":
@@ -57,27 +40,7 @@ class FeedPlan:
         facts = materialize(observed.join(valid_settings(runs), "run_id", "left"))
         if not facts.where("is_crowded").isEmpty():
             readings = feed.distinct_readings(readings)
-
-        facts = facts.where("total_cycles IS NOT NULL")
-        long_runs = facts.where("is_long")
-        return cls(readings, facts, long_runs if fits_broadcast(facts) else materialize(long_runs))
-
-    @cached_property
-    def labelled(self) -> DataFrame:
-        """Each timed reading once, with its run's facts, its cycle and its sample."""
-        return self._place(self._timed).drop("slot_start", "settled")
-
-    @cached_property
-    def marked(self) -> DataFrame:
-        """The labelled readings with `slot_start` and `settled`."""
-        long = schedule.label_slots(join_lookup(self._timed, self._long_runs, ["run_id"], "seq"))
-        notices = schedule.start_notices(with_salt(long, "seq")).drop("cycle", "sample")
-        return self._place(self._timed.unionByName(notices, allowMissingColumns=True))
-
-    @property
-    def settled(self) -> DataFrame:
-        """The labelled readings that were taken after the air had settled."""
-        return schedule.discard_settling(self.marked)
+        return cls(readings, facts.where("total_cycles IS NOT NULL"))
 
     def flux(self, gas_masses: DataFrame, keep_settling: bool = False) -> FluxPlan:
         """The rest of the chain. `keep_settling` serves studies of the settling time itself."""
@@ -88,10 +51,6 @@ class FeedPlan:
         chosen = self.marked if keep_settling else self.settled
         return FluxPlan(chosen, ["measured", *feed.GAS_COLUMNS], unpivot)
 
-    def _place(self, salted: DataFrame) -> DataFrame:
-        joined = partition_and_join(salted, self.run_facts, ["run_id"])
-        return schedule.mark_pieces(schedule.label_slots(joined))
-
 
 def molar_concentrations(readings: DataFrame) -> DataFrame:
     """One row in mol/L per distinct reading and gas that its run measures. Needs no settings."""

@@ -1,15 +1,17 @@
 """From the lines of analyser logs in mixed layouts to settled readings."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soilbreath.config import SETTING_COLUMNS
+from soilbreath.functions.times import FORMAT_NUMBERS, parse_time
 from soilbreath.gases import default_gas_headers
-from soilbreath.operators import cells, clock, layout, schedule, verdicts
+from soilbreath.operators import cells, clock, layout, verdicts
 from soilbreath.operators.settings import valid_settings
 from soilbreath.plans.flux import FluxPlan
+from soilbreath.plans.schedule import SchedulePlan
 from soilbreath.scale.ordering import with_row_number
 from soilbreath.scale.scratch import materialize
 
@@ -19,10 +21,19 @@ class LogPlan:
 
     What is learnt about a log is joined back to its lines as data. The plan is therefore the same
     for one layout or a million, and no list of layouts is ever collected.
+
+    `gas_headers` replaces the built-in catalogue. `time_formats` are the numbers of the formats to
+    accept, in order of preference; `[2]` makes dates that read both ways month-first.
     """
 
-    def __init__(self, lines: DataFrame, gas_headers: DataFrame | None = None):
+    def __init__(
+        self,
+        lines: DataFrame,
+        gas_headers: DataFrame | None = None,
+        time_formats: Sequence[int] = FORMAT_NUMBERS,
+    ):
         self.lines = lines
+        self._time_formats = time_formats
         self._gas_headers = gas_headers
 
     @cached_property
@@ -69,7 +80,7 @@ class LogPlan:
     @property
     def timestamps(self) -> DataFrame:
         """The time of every data row in the logs that some format fits."""
-        formats = clock.choose_time_formats(self.format_trials)
+        formats = clock.choose_time_formats(self.format_trials, self._time_formats)
         logs = self._described_by(formats).where("format_no IS NOT NULL")
         return clock.with_datetime(self._numbered_lines(logs)).select(
             "run_id", "row_no", "format_no", "datetime"
@@ -78,7 +89,7 @@ class LogPlan:
     @cached_property
     def profiles(self) -> DataFrame:
         """Per log: all that is needed to read it, or the `error` that makes it unreadable."""
-        formats = clock.choose_time_formats(self.format_trials)
+        formats = clock.choose_time_formats(self.format_trials, self._time_formats)
         channels = cells.channels_per_log(self.channels)
         return materialize(verdicts.profile_logs(self.data_starts, formats, channels))
 
@@ -97,19 +108,11 @@ class LogPlan:
         readable = self.profiles.where("error IS NULL")
         weighed = cells.weigh_channels(readable, gas_masses)
         accepted = materialize(weighed.join(valid_settings(runs), "run_id"))
-        rows = schedule.label_slots(clock.with_datetime(layout.data_lines(self.lines, accepted)))
-        parsed = materialize(
-            rows.select(
-                *schedule.SLOT,
-                F.col("line_no").alias("seq"),
-                "datetime",
-                "origin",
-                *SETTING_COLUMNS,
-                cells.packed_fluxes().alias("fluxes"),
-            )
+        rows = self.lines.selectExpr(
+            "run_id", "line_no AS seq", "CAST(NULL AS TIMESTAMP_NTZ) AS datetime", "line_text"
         )
-        marked = schedule.mark_settling(parsed.where("datetime IS NOT NULL"))
-        return FluxPlan(schedule.discard_settling(marked), ["fluxes"], cells.unpack_fluxes)
+        settled = SchedulePlan(rows, accepted, _read_lines).settled
+        return FluxPlan(settled, ["fluxes"], cells.unpack_fluxes)
 
     def _described_by(self, details: DataFrame) -> DataFrame:
         return materialize(self.data_starts.join(details, "run_id"))
@@ -118,6 +121,15 @@ class LogPlan:
         return with_row_number(layout.data_lines(self.lines, logs), ["run_id"], "line_no")
 
 
+def _read_lines(rows: DataFrame) -> DataFrame:
+    """Keep the timed data lines and parse them. Rows that come with a time pass through."""
+    timed = clock.with_time_text(rows).where(
+        "datetime IS NOT NULL OR (seq >= first_data_line AND time_text IS NOT NULL)"
+    )
+    time = F.coalesce("datetime", parse_time("time_text", F.col("format_no")))
+    return timed.withColumns({"datetime": time, "fluxes": cells.packed_fluxes()})
+
+
 def standardize(rows: DataFrame, row_key: str) -> DataFrame:
     """Data lines that carry their log's profile, as one row in mol/L per line and gas."""
     concentration = cells.cell_concentration(F.col("cell"), F.col("scale"))

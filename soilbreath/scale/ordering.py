@@ -137,5 +137,5 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     start = F.col("_chunk")
     numbers = F.sequence(start, start + F.least(last - start, F.lit(BLOCK_SIZE - 1)))
     # An explicit count keeps Spark from merging these small rows back into a few partitions.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = rows.sparkSession.sparkContext.defaultParallelism
     return chunks.repartition(partitions).withColumn(name, F.explode(numbers)).drop("_chunk")

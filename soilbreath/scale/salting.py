@@ -16,6 +16,7 @@ from soilbreath.scale.scratch import materialize
 BLOCK_SIZE = 16_384
 SALT = "_salt"
 _N_SALTS = 65_521
+_MAX_LISTED_IDS = 200
 
 # An aggregate that can be applied to its own results (sum, min, max, bit_or), and its input.
 Total = tuple[Callable[[Column], Column], Column]
@@ -48,6 +49,18 @@ def join_lookup(
     return _join_by_salt(with_salt(rows, position), lookup, keys, how).drop(SALT)
 
 
+def rows_with_ids(rows: DataFrame, ids: DataFrame, position: Column | str) -> DataFrame:
+    """The rows that match `ids`, a single column of distinct whole numbers.
+
+    A few ids become a filter, with which the scan skips the row groups of all others.
+    """
+    [column] = ids.columns
+    few = ids.take(_MAX_LISTED_IDS + 1)
+    if len(few) > _MAX_LISTED_IDS:
+        return join_lookup(rows, ids, [column], position)
+    return rows.where(F.col(column).isin([row[0] for row in few]))
+
+
 def partition_and_join(salted: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join a lookup onto salted rows, and leave them partitioned by `keys` and `SALT`.
 

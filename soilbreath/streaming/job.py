@@ -12,7 +12,7 @@ from soilbreath.sources.archive import SCHEMAS
 from soilbreath.sources.stored_table import StoredTable
 
 # Repeats may come at any time, so state is never evicted and has to live on disk.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -51,8 +51,18 @@ class StreamJob(ABC):
         reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
         return reader.schema(SCHEMAS[self.input_table]).parquet(inbox)
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume. Without trigger options the query stops once it has caught up."""
+    def start(
+        self, stream: DataFrame, state_partitions: int | None = None, **trigger
+    ) -> StreamingQuery:
+        """Start or resume. Without trigger options the query stops once it has caught up.
+
+        The first start fixes `state_partitions` for good; the default is the session's number of
+        shuffle partitions.
+        """
+        conf = self.spark.conf
+        settings = {key: conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = (
             self.prepare(stream)
             .writeStream.foreachBatch(self._on_batch)
@@ -60,7 +70,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output_folder}/progress")
             .trigger(**(trigger or {"availableNow": True}))
         )
-        with _session_defaults(self.spark, _STATE_SETTINGS):
+        with _session_settings(self.spark, settings):
             return writer.start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -81,13 +91,16 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has left unset. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold settings just long enough for a starting query to copy them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -6,7 +6,7 @@ from soilbreath.gases import default_gas_masses
 from soilbreath.operators.layout import data_lines
 from soilbreath.operators.verdicts import rejected_lines
 from soilbreath.plans.logs import LogPlan, standardize
-from soilbreath.scale.salting import join_lookup
+from soilbreath.scale.salting import rows_with_ids
 from soilbreath.scale.scratch import materialize
 from soilbreath.sources.text_reader import number_lines, scan_text
 from soilbreath.streaming.job import StreamJob
@@ -65,7 +65,7 @@ class GrowingLogs(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         self._lines.append(batch, label)
         touched = materialize(batch.select("run_id").distinct())
-        lines = join_lookup(self._lines.read(), touched, ["run_id"], "line_no")
+        lines = rows_with_ids(self._lines.read(), touched, "line_no")
         profiles = LogPlan(lines, self._gas_headers).profiles.select("run_id", *self._PROFILE)
         changed = profiles
         if self._profiles.exists():

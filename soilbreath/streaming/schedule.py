@@ -39,7 +39,7 @@ class LiveSlotStatistics(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         self._readings.append(distinct_readings(batch), label)
         facts = materialize(self._plan_revision(batch))
-        plan = FeedPlan(self._needed_readings(facts), facts)
+        plan = FeedPlan(self._needed_readings(facts), facts.withColumn("is_long", F.lit(True)))
         slots = plan.flux(self._gas_masses).slot_statistics
 
         # Rows vanish only if a whole run is redone; otherwise the new rows name all outdated ones.

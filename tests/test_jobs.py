@@ -36,8 +36,8 @@ def log_folder(odd, tmp_path_factory):
 
 
 def test_reports_hold_exactly_the_computed_values(odd, log_folder, tmp_path):
-    spark, catalogues = odd.spark, (odd["gas_headers"], odd["gas_masses"])
-    done = logs.process_log_folder(spark, log_folder, odd["runs"], str(tmp_path), *catalogues)
+    spark, options = odd.spark, logs.LogOptions(odd["gas_headers"], odd["gas_masses"])
+    done = logs.process_log_folder(spark, log_folder, odd["runs"], str(tmp_path), options)
     assert_same_rows(done.metrics, defined(odd, "log_flux_metrics"))
     assert_same_rows(done.slot_statistics, defined(odd, "log_slot_statistics"))
     assert_same_rows(done.verdicts, defined(odd, "validate_logs"))
@@ -78,22 +78,25 @@ def test_written_reports_are_named_ordered_and_described(odd, tmp_path):
     assert second[100].header_text == ",".join(["cycle", "sample", "datetime", *names])
 
 
-def test_a_rerun_leaves_no_outdated_report(spark, tmp_path):
-    source, output = tmp_path / "1.log", str(tmp_path / "out")
-    source.write_text("\n".join(log_text()))
+def test_a_rerun_replaces_its_own_runs_reports_and_no_others(spark, tmp_path):
+    folder, output = tmp_path / "logs", str(tmp_path / "out")
+    folder.mkdir()
+    for name in "1.log", "2.log":
+        (folder / name).write_text("\n".join(log_text()))
 
-    def process(**changes):
-        runs = table(spark, "runs", [run(1, file_name="a.log", samples_per_cycle=3, **changes)])
-        index = logs.process_log_folder(spark, str(source), runs, output).report_index
+    def process(source, **changes):
+        runs = [run(1, file_name="a.log", samples_per_cycle=3, **changes), run(2)]
+        done = logs.process_log_folder(spark, str(source), table(spark, "runs", runs), output)
         contents = {path.name: path.read_text() for path in files_under(f"{output}/reports")}
-        return sorted(row.file_name for row in index.collect()), contents
+        return sorted(row.file_name for row in done.report_index.collect()), contents
 
-    first_index, first = process()
-    second_index, second = process(blank_index=2)
-    assert first_index == ["1_a_2_out.csv", "1_a_3_out.csv"]
-    assert second_index == ["1_a_1_out.csv", "1_a_3_out.csv"]
+    first_index, first = process(folder)
+    second_index, second = process(folder / "1.log", blank_index=2)
+    assert first_index == ["1_a_2_out.csv", "1_a_3_out.csv", "2_run_2_out.csv"]
+    assert second_index == ["1_a_1_out.csv", "1_a_3_out.csv", "2_run_2_out.csv"]
     assert second["1_a_3_out.csv"] != first["1_a_3_out.csv"]
     assert second["1_a_2_out.csv"].splitlines() == first["1_a_2_out.csv"].splitlines()[:1]
+    assert second["2_run_2_out.csv"] == first["2_run_2_out.csv"]
 
 
 def test_a_bad_config_stops_the_job_before_any_log_is_read(spark, tmp_path):
@@ -110,7 +113,8 @@ def test_strict_mode_names_the_rejected_logs(odd):
 
 
 def test_a_folder_is_standardized_whatever_the_settings(odd, log_folder, tmp_path):
-    rows = logs.standardize_log_folder(odd.spark, log_folder, str(tmp_path), odd["gas_headers"])
+    options = logs.LogOptions(odd["gas_headers"])
+    rows = logs.standardize_log_folder(odd.spark, log_folder, str(tmp_path), options)
     assert_same_rows(rows, defined(odd, "standardized_rows"))
     set_aside = stored(odd.spark, tmp_path, "quarantine").select("run_id").distinct()
     assert {row.run_id for row in set_aside.collect()} == set(range(112, 123))

@@ -45,9 +45,9 @@ CASES = {
 }
 
 
-def plan_of(spark, logs, gas_headers=None) -> LogPlan:
+def plan_of(spark, logs, gas_headers=None, **options) -> LogPlan:
     rows = [line for key, texts in enumerate(logs) for line in lines(key, texts, step=5000)]
-    return LogPlan(table(spark, "log_lines", rows), gas_headers)
+    return LogPlan(table(spark, "log_lines", rows), gas_headers, **options)
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +63,12 @@ def test_layout_format_and_verdict(findings, case):
     assert findings[case] == CASES[case][1:]
 
 
+def test_a_stated_format_settles_ambiguous_dates(spark):
+    plan = plan_of(spark, [CASES["ambiguous date"][0], log_text()], time_formats=[2])
+    times = sorted(row.datetime for row in plan.timestamps.collect())
+    assert times == [datetime(2025, 4, 3, 23, 58), datetime(2025, 4, 3, 23, 59)]
+
+
 def test_every_known_header_gives_its_gas_in_moles_per_litre(spark):
     known = [(header, gas) for gas, headers in GAS_HEADERS.items() for header in headers]
     data = timed("1/1/2025 0:00", "1/1/2025 0:01")[1:]

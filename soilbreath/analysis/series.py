@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from soilbreath.functions.numbers import all_equal, moles_per_litre
+from soilbreath.functions.numbers import all_equal
 from soilbreath.functions.times import micro_number, period_number, period_start
-from soilbreath.gases import FEED_CHANNELS, UNIT_SCALES, FeedChannel
-from soilbreath.operators.feed import GAS_COLUMNS, timed_readings
+from soilbreath.operators.feed import GAS_COLUMNS, gas_values, timed_readings, to_concentration
 from soilbreath.operators.statistics import SERIES, SLOT_GAS, measured_slots
 from soilbreath.scale.ordering import overlapping_blocks
 
@@ -19,7 +18,7 @@ def resample_minutes(readings: DataFrame, max_gap_minutes: int = 10) -> DataFram
         .groupBy("run_id", period_number(F.col("datetime")).alias("minute"))
         .agg(
             *[F.avg(column).alias(column) for column in GAS_COLUMNS],
-            *[F.count(column).alias(f"n_{column}") for column in GAS_COLUMNS],
+            F.array(*map(F.count, GAS_COLUMNS)).alias("counts"),
         )
     )
     earlier = (
@@ -27,34 +26,29 @@ def resample_minutes(readings: DataFrame, max_gap_minutes: int = 10) -> DataFram
         .orderBy(minute)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    last_means = [F.last(column, ignorenulls=True) for column in GAS_COLUMNS]
+    last_minutes = [F.max(F.when(F.col(column).isNotNull(), minute)) for column in GAS_COLUMNS]
+    looked_back = overlapping_blocks(measured, minute, max_gap_minutes).withColumns(
+        {
+            "last_means": F.array(*[last.over(earlier) for last in last_means]),
+            "last_minutes": F.array(*[last.over(earlier) for last in last_minutes]),
+        }
+    )
 
-    def step(channel: FeedChannel) -> Column:
-        mean = F.col(channel.column)
-        return F.struct(
-            F.lit(channel.gas).alias("gas"),
-            F.lit(UNIT_SCALES[channel.unit]).alias("scale"),
-            F.col(f"n_{channel.column}").alias("n"),
-            mean.alias("mean"),
-            F.last(mean, True).over(earlier).alias("previous"),
-            (minute - F.max(F.when(mean.isNotNull(), minute)).over(earlier)).alias("gap"),
-        )
-
-    mean, gap, back = F.col("mean"), F.col("gap"), F.col("back")
+    channel, value, back = F.col("channel"), F.col("value"), F.col("back")
+    gap = minute - F.col("last_minutes")[channel]
     n_missing = F.when(gap <= max_gap_minutes, gap - 1).otherwise(0)
-    value = F.when(back == 0, mean).otherwise(mean + (F.col("previous") - mean) * back / gap)
-    return (
-        overlapping_blocks(measured, minute, max_gap_minutes)
-        .withColumn("steps", F.array(*map(step, FEED_CHANNELS)))
-        .where("NOT lent")
-        .select("run_id", minute, F.inline("steps"))
-        .where("n > 0")
+    bridged = value + (F.col("last_means")[channel] - value) * back / gap
+    return to_concentration(
+        gas_values(looked_back.where("NOT lent"))
         .withColumn("back", F.explode(F.sequence(F.lit(0), n_missing)))
         .select(
             "run_id",
             "gas",
             period_start(minute - back).alias("minute_start"),
-            F.when(back == 0, F.col("n")).otherwise(0).alias("n_values"),
-            moles_per_litre(value, F.col("scale")).alias("concentration"),
+            F.when(back == 0, F.col("counts")[channel]).otherwise(0).alias("n_values"),
+            F.when(back == 0, value).otherwise(bridged).alias("value"),
+            channel,
         )
     )
 

@@ -56,7 +56,7 @@ class TimeFormat(NamedTuple):
         time = f"try_cast({iso} AS TIMESTAMP_NTZ)"
         if "{half}" in self.layout:
             likely += f" AND right({text}, 1) IN ('M', 'm')"
-            half_days = f"int(upper(right({text}, 2)) = 'PM') - int(contains({text}, ' 12:'))"
+            half_days = f"int(substr({text}, -2, 1) IN ('P', 'p')) - int(contains({text}, ' 12:'))"
             time += f" + INTERVAL '12' HOUR * ({half_days})"
         pattern = rf"^{self.layout.format(**_PARTS)}\z"
         return F.expr(f"CASE WHEN {likely} AND {text} RLIKE r'{pattern}' THEN {time} END")

@@ -2,13 +2,13 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soilbreath.operators.reports import REPORTED_COLUMNS
 from soilbreath.plans import LogPlan
+from soilbreath.scale.ranges import even_ranges
 from soilbreath.scale.salting import join_lookup
 from soilbreath.scale.scratch import materialize, scratch_scope
 from soilbreath.sources.stored_table import StoredTable
@@ -64,7 +64,7 @@ class Backfill:
             pending = pending.join(finished, "run_id", "left_anti")
             attempt += finished.agg(F.max("attempt")).first()[0] or 0
         pending = materialize(pending)
-        for in_range in _id_ranges(pending, n_batches):
+        for in_range in even_ranges(pending, "run_id", n_batches):
             lines, logs = self._lines.where(in_range), pending.where(in_range)
             yield Batch(join_lookup(lines, logs, ["run_id"], "line_no"), attempt)
 
@@ -90,15 +90,3 @@ class Backfill:
     def commit(self, entries: DataFrame) -> None:
         """Enter a written batch's logs in the ledger."""
         self.ledger.append(entries)
-
-
-def _id_ranges(logs: DataFrame, n_ranges: int) -> Iterator[Column]:
-    # Quantile sketches work in doubles, so only the inner bounds may come from one.
-    shares = F.lit([step / n_ranges for step in range(n_ranges)])
-    first, last, quantiles = logs.agg(
-        F.min("run_id"), F.max("run_id"), F.percentile_approx("run_id", shares)
-    ).first()
-    if first is not None:
-        starts = sorted({first, *(q for q in quantiles[1:] if first < q <= last)})
-        for start, following in pairwise([*starts, last + 1]):
-            yield F.col("run_id").between(start, following - 1)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from soilbreath.functions.numbers import steady_avg, steady_std
 from soilbreath.models.linear import fit_regression
 from soilbreath.operators.statistics import SERIES, measured_slots
-from soilbreath.scale.ordering import explode_range, with_neighbours, with_previous
+from soilbreath.scale.ordering import with_neighbours, with_previous
+from soilbreath.scale.ranges import explode_range
 from soilbreath.scale.scratch import materialize
 
 

@@ -79,7 +79,7 @@ def infer_run_schedule(readings: DataFrame, runs: DataFrame, min_share: float =
 
 def _standard_scores(readings: DataFrame) -> DataFrame:
     """Readings from their run's origin on, each gas in deviations from its mean, clipped at 3."""
-    timed = timed_readings(readings)
+    timed = materialize(timed_readings(readings.drop("received_at")))
     scales = materialize(
         timed.groupBy("run_id").agg(
             run_origin(),
@@ -107,14 +107,17 @@ def _blankness_by_minute(scores: DataFrame, known: DataFrame) -> DataFrame:
     labelled = mark_blanks(label_slots(join_lookup(scores, known, ["run_id"], "seq")))
     in_blanks = labelled.where("is_blank").agg(*map(F.avg, GAS_COLUMNS)).first()
     # A gas never seen in a blank is taken to be emitted, and so to be low in the blank.
-    weights = F.lit([-1.0 if score is None else score for score in in_blanks])
-    votes = F.zip_with(F.array(*GAS_COLUMNS), weights, lambda score, weight: score * weight)
+    votes = [
+        f"coalesce({column} * {-1.0 if score is None else score}D, 0)"
+        for column, score in zip(GAS_COLUMNS, in_blanks)
+    ]
+    voters = [f"int({column} IS NOT NULL)" for column in GAS_COLUMNS]
+    blankness = F.expr(f"try_divide(sum({' + '.join(votes)}), sum({' + '.join(voters)}))")
     minute = whole_minutes_between(F.col("origin"), F.col("datetime"))
     minutes = (
-        scores.select("run_id", minute.alias("minute"), F.explode(votes).alias("vote"))
-        .where("vote IS NOT NULL")
-        .groupBy("run_id", "minute")
-        .agg(F.avg("vote").alias("blankness"))
+        scores.groupBy("run_id", minute.alias("minute"))
+        .agg(blankness.alias("blankness"))
+        .where("blankness IS NOT NULL")
     )
     change = F.col("blankness") - F.col("previous_blankness")
     return with_previous(minutes, ["run_id"], "minute", ["blankness"]).select(

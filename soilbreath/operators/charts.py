@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from soilbreath.functions.numbers import finite_or_null, quotient
 from soilbreath.functions.times import micros_between
 from soilbreath.operators.statistics import SERIES
-from soilbreath.scale.salting import with_totals
+from soilbreath.scale.salting import join_lookup
+from soilbreath.scale.scratch import materialize
 
 
 def tidy_report(report_rows: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def downsample_points(corrected: DataFrame, n_buckets: int = 100) -> DataFrame:
     time, flux = F.col("datetime"), F.col("flux_corrected")
     kept = ["seq", "cycle", "datetime", "flux_corrected"]
     points = corrected.where(flux.isNotNull()).select(*SERIES, *kept)
-    spanned = with_totals(points, SERIES, "seq", start=(F.min, time), end=(F.max, time))
+    spans = points.groupBy(SERIES).agg(F.min(time).alias("start"), F.max(time).alias("end"))
+    spanned = join_lookup(points, materialize(spans), SERIES, "seq")
 
     offset = micros_between(F.col("start"), time).cast("decimal(20, 0)")
     length = F.greatest(micros_between(F.col("start"), F.col("end")), F.lit(1))

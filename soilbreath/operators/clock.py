@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soilbreath.functions.text import first_field, null_if_empty
-from soilbreath.functions.times import TIME_FORMATS, micros_between, parse_time
+from soilbreath.functions.times import FORMAT_NUMBERS, TIME_FORMATS, micros_between, parse_time
 from soilbreath.scale.ordering import with_previous
 
 # A clock is plausible if its largest and smallest gaps differ by less than an hour.
@@ -28,10 +28,9 @@ def with_datetime(rows: DataFrame) -> DataFrame:
 def try_time_formats(rows: DataFrame) -> DataFrame:
     """Try all formats on the data lines in one pass.
 
-    Gives one row per log with `n_rows` and, for each format number n, `start_n`: the log's first
-    time if that format reads every line and makes the clock plausible, else null. A date read in
-    the wrong order jumps by a month at midnight, which is what rules it out. `orders_differ` tells
-    whether day-first and month-first give different times anywhere.
+    Gives one row per log with, for each format number n, `trial_n`: whether it `fits` every time,
+    the `min_gap` and `max_gap` it yields, and its `start`. Also gives `n_rows`, `last_data_line`
+    and `orders_differ`: whether day-first and month-first disagree anywhere.
     """
     times = {f"time_{f.number}": f.parse("time_text") for f in TIME_FORMATS}
     parsed = with_time_text(rows).select(
@@ -41,10 +40,11 @@ def try_time_formats(rows: DataFrame) -> DataFrame:
         *[time.alias(name) for name, time in times.items()],
     )
 
-    def start(name: str) -> Column:
-        gap = micros_between(F.col(f"previous_{name}"), F.col(name))
-        passes = (F.count(name) == F.count_if("has_text")) & _is_plausible(gap)
-        return F.when(passes, F.min_by(name, "line_no")).alias(name.replace("time", "start"))
+    def trial(number: int) -> Column:
+        time = F.col(f"time_{number}")
+        gap = micros_between(F.col(f"previous_time_{number}"), time)
+        fits = F.count(time) == F.count_if("has_text")
+        return _trial(number, fits, F.min(gap), F.max(gap), F.min_by(time, "line_no"))
 
     return (
         with_previous(parsed, ["run_id"], "line_no", list(times))
@@ -52,22 +52,46 @@ def try_time_formats(rows: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_rows"),
             F.bool_or(F.col("time_1") != F.col("time_2")).alias("orders_differ"),
-            *[start(name) for name in times],
+            F.max("line_no").alias("last_data_line"),
+            *map(trial, FORMAT_NUMBERS),
         )
     )
 
 
-def choose_time_formats(trials: DataFrame, preference: Sequence[int]) -> DataFrame:
-    """Each log's first passing `format_no` in `preference`, and its first time, `origin`."""
-    starts = {number: F.col(f"start_{number}") for number in preference}
-    numbers = [F.when(start.isNotNull(), number) for number, start in starts.items()]
-    return trials.select(
-        "run_id",
-        F.coalesce(*numbers).alias("format_no"),
-        F.coalesce(*starts.values()).alias("origin"),
+def extend_trials(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The trials of logs that have grown. `later` is tried from each `last_data_line` onward."""
+
+    def trial(number: int) -> Column:
+        part = F.col(f"trial_{number}")
+        gaps = F.min(part["min_gap"]), F.max(part["max_gap"])
+        start = F.min_by(part["start"], "is_later")
+        return _trial(number, F.bool_and(part["fits"]), *gaps, start)
+
+    parts = earlier.withColumn("is_later", F.lit(False)).unionByName(
+        later.withColumn("is_later", F.lit(True)), allowMissingColumns=True
+    )
+    return parts.groupBy("run_id").agg(
+        F.max("last_data_line").alias("last_data_line"), *map(trial, FORMAT_NUMBERS)
     )
 
 
+def format_passes(number: int) -> Column:
+    """Whether a format fits every time of a tried log and makes its clock plausible.
+
+    A date read in the wrong order jumps by a month at midnight, which is what rules it out.
+    """
+    trial = F.col(f"trial_{number}")
+    return trial["fits"] & (trial["max_gap"] - trial["min_gap"] < MAX_SPREAD_MICROS)
+
+
+def choose_time_formats(trials: DataFrame, preference: Sequence[int]) -> DataFrame:
+    """Add each log's first passing `format_no` in `preference`, and its first time, `origin`."""
+    passing = {number: format_passes(number) for number in preference}
+    numbers = [F.when(passes, number) for number, passes in passing.items()]
+    starts = [F.when(passes, F.col(f"trial_{n}.start")) for n, passes in passing.items()]
+    return trials.withColumns({"format_no": F.coalesce(*numbers), "origin": F.coalesce(*starts)})
+
+
 def reading_gaps(readings: DataFrame) -> DataFrame:
     """Each distinct reading's `gap_micros` since the one before; null if either is untimed."""
     times = readings.select("run_id", "seq", "datetime")
@@ -80,15 +104,18 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
 def gap_spread(gaps: DataFrame) -> DataFrame:
     """Per run: the range of its gaps in seconds, and whether its clock is `plausible`."""
     gap = F.col("gap_micros")
+    spread = F.max(gap) - F.min(gap)
     return gaps.groupBy("run_id").agg(
         F.count("*").alias("n_readings"),
         F.count(gap).alias("n_gaps"),
         (F.min(gap) / 1e6).alias("min_gap_s"),
         (F.max(gap) / 1e6).alias("max_gap_s"),
-        ((F.max(gap) - F.min(gap)) / 1e6).alias("spread_s"),
-        F.coalesce(_is_plausible(gap), F.lit(False)).alias("plausible"),
+        (spread / 1e6).alias("spread_s"),
+        F.coalesce(spread < MAX_SPREAD_MICROS, F.lit(False)).alias("plausible"),
     )
 
 
-def _is_plausible(gap_micros: Column) -> Column:
-    return F.max(gap_micros) - F.min(gap_micros) < MAX_SPREAD_MICROS
+def _trial(number: int, fits: Column, min_gap: Column, max_gap: Column, start: Column) -> Column:
+    return F.struct(
+        fits.alias("fits"), min_gap.alias("min_gap"), max_gap.alias("max_gap"), start.alias("start")
+    ).alias(f"trial_{number}")

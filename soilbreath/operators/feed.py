@@ -50,13 +50,20 @@ def gas_values(readings: DataFrame, gases: Sequence[str] | None = None) -> DataF
 
 def gas_concentrations(readings: DataFrame) -> DataFrame:
     """One row per reading and non-null gas column: `gas`, and `concentration` in mol/L."""
-    return _in_moles(_unpivot(readings).where("value IS NOT NULL"))
+    return to_concentration(gas_values(readings))
 
 
 def measured_concentrations(readings: DataFrame) -> DataFrame:
     """One row per reading and gas among its run's `measured` ones. Null values keep their row."""
     wanted = F.getbit("measured", "channel") == 1
-    return _in_moles(_unpivot(readings).where(wanted)).drop("measured")
+    return to_concentration(_unpivot(readings).where(wanted)).drop("measured")
+
+
+def to_concentration(values: DataFrame) -> DataFrame:
+    """Turn the `channel` and `value` of `gas_values`, for all gases, into `concentration`."""
+    scale = F.lit([UNIT_SCALES[channel.unit] for channel in FEED_CHANNELS])[F.col("channel")]
+    concentration = moles_per_litre(F.col("value"), scale)
+    return values.withColumn("concentration", concentration).drop("channel", "value")
 
 
 def _unpivot(readings: DataFrame, gases: Sequence[str] | None = None) -> DataFrame:
@@ -67,10 +74,3 @@ def _unpivot(readings: DataFrame, gases: Sequence[str] | None = None) -> DataFra
         .drop(*GAS_COLUMNS)
         .withColumn("gas", F.lit([c.gas for c in channels])[F.col("channel")])
     )
-
-
-def _in_moles(values: DataFrame) -> DataFrame:
-    scale = F.lit([UNIT_SCALES[channel.unit] for channel in FEED_CHANNELS])[F.col("channel")]
-    return values.withColumn("concentration", moles_per_litre(F.col("value"), scale)).drop(
-        "channel", "value"
-    )

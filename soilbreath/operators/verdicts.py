@@ -1,14 +1,22 @@
 """Deciding which logs can be processed, and why the others can't."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from soilbreath.operators.clock import choose_time_formats
 from soilbreath.operators.settings import validate_settings
 from soilbreath.scale.salting import join_lookup
 
+PROFILE_COLUMNS = ["separator", "first_data_line", "format_no", "origin", "channels", "error"]
+
 
-def profile_logs(data_starts: DataFrame, formats: DataFrame, channels: DataFrame) -> DataFrame:
-    """One row per log with all that is needed to read it, or the first `error` that prevents it."""
+def profile_logs(evidence: DataFrame, time_formats: Sequence[int]) -> DataFrame:
+    """Add all that is needed to read each log, or else the first `error` that prevents it.
+
+    `evidence` has one row per log with its data start, format trials and channels.
+    """
     error = (
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(F.col("format_no").isNull(), "bad_time")
@@ -16,12 +24,7 @@ def profile_logs(data_starts: DataFrame, formats: DataFrame, channels: DataFrame
         .when(F.col("unknown_unit"), "unknown_unit")
         .when(F.col("duplicate_gas"), "duplicate_gas")
     )
-    return (
-        data_starts.join(formats, "run_id", "left")
-        .join(channels, "run_id", "left")
-        .withColumn("error", error)
-        .drop("unknown_unit", "duplicate_gas")
-    )
+    return choose_time_formats(evidence, time_formats).withColumn("error", error)
 
 
 def judge_logs(profiles: DataFrame, runs: DataFrame) -> DataFrame:

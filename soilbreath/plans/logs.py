@@ -81,17 +81,23 @@ class LogPlan:
     def timestamps(self) -> DataFrame:
         """The time of every data row in the logs that some format fits."""
         formats = clock.choose_time_formats(self.format_trials, self._time_formats)
-        logs = self._described_by(formats).where("format_no IS NOT NULL")
+        logs = self._described_by(formats.select("run_id", "format_no").dropna())
         return clock.with_datetime(self._numbered_lines(logs)).select(
             "run_id", "row_no", "format_no", "datetime"
         )
 
+    @property
+    def evidence(self) -> DataFrame:
+        """Per log: its data start, its format trials and its gas channels, side by side."""
+        return self.data_starts.join(self.format_trials, "run_id", "left").join(
+            cells.channels_per_log(self.channels), "run_id", "left"
+        )
+
     @cached_property
     def profiles(self) -> DataFrame:
         """Per log: all that is needed to read it, or the `error` that makes it unreadable."""
-        formats = clock.choose_time_formats(self.format_trials, self._time_formats)
-        channels = cells.channels_per_log(self.channels)
-        return materialize(verdicts.profile_logs(self.data_starts, formats, channels))
+        judged = verdicts.profile_logs(self.evidence, self._time_formats)
+        return materialize(judged.select("run_id", "n_lines", "is_long", *verdicts.PROFILE_COLUMNS))
 
     @property
     def standardized(self) -> DataFrame:

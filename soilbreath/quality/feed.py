@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from soilbreath.functions.times import period_number
 from soilbreath.gases import FEED_CHANNELS
 from soilbreath.operators.feed import distinct_readings, is_late
-from soilbreath.scale.ordering import explode_range, merge_spans, with_preceding, with_previous
+from soilbreath.scale.ordering import merge_spans, with_preceding, with_previous
+from soilbreath.scale.ranges import explode_range
 from soilbreath.scale.scratch import materialize
 
 

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from soilbreath.functions.numbers import finite_or_null, is_finite
 from soilbreath.functions.text import loose_name, null_if_empty, parse_number, strip
 from soilbreath.operators.cells import value_columns
+from soilbreath.operators.clock import format_passes
 
 
 def ambiguous_date_logs(format_trials: DataFrame) -> DataFrame:
     """Logs that pass both day-first and month-first, and so may be filed under the wrong date."""
-    both_pass = "start_1 IS NOT NULL AND start_2 IS NOT NULL"
-    return format_trials.where(f"{both_pass} AND orders_differ").select(
+    return format_trials.where(format_passes(1) & format_passes(2) & F.col("orders_differ")).select(
         "run_id",
         "n_rows",
-        F.col("start_1").alias("day_first_start"),
-        F.col("start_2").alias("month_first_start"),
+        F.col("trial_1.start").alias("day_first_start"),
+        F.col("trial_2.start").alias("month_first_start"),
     )
 
 

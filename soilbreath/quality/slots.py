@@ -7,7 +7,7 @@ from soilbreath.functions.numbers import MAD_TO_STD, quotient
 from soilbreath.operators.schedule import SLOT
 from soilbreath.operators.statistics import SLOT_GAS
 from soilbreath.scale.medians import GATHER_LIMIT, robust_spread
-from soilbreath.scale.ordering import explode_range
+from soilbreath.scale.ranges import explode_range
 from soilbreath.scale.salting import join_lookup
 from soilbreath.scale.scratch import materialize
 

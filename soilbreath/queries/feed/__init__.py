@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from soilbreath.gases import FEED_CHANNELS
 from soilbreath.jobs.slots import SlotStore
 from soilbreath.operators import charts, clock, feed, reports
-from soilbreath.operators.statistics import SLOT_COLUMNS, SLOT_GAS
+from soilbreath.operators.statistics import SLOT_COLUMNS, SLOT_GAS, SLOT_METRICS
 from soilbreath.plans.feed import molar_concentrations
 from soilbreath.queries import sql_definition
 from soilbreath.queries.inputs import feed_plan, flux_plan
@@ -51,6 +51,12 @@ def label_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select(*READING, "elapsed_minutes", "cycle", "sample")
 
 
+def slot_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled reading with the earliest time seen in its slot, and whether it is settled."""
+    marked = feed_plan(spark, data_dir).marked
+    return marked.select(*READING, "cycle", "sample", "slot_start", "settled")
+
+
 def discard_settling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings taken after the air had settled, with the start of their slot."""
     return feed_plan(spark, data_dir).settled.select(*READING, "cycle", "sample", "slot_start")
@@ -81,6 +87,11 @@ def slot_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return flux_plan(spark, data_dir).slot_statistics
 
 
+def reading_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corrected flux with the mean, deviation and standard error of its slot."""
+    return flux_plan(spark, data_dir).metrics.select(*CORRECTED_COLUMNS, *SLOT_METRICS)
+
+
 def unpivot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six metrics in one narrow table whose columns don't depend on the gases."""
     return reports.unpivot_metrics(flux_plan(spark, data_dir).metrics)

@@ -1,4 +1 @@
-SELECT run_id, seq, datetime, cycle, sample,
-       min(datetime) OVER (PARTITION BY run_id, cycle, sample) AS slot_start
-FROM label_schedule JOIN runs USING (run_id)
-QUALIFY datetime >= slot_start + to_minutes(discard_minutes)
+SELECT * EXCLUDE (settled) FROM slot_start WHERE settled

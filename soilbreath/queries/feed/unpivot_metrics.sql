@@ -1,4 +1,3 @@
 SELECT run_id, seq, datetime, cycle, sample, gas, metric,
        gas || '_' || metric AS column_name, metric_value
-FROM (SELECT * FROM blank_correction JOIN slot_statistics USING (run_id, cycle, sample, gas))
-UNPIVOT INCLUDE NULLS (metric_value FOR metric IN (COLUMNS('^flux')))
+FROM reading_metrics UNPIVOT INCLUDE NULLS (metric_value FOR metric IN (COLUMNS('^flux')))

@@ -1,6 +1,6 @@
 WITH shown AS (
     SELECT run_id, cycle, sample, datetime, gas, COLUMNS('^flux')
-    FROM blank_correction JOIN slot_statistics USING (run_id, cycle, sample, gas)
+    FROM reading_metrics
     QUALIFY seq = min(seq) OVER (PARTITION BY run_id, datetime)
 ), pivoted AS (
     PIVOT shown

@@ -1,11 +1,11 @@
 """Queries on run settings and saved config files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from soilbreath.jobs.settings import SettingsStore
 from soilbreath.jobs.validation import screen_settings
 from soilbreath.operators.settings import load_configs
+from soilbreath.scale.ranges import even_ranges
 from soilbreath.scale.scratch import scratch_path
 from soilbreath.sources.archive import Archive
 
@@ -29,7 +29,7 @@ def merge_run_settings(
     archive = Archive(spark, data_dir)
     store = SettingsStore(spark, output_folder or scratch_path(spark))
     store.seed(archive["runs"])
-    batch_no = F.pmod(F.xxhash64("config_id"), F.lit(n_batches))
-    for batch in range(n_batches):
-        store.merge(archive["config_files"].where(batch_no == batch))
+    files = archive["config_files"]
+    for in_batch in even_ranges(files, "config_id", n_batches):
+        store.merge(files.where(in_batch))
     return store.compared_with(archive["runs"])

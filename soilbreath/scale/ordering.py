@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from soilbreath.scale.salting import BLOCK_SIZE, Total, block_of
+from soilbreath.scale.salting import Total, block_of
 
 _BLOCK = "_block"
 
@@ -127,15 +127,3 @@ def merge_spans(
     return led.groupBy(*keys, F.coalesce("_opening", "_leader").alias("start")).agg(
         F.max("end").alias("end"), F.sum("n").alias("n")
     )
-
-
-def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """One row per whole number from `first` to `last`; a long range is shared among tasks."""
-    chunks = rows.where(first <= last).withColumn(
-        "_chunk", F.explode(F.sequence(first, last, F.lit(BLOCK_SIZE)))
-    )
-    start = F.col("_chunk")
-    numbers = F.sequence(start, start + F.least(last - start, F.lit(BLOCK_SIZE - 1)))
-    # An explicit count keeps Spark from merging these small rows back into a few partitions.
-    partitions = rows.sparkSession.sparkContext.defaultParallelism
-    return chunks.repartition(partitions).withColumn(name, F.explode(numbers)).drop("_chunk")

@@ -1,10 +1,13 @@
 """Jobs on logs that arrive as finished files, or line by line while they are written."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from soilbreath.functions.times import FORMAT_NUMBERS
 from soilbreath.gases import default_gas_masses
+from soilbreath.operators.clock import extend_trials, try_time_formats
 from soilbreath.operators.layout import data_lines
-from soilbreath.operators.verdicts import rejected_lines
+from soilbreath.operators.verdicts import PROFILE_COLUMNS, profile_logs, rejected_lines
 from soilbreath.plans.logs import LogPlan, standardize
 from soilbreath.scale.salting import rows_with_ids
 from soilbreath.scale.scratch import materialize
@@ -48,34 +51,72 @@ class FinishedLogs(StreamJob):
 class GrowingLogs(StreamJob):
     """Keeps concentrations in mol/L for logs whose lines arrive once each, in any order.
 
-    Each batch judges its logs again on all their `lines` so far. While a log's verdict and layout
-    hold, only its new lines are converted; when they change, its stored rows are replaced.
+    A log that grows at its end costs only its new lines. A log that gets earlier lines, or has had
+    no header yet, is judged again on all its `lines`. Stored rows are replaced only when a log's
+    verdict, layout or time format changes.
     """
 
     input_table = "log_lines"
-    _PROFILE = ("separator", "first_data_line", "format_no", "channels", "error")
 
     def __init__(
         self, spark: SparkSession, output_folder: str, gas_headers: DataFrame | None = None
     ):
         super().__init__(spark, output_folder)
         self._gas_headers = gas_headers
-        self._lines, self._profiles = self.table("lines"), self.table("profiles")
+        self._lines, self._evidence = self.table("lines"), self.table("evidence")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._lines.append(batch, label)
-        touched = materialize(batch.select("run_id").distinct())
-        lines = rows_with_ids(self._lines.read(), touched, "line_no")
-        profiles = LogPlan(lines, self._gas_headers).profiles.select("run_id", *self._PROFILE)
-        changed = profiles
-        if self._profiles.exists():
-            changed = materialize(profiles.subtract(self._profiles.read()))
-
-        readable = "error IS NULL"
-        unchanged = profiles.join(changed, "run_id", "left_anti")
-        rows = data_lines(lines, changed.where(readable)).unionByName(
-            data_lines(batch, unchanged.where(readable))
-        )
+        evidence = materialize(self._update_evidence(batch))
+        changed = profiles = _profiles(evidence)
+        if self._evidence.exists():
+            changed = materialize(profiles.subtract(_profiles(self._evidence.read())))
+
+        redone = changed.where("error IS NULL")
+        extended = profiles.where("error IS NULL").join(changed, "run_id", "left_anti")
+        whole = data_lines(self._all_lines_of(redone), redone)
+        rows = whole.unionByName(data_lines(batch, extended))
         self.results.replace(changed.select("run_id"), standardize(rows, "line_no"), label)
         # This comes last, so that a replayed batch finds the same changes again.
-        self._profiles.replace(changed.select("run_id"), changed, label)
+        self._evidence.replace(evidence.select("run_id"), evidence, label)
+
+    def _update_evidence(self, batch: DataFrame) -> DataFrame:
+        if not self._evidence.exists():
+            return self._examine(batch)
+        touched = batch.groupBy("run_id").agg(F.min("line_no").alias("first_new_line"))
+        grown = materialize(
+            self._evidence.read()
+            .join(touched, "run_id")
+            .where("first_new_line > last_data_line")
+            .drop("first_new_line")
+        )
+        others = self._all_lines_of(touched.join(grown, "run_id", "left_anti"))
+        return self._examine(others).unionByName(_extend(grown, batch))
+
+    def _examine(self, lines: DataFrame) -> DataFrame:
+        evidence = LogPlan(lines, self._gas_headers).evidence
+        not_kept_up = ["n_lines", "is_long", "n_rows", "orders_differ"]
+        return _with_last_text(evidence.drop(*not_kept_up), lines)
+
+    def _all_lines_of(self, logs: DataFrame) -> DataFrame:
+        return rows_with_ids(self._lines.read(), logs.select("run_id"), "line_no")
+
+
+def _extend(evidence: DataFrame, batch: DataFrame) -> DataFrame:
+    """New lines at the end can't change a layout, only how the time formats fare."""
+    seams = evidence.selectExpr("run_id", "last_data_line AS line_no", "last_text AS line_text")
+    tails = batch.unionByName(seams)
+    layouts = evidence.select("run_id", "separator", "first_data_line")
+    trials = extend_trials(evidence, try_time_formats(data_lines(tails, layouts)))
+    kept = evidence.drop("last_text", *trials.drop("run_id").columns)
+    return _with_last_text(kept.join(trials, "run_id"), tails)
+
+
+def _with_last_text(evidence: DataFrame, lines: DataFrame) -> DataFrame:
+    last_text = F.max_by("line_text", "line_no").alias("last_text")
+    last_lines = lines.where("line_text <> ''").groupBy("run_id").agg(last_text)
+    return evidence.join(last_lines, "run_id", "left")
+
+
+def _profiles(evidence: DataFrame) -> DataFrame:
+    return profile_logs(evidence, FORMAT_NUMBERS).select("run_id", *PROFILE_COLUMNS)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from soilbreath.scale import medians, ordering, salting, scratch
+from soilbreath.scale import medians, ordering, ranges, salting, scratch
 from soilbreath.scale.components import connected_components
 from tests.comparing import assert_same_rows
 
@@ -74,11 +74,25 @@ def test_merge_spans_follows_long_spans_across_blocks(spark):
 
 
 def test_explode_range_covers_long_short_and_empty_ranges(spark):
-    ranges = spark.createDataFrame([(-5, 50_000), (7, 7), (3, 2)], "a BIGINT, b BIGINT")
-    numbers = ordering.explode_range(ranges, F.col("a"), F.col("b"), "i").toArrow()["i"]
+    bounds = spark.createDataFrame([(-5, 50_000), (7, 7), (3, 2)], "a BIGINT, b BIGINT")
+    numbers = ranges.explode_range(bounds, F.col("a"), F.col("b"), "i").toArrow()["i"]
     assert sorted(numbers.to_pylist()) == sorted([*range(-5, 50_001), 7])
 
 
+@pytest.mark.parametrize("ids", [[], [4], [-(2**63), 2**53 + 1, 2**62 + 1, 2**63 - 1], range(99)])
+def test_even_ranges_pass_every_row_once(spark, ids):
+    rows = spark.createDataFrame([(i,) for i in ids], "id BIGINT")
+    parts = [rows.where(part).collect() for part in ranges.even_ranges(rows, "id", 3)]
+    assert [row.id for part in parts for row in part] == list(ids)
+    assert all(len(part) <= len(ids) / 3 + 2 for part in parts)
+
+
+@pytest.mark.parametrize("n_ids", [0, 3, 500])
+def test_rows_with_ids_by_filter_and_by_join(rows, n_ids):
+    ids = rows.sparkSession.range(n_ids).toDF("key")
+    assert_same_rows(salting.rows_with_ids(rows, ids, "position"), rows.join(ids, "key"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join(rows, how):
     lookup = rows.sparkSession.createDataFrame([(1, 10), (3, 30), (4, 40), (9, 90)], ["key", "x"])
@@ -112,12 +126,12 @@ def test_medians_are_exact_with_and_without_gathering(spark, limit):
     }
     data = [(key, i, value) for key, values in groups.items() for i, value in enumerate(values)]
     rows = scratch.materialize(spark.createDataFrame(data, ["key", "position", "value"]))
-    spread, large = medians.robust_spread(rows, ["key"], limit)
-    assert (large is None) == (limit > 1001)
+    spreads = medians.robust_spread(rows, ["key"], limit)
+    assert (spreads.large_rows is None) == (limit > 1001)
 
     centres = {key: statistics.median(values) for key, values in groups.items()}
     mads = {k: statistics.median(abs(v - centres[k]) for v in groups[k]) for k in groups}
-    assert {r.key: (r.n_values, r.median, r.mad) for r in spread.collect()} == {
+    assert {r.key: (r.n_values, r.median, r.mad) for r in spreads.all.collect()} == {
         key: (len(values), centres[key], mads[key]) for key, values in groups.items()
     }
 

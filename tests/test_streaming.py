@@ -90,6 +90,19 @@ def test_a_batch_rewrites_only_the_cycles_that_it_can_change(odd, tmp_path):
     assert job.read().count() == 8
 
 
+def test_logs_that_grow_at_their_end(odd, tmp_path):
+    feeder = Feeder(odd.spark, tmp_path, streaming.GrowingLogs, odd["gas_headers"])
+    place = F.col("line_no") / F.pow(3001, F.col("run_id") % 3)
+    # The second cut falls on one log's midnight and another's outage.
+    for part in (place < 28, place.between(28, 30), place > 30):
+        job = feeder.deliver(odd["log_lines"].where(part))
+    assert_same_rows(job.read(), defined(odd, "standardized_lines"))
+
+    rewritten = job.results.last_added().where(place <= 30).select("run_id").distinct()
+    turned_month_first = 104
+    assert {row.run_id for row in rewritten.collect()} == {turned_month_first}
+
+
 def test_each_finished_log_is_processed_once(odd, tmp_path, monkeypatch):
     tables = [odd[name] for name in ("runs", "gas_headers", "gas_masses")]
     feeder = Feeder(odd.spark, tmp_path, streaming.FinishedLogs, *tables)

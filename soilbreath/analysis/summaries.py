@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from soilbreath.functions.numbers import steady_std
 from soilbreath.functions.times import period_number, year_month
 from soilbreath.operators.statistics import measured_slots
-from soilbreath.scale.salting import join_lookup
+from soilbreath.scale.salting import fits_broadcast, join_lookup
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -76,14 +76,20 @@ def flux_quantiles(corrected: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def usage_sketches(readings: DataFrame, runs: DataFrame) -> DataFrame:
     """Per site and month: a HyperLogLog `sketch` of the minutes in which each analyser measured.
 
-    Sketches can be merged, and adding the same readings again changes nothing.
+    Sketches can be merged, and adding the same readings again changes nothing. Repeats need to be
+    removed only before a shuffle, where they would pile up in one task.
     """
     analysers = runs.where("analyser_id IS NOT NULL").select("run_id", "analyser_id", _site())
-    minute = F.xxhash64("analyser_id", period_number(F.col("datetime")))
+    time = F.col("datetime")
+    minutes = readings.where(time.isNotNull()).select(
+        "run_id", period_number(time).alias("minute"), year_month(time).alias("year_month")
+    )
+    if not fits_broadcast(analysers):
+        minutes = minutes.distinct()
     return (
-        join_lookup(readings.where("datetime IS NOT NULL"), analysers, ["run_id"], "seq")
-        .groupBy("site", year_month(F.col("datetime")).alias("year_month"))
-        .agg(F.hll_sketch_agg(minute, _SKETCH_BITS).alias("sketch"))
+        join_lookup(minutes, analysers, ["run_id"], "minute")
+        .groupBy("site", "year_month")
+        .agg(F.hll_sketch_agg(F.xxhash64("analyser_id", "minute"), _SKETCH_BITS).alias("sketch"))
     )
 
 

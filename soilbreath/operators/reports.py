@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soilbreath.functions.text import null_if_empty, parse_integer, parse_number
-from soilbreath.functions.times import iso_text, period_number
+from soilbreath.functions.times import iso_text
 from soilbreath.operators.schedule import SLOT
 from soilbreath.operators.statistics import METRICS, SLOT_FIGURES
-from soilbreath.scale.ordering import with_preceding, with_row_number
+from soilbreath.scale.ordering import with_row_number
 from soilbreath.scale.salting import join_lookup
 from soilbreath.scale.scratch import materialize
 
@@ -39,22 +39,11 @@ def first_at_each_time(readings: DataFrame) -> DataFrame:
 def number_in_report_order(readings: DataFrame) -> DataFrame:
     """Add `row_no`: each reading's place in its run by cycle, sample, time and then `seq`.
 
-    It is the sum of three counts, none of which needs a run or a slot sorted in one piece: the rows
-    in earlier cycles, in earlier samples of the cycle, and earlier in the slot.
+    A range-partitioned sort shares even a huge slot among tasks, and leaves ids in the right order.
     """
-    size, cycle = (F.sum, F.col("count")), ["run_id", "cycle"]
-    readings = materialize(readings)
-    slots = readings.groupBy(SLOT).count()
-    cycles = with_preceding(readings.groupBy(cycle).count(), ["run_id"], "cycle", in_cycles=size)
-    samples = with_preceding(slots, cycle, "sample", in_samples=size).drop("count")
-    offsets = materialize(samples.join(cycles, cycle))
-
-    minute = period_number(F.col("datetime"))
-    ranked = with_preceding(readings, SLOT, minute, ["datetime", "seq"], in_slot=(F.sum, F.lit(1)))
-    earlier = sum(F.zeroifnull(name) for name in ("in_cycles", "in_samples", "in_slot"))
-    return join_lookup(ranked, offsets, SLOT, "seq").select(
-        *readings.columns, (earlier + 1).alias("row_no")
-    )
+    ordered = materialize(readings).orderBy("run_id", *LEADING_COLUMNS, "seq")
+    placed = materialize(ordered.withColumn("place", F.monotonically_increasing_id()))
+    return with_row_number(placed, ["run_id"], "place").drop("place")
 
 
 def unpivot_metrics(metrics: DataFrame) -> DataFrame:

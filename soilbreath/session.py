@@ -6,10 +6,13 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lookup tables are much smaller than the readings, so hashing them beats sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Logs and reports are small files. The default would give a task no more than 32 of them.
+    "spark.sql.files.openCostInBytes": "512k",
     # Jobs and micro-batches share most of their stages. These let them share compiled code too.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",

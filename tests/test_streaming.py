@@ -1,12 +1,16 @@
 """Streaming jobs end with the batch result, whatever the order of input and wherever they fail."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from soilbreath import streaming
 from soilbreath.scale.scratch import materialize
-from soilbreath.sources import stored_table
+from soilbreath.sources.archive import Archive
+from soilbreath.sources.stored_table import StoredTable
 from tests.comparing import assert_same_rows, defined
 from tests.made_up import lay_out_files, reading, run, table
 
@@ -21,52 +25,71 @@ JOBS = {
 }
 
 
+class FailingAfterCommit(StoredTable):
+    """Stops a batch at the worst moment: with its results stored but its progress not saved."""
+
+    def append(self, *args):
+        super().append(*args)
+        raise OSError("failure made up for the test")
+
+    def replace(self, *args):
+        super().replace(*args)
+        raise OSError("failure made up for the test")
+
+
 class Feeder:
-    """Delivers rows to an inbox and starts a new instance of the job for each delivery."""
+    """Puts rows in an inbox, and starts a new instance of the job each time to catch up."""
 
     def __init__(self, spark, folder, kind, *tables):
         self.inbox = folder / "inbox"
-        self.new_job = lambda: kind(spark, str(folder / "out"), *tables)
+        self._new_job = lambda: kind(spark, str(folder / "out"), *tables)
 
-    def deliver(self, rows):
+    def deliver(self, rows, fail=False):
         rows.write.mode("append").parquet(str(self.inbox))
-        return self.catch_up()
-
-    def catch_up(self):
-        job = self.new_job()
-        job.start(job.watch(str(self.inbox))).awaitTermination()
+        return self.catch_up(fail)
+
+    def catch_up(self, fail=False):
+        job = self._new_job()
+        if fail:
+            job.results = FailingAfterCommit(job.spark, job.results.path)
+        with pytest.raises(StreamingQueryException, match="made up") if fail else nullcontext():
+            job.start(job.watch(str(self.inbox)), state_partitions=2).awaitTermination()
         return job
 
 
-def fail_after_committing_results(patch):
-    create_marker = stored_table.create_marker
-
-    def create_and_fail(spark, path):
-        create_marker(spark, path)
-        if "/results/" in path:
-            raise OSError("failure made up for the test")
-
-    patch.setattr(stored_table, "create_marker", create_and_fail)
+def feed_scrambled(archive, folder, kind):
+    feeder = Feeder(archive.spark, folder, kind, *[archive[name] for name in JOBS[kind][0]])
+    # Copies of a reading land in different deliveries too.
+    dealt = archive[kind.input_table].withColumn("delivery", (F.rand(1) * 3).cast("int"))
+    rows = materialize(dealt)
+    for number in range(3):
+        job = feeder.deliver(rows.where(f"delivery = {number}").drop("delivery"), fail=number == 1)
+    return job
+
+
+@pytest.fixture(scope="module")
+def scrambled(odd, tmp_path_factory):
+    """Small batches mostly wait on planning, so the jobs run side by side."""
+    with ThreadPoolExecutor(len(JOBS)) as pool:
+        yield {
+            kind: pool.submit(
+                feed_scrambled,
+                Archive(odd.spark.newSession(), odd.folder),
+                tmp_path_factory.mktemp("stream"),
+                kind,
+            )
+            for kind in JOBS
+        }
 
 
 @pytest.mark.parametrize("kind", JOBS)
-def test_scrambled_input_and_a_failure_in_mid_batch(odd, tmp_path, monkeypatch, kind):
-    tables, definition = JOBS[kind]
-    feeder = Feeder(odd.spark, tmp_path, kind, *[odd[name] for name in tables])
-    # Copies of a reading land in different deliveries too.
-    rows = materialize(odd[kind.input_table].withColumn("delivery", (F.rand(1) * 3).cast("int")))
-    first, second, third = (rows.where(f"delivery = {i}").drop("delivery") for i in range(3))
+def test_scrambled_input_and_a_failure_in_mid_batch(odd, scrambled, kind):
+    assert_same_rows(scrambled[kind].result().read(), defined(odd, JOBS[kind][1]))
 
-    feeder.deliver(first)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
-        fail_after_committing_results(patch)
-        feeder.deliver(second)
-    job = feeder.deliver(third)
-    assert_same_rows(job.read(), defined(odd, definition))
 
-    if kind is streaming.StandardizedReadings:
-        untimed = odd["readings"].where("datetime IS NULL").distinct()
-        assert_same_rows(job.table("untimed").read(), untimed)
+def test_untimed_readings_are_quarantined_once(odd, scrambled):
+    quarantine = scrambled[streaming.StandardizedReadings].result().table("untimed")
+    assert_same_rows(quarantine.read(), odd["readings"].where("datetime IS NULL").distinct())
 
 
 def test_live_slots_are_right_when_readings_come_in_order(odd, tmp_path):
@@ -103,13 +126,11 @@ def test_logs_that_grow_at_their_end(odd, tmp_path):
     assert {row.run_id for row in rewritten.collect()} == {turned_month_first}
 
 
-def test_each_finished_log_is_processed_once(odd, tmp_path, monkeypatch):
+def test_each_finished_log_is_processed_once(odd, tmp_path):
     tables = [odd[name] for name in ("runs", "gas_headers", "gas_masses")]
     feeder = Feeder(odd.spark, tmp_path, streaming.FinishedLogs, *tables)
     lay_out_files(odd["log_lines"].where("run_id % 2 = 0"), feeder.inbox)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
-        fail_after_committing_results(patch)
-        feeder.catch_up()
+    feeder.catch_up(fail=True)
     lay_out_files(odd["log_lines"].where("run_id % 2 = 1"), feeder.inbox)
     job = feeder.catch_up()
 

@@ -45,11 +45,12 @@ def flux_phases(slots: DataFrame, limit: int = 500_000) -> DataFrame:
 def _segment_in_tasks(rows: DataFrame) -> DataFrame:
     points = F.sort_array(F.collect_list(F.struct("cycle", "value")))
     find = F.arrow_udf(_find_phases, _PHASES_TYPE)
+    # No array is empty, and the outer form keeps Spark from calling `find` twice to check that.
     return (
         rows.groupBy(_SEGMENT)
         .agg(points.alias("points"), F.first("penalty").alias("penalty"))
         .withColumn("phases", find("points.cycle", "points.value", "penalty"))
-        .select(*SERIES, F.posexplode("phases").alias("index", "phase"))
+        .select(*SERIES, F.posexplode_outer("phases").alias("index", "phase"))
         .selectExpr(*SERIES, "index + 1 AS phase_no", "phase.*")
     )
 

@@ -39,12 +39,13 @@ class SchedulePlan:
     @cached_property
     def marked(self) -> DataFrame:
         """The labelled readings with `slot_start` and `settled`."""
-        long_runs = self.run_facts.where("is_long")
+        salted, long_runs = with_salt(self._rows, "seq"), self.run_facts.where("is_long")
+        if long_runs.isEmpty():
+            return self._mark(salted)
         if not fits_broadcast(long_runs):
             long_runs = materialize(long_runs)
         in_long_runs = self._label(join_lookup(self._rows, long_runs, ["run_id"], "seq"))
         notices = schedule.start_notices(with_salt(in_long_runs, "seq")).drop("cycle", "sample")
-        salted = with_salt(self._rows, "seq")
         return self._mark(salted.unionByName(notices, allowMissingColumns=True))
 
     @property

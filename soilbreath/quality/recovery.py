@@ -74,9 +74,10 @@ def _free_time(year: Column, month: Column, day: Column) -> Column:
     hour, minute, second, half = (F.col("parts")[i] for i in range(3, 7))
     hours = hour.cast("int")
     named_month = F.array_position(F.lit(_MONTHS), F.left(month, F.lit(3))).cast("int")
+    month_no = F.when(F.length(month) > 2, named_month).otherwise(month.try_cast("int"))
     return F.try_make_timestamp_ntz(
         F.when(F.length(year) == 2, 2000).when(F.length(year) == 4, 0) + year.try_cast("int"),
-        F.coalesce(month.try_cast("int"), named_month),
+        F.when(month_no.between(1, 12), month_no),
         day.try_cast("int"),
         F.when(half == "", hours).otherwise(hours % 12 + 12 * (half == "pm").cast("int")),
         minute.cast("int"),

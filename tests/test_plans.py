@@ -45,6 +45,14 @@ def test_single_fluxes_are_never_shuffled(small, plan_of):
     assert len(shuffled) <= 5
 
 
+@pytest.mark.parametrize("session", ["spark", "salting_spark"])
+def test_readings_are_shuffled_once_with_or_without_broadcasts(request, odd, plan_of, session):
+    plan = plan_of(feed.gas_flux(request.getfixturevalue(session), odd.folder))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum("co2_ppm" in columns for columns in shuffled) == 1
+    assert "valueSet" not in plan
+
+
 def test_only_the_first_lines_of_a_log_are_shuffled_to_find_its_separator(small, plan_of):
     assert "row_number(), 101, Partial" in plan_of(layout.find_separators(small["log_lines"]))
 

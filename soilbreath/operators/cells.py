@@ -7,7 +7,7 @@ from soilbreath.functions.numbers import moles_per_litre, once
 from soilbreath.functions.text import null_if_empty, parse_number, split_fields, strip
 from soilbreath.gases import UNIT_MARKERS, UNIT_SCALES
 from soilbreath.operators.flux import attach_molar_mass, flux_of
-from soilbreath.scale.salting import join_lookup
+from soilbreath.scale.salting import join_catalogue
 
 
 def header_fields() -> Column:
@@ -58,7 +58,7 @@ def gas_channels(headers: DataFrame, gas_headers: DataFrame) -> DataFrame:
     """The columns that the catalogue knows, with their `gas`, `unit` and `duplicate_gas` flag."""
     catalogue = gas_headers.select("header_text", "gas")
     same_gas = Window.partitionBy("run_id", "gas")
-    return join_lookup(value_columns(headers), catalogue, ["header_text"], "run_id").select(
+    return join_catalogue(value_columns(headers), catalogue, "header_text").select(
         "run_id",
         "column_no",
         "header_text",
@@ -98,7 +98,7 @@ def weigh_channels(logs: DataFrame, gas_masses: DataFrame) -> DataFrame:
     rest = logs.drop("channels").columns
     channel = F.struct("column_no", "gas", "scale", "molar_mass")
     return (
-        attach_molar_mass(logs.select(*rest, F.inline("channels")), gas_masses, "run_id")
+        attach_molar_mass(logs.select(*rest, F.inline("channels")), gas_masses)
         .groupBy(rest)
         .agg(F.sort_array(F.collect_list(channel)).alias("channels"))
     )

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from soilbreath.scale.salting import join_lookup
+from soilbreath.scale.salting import join_catalogue
 
 NANOGRAMS_PER_GRAM = 1e9
 
 
-def attach_molar_mass(rows: DataFrame, gas_masses: DataFrame, position: str = "seq") -> DataFrame:
+def attach_molar_mass(rows: DataFrame, gas_masses: DataFrame) -> DataFrame:
     """Add each gas's `molar_mass`. Gases that have none are dropped."""
-    return join_lookup(rows, gas_masses.select("gas", "molar_mass"), ["gas"], position)
+    return join_catalogue(rows, gas_masses.select("gas", "molar_mass"), "gas")
 
 
 def flux_of(concentration: Column, molar_mass: Column) -> Column:

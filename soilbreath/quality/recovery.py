@@ -14,7 +14,7 @@ from soilbreath.operators import cells
 from soilbreath.operators.verdicts import rejected_lines
 from soilbreath.plans.logs import LogPlan
 from soilbreath.scale.ordering import with_preceding
-from soilbreath.scale.salting import join_lookup
+from soilbreath.scale.salting import join_catalogue, join_lookup
 from soilbreath.scale.scratch import materialize
 
 _MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -108,7 +108,7 @@ def _find_any_headers(lines: DataFrame, gas_headers: DataFrame) -> DataFrame:
         .withColumn("name", loose_name(strip(F.col("name"))))
     )
     return (
-        join_lookup(names, catalogue, ["name"], "run_id")
+        join_catalogue(names, catalogue, "name")
         .groupBy("run_id", "line_no", "gas")
         .agg(F.min(F.struct(F.col("at").alias("column_no"), "gas", "scale")).alias("channel"))
         .groupBy("run_id", F.col("line_no").alias("header_line"))

@@ -17,6 +17,8 @@ BLOCK_SIZE = 16_384
 SALT = "_salt"
 _N_SALTS = 65_521
 _MAX_LISTED_IDS = 200
+_MAX_CATALOGUE_BYTES = 1 << 20
+_MAX_CATALOGUE_ROWS = 10_000
 
 # An aggregate that can be applied to its own results (sum, min, max, bit_or), and its input.
 Total = tuple[Callable[[Column], Column], Column]
@@ -49,6 +51,19 @@ def join_lookup(
     return _join_by_salt(with_salt(rows, position), lookup, keys, how).drop(SALT)
 
 
+def join_catalogue(rows: DataFrame, catalogue: DataFrame, key: str) -> DataFrame:
+    """Inner-join a short list, such as that of the gases.
+
+    A shuffle on so few keys could not be spread at all. So once the list is seen to be short, it is
+    broadcast even in a session that has turned broadcasts off.
+    """
+    is_short = (
+        _estimated_bytes(catalogue) <= _MAX_CATALOGUE_BYTES
+        or catalogue.offset(_MAX_CATALOGUE_ROWS).isEmpty()
+    )
+    return rows.join(F.broadcast(catalogue) if is_short else catalogue, key)
+
+
 def rows_with_ids(rows: DataFrame, ids: DataFrame, position: Column | str) -> DataFrame:
     """The rows that match `ids`, a single column of distinct whole numbers.
 
@@ -116,7 +131,11 @@ def split_by_size(
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is known to be within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().analyzed().stats().sizeInBytes() <= limit
+    return _estimated_bytes(table) <= limit
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 
 def _join_by_salt(salted: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

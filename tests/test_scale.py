@@ -107,6 +107,13 @@ def test_only_tables_of_a_known_small_size_are_broadcast(spark):
     assert not salting.fits_broadcast(spark.range(10**9))
 
 
+@pytest.mark.parametrize("n_entries, broadcast", [(3, True), (10_001, False)])
+def test_a_catalogue_of_unknown_size_is_counted_first(rows, capsys, n_entries, broadcast):
+    catalogue = rows.sparkSession.createDataFrame([(i,) for i in range(n_entries)], "key BIGINT")
+    salting.join_catalogue(rows, catalogue, "key").explain()
+    assert ("Broadcast" in capsys.readouterr().out) == broadcast
+
+
 def test_with_totals_equals_a_window(rows):
     assert_same_rows(
         salting.with_totals(rows, ["key"], "position", total=(F.sum, F.col("value"))),

@@ -72,14 +72,17 @@ def report_name(file_name: Column, sample: Column) -> Column:
 
 
 def report_headers(shown: DataFrame) -> DataFrame:
-    """The `header_text` of each report, naming the gases in its readings' `fluxes` array."""
+    """Each report's `start` and `header_text`, which names the gases in its `fluxes` arrays."""
 
     def names(metric: str) -> Column:
         return F.transform("gases", lambda gas: F.concat(gas, F.lit(f"_{metric}")))
 
     header = F.concat_ws(",", F.lit(LEADING_COLUMNS), *map(names, METRICS))
-    gases = shown.select(*REPORT, F.col("fluxes.gas").alias("gases")).distinct()
-    return gases.select(*REPORT, header.alias("header_text"))
+    return (
+        shown.groupBy(*REPORT, F.col("fluxes.gas").alias("gases"))
+        .agg(F.min("datetime").alias("start"))
+        .select(*REPORT, "start", header.alias("header_text"))
+    )
 
 
 def report_rows(shown: DataFrame, slot_figures: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """A Spark session set up for these jobs. The library also works in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +12,6 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lookup tables are much smaller than the readings, so hashing them beats sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Logs and reports are small files. The default would give a task no more than 32 of them.
-    "spark.sql.files.openCostInBytes": "512k",
     # Jobs and micro-batches share most of their stages. These let them share compiled code too.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -30,3 +29,24 @@ def build_session(
         map={**_SETTINGS, **(settings or {})}
     )
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

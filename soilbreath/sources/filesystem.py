@@ -29,12 +29,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def create_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder with its parents, unless it exists."""
-    filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
-
-
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears all at once. Fails if it exists."""
     filesystem, location = _locate(spark, path)
@@ -61,8 +55,8 @@ def write_splittable(rows: DataFrame, path: str) -> None:
 class TemporaryFolder:
     """A new folder with a random name, removed on request or when the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self._filesystem, self._location = _locate(spark, f"{parent}/soilbreath-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "soilbreath"):
+        self._filesystem, self._location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self._filesystem.mkdirs(self._location)
         self._filesystem.deleteOnExit(self._location)
         self.path: str = self._location.toString()

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from soilbreath.scale.scratch import materialize
+from soilbreath.session import temporary_settings, unless_set
 
+# Spark reckons 4 MB for opening a file. With many small logs that makes for far too many tasks,
+# and for splits so large that a big log among them isn't split at all.
+SMALL_FILE_DEFAULTS = {"spark.sql.files.openCostInBytes": "32k"}
 _CLASHES_SHOWN = 10
 
 
@@ -32,6 +36,12 @@ def with_scan_order(scan: DataFrame) -> DataFrame:
     return scan.withColumn("scan_order", F.monotonically_increasing_id())
 
 
+def store_scan(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """Materialize rows that come from a text scan, with settings that suit many small files."""
+    with temporary_settings(spark, unless_set(spark, SMALL_FILE_DEFAULTS)):
+        return materialize(rows, spark)
+
+
 def number_lines(spark: SparkSession, scan: DataFrame, id_column: str) -> DataFrame:
     """Store a scan as `<id_column>`, `file_name`, `line_no` and `line_text`.
 
@@ -43,7 +53,7 @@ def number_lines(spark: SparkSession, scan: DataFrame, id_column: str) -> DataFr
     start = F.col("file_block_start")
     # A line takes at least a byte, and the line at a split's very start belongs to the one before.
     line_no = F.when(start == 0, -1).otherwise(start) + F.row_number().over(split)
-    lines = materialize(
+    lines = store_scan(
         with_scan_order(scan)
         .withColumn("path_hash", F.shiftrightunsigned(F.xxhash64("file_path"), 1))
         .select(

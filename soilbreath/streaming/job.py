@@ -1,15 +1,15 @@
 """What all streaming jobs share: saved progress, state, and batches that apply exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from soilbreath.scale.scratch import materialize, scratch_scope
+from soilbreath.session import temporary_settings, unless_set
 from soilbreath.sources.archive import SCHEMAS
 from soilbreath.sources.stored_table import StoredTable
+from soilbreath.sources.text_reader import SMALL_FILE_DEFAULTS
 
 # Repeats may come at any time, so state is never evicted and has to live on disk.
 _STATE_DEFAULTS = {
@@ -59,8 +59,7 @@ class StreamJob(ABC):
         The first start fixes `state_partitions` for good; the default is the session's number of
         shuffle partitions.
         """
-        conf = self.spark.conf
-        settings = {key: conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        settings = unless_set(self.spark, _STATE_DEFAULTS | SMALL_FILE_DEFAULTS)
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = (
@@ -70,7 +69,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output_folder}/progress")
             .trigger(**(trigger or {"availableNow": True}))
         )
-        with _session_settings(self.spark, settings):
+        # A query copies the settings when it starts.
+        with temporary_settings(self.spark, settings):
             return writer.start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -88,19 +88,3 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.apply(self.land(batch), f"batch{batch_id}")
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Hold settings just long enough for a starting query to copy them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -1,15 +1,20 @@
 """Text folders and stored tables."""
 
 import gzip
+import os
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from soilbreath.sources import text_writer
 from soilbreath.sources.stored_table import StoredTable
 from soilbreath.sources.text_reader import file_names, read_lines
 from soilbreath.sources.text_writer import write_text_files
 
+LINE_COLUMNS = ["file_name", "line_no", "line_text"]
+
 
 def texts_by_file(lines):
     files = {}
@@ -24,13 +29,35 @@ def test_text_files_survive_a_round_trip(spark, tmp_path):
         "böden 100%+1.dat": ["\N{BYTE ORDER MARK}first", "x" * 50_000, '"quoted"\x85'],
         "no_extension": [""],
     }
-    data = [(name, i, text) for name, texts in files.items() for i, text in enumerate(texts)]
-    lines = spark.createDataFrame(data[::-1], ["file_name", "line_no", "line_text"])
+    files["in many parts"] = [f"\N{BYTE ORDER MARK}{i}" for i in range(100)]
+    data = [(name, i * 3000, text) for name in files for i, text in enumerate(files[name])]
+    lines = spark.createDataFrame(data[::-1], LINE_COLUMNS)
     folder = str(tmp_path / "with space")
-    assert write_text_files(lines, folder, ["line_no"]) == 3
+    assert write_text_files(lines, folder, "line_no") == 4
+    assert sorted(os.listdir(folder)) == sorted(files)
     assert texts_by_file(read_lines(spark, folder, "id")) == files
 
 
+def test_a_failed_write_leaves_earlier_files_as_they_were(spark, tmp_path):
+    (tmp_path / "a").write_text("earlier\n")
+    lines = spark.createDataFrame([("a", 0, "new"), ("../b", 0, "")], LINE_COLUMNS)
+    with pytest.raises(PySparkException, match="not a plain file name"):
+        write_text_files(lines, str(tmp_path), "line_no")
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"a": "earlier\n"}
+
+
+def test_both_writing_steps_can_be_retried(tmp_path):
+    drafts = tmp_path / "_drafts"
+    drafts.mkdir()
+    texts = [b"one", b"two", b"three"]
+    lines = [pa.record_batch({"file_name": ["a", "a", "b"], "part": [0, 1, 0], "line_text": texts})]
+    for _ in range(2):
+        written = list(text_writer._write_drafts(lines, drafts.as_uri()))
+    for _ in range(2):
+        list(text_writer._publish(written, drafts.as_uri()))
+    assert [(tmp_path / name).read_text() for name in "ab"] == ["one\ntwo\n", "three\n"]
+
+
 def test_a_file_read_in_many_splits_keeps_its_order(spark, tmp_path):
     texts = [""] * 3000 + [f"line {i}" * (i % 4) for i in range(2000)]
     (tmp_path / "7.log").write_text("\n".join(texts) + "\n")

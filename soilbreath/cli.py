@@ -145,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
         for argument, options in choices.items():
             child.add_argument(argument, choices=options, metavar=argument, help="%(choices)s")
         for path in paths:
-            child.add_argument(path)
+            child.add_argument(path, type=lambda text: text.rstrip("/") or "/")
         return child
 
     command("example-config", _example_config)

@@ -5,7 +5,7 @@ import pytest
 
 from soilbreath.session import build_session
 from soilbreath.sources.archive import Archive
-from tests.made_up import write_odd_archive
+from tests.made_up import write_fleet_archive, write_odd_archive
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +48,10 @@ def odd(spark, tmp_path_factory) -> Archive:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_archive(spark, folder)
     return Archive(spark, str(folder))
+
+
+@pytest.fixture(scope="session")
+def fleet(spark, tmp_path_factory) -> Archive:
+    folder = tmp_path_factory.mktemp("fleet")
+    write_fleet_archive(spark, folder)
+    return Archive(spark, str(folder))

@@ -99,6 +99,42 @@ def lay_out_files(rows: DataFrame, folder: Path) -> str:
     return str(folder)
 
 
+def write_fleet_archive(spark: SparkSession, folder: Path) -> None:
+    """Runs with known schedules, smooth emissions and labelled faults, for the models to learn.
+
+    Some readings are lost, untimed or repeated, and some labels are undecided.
+    """
+    rng = random.Random(11)
+    runs, readings, labels = [], [], []
+    for run_id in range(60):
+        length, n_samples = rng.choice([(5, 4), (6, 3), (10, 2), (10, 3)])
+        blank = rng.randint(1, n_samples)
+        schedule = {"minutes_per_sample": length, "samples_per_cycle": n_samples}
+        runs.append(run(run_id, total_cycles=8, discard_minutes=2, blank_index=blank, **schedule))
+        strengths = {sample: rng.uniform(2, 9) for sample in range(1, n_samples + 1)} | {blank: 0}
+        level = 0.0
+        for slot in range(8 * n_samples):
+            cycle, sample = slot // n_samples + 1, slot % n_samples + 1
+            [fault] = rng.choices([None, "frozen", "noisy", "patchy", "dead"], [80, 6, 6, 6, 2])
+            label = {"faulty": None if slot == 5 else bool(fault), "held_out": rng.random() < 0.3}
+            labels.append({"run_id": run_id, "cycle_no": cycle, "sample_no": sample, **label})
+            for seq in range(slot * length, (slot + 1) * length):
+                if fault != "frozen" and seq % length:
+                    level += 0.85 * (strengths[sample] * 0.85**cycle - level)
+                noise = {"frozen": 0, "noisy": 0.8}.get(fault, 0.05)
+                lost = {"patchy": 0.6, "dead": 1}.get(fault, 0.01)
+                cells = {
+                    gas: None if rng.random() < lost else rng.gauss(sign * level, noise)
+                    for gas, sign in [("co2_ppm", 1), ("no_ppm", 1), ("o3_ppm", -1)]
+                }
+                minutes = None if seq and rng.random() < 0.01 else seq
+                [n_copies] = rng.choices([1, 2, 0], [96, 2, 2 if seq else 0])
+                readings += [reading(run_id, seq, minutes, **cells)] * n_copies
+    for name, rows in {"runs": runs, "readings": readings, "slot_reviews": labels}.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    pq.write_table(default_gas_masses(spark).toArrow(), folder / "gas_masses.parquet")
+
+
 def write_odd_archive(spark: SparkSession, folder: Path) -> None:
     """An archive that packs many faults into few rows.
 

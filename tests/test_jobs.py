@@ -40,7 +40,8 @@ def test_reports_hold_exactly_the_computed_values(odd, log_folder, tmp_path):
     done = logs.process_log_folder(spark, log_folder, odd["runs"], str(tmp_path), options)
     assert_same_rows(done.metrics, defined(odd, "log_flux_metrics"))
     assert_same_rows(done.slot_statistics, defined(odd, "log_slot_statistics"))
-    assert_same_rows(done.verdicts, defined(odd, "validate_logs"))
+    assert_same_rows(done.verdicts.drop("file_name"), defined(odd, "validate_logs"))
+    assert done.verdicts.where("run_id = 113").first().file_name == "113.dat"
     assert_same_rows(
         stored(spark, tmp_path, "quarantine").groupBy("run_id", "error").count(),
         done.verdicts.where("error IS NOT NULL").selectExpr("run_id", "error", "n_lines AS count"),

@@ -20,6 +20,11 @@ from tests.comparing import assert_same_rows, defined
 from tests.made_up import at
 
 
+@pytest.fixture(params=["fleet", "medium"])
+def learnable(request):
+    return request.getfixturevalue(request.param)
+
+
 def frame(archive, name) -> pd.DataFrame:
     return defined(archive, name).to_pandas()
 
@@ -160,21 +165,24 @@ def test_offsets_in_a_task_and_by_joins(spark, limit):
     assert_offsets(offsets.solve_offsets(rows, limit=limit), links)
 
 
-def test_the_fault_model_is_good_blind_to_held_out_labels_and_reusable(medium, tmp_path):
-    scores = models.faulty_slot_classifier(medium.spark, medium.folder, str(tmp_path))
-    labels = medium["slot_reviews"].withColumnsRenamed({"cycle_no": "cycle", "sample_no": "sample"})
+def test_the_fault_model_ranks_held_out_slots_well_and_says_so(learnable, tmp_path):
+    scores = models.faulty_slot_classifier(learnable.spark, learnable.folder, str(tmp_path))
+    labels = learnable["slot_reviews"].toDF(*SLOT, "faulty", "held_out")
     held_out = scores.join(labels, SLOT).where("held_out AND faulty IS NOT NULL").toPandas()
     faulty, sound = (held_out[held_out.faulty == flag].fault_score.values for flag in (True, False))
     area = (np.sign(faulty[:, None] - sound).mean() + 1) / 2
-    quality = StoredTable(medium.spark, f"{tmp_path}/fault_model_quality").read().first()
+    quality = StoredTable(learnable.spark, f"{tmp_path}/fault_model_quality").read().first()
     assert area > 0.85
     assert set(held_out.fold) == {"test"}
     assert quality.area_under_roc == pytest.approx(area, abs=0.005)
     assert (quality.n_faulty, quality.n_sound) == (len(faulty), len(sound))
 
-    feed = inputs.feed_plan(medium.spark, medium.folder)
+
+def test_the_fault_model_is_reusable_and_blind_to_held_out_labels(fleet, tmp_path):
+    feed = inputs.feed_plan(fleet.spark, fleet.folder)
+    scores = train_and_score(feed, fleet["slot_reviews"], str(tmp_path))
     assert_same_rows(score_with_saved_model(feed, str(tmp_path)), scores.drop("fold"))
-    flipped = medium["slot_reviews"].withColumn("faulty", F.col("faulty") != F.col("held_out"))
+    flipped = fleet["slot_reviews"].withColumn("faulty", F.col("faulty") != F.col("held_out"))
     assert_same_rows(train_and_score(feed, flipped, str(tmp_path)), scores)
 
 
@@ -208,9 +216,9 @@ def test_each_of_a_few_shapes_gets_its_own_cluster(spark, n_shapes):
     assert {row.cluster_no for row in found.collect()} == set(range(n_shapes))
 
 
-def test_gap_estimates_beat_the_series_mean(medium):
-    found = models.fill_flux_gaps(medium.spark, medium.folder).toPandas()
-    known = frame(medium, "measured_slots").query("cycle >= 1").groupby(SERIES).cycle
+def test_gap_estimates_beat_the_series_mean(learnable):
+    found = models.fill_flux_gaps(learnable.spark, learnable.folder).toPandas()
+    known = frame(learnable, "measured_slots").query("cycle >= 1").groupby(SERIES).cycle
     spans = (known.max() - known.min() + 1)[known.size() >= 3]
     assert found.groupby(SERIES).cycle.nunique().equals(spans)
     assert np.isfinite(found.estimate).all() and found["observed"].isna().any()
@@ -235,19 +243,20 @@ def test_a_slots_own_value_is_no_input_to_its_estimate(spark):
     assert estimates[9, 3] == 2.0
 
 
-def test_withheld_schedules_are_found_again(medium):
+def test_withheld_schedules_are_found_again(learnable):
     withheld = F.col("run_id") % 3 == 0
-    proposals = schedules.infer_run_schedule(medium["readings"], medium["runs"].where(~withheld))
-    rows = proposals.where(withheld).toPandas().merge(frame(medium, "valid_runs"), on="run_id")
+    others = learnable["runs"].where(~withheld)
+    proposals = schedules.infer_run_schedule(learnable["readings"], others)
+    rows = proposals.where(withheld).toPandas().merge(frame(learnable, "valid_runs"), on="run_id")
     assert set(rows.settings) == {"missing"} and len(rows) >= 20
     assert rows.confidence.between(0, 1).all()
     for name in schedules.PROPOSED:
         assert (rows[f"{name}_x"] == rows[f"{name}_y"]).mean() >= 0.8, name
 
 
-def test_quantiles_are_within_their_rank_error(medium):
-    by_gas = frame(medium, "blank_correction").dropna().groupby("gas").flux_corrected
-    found = analysis.approx_flux_quantiles(medium.spark, medium.folder).collect()
+def test_quantiles_are_within_their_rank_error(learnable):
+    by_gas = frame(learnable, "blank_correction").dropna().groupby("gas").flux_corrected
+    found = analysis.approx_flux_quantiles(learnable.spark, learnable.folder).collect()
     assert len(found) == 7 * by_gas.ngroups
     for gas, pct, n, quantile in found:
         values, noise = by_gas.get_group(gas), 1e-9 * abs(quantile)

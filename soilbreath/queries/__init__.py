@@ -7,7 +7,8 @@ the specification that the tests hold the Spark code to.
 
 import functools
 import re
-from pathlib import Path
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 
 def sql_names() -> list[str]:
@@ -31,5 +32,7 @@ def sql_definition(name: str) -> str:
 
 
 @functools.cache
-def _sql_files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+def _sql_files() -> dict[str, Traversable]:
+    groups = [entry for entry in resources.files(__name__).iterdir() if entry.is_dir()]
+    files = [file for group in groups for file in group.iterdir() if file.name.endswith(".sql")]
+    return {file.name.removesuffix(".sql"): file for file in files}

@@ -14,7 +14,7 @@ from soilbreath.operators.feed import distinct_readings, measured_gases, timed_r
 from soilbreath.operators.schedule import label_slots, mark_settling, run_origin, timed_seq
 from soilbreath.operators.settings import valid_settings
 from soilbreath.plans import FeedPlan
-from soilbreath.scale.salting import join_lookup
+from soilbreath.scale.salting import join_lookup, rows_with_ids
 from soilbreath.scale.scratch import materialize
 from soilbreath.streaming.job import StreamJob
 
@@ -41,18 +41,17 @@ class LiveSlotStatistics(StreamJob):
         facts = materialize(self._plan_revision(batch))
         plan = FeedPlan(self._needed_readings(facts), facts.withColumn("is_long", F.lit(True)))
         slots = plan.flux(self._gas_masses).slot_statistics
-
-        # Rows vanish only if a whole run is redone; otherwise the new rows name all outdated ones.
-        scope = facts.select("run_id", "from_cycle")
         rows = materialize(
-            join_lookup(slots, scope, ["run_id"], "cycle")
+            join_lookup(slots, facts.select("run_id", "from_cycle"), ["run_id"], "cycle")
             .where("from_cycle IS NULL OR cycle >= from_cycle")
             .drop("from_cycle")
         )
+
+        # Cycles vanish only if a run has moved; otherwise the new rows name all outdated ones.
         outdated = rows
         if self.results.exists():
-            redone = scope.where("from_cycle IS NULL").select("run_id")
-            outdated = rows.unionByName(join_lookup(self.read(), redone, ["run_id"], "cycle"))
+            moved = facts.where("moved").select("run_id")
+            outdated = rows.unionByName(rows_with_ids(self.read(), moved, "cycle"))
         self.results.replace(outdated.select("run_id", "cycle").distinct(), rows, label)
 
         # This comes last, so that a replayed batch plans the same revision again.
@@ -71,7 +70,10 @@ class LiveSlotStatistics(StreamJob):
         return redone.unionByName(_between(stored, past_blank, _cycle_start(blank), end))
 
     def _plan_revision(self, batch: DataFrame) -> DataFrame:
-        """The facts of the batch's runs, and `from_cycle`: where to start, null for everything."""
+        """The facts of the batch's runs, and `from_cycle`: where to start, null for everything.
+
+        `moved` tells whether a run's origin or gases have changed, and is null for a new run.
+        """
         parts = batch.groupBy("run_id").agg(
             F.min(timed_seq()).alias("first_seq"),
             run_origin(),
@@ -85,24 +87,26 @@ class LiveSlotStatistics(StreamJob):
             parts = parts.unionByName(earlier.withColumn("is_new", F.lit(False)))
 
         is_new = F.col("is_new")
+
+        def so_far(name: str) -> Column:
+            return F.min(F.when(~is_new, F.col(name)))
+
         origin, measured = F.min_by("origin", "first_seq"), F.bit_or("measured")
-        unmoved = (origin == F.min(F.when(~is_new, F.col("origin")))) & (
-            measured == F.min(F.when(~is_new, F.col("measured")))
-        )
+        earliest_new = F.coalesce(F.min(F.when(is_new, F.col("earliest"))), F.max("latest"))
         facts = parts.groupBy("run_id").agg(
             F.min("first_seq").alias("first_seq"),
             origin.alias("origin"),
             measured.alias("measured"),
             F.min("earliest").alias("earliest"),
             F.max("latest").alias("latest"),
-            F.coalesce(F.min(F.when(is_new, F.col("earliest"))), F.max("latest")).alias("datetime"),
-            unmoved.alias("unmoved"),
+            earliest_new.alias("datetime"),
+            ((origin != so_far("origin")) | (measured != so_far("measured"))).alias("moved"),
         )
         past_blank = (F.col("blank_mode") != SINGLE) | (F.col("cycle") > F.col("blank_index"))
         return label_slots(facts.join(self._settings, "run_id")).select(
             *self._settings.columns,
-            *facts.drop("run_id", "datetime", "unmoved").columns,
-            F.when(F.col("unmoved") & past_blank, F.col("cycle")).alias("from_cycle"),
+            *facts.drop("run_id", "datetime").columns,
+            F.when(~F.col("moved") & past_blank, F.col("cycle")).alias("from_cycle"),
         )
 
 

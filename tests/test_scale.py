@@ -3,6 +3,7 @@
 import random
 import statistics
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
@@ -161,3 +162,9 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark,
         files = scratch.materialize(session.range(3)).inputFiles()
         assert files and all(str(tmp_path) in file for file in files)
     assert list(tmp_path.iterdir()) == [bystander]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -1,15 +1,25 @@
 """Folders of text files as tables of numbered lines."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from soilbreath.scale.scratch import materialize
+from soilbreath.scale.shipping import ship_with_tasks
 from soilbreath.session import temporary_settings, unless_set
 
+ship_with_tasks(__name__)
+
 # Spark reckons 4 MB for opening a file. With many small logs that makes for far too many tasks,
 # and for splits so large that a big log among them isn't split at all.
 SMALL_FILE_DEFAULTS = {"spark.sql.files.openCostInBytes": "32k"}
+
+# More lines than a byte of a file can hold, even compressed, so that splits never share a number.
+_LINES_PER_BYTE = 4096
 _CLASHES_SHOWN = 10
 
 
@@ -31,11 +41,6 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     )
 
 
-def with_scan_order(scan: DataFrame) -> DataFrame:
-    """Add `scan_order`, which orders the lines within one split of a file."""
-    return scan.withColumn("scan_order", F.monotonically_increasing_id())
-
-
 def store_scan(rows: DataFrame, spark: SparkSession) -> DataFrame:
     """Materialize rows that come from a text scan, with settings that suit many small files."""
     with temporary_settings(spark, unless_set(spark, SMALL_FILE_DEFAULTS)):
@@ -49,21 +54,15 @@ def number_lines(spark: SparkSession, scan: DataFrame, id_column: str) -> DataFr
     hash of its path. `line_no` counts from 0 and keeps the file's order. It skips ahead at each
     split of a large file, so that no split waits for the line count of another.
     """
-    split = Window.partitionBy("path_hash", "file_block_start").orderBy("scan_order")
-    start = F.col("file_block_start")
-    # A line takes at least a byte, and the line at a split's very start belongs to the one before.
-    line_no = F.when(start == 0, -1).otherwise(start) + F.row_number().over(split)
-    lines = store_scan(
-        with_scan_order(scan)
-        .withColumn("path_hash", F.shiftrightunsigned(F.xxhash64("file_path"), 1))
-        .select(
-            F.coalesce(_number_in(F.col("file_name")), "path_hash").alias(id_column),
-            "file_name",
-            line_no.alias("line_no"),
-            F.col("value").alias("line_text"),
-        ),
-        spark,
-    ).withColumn("file_name", decode_name(F.col("file_name")))
+    path_hash = F.shiftrightunsigned(F.xxhash64("file_path"), 1).alias("path_hash")
+    numbered = scan.select(path_hash, "file_name", "value", "file_block_start").mapInArrow(
+        _number_batches, "path_hash BIGINT, file_name STRING, value STRING, line_no BIGINT"
+    )
+    file_id = F.coalesce(_number_in(F.col("file_name")), "path_hash").alias(id_column)
+    stored = store_scan(
+        numbered.select(file_id, "file_name", "line_no", F.col("value").alias("line_text")), spark
+    )
+    lines = stored.withColumn("file_name", decode_name(F.col("file_name")))
     _require_one_file_per_id(file_names(lines, id_column), id_column)
     return lines
 
@@ -78,6 +77,19 @@ def decode_name(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
+def _number_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count lines as a task reads them. A window would do the same, but shuffle all the text."""
+    split, counted = None, 0
+    for batch in batches:
+        paths, starts = (batch[name].to_numpy() for name in ("path_hash", "file_block_start"))
+        places = np.arange(len(paths))
+        opens = np.r_[(paths[0], starts[0]) != split, (np.diff(paths) | np.diff(starts)) != 0]
+        in_split = places - np.maximum.accumulate(np.where(opens, places, -counted))
+        split, counted = (paths[-1], starts[-1]), in_split[-1] + 1
+        line_no = starts * _LINES_PER_BYTE + in_split
+        yield batch.drop_columns("file_block_start").append_column("line_no", pa.array(line_no))
+
+
 def _number_in(name: Column) -> Column:
     number = F.substring_index(name, ".", 1).try_cast("long")
     return F.when(name.rlike(r"^-?\d++(?:\.\D[^.]*+)*+\z"), number)

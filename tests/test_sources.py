@@ -63,6 +63,7 @@ def test_a_file_read_in_many_splits_keeps_its_order(spark, tmp_path):
     (tmp_path / "7.log").write_text("\n".join(texts) + "\n")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
     lines = read_lines(session, str(tmp_path), "run_id")
     assert texts_by_file(lines) == {"7.log": texts}
     assert lines.select("line_no").distinct().count() == len(texts)
@@ -84,6 +85,12 @@ def test_files_are_identified_by_number_or_else_by_path(spark, tmp_path):
         read_lines(spark, str(tmp_path), "run_id")
 
 
+def test_bytes_that_are_not_utf8_do_not_stop_the_read(spark, tmp_path):
+    (tmp_path / "1.log").write_bytes("21°C\nnext\n".encode("latin-1"))
+    lines = read_lines(spark, str(tmp_path), "run_id")
+    assert texts_by_file(lines) == {"1.log": ["21\N{REPLACEMENT CHARACTER}C", "next"]}
+
+
 def test_stored_table_applies_commits_in_order(spark, tmp_path):
     def rows(*pairs):
         return spark.createDataFrame(list(pairs), "key INT, value STRING")

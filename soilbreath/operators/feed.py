@@ -9,13 +9,14 @@ from soilbreath.functions.numbers import moles_per_litre
 from soilbreath.functions.times import add_minutes
 from soilbreath.gases import FEED_CHANNELS, UNIT_SCALES, FeedChannel
 
+READING_KEY = ["run_id", "seq"]
 GAS_COLUMNS = [channel.column for channel in FEED_CHANNELS]
 LATE_AFTER_MINUTES = 60
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """Each reading once. Copies are combined before the shuffle, however many there are."""
-    return readings.dropDuplicates(["run_id", "seq"])
+    return readings.dropDuplicates(READING_KEY)
 
 
 def timed_readings(readings: DataFrame) -> DataFrame:

@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soilbreath.functions.times import add_minutes, period_number, period_start, seconds_between
-from soilbreath.operators.feed import distinct_readings, gas_concentrations, timed_readings
+from soilbreath.operators.feed import gas_concentrations
 from soilbreath.scale.ordering import merge_spans, with_previous
 from soilbreath.scale.salting import join_lookup
 from soilbreath.scale.scratch import materialize
 from soilbreath.streaming.job import StreamJob
+from soilbreath.streaming.repeats import first_deliveries
 
 
 class StandardizedReadings(StreamJob):
     """Appends each timed reading once, as one row per gas in mol/L. The rest go to `untimed`."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return distinct_readings(stream)
+        return first_deliveries(stream)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.table("untimed").append(batch.where("datetime IS NULL"), label)
@@ -33,8 +34,9 @@ class ConcentrationWindows(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         window = period_number(F.col("datetime"), self.window_minutes)
         start = period_start(window, self.window_minutes)
+        timed = first_deliveries(stream.where("datetime IS NOT NULL"))
         return (
-            gas_concentrations(timed_readings(stream).withColumn("window_start", start))
+            gas_concentrations(timed.withColumn("window_start", start))
             .groupBy(*self._KEY)
             .agg(
                 F.count("*").alias("n_values"),
@@ -58,7 +60,7 @@ class MeasuringSessions(StreamJob):
     outage_minutes = 5
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return timed_readings(stream.select("run_id", "seq", "datetime"))
+        return first_deliveries(stream.select("run_id", "seq", "datetime").dropna())
 
     def apply(self, batch: DataFrame, label: str) -> None:
         touched = batch.select("run_id").distinct()

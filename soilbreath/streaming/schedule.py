@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from soilbreath.functions.times import add_minutes
 from soilbreath.operators.blank import SINGLE
-from soilbreath.operators.feed import distinct_readings, measured_gases, timed_readings
+from soilbreath.operators.feed import distinct_readings, measured_gases
 from soilbreath.operators.schedule import label_slots, mark_settling, run_origin, timed_seq
 from soilbreath.operators.settings import valid_settings
 from soilbreath.plans import FeedPlan
 from soilbreath.scale.salting import join_lookup, rows_with_ids
 from soilbreath.scale.scratch import materialize
 from soilbreath.streaming.job import StreamJob
+from soilbreath.streaming.repeats import first_deliveries
 
 # Longer than any span between two real times, and short enough not to overflow.
 _FOREVER_MINUTES = 6e9
@@ -122,7 +123,7 @@ class RunStatusBoard(StreamJob):
         return self.results.read().drop("first_seq", "origin")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return timed_readings(stream.select("run_id", "seq", "datetime"))
+        return first_deliveries(stream.select("run_id", "seq", "datetime").dropna())
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._readings.append(batch, label)

@@ -9,7 +9,7 @@ from soilbreath.functions.numbers import quotient
 from soilbreath.functions.times import micro_number
 from soilbreath.operators.feed import feed_channels, gas_values, timed_readings
 from soilbreath.scale.salting import join_lookup, with_totals
-from soilbreath.scale.scratch import materialize
+from soilbreath.scale.scratch import materialize, materialize_lookup
 
 
 def align_analysers(
@@ -26,7 +26,7 @@ def align_analysers(
     reach = max_lag_seconds * 1_000_000
     columns = [channel.column for channel in feed_channels(gases)]
     run_id, time = F.col("run_id"), F.col("time")
-    members = materialize(
+    members = materialize_lookup(
         with_totals(
             runs.where("experiment_id IS NOT NULL").select("run_id", "experiment_id"),
             ["experiment_id"],

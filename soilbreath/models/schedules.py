@@ -16,7 +16,7 @@ from soilbreath.operators.schedule import label_slots, run_origin
 from soilbreath.operators.settings import valid_settings, validate_settings
 from soilbreath.scale.ordering import with_previous
 from soilbreath.scale.salting import join_lookup
-from soilbreath.scale.scratch import materialize
+from soilbreath.scale.scratch import materialize, materialize_lookup
 
 SCHEDULE = ["minutes_per_sample", "samples_per_cycle"]
 PROPOSED = [*SCHEDULE, "blank_mode", "blank_index"]
@@ -54,7 +54,7 @@ def infer_run_schedule(readings: DataFrame, runs: DataFrame, min_share: float =
     )
     score = fit_classifier(examples, _FEATURES, penalty=1e-4).probability()
     best = F.max(F.struct(score.alias("score"), "pile_up", *SCHEDULE))
-    schedules = materialize(
+    schedules = materialize_lookup(
         evidence.groupBy("run_id").agg(
             *[best[name].alias(name) for name in SCHEDULE],
             (best["score"] / F.greatest(F.sum(score), F.lit(1.0))).alias("confidence"),
@@ -80,7 +80,7 @@ def infer_run_schedule(readings: DataFrame, runs: DataFrame, min_share: float =
 def _standard_scores(readings: DataFrame) -> DataFrame:
     """Readings from their run's origin on, each gas in deviations from its mean, clipped at 3."""
     timed = materialize(timed_readings(readings.drop("received_at")))
-    scales = materialize(
+    scales = materialize_lookup(
         timed.groupBy("run_id").agg(
             run_origin(),
             F.array(*map(F.avg, GAS_COLUMNS)).alias("means"),

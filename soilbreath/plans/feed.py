@@ -9,7 +9,7 @@ from soilbreath.operators.settings import valid_settings
 from soilbreath.plans.flux import FluxPlan
 from soilbreath.plans.schedule import SchedulePlan
 from soilbreath.scale.salting import BLOCK_SIZE, block_of, join_lookup
-from soilbreath.scale.scratch import materialize
+from soilbreath.scale.scratch import materialize_lookup
 
 # A fuller block is mostly repeats, which then get a shuffle of their own that combines them early.
 _MAX_BLOCK_ROWS = BLOCK_SIZE * 9 // 8
@@ -37,7 +37,7 @@ class FeedPlan(SchedulePlan):
             (F.max("n_rows") > _MAX_BLOCK_ROWS).alias("is_crowded"),
         )
         # Runs without settings are shuffled before they are dropped, so they count as crowded too.
-        facts = materialize(observed.join(valid_settings(runs), "run_id", "left"))
+        facts = materialize_lookup(observed.join(valid_settings(runs), "run_id", "left"))
         if not facts.where("is_crowded").isEmpty():
             readings = feed.distinct_readings(readings)
         return cls(readings, facts.where("total_cycles IS NOT NULL"))
@@ -54,7 +54,7 @@ class FeedPlan(SchedulePlan):
 
 def molar_concentrations(readings: DataFrame) -> DataFrame:
     """One row in mol/L per distinct reading and gas that its run measures. Needs no settings."""
-    measured = materialize(readings.groupBy("run_id").agg(feed.measured_gases()))
+    measured = materialize_lookup(readings.groupBy("run_id").agg(feed.measured_gases()))
     distinct = join_lookup(feed.distinct_readings(readings), measured, ["run_id"], "seq")
     return feed.measured_concentrations(distinct).select(
         "run_id", "seq", "datetime", "gas", "concentration"

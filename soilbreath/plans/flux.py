@@ -10,7 +10,7 @@ from soilbreath.operators.blank import mark_blanks, subtract_blank
 from soilbreath.operators.reports import first_at_each_time
 from soilbreath.operators.schedule import SLOT
 from soilbreath.scale.salting import join_lookup
-from soilbreath.scale.scratch import materialize
+from soilbreath.scale.scratch import materialize, materialize_lookup
 
 _READING_COLUMNS = ["run_id", "seq", "datetime", "cycle", "sample", "slot_start"]
 _RUN_COLUMNS = ["origin", "flow_rate", "soil_surface_area", "blank_mode", "blank_index"]
@@ -55,7 +55,7 @@ class FluxPlan:
         """The non-blank fluxes with `flux_blank_avg` and `flux_corrected`."""
         readings, keys = self._non_blank_readings, ["run_id", "blank_cycle"]
         means = self.blank_means.withColumnRenamed("cycle", "blank_cycle")
-        blanks = materialize(statistics.pack_by_gas(means, keys, ["flux_blank_avg"]))
+        blanks = materialize_lookup(statistics.pack_by_gas(means, keys, ["flux_blank_avg"]))
         return self._correct(readings, blanks, keys)
 
     @cached_property
@@ -72,7 +72,7 @@ class FluxPlan:
     def slot_figures(self) -> DataFrame:
         """One row per non-blank slot, with its blank mean and statistics by gas."""
         slots = self.store_readings().slots
-        return materialize(statistics.pack_by_gas(slots, SLOT, statistics.SLOT_FIGURES))
+        return materialize_lookup(statistics.pack_by_gas(slots, SLOT, statistics.SLOT_FIGURES))
 
     @property
     def metrics(self) -> DataFrame:

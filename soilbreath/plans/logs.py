@@ -13,7 +13,7 @@ from soilbreath.operators.settings import valid_settings
 from soilbreath.plans.flux import FluxPlan
 from soilbreath.plans.schedule import SchedulePlan
 from soilbreath.scale.ordering import with_row_number
-from soilbreath.scale.scratch import materialize
+from soilbreath.scale.scratch import materialize_lookup
 
 
 class LogPlan:
@@ -39,7 +39,7 @@ class LogPlan:
     @cached_property
     def data_starts(self) -> DataFrame:
         """Per log: its separator and where its data begins, or the layout's error."""
-        return materialize(layout.find_data_starts(self.lines))
+        return materialize_lookup(layout.find_data_starts(self.lines))
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -97,7 +97,8 @@ class LogPlan:
     def profiles(self) -> DataFrame:
         """Per log: all that is needed to read it, or the `error` that makes it unreadable."""
         judged = verdicts.profile_logs(self.evidence, self._time_formats)
-        return materialize(judged.select("run_id", "n_lines", "is_long", *verdicts.PROFILE_COLUMNS))
+        columns = ["run_id", "n_lines", "is_long", *verdicts.PROFILE_COLUMNS]
+        return materialize_lookup(judged.select(columns))
 
     @property
     def standardized(self) -> DataFrame:
@@ -113,7 +114,7 @@ class LogPlan:
         """The rest of the chain, for the readable logs that have valid settings in `runs`."""
         readable = self.profiles.where("error IS NULL")
         weighed = cells.weigh_channels(readable, gas_masses)
-        accepted = materialize(weighed.join(valid_settings(runs), "run_id"))
+        accepted = materialize_lookup(weighed.join(valid_settings(runs), "run_id"))
         rows = self.lines.selectExpr(
             "run_id", "line_no AS seq", "CAST(NULL AS TIMESTAMP_NTZ) AS datetime", "line_text"
         )
@@ -121,7 +122,7 @@ class LogPlan:
         return FluxPlan(settled, ["fluxes"], cells.unpack_fluxes)
 
     def _described_by(self, details: DataFrame) -> DataFrame:
-        return materialize(self.data_starts.join(details, "run_id"))
+        return materialize_lookup(self.data_starts.join(details, "run_id"))
 
     def _numbered_lines(self, logs: DataFrame) -> DataFrame:
         return with_row_number(layout.data_lines(self.lines, logs), ["run_id"], "line_no")

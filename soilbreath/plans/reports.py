@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from soilbreath.operators.reports import parse_reports, report_layouts
-from soilbreath.scale.scratch import materialize
+from soilbreath.scale.scratch import materialize_lookup
 
 
 def read_report_lines(lines: DataFrame) -> DataFrame:
     """One row per line and gas of reports given as `report_id`, `line_no` and `line_text`."""
-    return parse_reports(lines, materialize(report_layouts(lines)))
+    return parse_reports(lines, materialize_lookup(report_layouts(lines)))

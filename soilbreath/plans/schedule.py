@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from soilbreath.operators import schedule
 from soilbreath.scale.salting import fits_broadcast, join_lookup, partition_and_join, with_salt
-from soilbreath.scale.scratch import materialize
+from soilbreath.scale.scratch import materialize_lookup
 
 
 class SchedulePlan:
@@ -43,7 +43,7 @@ class SchedulePlan:
         if long_runs.isEmpty():
             return self._mark(salted)
         if not fits_broadcast(long_runs):
-            long_runs = materialize(long_runs)
+            long_runs = materialize_lookup(long_runs)
         in_long_runs = self._label(join_lookup(self._rows, long_runs, ["run_id"], "seq"))
         notices = schedule.start_notices(with_salt(in_long_runs, "seq")).drop("cycle", "sample")
         return self._mark(salted.unionByName(notices, allowMissingColumns=True))

@@ -15,7 +15,7 @@ from soilbreath.operators.verdicts import rejected_lines
 from soilbreath.plans.logs import LogPlan
 from soilbreath.scale.ordering import with_preceding
 from soilbreath.scale.salting import join_catalogue, join_lookup
-from soilbreath.scale.scratch import materialize
+from soilbreath.scale.scratch import materialize, materialize_lookup
 
 _MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 _FIRST_SEPARATOR = r'^(?:"[^"]*+")?[^,;|\t]*+([,;|\t])'
@@ -33,7 +33,7 @@ def recover_rejected_logs(logs: LogPlan, runs: DataFrame, gas_headers: DataFrame
     """
     lines = materialize(_read_loosely(rejected_lines(logs.lines, logs.profiles)))
     rows = lines.where("is_data")
-    headers = materialize(_find_any_headers(lines.where("NOT is_data"), gas_headers))
+    headers = materialize_lookup(_find_any_headers(lines.where("NOT is_data"), gas_headers))
 
     marks = headers.selectExpr("run_id", "header_line AS line_no", "header_line")
     under_header = with_preceding(
@@ -43,12 +43,12 @@ def recover_rejected_logs(logs: LogPlan, runs: DataFrame, gas_headers: DataFrame
         header_line=(F.max, F.col("header_line")),
     ).where("is_data")
     dated = materialize(
-        join_lookup(under_header, materialize(_date_orders(rows)), ["run_id"], "line_no")
+        join_lookup(under_header, materialize_lookup(_date_orders(rows)), ["run_id"], "line_no")
     )
     own = join_lookup(dated, headers, ["run_id", "header_line"], "line_no")
 
     headless = dated.where("header_line IS NULL").withColumn("width", F.size(cells.line_fields()))
-    loans = materialize(_borrow_channels(headless, logs, runs))
+    loans = materialize_lookup(_borrow_channels(headless, logs, runs))
     borrowed = join_lookup(headless, loans, ["run_id", "width"], "line_no")
     return _concentrations(own, "own").unionByName(_concentrations(borrowed, "borrowed"))
 

@@ -52,10 +52,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute the rows now and continue from a Parquet copy that survives lost executors.
 
-    Unlike a checkpoint, the copy tells the optimizer its true size and allows column pruning.
+    Unlike a checkpoint, the copy tells the optimizer its size and allows column pruning.
     It is read in `session`, by default the one that the rows belong to.
     """
-    spark = session or rows.sparkSession
+    return _copy(rows, session or rows.sparkSession)
+
+
+def materialize_lookup(rows: DataFrame) -> DataFrame:
+    """`materialize` for a table that may be broadcast: stored plainly, so that its size is honest.
+
+    Settings and layouts repeat from run to run. Compressed, a table of them could look a hundred
+    times smaller than it is in memory.
+    """
+    plain = {"compression": "none", "parquet.enable.dictionary": "false"}
+    return _copy(rows, rows.sparkSession, **plain)
+
+
+def _copy(rows: DataFrame, spark: SparkSession, **options: str) -> DataFrame:
     path = scratch_path(spark)
-    write_splittable(rows, path)
+    write_splittable(rows, path, **options)
     return spark.read.schema(rows.schema).parquet(path)

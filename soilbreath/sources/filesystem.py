@@ -47,9 +47,9 @@ def read_small_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_splittable(rows: DataFrame, path: str) -> None:
+def write_splittable(rows: DataFrame, path: str, **options: str) -> None:
     """Write a new Parquet folder in small row groups, so that readers can share any one file."""
-    rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+    rows.write.options(**_PARQUET_OPTIONS, **options).parquet(path)
 
 
 class TemporaryFolder:

@@ -10,7 +10,7 @@ from soilbreath.operators.layout import data_lines
 from soilbreath.operators.verdicts import PROFILE_COLUMNS, profile_logs, rejected_lines
 from soilbreath.plans.logs import LogPlan, standardize
 from soilbreath.scale.salting import rows_with_ids
-from soilbreath.scale.scratch import materialize
+from soilbreath.scale.scratch import materialize_lookup
 from soilbreath.sources.text_reader import number_lines, scan_text
 from soilbreath.streaming.job import StreamJob
 
@@ -67,10 +67,10 @@ class GrowingLogs(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._lines.append(batch, label)
-        evidence = materialize(self._update_evidence(batch))
+        evidence = materialize_lookup(self._update_evidence(batch))
         changed = profiles = _profiles(evidence)
         if self._evidence.exists():
-            changed = materialize(profiles.subtract(_profiles(self._evidence.read())))
+            changed = materialize_lookup(profiles.subtract(_profiles(self._evidence.read())))
 
         redone = changed.where("error IS NULL")
         extended = profiles.where("error IS NULL").join(changed, "run_id", "left_anti")
@@ -84,7 +84,7 @@ class GrowingLogs(StreamJob):
         if not self._evidence.exists():
             return self._examine(batch)
         touched = batch.groupBy("run_id").agg(F.min("line_no").alias("first_new_line"))
-        grown = materialize(
+        grown = materialize_lookup(
             self._evidence.read()
             .join(touched, "run_id")
             .where("first_new_line > last_data_line")

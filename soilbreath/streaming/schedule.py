@@ -15,7 +15,7 @@ from soilbreath.operators.schedule import label_slots, mark_settling, run_origin
 from soilbreath.operators.settings import valid_settings
 from soilbreath.plans import FeedPlan
 from soilbreath.scale.salting import join_lookup, rows_with_ids
-from soilbreath.scale.scratch import materialize
+from soilbreath.scale.scratch import materialize, materialize_lookup
 from soilbreath.streaming.job import StreamJob
 from soilbreath.streaming.repeats import first_deliveries
 
@@ -39,7 +39,7 @@ class LiveSlotStatistics(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._readings.append(distinct_readings(batch), label)
-        facts = materialize(self._plan_revision(batch))
+        facts = materialize_lookup(self._plan_revision(batch))
         plan = FeedPlan(self._needed_readings(facts), facts.withColumn("is_long", F.lit(True)))
         slots = plan.flux(self._gas_masses).slot_statistics
         rows = materialize(
@@ -142,7 +142,7 @@ class RunStatusBoard(StreamJob):
             F.max("seq").alias("last_seq"),
             F.max_by("datetime", "seq").alias("datetime"),
         )
-        latest = materialize(label_slots(progress.join(self._settings, "run_id")))
+        latest = materialize_lookup(label_slots(progress.join(self._settings, "run_id")))
 
         # Whether the latest reading is settled depends only on those since the last switch.
         elapsed = F.col("elapsed_minutes")

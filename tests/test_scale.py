@@ -108,6 +108,12 @@ def test_only_tables_of_a_known_small_size_are_broadcast(spark):
     assert not salting.fits_broadcast(spark.range(10**9))
 
 
+def test_compression_does_not_hide_the_size_of_a_lookup(spark):
+    repetitive = spark.range(20_000).withColumn("names", F.array_repeat(F.lit("x" * 100), 10))
+    assert not salting.fits_broadcast(scratch.materialize_lookup(repetitive))
+    assert salting.fits_broadcast(scratch.materialize_lookup(repetitive.where("id < 100")))
+
+
 @pytest.mark.parametrize("n_entries, broadcast", [(3, True), (10_001, False)])
 def test_a_catalogue_of_unknown_size_is_counted_first(rows, capsys, n_entries, broadcast):
     catalogue = rows.sparkSession.createDataFrame([(i,) for i in range(n_entries)], "key BIGINT")

@@ -1,5 +1,5 @@
 """Exact stand-ins for windows, joins and medians that hold up when one group is huge.
 
 A monitoring station records a single run for years, and everything past its schedule folds into
-its last cycle. So neither a run nor a slot may ever be handed to one task.
+its last cycle. So neither a run nor a slot can be assumed to fit in one task.
 """

@@ -1,12 +1,13 @@
 """DataFrame and column helpers that the text operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Tells documents apart even where ids are null or reused. Only repeated rows share a key.
 DOCUMENT_KEY = ["key_id", "key_text"]
+_INPUT_PREFIX = "input_"
 
 
 def document_key() -> list[Column]:
@@ -28,19 +29,28 @@ def utf8(column: str) -> Column:
 
 
 def wrap_rows(rows: DataFrame, *working: Column | str) -> DataFrame:
-    """Tuck the input away in a struct `row`, so that working columns can't clash with it."""
-    return rows.select(F.struct("*").alias("row"), *working)
+    """Rename the input columns with `wrapped`, so that working columns can't clash with them."""
+    return rows.select(*(_exactly(name).alias(wrapped(name)) for name in rows.columns), *working)
+
+
+def wrapped(name: str) -> str:
+    """The name of an input column after `wrap_rows`."""
+    return _INPUT_PREFIX + name
 
 
 def unwrap_rows(rows: DataFrame, **outputs: Column) -> DataFrame:
     """Undo `wrap_rows` and add the outputs, which replace input columns of the same name."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in _wrapped_names(rows)}
-    columns |= {name: value.alias(name) for name, value in outputs.items()}
+    inputs = {
+        name.removeprefix(_INPUT_PREFIX): _exactly(name)
+        for name in rows.columns
+        if name.startswith(_INPUT_PREFIX)
+    }
+    columns = {name.lower(): value.alias(name) for name, value in (inputs | outputs).items()}
     return rows.select(*columns.values())
 
 
-def _wrapped_names(rows: DataFrame) -> list[str]:
-    return rows.schema["row"].dataType.fieldNames()
+def _exactly(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def with_stored(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -54,6 +64,11 @@ def with_stored(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows
 
 
+def long_array(numbers: Iterable[int]) -> Column:
+    """A literal array of at least one number, made without a call to the JVM for each."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
+
+
 def indices(count: Column) -> Column:
     """The array 0, 1, ... of `count` elements, which is empty unless `count` is positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())

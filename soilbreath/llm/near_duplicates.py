@@ -79,7 +79,8 @@ def drop_near_duplicates(
     members = _with_leaders(docs, shingle_words, max_distance, SHARD_SIZE)
     leaders = members.where(F.col("leader") == _identity()).select(*DOCUMENT_KEY)
     kept = wrap_rows(docs, *document_key()).join(leaders, DOCUMENT_KEY, "left_semi")
-    repeats = Window.partitionBy(*DOCUMENT_KEY).orderBy(F.xxhash64(F.col("row").cast("string")))
+    repeats = Window.partitionBy(*DOCUMENT_KEY).orderBy("content")
+    kept = kept.withColumn("content", F.xxhash64(F.struct("*").cast("string")))
     return unwrap_rows(kept.withColumn("copy", F.row_number().over(repeats)).where("copy = 1"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from soilbreath.llm.arrays import CHUNK_ROWS, each_value
-from soilbreath.llm.frames import or_empty, unwrap_rows, wrap_rows
+from soilbreath.llm.frames import or_empty, unwrap_rows, wrap_rows, wrapped
 from soilbreath.llm.tokenizing import BatchEncoder
 from soilbreath.scale.scratch import materialize
 from soilbreath.scale.shipping import ship_with_tasks
@@ -82,9 +82,8 @@ def bucket_sequences(pieces: DataFrame) -> DataFrame:
         .count()
         .select("bucket", "lot", (F.sum("count").over(earlier) - F.col("count")).alias("first_id"))
     )
-    within_lot = Window.partitionBy("bucket", "lot").orderBy(
-        F.xxhash64("row.start", "row.doc_id"), "row.doc_id", "row.start", "row.doc_tokens"
-    )
+    identity = [wrapped(name) for name in ("start", "doc_id", "doc_tokens")]
+    within_lot = Window.partitionBy("bucket", "lot").orderBy(F.xxhash64(*identity), *identity)
     numbered = lots.withColumn("place", F.row_number().over(within_lot) - 1)
     return unwrap_rows(
         numbered.join(F.broadcast(first_ids), ["bucket", "lot"]),

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from soilbreath.llm.frames import utf8
+from soilbreath.llm.frames import long_array, utf8
 from soilbreath.sources.filesystem import create_marker, list_names
 
 N_VIRTUAL_SLOTS = 8192
@@ -70,7 +70,7 @@ class SlotMapStore:
         """Add a version. Fails if another writer has taken its number."""
         self._spark.range(1, numPartitions=1).select(
             F.lit(slot_map.n_shards).alias("n_shards"),
-            F.posexplode(_array_of(slot_map.shard_of_slot)).alias("virtual_slot", "shard"),
+            F.posexplode(long_array(slot_map.shard_of_slot)).alias("virtual_slot", "shard"),
         ).write.parquet(f"{self._folder}/version={slot_map.version}")
         create_marker(self._spark, f"{self._folder}/saved/{slot_map.version}")
 
@@ -128,7 +128,7 @@ def number_within_shards(records: DataFrame, slot_map: SlotMap, loads: SlotLoads
         rows_before[shards == shard] = np.cumsum(rows) - rows
     within = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "size"))
     return records.withColumn(
-        "position", _array_of(rows_before)[F.col("virtual_slot")] + within - 1
+        "position", long_array(rows_before)[F.col("virtual_slot")] + within - 1
     )
 
 
@@ -145,12 +145,7 @@ def write_shards(records: DataFrame, slot_map: SlotMap, folder: str) -> None:
 
 
 def _shard_under(slot_map: SlotMap) -> Column:
-    return _array_of(slot_map.shard_of_slot)[F.col("virtual_slot")].cast("int")
-
-
-def _array_of(numbers: tuple[int, ...] | np.ndarray) -> Column:
-    # Catalyst folds this into one literal, which spares a call to the JVM for every element.
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
+    return long_array(slot_map.shard_of_slot)[F.col("virtual_slot")].cast("int")
 
 
 def _shard_bytes(shards: np.ndarray, sizes: np.ndarray, n_shards: int) -> np.ndarray:

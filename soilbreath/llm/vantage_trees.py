@@ -15,6 +15,7 @@ from itertools import count
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 
 from soilbreath.scale.shipping import ship_with_tasks
 
@@ -115,7 +116,7 @@ def _choose_split(points: np.ndarray, part: Metric, radius: int) -> Split | None
     best, best_share = None, _WORST_SHARE
     for metric in (part, Metric(_ALL_BITS, radius)):
         for attempt in range(1, _VANTAGE_TRIES + 1):
-            vantage = int(points[hash((attempt, len(points))) % len(points)])
+            vantage = _vantage(points, attempt)
             histogram = np.bincount(metric.distances(points, vantage) + 1, minlength=66 + radius)
             nearer = np.cumsum(histogram) / len(points)
             shares = np.maximum(nearer[metric.radius : metric.radius + 65], 1 - nearer[:65])
@@ -126,6 +127,12 @@ def _choose_split(points: np.ndarray, part: Metric, radius: int) -> Split | None
     return best
 
 
+def _vantage(points: np.ndarray, attempt: int) -> int:
+    """In turn a member and an outsider, which is far better at splitting a dense cluster."""
+    member = points[attempt * len(points) // (_VANTAGE_TRIES + 1)]
+    return int(member) if attempt % 2 else xxhash.xxh64_intdigest(member.tobytes(), len(points))
+
+
 def _leaves(points: np.ndarray, metric: Metric, radius: int) -> Iterator[np.ndarray]:
     pending = [points]
     while pending:

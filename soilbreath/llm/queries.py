@@ -9,12 +9,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soilbreath.llm import languages, near_duplicates, packing, quality, sharding
+from soilbreath.llm import (
+    decontamination,
+    extraction,
+    languages,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    sharding,
+    urls,
+)
 from soilbreath.llm.frames import in_fold, utf8
 from soilbreath.scale.scratch import materialize, scratch_path
 
 N_SHARDS = 40
 VOCABULARY_FILE = "byte_bpe_50k.json"
+URL_RULES = (
+    urls.Rule("allow", "org", "/"),
+    urls.Rule("block", "example.org", "/es/"),
+    urls.Rule("block", "example.org", "/en/1"),
+    urls.Rule("allow", "com", "/fr/"),
+    urls.Rule("block", "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,9 +98,46 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document quotes the benchmark, and which of its items."""
+    leaks = decontamination.find_leaks(
+        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
+    )
+    return leaks.select("doc_id", "contaminated", "similarity", "item_ids")
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's predicted language, and whether it was held out of training."""
     docs = read_table(spark, sf_dir, "documents").withColumn("held_out", in_fold(5, 0))
     profiles = languages.train_language_profiles(docs.where("NOT held_out"))
     identified = languages.identify_languages(docs, profiles)
     return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    n_bytes = F.length(utf8("text")).cast("long")
+    return repeats.with_kept_bytes(repeats.find_repeats(docs)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by `URL_RULES` or else by a model of unwanted hosts."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
+    model = urls.train_url_model(urls.label_by_host_words(pages))
+    return urls.judge_urls(pages, model, URL_RULES).drop("url")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_table(spark, sf_dir, "pages")
+    extracted = extraction.extract_main_text(pages, extraction.train_block_labeller(pages))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )

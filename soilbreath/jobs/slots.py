@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soilbreath.config import SETTING_COLUMNS
+from soilbreath.operators.feed import distinct_readings
 from soilbreath.operators.statistics import SLOT_COLUMNS
 from soilbreath.plans import FeedPlan
 from soilbreath.scale.salting import rows_with_ids
@@ -55,7 +56,8 @@ class SlotStore:
 
     def _recompute(self, readings: DataFrame, runs: DataFrame) -> None:
         keys = runs.select("run_id")
-        theirs = rows_with_ids(readings, keys, "seq")
+        # Copies go first, since a flood of one reading would share a salt in the join.
+        theirs = materialize(rows_with_ids(distinct_readings(readings), keys, "seq"))
         self.slots.replace(keys, self._compute(theirs, runs, recomputed=True))
 
     def _compute(self, readings: DataFrame, runs: DataFrame, recomputed: bool) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soilbreath.scale.salting import join_lookup
-from soilbreath.scale.scratch import materialize
+from soilbreath.scale.scratch import materialize, materialize_lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,9 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _roots(parents: DataFrame) -> DataFrame:
     """Point every node at the root of its tree, halving the depth with each pass."""
-    parents = materialize(parents)
+    parents = materialize_lookup(parents)
     while True:
-        jumped = materialize(
+        jumped = materialize_lookup(
             _follow(parents.withColumn("former", F.col("parent")), "parent", parents, "node")
         )
         parents = jumped.drop("former")

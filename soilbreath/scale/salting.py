@@ -9,9 +9,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from soilbreath.functions.numbers import quotient
 from soilbreath.scale.scratch import materialize
+from soilbreath.sources.filesystem import PLAIN_SUFFIX
 
 BLOCK_SIZE = 16_384
 SALT = "_salt"
@@ -19,6 +21,7 @@ _N_SALTS = 65_521
 _MAX_LISTED_IDS = 200
 _MAX_CATALOGUE_BYTES = 1 << 20
 _MAX_CATALOGUE_ROWS = 10_000
+_VARIABLE_WIDTH = (ArrayType, BinaryType, MapType, StringType, StructType)
 
 # An aggregate that can be applied to its own results (sum, min, max, bit_or), and its input.
 Total = tuple[Callable[[Column], Column], Column]
@@ -40,15 +43,18 @@ def join_lookup(
     keys: Sequence[str],
     position: Column | str,
     how: str = "inner",
+    places: DataFrame | None = None,
 ) -> DataFrame:
     """Inner- or left-join a table with few rows per key onto rows whose keys may be skewed.
 
     The lookup is broadcast if its size is under the session's broadcast threshold. Otherwise the
-    join is salted, which reads both sides twice, so costly inputs should be materialized.
+    join is salted, which reads both sides twice, so costly inputs should be materialized. `places`
+    spares the second read of the rows: a cheaper table of keys and positions in all their blocks.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _join_by_salt(with_salt(rows, position), lookup, keys, how).drop(SALT)
+    salts = with_salt(places or rows, position)
+    return _join_by_salt(with_salt(rows, position), salts, lookup, keys, how).drop(SALT)
 
 
 def join_catalogue(rows: DataFrame, catalogue: DataFrame, key: str) -> DataFrame:
@@ -72,19 +78,21 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame, position: Column | str) -> Da
     [column] = ids.columns
     few = ids.take(_MAX_LISTED_IDS + 1)
     if len(few) > _MAX_LISTED_IDS:
-        return join_lookup(rows, ids, [column], position)
+        return join_lookup(rows, ids, [column], position, "left_semi")
     return rows.where(F.col(column).isin([row[0] for row in few]))
 
 
-def partition_and_join(salted: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def partition_and_join(
+    salted: DataFrame, lookup: DataFrame, keys: Sequence[str], salts: DataFrame
+) -> DataFrame:
     """Inner-join a lookup onto salted rows, and leave them partitioned by `keys` and `SALT`.
 
     This takes one shuffle whatever the lookup's size. Windows and aggregates whose keys include
-    these columns then need no other.
+    these columns then need no other. `salts` holds at least the keys and salts of the rows.
     """
     if fits_broadcast(lookup):
         return salted.repartition(*keys, SALT).join(F.broadcast(lookup), list(keys))
-    return _join_by_salt(salted, lookup, keys, "inner")
+    return _join_by_salt(salted, salts, lookup, keys, "inner")
 
 
 def with_totals(
@@ -129,16 +137,35 @@ def split_by_size(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is known to be within `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether the table's size in memory is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    Compressed files can hold any number of rows, so a table that merely looks small is measured.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= limit
+    if _estimated_bytes(table) > limit:
+        return False
+    is_plain = all(file.rpartition("/")[0].endswith(PLAIN_SUFFIX) for file in table.inputFiles())
+    return is_plain or _measured_bytes(table) <= limit
 
 
 def _estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 
-def _join_by_salt(salted: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    further_salts = salted.where(F.col(SALT) != 0).select(*keys, SALT).distinct()
+def _measured_bytes(table: DataFrame) -> int:
+    contents = [
+        F.zeroifnull(F.octet_length(F.col(f"`{field.name}`").cast("string")))
+        for field in table.schema
+        if isinstance(field.dataType, _VARIABLE_WIDTH)
+    ]
+    row_bytes = sum(contents, F.lit(8 + 8 * len(table.columns)).cast("long"))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _join_by_salt(
+    salted: DataFrame, salts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    # The hint keeps Spark from broadcasting the lookup after all, going by its compressed size.
+    further_salts = salts.where(F.col(SALT) != 0).select(*keys, SALT).distinct().hint("merge")
     copies = lookup.withColumn(SALT, F.lit(0)).unionByName(further_salts.join(lookup, list(keys)))
     return salted.join(copies, [*keys, SALT], how)

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from soilbreath.sources.filesystem import TemporaryFolder, write_splittable
+from soilbreath.sources.filesystem import PLAIN_SUFFIX, TemporaryFolder, write_splittable
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
@@ -22,8 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="soilbreath-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -49,26 +48,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, session: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute the rows now and continue from a Parquet copy that survives lost executors.
 
-    Unlike a checkpoint, the copy tells the optimizer its size and allows column pruning.
-    It is read in `session`, by default the one that the rows belong to.
+    Unlike a checkpoint, the copy tells the optimizer its size and allows column pruning. A filter
+    on the column `partition_by` reads only its own rows. The copy is read in `session`, by default
+    the one that the rows belong to.
     """
-    return _copy(rows, session or rows.sparkSession)
+    spark = session or rows.sparkSession
+    return _copy(rows, spark, scratch_path(spark), partition_by)
 
 
 def materialize_lookup(rows: DataFrame) -> DataFrame:
     """`materialize` for a table that may be broadcast: stored plainly, so that its size is honest.
 
     Settings and layouts repeat from run to run. Compressed, a table of them could look a hundred
-    times smaller than it is in memory.
+    times smaller than it is in memory, and would have to be measured first.
     """
-    plain = {"compression": "none", "parquet.enable.dictionary": "false"}
-    return _copy(rows, rows.sparkSession, **plain)
+    return _copy(rows, rows.sparkSession, scratch_path(rows.sparkSession) + PLAIN_SUFFIX, None)
 
 
-def _copy(rows: DataFrame, spark: SparkSession, **options: str) -> DataFrame:
-    path = scratch_path(spark)
-    write_splittable(rows, path, **options)
+def _copy(rows: DataFrame, spark: SparkSession, path: str, partition_by: str | None) -> DataFrame:
+    write_splittable(rows, path, partition_by)
     return spark.read.schema(rows.schema).parquet(path)

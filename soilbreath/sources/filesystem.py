@@ -1,13 +1,20 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
 import uuid
+from urllib.parse import quote, unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _PARQUET_OPTIONS = {
     "parquet.block.size": 8 << 20,
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
 }
+_PLAIN_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false"}
+
+# A Parquet folder whose name ends like this is uncompressed, so its size is its size in memory.
+PLAIN_SUFFIX = ".plain"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -21,6 +28,44 @@ def full_path(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[1].toString()
 
 
+def arrow_uri(path: str) -> str:
+    """A `full_path` as pyarrow wants it, for file operations inside tasks."""
+    scheme, _, location = path.partition(":")
+    return f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def list_files(scan: DataFrame, path: str) -> list[str]:
+    """The `full_path` of every file under a path, even of those that a scan of it would hide.
+
+    Spark has already listed the scan's files, so only folders and hidden names are looked up, a
+    level at a time.
+    """
+    jvm = scan.sparkSession._jvm
+    strings, hadoop = jvm.org.apache.commons.lang3.StringUtils, jvm.org.apache.hadoop
+    filesystem, location = _locate(scan.sparkSession, path)
+
+    def fetch(array) -> set[str]:
+        # One string crosses to Python at once, where an array would take a call for each element.
+        joined = jvm.scala.Predef.genericWrapArray(array).mkString("\0")
+        return set(joined.split("\0")) - {""}
+
+    files = {re.sub(r"^(\w+):///", r"\1:/", unquote(uri)) for uri in fetch(scan._jdf.inputFiles())}
+    unknown = {location.toString()} - files
+    while unknown:
+        locations = hadoop.util.StringUtils.stringToPath(strings.split("\0".join(unknown), "\0"))
+        found = fetch(hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(locations)))
+        # A file lists as itself, and a folder as its entries.
+        files |= found & unknown
+        unknown = found - files
+    return sorted(files)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a small folder; none if it doesn't exist."""
     filesystem, location = _locate(spark, folder)
@@ -35,6 +80,30 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file that appears whole. Returns False, and changes nothing, if it exists.
+
+    Like Spark's own streaming log, this relies on a rename that refuses to overwrite.
+    """
+    filesystem, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = filesystem.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    fs = spark._jvm.org.apache.hadoop.fs
+    context = fs.FileContext.getFileContext(location.toUri(), filesystem.getConf())
+    try:
+        context.rename(draft, location, spark.sparkContext._gateway.new_array(fs.Options.Rename, 0))
+    except Py4JJavaError:
+        filesystem.delete(draft, False)
+        if filesystem.exists(location):
+            return False
+        raise
+    return True
+
+
 def read_small_text(spark: SparkSession, path: str) -> str:
     """The UTF-8 text of one small file, such as a config."""
     filesystem, location = _locate(spark, path)
@@ -47,9 +116,10 @@ def read_small_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_splittable(rows: DataFrame, path: str, **options: str) -> None:
+def write_splittable(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a new Parquet folder in small row groups, so that readers can share any one file."""
-    rows.write.options(**_PARQUET_OPTIONS, **options).parquet(path)
+    options = _PARQUET_OPTIONS | (_PLAIN_OPTIONS if path.endswith(PLAIN_SUFFIX) else {})
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
 
 
 class TemporaryFolder:

@@ -33,14 +33,20 @@ def salting_spark(spark):
     return session
 
 
+def sample_archive(spark, name: str) -> Archive:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample archives")
+    return Archive(spark, str(Path(os.environ["TEST_DATA_DIR"], name)))
+
+
 @pytest.fixture(scope="session")
 def small(spark) -> Archive:
-    return Archive(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.001")))
+    return sample_archive(spark, "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium(spark) -> Archive:
-    return Archive(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")))
+    return sample_archive(spark, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ import random
 import statistics
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -114,6 +115,16 @@ def test_compression_does_not_hide_the_size_of_a_lookup(spark):
     assert salting.fits_broadcast(scratch.materialize_lookup(repetitive.where("id < 100")))
 
 
+@pytest.mark.parametrize(
+    "n_rows, column", [(21_000_000, "id DIV 1000000"), (20_000, "array_repeat('x', 1000)")]
+)
+def test_a_compressed_table_is_measured_before_it_is_broadcast(spark, n_rows, column):
+    compressed = scratch.materialize(spark.range(n_rows).selectExpr(f"{column} AS key"))
+    assert sum(Path(urlparse(file).path).stat().st_size for file in compressed.inputFiles()) < 1e6
+    assert not salting.fits_broadcast(compressed)
+    assert salting.fits_broadcast(scratch.materialize(compressed.limit(100)))
+
+
 @pytest.mark.parametrize("n_entries, broadcast", [(3, True), (10_001, False)])
 def test_a_catalogue_of_unknown_size_is_counted_first(rows, capsys, n_entries, broadcast):
     catalogue = rows.sparkSession.createDataFrame([(i,) for i in range(n_entries)], "key BIGINT")

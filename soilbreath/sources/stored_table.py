@@ -1,7 +1,8 @@
 """A Parquet result table that jobs can update safely."""
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,64 +10,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from soilbreath.scale.salting import join_lookup
-from soilbreath.sources.filesystem import create_marker, list_names, write_splittable
+from soilbreath.sources.filesystem import (
+    PLAIN_SUFFIX,
+    exists,
+    publish_text,
+    read_small_text,
+    write_splittable,
+)
 
+_ROWS, _KEYS = "rows", f"keys{PLAIN_SUFFIX}"
+_PARTS_PER_FOLD = 8
 
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    token: str
-    label: str
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table first. Nothing of this write has been committed."""
+
+
+class _Part(NamedTuple):
+    """A folder with the rows, and perhaps the withdrawn keys, of consecutive commits."""
+
+    name: str
+    last_commit: int
+    has_keys: bool
+    times_folded: int
+
+
+class _Version(NamedTuple):
+    number: int = 0
+    parts: Sequence[_Part] = ()
+    label: str = ""
 
     @property
-    def name(self) -> str:
-        return "-".join(self)
+    def last_commit(self) -> int:
+        return self.parts[-1].last_commit if self.parts else 0
 
 
 class StoredTable:
-    """Rows in append-only Parquet folders, one per commit, for one writer at a time.
+    """Rows in append-only Parquet folders, with a numbered list of the live ones in `versions/`.
+
+    A write counts once it has claimed the next version number, which only one writer can. A job
+    that stops earlier leaves the table as it was, and nothing is ever rewritten or deleted. A
+    commit with the `label` of the last labelled one is skipped, so a replayed batch is harmless.
 
-    A commit counts once its marker exists in `commits/`. A job that stops earlier leaves the table
-    as it was, and nothing is ever rewritten or deleted, so an update costs only what it changes.
-    A commit with a `label` happens at most once, which makes replayed batches harmless.
+    Every eight folders of like age are folded into one, so a read after n commits opens about
+    log n folders.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._schemas: dict[str, StructType] = {}
+        self._version = _Version()
 
     def exists(self) -> bool:
         """Whether anything has been committed, even an empty table."""
-        return bool(self._commits())
+        return bool(self._latest().parts)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later commits don't change the returned DataFrame."""
-        commits = self._live_commits()
-        if not commits:
-            raise FileNotFoundError(f"no stored table at {self.path}")
-        rows = self._read_part("rows", commits)
-        replacing = [commit for commit in commits[1:] if commit.kind == "keys"]
-        if not replacing:
-            return rows.drop("_commit")
-
-        replaced = self._read_part("keys", replacing)
-        key = replaced.drop("_commit").columns
-        since = replaced.groupBy(*key).agg(F.max("_commit").alias("_since"))
-        place = F.xxhash64("_metadata.file_path").bitwiseXOR(F.col("_metadata.row_index"))
-        return (
-            join_lookup(rows.withColumn("_place", place), since, key, "_place", "left")
-            .where("_since IS NULL OR _commit >= _since")
-            .select(rows.drop("_commit").columns)
-        )
+        return self._live_rows(self._existing_parts()).drop("_commit")
 
     def last_added(self) -> DataFrame:
         """The rows that the latest commit added."""
-        return self._read_part("rows", self._commits()[-1:]).drop("_commit")
+        last = self._existing_parts()[-1]
+        return self._scan(_ROWS, [last]).where(f"_commit = {last.last_commit}").drop("_commit")
 
     def replace_all(self, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, and return them as stored."""
-        self._commit("all", "", rows=rows)
+        self._commit(rows, None, "", keep_earlier=False)
         return self.read()
 
     def replace(self, keys: DataFrame, rows: DataFrame, label: str = "") -> None:
@@ -74,43 +85,114 @@ class StoredTable:
 
         `keys` must have the same columns every time, and no nulls.
         """
-        self._commit("keys", label, rows=rows, keys=keys)
+        self._commit(rows, keys, label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows."""
-        self._commit("add", label, rows=rows)
+        self._commit(rows, None, label)
 
     def compact(self) -> list[str]:
-        """Fold all commits into one. Returns the folders that new readers no longer need."""
-        superseded = self._live_commits()
-        self.replace_all(self.read())
-        return [f"{self.path}/data/{commit.name}" for commit in superseded]
-
-    def _commit(self, kind: str, label: str, **parts: DataFrame) -> None:
-        commits = self._commits()
-        if label and any(commit.label == label for commit in commits):
+        """Fold all folders into one, and return those that it replaces. Writers may carry on."""
+        parts = self._existing_parts()
+        self._fold(parts, are_oldest=True)
+        return [f"{self.path}/data/{part.name}" for part in parts]
+
+    def _commit(
+        self, rows: DataFrame, keys: DataFrame | None, label: str, keep_earlier: bool = True
+    ) -> None:
+        base = self._latest()
+        if label and label == base.label:
             return
-        if not commits:
-            kind, parts = "all", {"rows": parts["rows"]}
-        number = int(commits[-1].number) + 1 if commits else 0
-        commit = _Commit(f"{number:010d}", kind, uuid.uuid4().hex[:12], label)
-        for part, rows in parts.items():
-            numbered = rows.withColumn("_commit", F.lit(number).cast("long"))
-            write_splittable(numbered, f"{self.path}/data/{commit.name}/{part}")
-            self._schemas[part] = numbered.schema
-        create_marker(self.spark, f"{self.path}/commits/{commit.name}")
-
-    def _commits(self) -> list[_Commit]:
-        names = list_names(self.spark, f"{self.path}/commits")
-        return [_Commit(*name.split("-", 3)) for name in names if name[0].isdigit()]
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((i for i, commit in enumerate(commits) if commit.kind == "all"), default=0)
-        return commits[start:]
-
-    def _read_part(self, part: str, commits: Sequence[_Commit]) -> DataFrame:
-        folders = [f"{self.path}/data/{commit.name}/{part}" for commit in commits]
-        if part not in self._schemas:
-            self._schemas[part] = self.spark.read.parquet(folders[-1]).schema
-        return self.spark.read.schema(self._schemas[part]).parquet(*folders)
+        stamp = {"_commit": F.lit(base.last_commit + 1).cast("long")}
+        keys = keys.withColumns(stamp) if keys is not None and base.parts else None
+        part = self._write(rows.withColumns(stamp), keys, base.last_commit + 1, 0)
+
+        def with_part(current: _Version) -> _Version | None:
+            if current.last_commit != base.last_commit:
+                return None
+            parts = [*current.parts, part] if keep_earlier else [part]
+            return current._replace(parts=parts, label=label or current.label)
+
+        self._publish(with_part)
+        while len(newest := self._version.parts[-_PARTS_PER_FOLD:]) == _PARTS_PER_FOLD:
+            if newest[0].times_folded > newest[-1].times_folded:
+                break
+            self._fold(newest, are_oldest=len(self._version.parts) == _PARTS_PER_FOLD)
+
+    def _fold(self, parts: Sequence[_Part], are_oldest: bool) -> None:
+        keys = None if are_oldest else self._withdrawals(parts)
+        times_folded = max(part.times_folded for part in parts) + 1
+        folded = self._write(self._live_rows(parts), keys, parts[-1].last_commit, times_folded)
+
+        def with_folded(current: _Version) -> _Version | None:
+            if not set(parts) <= set(current.parts):
+                return None
+            others = [part for part in current.parts if part not in parts]
+            return current._replace(parts=sorted([*others, folded], key=lambda p: p.last_commit))
+
+        self._publish(with_folded)
+
+    def _write(
+        self, rows: DataFrame, keys: DataFrame | None, last_commit: int, times_folded: int
+    ) -> _Part:
+        name = f"{last_commit:010d}-{uuid.uuid4().hex[:12]}"
+        for kind, table in {_ROWS: rows, _KEYS: keys}.items():
+            if table is not None:
+                write_splittable(table, f"{self.path}/data/{name}/{kind}")
+                self._schemas[kind] = table.schema
+        return _Part(name, last_commit, keys is not None, times_folded)
+
+    def _publish(self, change: Callable[[_Version], _Version | None]) -> None:
+        """Apply a change to whatever version is the latest. It gives None if it no longer fits."""
+        while changed := change(self._latest()):
+            changed = changed._replace(number=changed.number + 1)
+            if publish_text(self.spark, self._version_path(changed.number), json.dumps(changed)):
+                self._version = changed
+                return
+        raise ConcurrentWriteError(f"another writer changed {self.path} first")
+
+    def _latest(self) -> _Version:
+        """Numbers have no gaps, so the last is found by doubling and halving, without a listing."""
+        number, step = self._version.number, 1
+        while exists(self.spark, self._version_path(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * exists(self.spark, self._version_path(number + step))
+        if number != self._version.number:
+            _, parts, label = json.loads(read_small_text(self.spark, self._version_path(number)))
+            self._version = _Version(number, [_Part(*part) for part in parts], label)
+        return self._version
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
+    def _existing_parts(self) -> Sequence[_Part]:
+        if not (parts := self._latest().parts):
+            raise FileNotFoundError(f"no stored table at {self.path}")
+        return parts
+
+    def _live_rows(self, parts: Sequence[_Part]) -> DataFrame:
+        rows, withdrawals = self._scan(_ROWS, parts), self._withdrawals(parts[1:])
+        if withdrawals is None:
+            return rows
+        since = withdrawals.withColumnRenamed("_commit", "_since")
+        key = withdrawals.drop("_commit").columns
+        place = F.xxhash64("_metadata.file_path").bitwiseXOR(F.col("_metadata.row_index"))
+        return (
+            join_lookup(rows.withColumn("_place", place), since, key, "_place", "left")
+            .where("_since IS NULL OR _commit >= _since")
+            .select(rows.columns)
+        )
+
+    def _withdrawals(self, parts: Sequence[_Part]) -> DataFrame | None:
+        """Each key that these parts withdraw, with the last `_commit` to do so."""
+        if not (withdrawing := [part for part in parts if part.has_keys]):
+            return None
+        keys = self._scan(_KEYS, withdrawing)
+        return keys.groupBy(keys.drop("_commit").columns).agg(F.max("_commit").alias("_commit"))
+
+    def _scan(self, kind: str, parts: Sequence[_Part]) -> DataFrame:
+        folders = [f"{self.path}/data/{part.name}/{kind}" for part in parts]
+        if kind not in self._schemas:
+            self._schemas[kind] = self.spark.read.parquet(folders[-1]).schema
+        return self.spark.read.schema(self._schemas[kind]).parquet(*folders)

@@ -20,10 +20,13 @@ from soilbreath.jobs.logs import (
 from soilbreath.jobs.reports import chart_report_folder
 from soilbreath.jobs.validation import RejectedLogsError
 from soilbreath.queries import analysis, feed, logs, models, quality, reports, settings
+from soilbreath.scale.scratch import scratch_scope
 from soilbreath.session import build_session
 from soilbreath.sources.archive import Archive
 from soilbreath.sources.stored_table import StoredTable
 
+_PATHS_SHOWN = 20
+
 QUERIES = {
     name: function
     for group in (settings, logs, reports, feed, quality, analysis, models)
@@ -62,14 +65,18 @@ def _example_config(args: argparse.Namespace) -> None:
 def _process(args: argparse.Namespace) -> None:
     """Turn a log, or a folder of logs, into one CSV report per run and sample."""
     spark, options = _session(args), LogOptions(time_formats=args.time_formats, strict=args.strict)
-    if args.config:
-        done = process_with_config(spark, args.input, args.config, args.output, options)
-    else:
-        runs = spark.read.parquet(args.runs)
-        done = process_log_folder(spark, args.input, runs, args.output, options)
-    for error, count in done.verdicts.groupBy("error").count().orderBy("error").collect():
-        print(f"{count} logs " + (f"rejected: {error}" if error else "processed"))
-    print(f"{done.report_index.count()} reports in {args.output}/reports")
+    with scratch_scope(spark):
+        if args.config:
+            done = process_with_config(spark, args.input, args.config, args.output, options)
+        else:
+            runs = spark.read.parquet(args.runs)
+            done = process_log_folder(spark, args.input, runs, args.output, options)
+        for error, count in done.verdicts.groupBy("error").count().orderBy("error").collect():
+            print(f"{count} logs " + (f"rejected: {error}" if error else "processed"))
+        written = done.report_index.join(done.verdicts, "run_id", "left_semi")
+        for report in written.orderBy("run_id", "sample").take(_PATHS_SHOWN):
+            print(f"{args.output}/{report.report_path}")
+        print(f"{written.count()} reports, all listed in {args.output}/report_index")
 
 
 def _standardize(args: argparse.Namespace) -> None:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from soilbreath.operators.reports import REPORTED_COLUMNS
 from soilbreath.plans import LogPlan
-from soilbreath.scale.ranges import even_ranges
 from soilbreath.scale.salting import join_lookup
 from soilbreath.scale.scratch import materialize, scratch_scope
 from soilbreath.sources.stored_table import StoredTable
@@ -57,16 +56,18 @@ class Backfill:
         return self.ledger.read()
 
     def pending_batches(self, n_batches: int) -> Iterator[Batch]:
-        """The unfinished logs, in ranges of `run_id` that the scan can push down."""
-        pending, attempt = self._lines.select("run_id").distinct(), 1
+        """The unfinished logs. They are sorted into batches once, and each reads only its own."""
+        pending, attempt = self._lines.select("run_id", "line_no", "line_text"), 1
         if self.ledger.exists():
-            finished = self.ledger.read()
-            pending = pending.join(finished, "run_id", "left_anti")
+            finished = self.ledger.read().select("run_id", "attempt")
             attempt += finished.agg(F.max("attempt")).first()[0] or 0
-        pending = materialize(pending)
-        for in_range in even_ranges(pending, "run_id", n_batches):
-            lines, logs = self._lines.where(in_range), pending.where(in_range)
-            yield Batch(join_lookup(lines, logs, ["run_id"], "line_no"), attempt)
+            pending = join_lookup(pending, finished, ["run_id"], "line_no", "left_anti")
+        number = F.pmod(F.xxhash64("run_id"), F.lit(n_batches))
+        # Rebalancing gives a batch a few full files, rather than a sliver from every task.
+        sorted_out = pending.withColumn("batch", number).hint("rebalance", "batch")
+        batches = materialize(sorted_out, partition_by="batch")
+        for [batch] in sorted(batches.select("batch").distinct().collect()):
+            yield Batch(batches.where(F.col("batch") == batch).drop("batch"), attempt)
 
     def write(self, batch: Batch) -> DataFrame:
         """Store a batch's results, and return the ledger entries that would commit it."""

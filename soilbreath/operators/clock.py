@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soilbreath.functions.text import first_field, null_if_empty
 from soilbreath.functions.times import FORMAT_NUMBERS, TIME_FORMATS, micros_between, parse_time
+from soilbreath.operators.layout import BLOCK_KEY, is_data_line, with_block
 from soilbreath.scale.ordering import with_previous
 
 # A clock is plausible if its largest and smallest gaps differ by less than an hour.
@@ -26,33 +27,61 @@ def with_datetime(rows: DataFrame) -> DataFrame:
 
 
 def try_time_formats(rows: DataFrame) -> DataFrame:
-    """Try all formats on the data lines in one pass.
+    """`combine_trials` straight from lines that carry their log's data start."""
+    return combine_trials(try_formats_by_block(with_block(rows)))
+
+
+def try_formats_by_block(rows: DataFrame, *more_figures: Column) -> DataFrame:
+    """Try all formats on each block's data lines in one pass, and add any `more_figures`."""
+    is_data = F.col("is_data")
+    in_order = Window.partitionBy(BLOCK_KEY).orderBy(is_data, "line_no")
+    parsed = (
+        with_time_text(rows.withColumn("is_data", is_data_line()))
+        .withColumn("time_text", F.when(is_data, F.col("time_text")))
+        .withColumns({f"time_{f.number}": f.parse("time_text") for f in TIME_FORMATS})
+        .withColumns({f"previous_{n}": F.lag(f"time_{n}").over(in_order) for n in FORMAT_NUMBERS})
+    )
+    place = F.when(is_data, F.col("line_no"))
+
+    def trial(number: int) -> Column:
+        time = F.col(f"time_{number}")
+        gap = micros_between(F.col(f"previous_{number}"), time)
+        fits = F.count(time) == F.count("time_text")
+        return _trial(number, fits, F.min(gap), F.max(gap), F.min_by(time, place))
+
+    return parsed.groupBy(BLOCK_KEY).agg(
+        F.count(place).alias("n_rows"),
+        F.bool_or(F.col("time_1") != F.col("time_2")).alias("orders_differ"),
+        F.max(place).alias("last_data_line"),
+        *map(trial, FORMAT_NUMBERS),
+        *[F.max_by(f"time_{n}", place).alias(f"end_{n}") for n in FORMAT_NUMBERS],
+        *more_figures,
+    )
+
+
+def combine_trials(blocks: DataFrame) -> DataFrame:
+    """How each format fares on each log, from its blocks and the gaps between them.
 
     Gives one row per log with, for each format number n, `trial_n`: whether it `fits` every time,
     the `min_gap` and `max_gap` it yields, and its `start`. Also gives `n_rows`, `last_data_line`
     and `orders_differ`: whether day-first and month-first disagree anywhere.
     """
-    times = {f"time_{f.number}": f.parse("time_text") for f in TIME_FORMATS}
-    parsed = with_time_text(rows).select(
-        "run_id",
-        "line_no",
-        F.col("time_text").isNotNull().alias("has_text"),
-        *[time.alias(name) for name, time in times.items()],
-    )
+    in_order = Window.partitionBy("run_id").orderBy("block")
 
     def trial(number: int) -> Column:
-        time = F.col(f"time_{number}")
-        gap = micros_between(F.col(f"previous_time_{number}"), time)
-        fits = F.count(time) == F.count_if("has_text")
-        return _trial(number, fits, F.min(gap), F.max(gap), F.min_by(time, "line_no"))
+        part = F.col(f"trial_{number}")
+        seam = micros_between(F.col(f"previous_{number}"), part["start"])
+        gaps = F.min(F.least(part["min_gap"], seam)), F.max(F.greatest(part["max_gap"], seam))
+        return _trial(number, F.bool_and(part["fits"]), *gaps, F.min_by(part["start"], "block"))
 
     return (
-        with_previous(parsed, ["run_id"], "line_no", list(times))
+        blocks.where("n_rows > 0")
+        .withColumns({f"previous_{n}": F.lag(f"end_{n}").over(in_order) for n in FORMAT_NUMBERS})
         .groupBy("run_id")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.bool_or(F.col("time_1") != F.col("time_2")).alias("orders_differ"),
-            F.max("line_no").alias("last_data_line"),
+            F.sum("n_rows").alias("n_rows"),
+            F.bool_or("orders_differ").alias("orders_differ"),
+            F.max("last_data_line").alias("last_data_line"),
             *map(trial, FORMAT_NUMBERS),
         )
     )

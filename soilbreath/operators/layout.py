@@ -1,14 +1,19 @@
-"""Finding each log's separator and header in a table of `run_id`, `line_no` and `line_text`."""
+"""Finding each log's separator and header in a table of `run_id`, `line_no` and `line_text`.
+
+Lines are first summed up by block. All that concerns a whole log is worked out from those few rows.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soilbreath.functions.times import is_time
-from soilbreath.scale.salting import block_of, join_lookup
+from soilbreath.scale.salting import block_of, fits_broadcast, join_lookup
 
 # The separator is whichever of these first occurs this many times.
 SEPARATORS = {"comma": ",", "tab": "\t"}
 DECISIVE_COUNT = 51
+BLOCK_KEY = ["run_id", "block"]
+_ENOUGH_MARKS = 2 * DECISIVE_COUNT - 1
 
 
 def find_separators(lines: DataFrame) -> DataFrame:
@@ -17,88 +22,166 @@ def find_separators(lines: DataFrame) -> DataFrame:
     One of the two must reach 51 within their first 101 occurrences, which lie on the first 101
     lines that have any. Spark applies that limit before the shuffle, so long logs cost no more.
     """
-    enough = 2 * DECISIVE_COUNT - 1
     text = F.col("line_text")
     file_order = Window.partitionBy("run_id").orderBy("line_no")
-    marks = F.substring(F.regexp_replace(text, "[^,\t]++", ""), 1, enough).alias("marks")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", marks)))["marks"]
     winners = [
         F.when(F.regexp_count("marks", F.lit(mark)) >= DECISIVE_COUNT, mark)
         for mark in SEPARATORS.values()
     ]
     return (
         lines.where(text.contains(",") | text.contains("\t"))
+        .select("run_id", "line_no", _marks())
         .withColumn("place", F.row_number().over(file_order))
-        .where(F.col("place") <= enough)
+        .where(F.col("place") <= _ENOUGH_MARKS)
         .groupBy("run_id")
-        .agg(F.substring(F.concat_ws("", in_order), 1, enough).alias("marks"))
+        .agg(_first_marks())
         .select("run_id", F.coalesce(*winners).alias("separator"))
     )
 
 
-def find_data_starts(lines: DataFrame) -> DataFrame:
-    """Per log: `n_lines`, `separator`, `first_data_line` and the layout's `error`, if any.
+def survey_blocks(lines: DataFrame) -> DataFrame:
+    """Per block: `n_lines`, `first_line`, its first separator `marks`, and where data could begin.
 
     Data begins at the first line whose first field is a time. That line is found for both
-    separators in the same pass, since a time holds neither. `is_long` marks the logs whose line
-    numbers span several blocks.
+    separators in the same pass, since a time holds neither.
     """
-    text = F.col("line_text")
-    leading = F.substring_index(F.substring_index(text, ",", 1), "\t", 1)
-    probed = lines.withColumn("leading", leading).select(
-        "run_id",
+    probed = with_block(_with_leading(lines)).select(
+        *BLOCK_KEY,
         "line_no",
+        _marks(),
         is_time("leading").alias("timed"),
-        F.substring(text, F.length("leading") + 1, 1).alias("ended_by"),
+        F.substring("line_text", F.length("leading") + 1, 1).alias("ended_by"),
     )
 
     def first_data_line(mark: str) -> Column:
         return F.min(F.when(F.col("timed") & F.col("ended_by").isin(mark, ""), F.col("line_no")))
 
-    overview = probed.groupBy("run_id").agg(
+    return probed.groupBy(BLOCK_KEY).agg(
         F.count("*").alias("n_lines"),
         F.min("line_no").alias("first_line"),
-        (block_of(F.min("line_no")) < block_of(F.max("line_no"))).alias("is_long"),
+        _first_marks(),
         *[first_data_line(mark).alias(name) for name, mark in SEPARATORS.items()],
     )
+
+
+def find_data_starts(blocks: DataFrame) -> DataFrame:
+    """Per log of `survey_blocks`: `n_lines`, `separator`, `first_data_line` and any `error`.
+
+    `is_long` marks the logs of several blocks, and `timed_preamble` those in which a time that is
+    followed by the other separator comes before the data.
+    """
+    overview = blocks.groupBy("run_id").agg(
+        F.sum("n_lines").alias("n_lines"),
+        (F.count("*") > 1).alias("is_long"),
+        *[F.min(name).alias(name) for name in ("first_line", *SEPARATORS)],
+    )
+    marks = blocks.selectExpr("run_id", "block AS line_no", "marks AS line_text")
     start = F.coalesce(
         *[F.when(F.col("separator") == mark, F.col(name)) for name, mark in SEPARATORS.items()]
     )
     error = F.when(F.col("separator").isNull(), "no_separator").when(
         start.isNull() | (start == F.col("first_line")), "no_header"
     )
-    return (
-        overview.join(find_separators(lines), "run_id", "left")
-        .withColumns({"first_data_line": start, "error": error})
-        .select("run_id", "n_lines", "is_long", "separator", "first_data_line", "error")
+    return overview.join(find_separators(marks), "run_id", "left").select(
+        "run_id",
+        "n_lines",
+        "is_long",
+        "separator",
+        start.alias("first_data_line"),
+        (F.least(*SEPARATORS) < start).alias("timed_preamble"),
+        error.alias("error"),
     )
 
 
-def find_headers(lines: DataFrame, data_starts: DataFrame) -> DataFrame:
-    """`separator`, `header_row` and `header_text` of each log whose layout has no error.
+def line_heads(lines: DataFrame, data_starts: DataFrame | None = None) -> DataFrame:
+    """The lines cut after their first comma or tab, which leaves all that tells of their time.
+
+    Given `data_starts`, the few lines that could be a header stay whole.
+    """
+    head = F.left("line_text", F.length("leading") + 1)
+    if data_starts is not None:
+
+        def before_data_of(logs: DataFrame) -> Column:
+            return F.col("line_no") < logs.agg(F.max("first_data_line")).scalar()
+
+        could_be_header = before_data_of(data_starts) & (
+            ~is_time("leading") | before_data_of(data_starts.where("timed_preamble"))
+        )
+        head = F.when(could_be_header, F.col("line_text")).otherwise(head)
+    return _with_leading(lines).select("run_id", "line_no", head.alias("line_text"))
+
+
+def preamble_figures() -> list[Column]:
+    """Aggregates for `find_headers`, over a block of lines that carry their log's data start."""
+    early = F.when(F.col("line_no") < F.col("first_data_line"), F.col("line_no"))
+    return [
+        F.first("separator").alias("separator"),
+        F.count(early).alias("n_early"),
+        F.max_by("line_text", early).alias("last_early_text"),
+    ]
+
+
+def find_headers(blocks: DataFrame) -> DataFrame:
+    """Each log's `separator`, `header_row` and `header_text`, from its `preamble_figures`.
 
     The header is the line just before the data; `header_row` counts the lines before it.
     """
-    usable = data_starts.where("error IS NULL").select("run_id", "separator", "first_data_line")
-    # Nearly all lines lie past every header, and this keeps them out of the join.
-    latest_start = usable.agg(F.max("first_data_line")).scalar()
-    early = lines.select("run_id", "line_no", "line_text").where(F.col("line_no") < latest_start)
     return (
-        join_lookup(early, usable, ["run_id"], "line_no")
-        .where("line_no < first_data_line")
+        blocks.where("n_early > 0")
         .groupBy("run_id")
         .agg(
             F.first("separator").alias("separator"),
-            (F.count("*") - 1).alias("header_row"),
-            F.max_by("line_text", "line_no").alias("header_text"),
+            (F.sum("n_early") - 1).alias("header_row"),
+            F.max_by("last_early_text", "block").alias("header_text"),
         )
     )
 
 
+def with_block(lines: DataFrame) -> DataFrame:
+    """Add the `block` that each line lies in."""
+    return lines.withColumn("block", block_of("line_no"))
+
+
+def join_logs(
+    lines: DataFrame, logs: DataFrame, blocks: DataFrame, by_block: bool = False
+) -> DataFrame:
+    """The lines with the columns of their row in `logs` and of their row in `blocks`.
+
+    Large tables meet the lines block by block, which spreads a long log. With `by_block` the result
+    is partitioned that way whatever their size, so windows over blocks need no second shuffle.
+    """
+    lines = with_block(lines)
+    if not (fits_broadcast(logs) and fits_broadcast(blocks)):
+        return lines.join(blocks.join(logs, "run_id"), BLOCK_KEY)
+    if by_block:
+        lines = lines.repartition(*BLOCK_KEY)
+    return lines.join(F.broadcast(logs), "run_id").join(F.broadcast(blocks), BLOCK_KEY)
+
+
+def is_data_line() -> Column:
+    """Whether a line that carries its log's `first_data_line` is a non-empty one from there on."""
+    return (F.col("line_text") != "") & (F.col("line_no") >= F.col("first_data_line"))
+
+
 def data_lines(lines: DataFrame, logs: DataFrame) -> DataFrame:
     """The non-empty lines after the header, with the columns of their row in `logs`.
 
     `logs` has one row per wanted log, with at least `run_id` and `first_data_line`.
     """
-    filled = lines.select("run_id", "line_no", "line_text").where("line_text <> ''")
-    return join_lookup(filled, logs, ["run_id"], "line_no").where("line_no >= first_data_line")
+    bare = lines.select("run_id", "line_no", "line_text")
+    return join_lookup(bare, logs, ["run_id"], "line_no").where(is_data_line())
+
+
+def _with_leading(lines: DataFrame) -> DataFrame:
+    leading = F.substring_index(F.substring_index("line_text", ",", 1), "\t", 1)
+    return lines.withColumn("leading", leading)
+
+
+def _marks() -> Column:
+    marks = F.regexp_replace("line_text", "[^,\t]++", "")
+    return F.substring(marks, 1, _ENOUGH_MARKS).alias("marks")
+
+
+def _first_marks() -> Column:
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "marks")))["marks"]
+    return F.substring(F.concat_ws("", in_order), 1, _ENOUGH_MARKS).alias("marks")

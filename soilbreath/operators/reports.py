@@ -4,14 +4,13 @@ A report has one line per distinct time: `cycle`, `sample`, `datetime`, then a `
 column for each metric in turn over all its gases.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soilbreath.functions.text import null_if_empty, parse_integer, parse_number
 from soilbreath.functions.times import iso_text
-from soilbreath.operators.schedule import SLOT
 from soilbreath.operators.statistics import METRICS, SLOT_FIGURES
 from soilbreath.scale.ordering import with_row_number
 from soilbreath.scale.salting import join_lookup
@@ -54,15 +53,15 @@ def unpivot_metrics(metrics: DataFrame) -> DataFrame:
     )
 
 
-def wide_report(reported: DataFrame, gases: Sequence[str]) -> DataFrame:
-    """The reports of all runs as one table, with columns for the given gases."""
-    pivoted = (
-        reported.groupBy("run_id", *LEADING_COLUMNS)
-        .pivot("gas", list(gases))
-        .agg(*[F.first(metric).alias(metric) for metric in METRICS])
-    )
-    columns = [f"`{gas}_{metric}`" for metric in METRICS for gas in gases]
-    return pivoted.select("run_id", *LEADING_COLUMNS, *columns)
+def wide_report(shown: DataFrame, fluxes: Mapping[str, Column]) -> DataFrame:
+    """The reports of all runs as one table. `fluxes` gives each gas's flux in a shown reading."""
+
+    def value(gas: str, metric: str) -> Column:
+        figures = F.try_element_at("figures", F.lit(gas))
+        return _metric(metric, fluxes[gas], figures).alias(f"{gas}_{metric}")
+
+    columns = [value(gas, metric) for metric in METRICS for gas in fluxes]
+    return shown.select("run_id", *LEADING_COLUMNS, *columns)
 
 
 def report_name(file_name: Column, sample: Column) -> Column:
@@ -85,33 +84,23 @@ def report_headers(shown: DataFrame) -> DataFrame:
     )
 
 
-def report_rows(shown: DataFrame, slot_figures: DataFrame) -> DataFrame:
-    """The `line_text` of each shown reading, at full precision and with nulls left empty.
-
-    Printing doubles is the costly part, so a slot's figures are printed once for all its lines.
-    """
-
-    def text(value: Column) -> Column:
-        return F.coalesce(value.cast("string"), F.lit(""))
-
-    def printed(_: Column, figures: Column) -> Column:
-        texts = [text(figures[name]).alias(name) for name in SLOT_FIGURES]
-        return F.struct(*texts, figures["flux_blank_avg"].alias("blank"))
+def report_line() -> Column:
+    """The text of a shown reading, at full precision and with nulls left empty."""
 
     def cells(metric: str) -> Column:
         def cell(entry: Column) -> Column:
-            figures = F.col("figures")[entry["gas"]]
-            if metric in SLOT_FIGURES:
-                return figures[metric]
-            return text(entry["flux"] if metric == "flux" else entry["flux"] - figures["blank"])
+            value = _metric(metric, entry["flux"], F.col("figures")[entry["gas"]])
+            return F.coalesce(value.cast("string"), F.lit(""))
 
         return F.transform("fluxes", cell)
 
-    line = F.concat_ws(",", "cycle", "sample", iso_text(F.col("datetime")), *map(cells, METRICS))
-    texts = slot_figures.withColumn("figures", F.transform_values("figures", printed))
-    return join_lookup(shown, texts, SLOT, "seq").select(
-        "run_id", *LEADING_COLUMNS, line.alias("line_text")
-    )
+    return F.concat_ws(",", "cycle", "sample", iso_text(F.col("datetime")), *map(cells, METRICS))
+
+
+def _metric(name: str, flux: Column, figures: Column) -> Column:
+    if name in SLOT_FIGURES:
+        return figures[name]
+    return flux if name == "flux" else flux - figures["flux_blank_avg"]
 
 
 def report_layouts(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from soilbreath.functions.numbers import is_finite, steady_avg, steady_std
+from soilbreath.functions.numbers import all_equal, is_finite, steady_avg, steady_std
 from soilbreath.operators.blank import attach_blank
 
 SLOT_GAS = ["run_id", "cycle", "sample", "gas"]
@@ -36,6 +36,21 @@ def flux_moments(fluxes: DataFrame) -> DataFrame:
     )
 
 
+def merge_moments(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The `flux_moments` of two disjoint sets of readings, from the moments of each."""
+    n, mean = F.col("n_fluxes"), F.col("flux_avg")
+    within = F.zeroifnull(F.sum((n - 1) * F.col("flux_std") ** 2))
+    between = F.try_divide((F.max(mean) - F.min(mean)) ** 2 * F.min(n) * F.max(n), F.sum(n))
+    pooled_mean = F.try_divide(F.sum(n * mean), F.sum(n))
+    return by_slot_or_blank(earlier.unionByName(later)).agg(
+        F.min("first_datetime").alias("first_datetime"),
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(n).alias("n_fluxes"),
+        F.when(all_equal(mean), F.min(mean)).otherwise(pooled_mean).alias("flux_avg"),
+        F.sqrt(F.try_divide(within + between, F.sum(n) - 1)).alias("flux_std"),
+    )
+
+
 def blank_means(moments: DataFrame) -> DataFrame:
     """The baseline of each run, cycle and gas that has blank readings."""
     return moments.where("is_blank").select(

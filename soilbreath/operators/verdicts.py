@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from soilbreath.operators.clock import choose_time_formats
 from soilbreath.operators.settings import validate_settings
-from soilbreath.scale.salting import join_lookup
 
 PROFILE_COLUMNS = ["separator", "first_data_line", "format_no", "origin", "channels", "error"]
+DUPLICATE_RUN_ID = "duplicate_run_id"
 
 
 def profile_logs(evidence: DataFrame, time_formats: Sequence[int]) -> DataFrame:
@@ -41,7 +41,17 @@ def judge_logs(profiles: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The lines of the logs that have an `error`, each with that error."""
-    errors = verdicts.where("error IS NOT NULL").select("run_id", "error")
-    return join_lookup(lines, errors, ["run_id"], "line_no")
+def judge_files(files: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """A verdict for each of a folder's files, even those without lines, with its name and path.
+
+    Files that are named for the same run can't be told which of them its settings are for.
+    """
+    is_ambiguous = F.col("shares_number") & (F.col("error") == "no_settings")
+    return files.join(verdicts, "run_id", "left").select(
+        "run_id",
+        F.zeroifnull("n_lines").alias("n_lines"),
+        F.coalesce("readable", F.lit(False)).alias("readable"),
+        F.coalesce("read_error", F.when(is_ambiguous, DUPLICATE_RUN_ID), "error").alias("error"),
+        "file_name",
+        "file_path",
+    )

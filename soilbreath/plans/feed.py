@@ -1,10 +1,12 @@
 """From the typed readings of networked analysers to settled readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from soilbreath.functions.numbers import moles_per_litre
+from soilbreath.gases import FEED_CHANNELS, UNIT_SCALES
 from soilbreath.operators import feed, schedule
-from soilbreath.operators.flux import attach_molar_mass, with_flux
+from soilbreath.operators.flux import attach_molar_mass, flux_of, with_flux
 from soilbreath.operators.settings import valid_settings
 from soilbreath.plans.flux import FluxPlan
 from soilbreath.plans.schedule import SchedulePlan
@@ -44,12 +46,30 @@ class FeedPlan(SchedulePlan):
 
     def flux(self, gas_masses: DataFrame, keep_settling: bool = False) -> FluxPlan:
         """The rest of the chain. `keep_settling` serves studies of the settling time itself."""
+        return feed_flux(self.marked if keep_settling else self.settled, gas_masses)
 
-        def unpivot(readings: DataFrame) -> DataFrame:
-            return with_flux(attach_molar_mass(feed.measured_concentrations(readings), gas_masses))
 
-        chosen = self.marked if keep_settling else self.settled
-        return FluxPlan(chosen, ["measured", *feed.GAS_COLUMNS], unpivot)
+def feed_flux(labelled: DataFrame, gas_masses: DataFrame) -> FluxPlan:
+    """The flux plan for some of the readings that a `FeedPlan` has marked."""
+
+    def unpivot(readings: DataFrame) -> DataFrame:
+        return with_flux(attach_molar_mass(feed.measured_concentrations(readings), gas_masses))
+
+    return FluxPlan(labelled, ["measured", *feed.GAS_COLUMNS], unpivot)
+
+
+def flux_columns(gas_masses: DataFrame) -> dict[str, Column]:
+    """Each feed gas's flux, for readings that carry their settings; null if it has no mass."""
+    masses = [
+        F.min(F.when(F.col("gas") == channel.gas, F.col("molar_mass"))) for channel in FEED_CHANNELS
+    ]
+    mass_by_place = gas_masses.agg(F.array(*masses)).scalar()
+    return {
+        channel.gas: flux_of(
+            moles_per_litre(F.col(channel.column), UNIT_SCALES[channel.unit]), mass_by_place[place]
+        )
+        for place, channel in enumerate(FEED_CHANNELS)
+    }
 
 
 def molar_concentrations(readings: DataFrame) -> DataFrame:

@@ -12,8 +12,12 @@ from soilbreath.operators.schedule import SLOT
 from soilbreath.scale.salting import join_lookup
 from soilbreath.scale.scratch import materialize, materialize_lookup
 
-_READING_COLUMNS = ["run_id", "seq", "datetime", "cycle", "sample", "slot_start"]
-_RUN_COLUMNS = ["origin", "flow_rate", "soil_surface_area", "blank_mode", "blank_index"]
+# What a `FluxPlan` needs of a reading and its run, besides the gases.
+FLUX_INPUTS = [
+    *("run_id", "seq", "datetime", "cycle", "sample", "slot_start"),
+    *("origin", "flow_rate", "soil_surface_area", "blank_mode", "blank_index"),
+]
+_BLANK_COLUMNS = ["blank_mode", "blank_index", "blank_cycle", "is_blank"]
 
 
 class FluxPlan:
@@ -28,9 +32,10 @@ class FluxPlan:
         settled: DataFrame,
         gas_columns: Sequence[str],
         unpivot: Callable[[DataFrame], DataFrame],
+        is_stored: bool = False,
     ):
-        self._readings = mark_blanks(settled.select(*_READING_COLUMNS, *_RUN_COLUMNS, *gas_columns))
-        self._readings_are_stored = False
+        self._readings = mark_blanks(settled.select(*FLUX_INPUTS, *gas_columns))
+        self._readings_are_stored = is_stored
         self._unpivot = unpivot
 
     def store_readings(self) -> "FluxPlan":
@@ -81,13 +86,15 @@ class FluxPlan:
 
     @cached_property
     def shown(self) -> DataFrame:
-        """The non-blank readings that reports show: the first one at each time."""
-        return materialize(first_at_each_time(self._non_blank_readings))
+        """The non-blank readings that reports show, the first at each time, with `figures`."""
+        readings = self._non_blank_readings
+        first = first_at_each_time(readings.drop("slot_start", "origin", *_BLANK_COLUMNS))
+        return materialize(join_lookup(first, self.slot_figures, SLOT, "seq", places=readings))
 
     @property
     def reported(self) -> DataFrame:
-        """The rows of `metrics` for the readings that reports show."""
-        return self._correct(self.shown, self.slot_figures, SLOT)
+        """The six metrics for each gas of the readings that reports show."""
+        return subtract_blank(statistics.with_own_figures(self._unpivot(self.shown)))
 
     @property
     def _non_blank_readings(self) -> DataFrame:

@@ -3,24 +3,27 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from soilbreath.functions.times import FORMAT_NUMBERS, parse_time
 from soilbreath.gases import default_gas_headers
 from soilbreath.operators import cells, clock, layout, verdicts
 from soilbreath.operators.settings import valid_settings
-from soilbreath.plans.flux import FluxPlan
+from soilbreath.plans.flux import FLUX_INPUTS, FluxPlan
 from soilbreath.plans.schedule import SchedulePlan
-from soilbreath.scale.ordering import with_row_number
-from soilbreath.scale.scratch import materialize_lookup
+from soilbreath.scale.scratch import materialize, materialize_lookup
+
+_REJECTED_COLUMNS = ["run_id", "line_no", "line_text", "error"]
 
 
 class LogPlan:
     """Any number of logs, given as `run_id`, `line_no` and `line_text`.
 
     What is learnt about a log is joined back to its lines as data. The plan is therefore the same
-    for one layout or a million, and no list of layouts is ever collected.
+    for one layout or a million, and no list of layouts is ever collected. The lines are read three
+    times: to find where data starts, to try their times, and to use them. Only the last of these
+    passes shuffles whole lines.
 
     `gas_headers` replaces the built-in catalogue. `time_formats` are the numbers of the formats to
     accept, in order of preference; `[2]` makes dates that read both ways month-first.
@@ -39,12 +42,13 @@ class LogPlan:
     @cached_property
     def data_starts(self) -> DataFrame:
         """Per log: its separator and where its data begins, or the layout's error."""
-        return materialize_lookup(layout.find_data_starts(self.lines))
+        return materialize_lookup(layout.find_data_starts(self._blocks))
 
     @cached_property
     def headers(self) -> DataFrame:
         """The header of each log that has one."""
-        return layout.find_headers(self.lines, self.data_starts)
+        early = self._line_heads(by_block=False).where("line_no < first_data_line")
+        return layout.find_headers(early.groupBy(layout.BLOCK_KEY).agg(*layout.preamble_figures()))
 
     @property
     def layouts(self) -> DataFrame:
@@ -56,14 +60,14 @@ class LogPlan:
     @property
     def text_cells(self) -> DataFrame:
         """Every cell of every log that has a header, as untrimmed text."""
-        names = self.headers.select("run_id", cells.header_fields().alias("names"))
-        return cells.text_cells(self._numbered_lines(self._described_by(names)))
+        headers = layout.find_headers(self._tried_blocks)
+        logs = self._described_by(headers.select("run_id", cells.header_fields().alias("names")))
+        return cells.text_cells(self._numbered(self.lines, logs).where("is_data"))
 
-    @cached_property
+    @property
     def channels(self) -> DataFrame:
         """One row per log and gas column, with its gas and unit."""
-        catalogue = self._gas_headers or default_gas_headers(self.lines.sparkSession)
-        return cells.gas_channels(self.headers, catalogue)
+        return self._channels_in(self.headers)
 
     @property
     def gas_cells(self) -> DataFrame:
@@ -71,26 +75,25 @@ class LogPlan:
         logs = self._described_by(cells.channels_per_log(self.channels))
         return cells.gas_cells(layout.data_lines(self.lines, logs))
 
-    @cached_property
+    @property
     def format_trials(self) -> DataFrame:
         """Per log with a header: how each time format fares on it."""
-        usable = self.data_starts.where("error IS NULL")
-        return clock.try_time_formats(layout.data_lines(self.lines, usable))
+        return clock.combine_trials(self._tried_blocks)
 
     @property
     def timestamps(self) -> DataFrame:
         """The time of every data row in the logs that some format fits."""
         formats = clock.choose_time_formats(self.format_trials, self._time_formats)
         logs = self._described_by(formats.select("run_id", "format_no").dropna())
-        return clock.with_datetime(self._numbered_lines(logs)).select(
-            "run_id", "row_no", "format_no", "datetime"
-        )
+        rows = self._numbered(layout.line_heads(self.lines), logs).where("is_data")
+        return clock.with_datetime(rows).select("run_id", "row_no", "format_no", "datetime")
 
     @property
     def evidence(self) -> DataFrame:
         """Per log: its data start, its format trials and its gas channels, side by side."""
+        channels = self._channels_in(layout.find_headers(self._tried_blocks))
         return self.data_starts.join(self.format_trials, "run_id", "left").join(
-            cells.channels_per_log(self.channels), "run_id", "left"
+            cells.channels_per_log(channels), "run_id", "left"
         )
 
     @cached_property
@@ -103,38 +106,122 @@ class LogPlan:
     @property
     def standardized(self) -> DataFrame:
         """One row in mol/L per data row and gas of the readable logs."""
-        rows = self._numbered_lines(self.profiles.where("error IS NULL"))
-        return standardize(rows, "row_no")
+        rows = self._numbered(self.lines, self.profiles.where("error IS NULL"))
+        return standardize(rows.where("is_data"), "row_no")
+
+    def standardized_and_rejected(self) -> tuple[DataFrame, DataFrame]:
+        """`standardized`, and the lines of the unreadable logs, from one shuffle for both."""
+        rows = self._numbered(self.lines, self.profiles).where("is_data OR error IS NOT NULL")
+        readable, rejected = _store_apart(rows, "row_no", "separator", "format_no", "channels")
+        return standardize(readable, "row_no"), rejected
 
     def verdicts(self, runs: DataFrame) -> DataFrame:
         """Per log: whether it is readable, and any error of its own or of its settings."""
         return verdicts.judge_logs(self.profiles, runs)
 
+    def rejected_lines(self, judged: DataFrame) -> DataFrame:
+        """The lines of the logs that have an `error` in `judged`, each with that error."""
+        rows = layout.join_logs(self.lines, _errors_in(judged), self._block_keys)
+        return rows.select(_REJECTED_COLUMNS)
+
     def flux(self, runs: DataFrame, gas_masses: DataFrame) -> FluxPlan:
         """The rest of the chain, for the readable logs that have valid settings in `runs`."""
-        readable = self.profiles.where("error IS NULL")
-        weighed = cells.weigh_channels(readable, gas_masses)
-        accepted = materialize_lookup(weighed.join(valid_settings(runs), "run_id"))
-        rows = self.lines.selectExpr(
-            "run_id", "line_no AS seq", "CAST(NULL AS TIMESTAMP_NTZ) AS datetime", "line_text"
-        )
-        settled = SchedulePlan(rows, accepted, _read_lines).settled
+        settled = self._schedule(self._accepted(runs, gas_masses)).settled
         return FluxPlan(settled, ["fluxes"], cells.unpack_fluxes)
 
+    def flux_and_rejected(
+        self, runs: DataFrame, gas_masses: DataFrame, judged: DataFrame
+    ) -> tuple[FluxPlan, DataFrame]:
+        """`flux` of the logs that `judged` accepts, and `rejected_lines`, from one shuffle."""
+        accepted = runs.join(judged.where("error IS NULL"), "run_id", "left_semi")
+        facts = self._accepted(accepted, gas_masses).unionByName(
+            _errors_in(judged), allowMissingColumns=True
+        )
+        rows = self._schedule(facts).marked.where("settled OR error IS NOT NULL")
+        rows = rows.withColumn("line_no", F.col("seq"))
+        settled, rejected = _store_apart(rows, *FLUX_INPUTS, "fluxes")
+        return FluxPlan(settled, ["fluxes"], cells.unpack_fluxes, is_stored=True), rejected
+
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        return materialize_lookup(layout.survey_blocks(self.lines))
+
+    @property
+    def _block_keys(self) -> DataFrame:
+        return self._blocks.select(layout.BLOCK_KEY)
+
+    def _line_heads(self, by_block: bool) -> DataFrame:
+        usable = self.data_starts.where("error IS NULL")
+        heads = layout.line_heads(self.lines, usable)
+        return layout.join_logs(heads, usable, self._block_keys, by_block)
+
+    @cached_property
+    def _tried_blocks(self) -> DataFrame:
+        heads = self._line_heads(by_block=True)
+        return materialize_lookup(clock.try_formats_by_block(heads, *layout.preamble_figures()))
+
+    def _channels_in(self, headers: DataFrame) -> DataFrame:
+        catalogue = self._gas_headers or default_gas_headers(self.lines.sparkSession)
+        return cells.gas_channels(headers, catalogue)
+
     def _described_by(self, details: DataFrame) -> DataFrame:
         return materialize_lookup(self.data_starts.join(details, "run_id"))
 
-    def _numbered_lines(self, logs: DataFrame) -> DataFrame:
-        return with_row_number(layout.data_lines(self.lines, logs), ["run_id"], "line_no")
+    def _numbered(self, lines: DataFrame, logs: DataFrame) -> DataFrame:
+        """The lines of `logs` with its columns, `is_data`, and `row_no` among the data lines."""
+        so_far = F.sum("n_rows").over(Window.partitionBy("run_id").orderBy("block"))
+        offsets = materialize_lookup(
+            self._block_keys.join(self._tried_blocks, layout.BLOCK_KEY, "left").select(
+                *layout.BLOCK_KEY, (so_far - F.col("n_rows")).alias("rows_before")
+            )
+        )
+        data_first = Window.partitionBy(layout.BLOCK_KEY).orderBy(F.desc("is_data"), "line_no")
+        return (
+            layout.join_logs(lines, logs, offsets, by_block=True)
+            .withColumn("is_data", layout.is_data_line())
+            .withColumn("row_no", F.col("rows_before") + F.row_number().over(data_first))
+        )
+
+    def _accepted(self, runs: DataFrame, gas_masses: DataFrame) -> DataFrame:
+        weighed = cells.weigh_channels(self.profiles.where("error IS NULL"), gas_masses)
+        return weighed.join(valid_settings(runs), "run_id")
+
+    def _schedule(self, facts: DataFrame) -> SchedulePlan:
+        untimed = "run_id", "line_no AS seq", "CAST(NULL AS TIMESTAMP_NTZ) AS datetime", "line_text"
+        return SchedulePlan(
+            self.lines.selectExpr(*untimed),
+            materialize_lookup(facts),
+            _read_lines,
+            clocks=layout.line_heads(self.lines).selectExpr(*untimed),
+            places=self._blocks.selectExpr("run_id", "first_line AS seq"),
+        )
+
+
+def _errors_in(judged: DataFrame) -> DataFrame:
+    return judged.where("error IS NOT NULL").select("run_id", "error")
+
+
+def _store_apart(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Store lines once, such that those without an `error` and those with one are read apart."""
+    wanted = dict.fromkeys([*_REJECTED_COLUMNS, *columns])
+    flagged = rows.select(*wanted, F.col("error").isNotNull().alias("is_rejected"))
+    stored = materialize(flagged, partition_by="is_rejected")
+    return stored.where("NOT is_rejected"), stored.where("is_rejected").select(_REJECTED_COLUMNS)
 
 
 def _read_lines(rows: DataFrame) -> DataFrame:
-    """Keep the timed data lines and parse them. Rows that come with a time pass through."""
+    """Parse the timed data lines. Rows that come with a time or an `error` pass through."""
     timed = clock.with_time_text(rows).where(
-        "datetime IS NOT NULL OR (seq >= first_data_line AND time_text IS NOT NULL)"
+        "datetime IS NOT NULL OR error IS NOT NULL"
+        " OR (seq >= first_data_line AND time_text IS NOT NULL)"
+    )
+    return timed.withColumns(
+        {
+            "datetime": F.coalesce("datetime", parse_time("time_text", F.col("format_no"))),
+            "fluxes": cells.packed_fluxes(),
+            "line_text": F.when(F.col("error").isNotNull(), F.col("line_text")),
+        }
     )
-    time = F.coalesce("datetime", parse_time("time_text", F.col("format_no")))
-    return timed.withColumns({"datetime": time, "fluxes": cells.packed_fluxes()})
 
 
 def standardize(rows: DataFrame, row_key: str) -> DataFrame:

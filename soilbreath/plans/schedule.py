@@ -19,6 +19,9 @@ class SchedulePlan:
 
     The shuffle by run and block serves the join, the removal of repeats and the slot starts. Only
     long runs take a second, narrow pass, to tell their blocks of the slots that began earlier.
+
+    Two cheaper tables may stand in for the rows: `clocks` in that second pass, which needs only
+    their times, and `places` to tell the blocks in which each run has any `seq`.
     """
 
     def __init__(
@@ -26,10 +29,13 @@ class SchedulePlan:
         rows: DataFrame,
         run_facts: DataFrame,
         decode: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        clocks: DataFrame | None = None,
+        places: DataFrame | None = None,
     ):
         self.run_facts = run_facts
         self._rows = rows
         self._decode = decode
+        self._clocks, self._places = clocks or rows, places or rows
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -44,7 +50,9 @@ class SchedulePlan:
             return self._mark(salted)
         if not fits_broadcast(long_runs):
             long_runs = materialize_lookup(long_runs)
-        in_long_runs = self._label(join_lookup(self._rows, long_runs, ["run_id"], "seq"))
+        in_long_runs = self._label(
+            join_lookup(self._clocks, long_runs, ["run_id"], "seq", places=self._places)
+        )
         notices = schedule.start_notices(with_salt(in_long_runs, "seq")).drop("cycle", "sample")
         return self._mark(salted.unionByName(notices, allowMissingColumns=True))
 
@@ -54,7 +62,8 @@ class SchedulePlan:
         return schedule.discard_settling(self.marked)
 
     def _mark(self, salted: DataFrame) -> DataFrame:
-        joined = partition_and_join(salted, self.run_facts, ["run_id"])
+        salts = with_salt(self._places, "seq")
+        joined = partition_and_join(salted, self.run_facts, ["run_id"], salts)
         return schedule.mark_pieces(self._label(joined))
 
     def _label(self, joined: DataFrame) -> DataFrame:

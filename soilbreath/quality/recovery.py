@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from soilbreath.functions.text import first_field, loose_name, strip
 from soilbreath.functions.times import micros_between
 from soilbreath.operators import cells
-from soilbreath.operators.verdicts import rejected_lines
 from soilbreath.plans.logs import LogPlan
 from soilbreath.scale.ordering import with_preceding
 from soilbreath.scale.salting import join_catalogue, join_lookup
@@ -31,7 +30,7 @@ def recover_rejected_logs(logs: LogPlan, runs: DataFrame, gas_headers: DataFrame
     `header_source` is 'own', or 'borrowed' from the same analyser's readable logs. A header is
     borrowed only if all of those that have as many columns agree on where the gases are.
     """
-    lines = materialize(_read_loosely(rejected_lines(logs.lines, logs.profiles)))
+    lines = materialize(_read_loosely(logs.rejected_lines(logs.profiles)))
     rows = lines.where("is_data")
     headers = materialize_lookup(_find_any_headers(lines.where("NOT is_data"), gas_headers))
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soilbreath.gases import FEED_CHANNELS
 from soilbreath.jobs.slots import SlotStore
 from soilbreath.operators import charts, clock, feed, reports
 from soilbreath.operators.statistics import SLOT_COLUMNS, SLOT_GAS, SLOT_METRICS
-from soilbreath.plans.feed import molar_concentrations
+from soilbreath.plans.feed import flux_columns, molar_concentrations
 from soilbreath.queries import sql_definition
 from soilbreath.queries.inputs import feed_plan, flux_plan
 from soilbreath.queries.settings import merge_run_settings
@@ -99,8 +98,8 @@ def unpivot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per run and distinct time, with a column for each gas and metric."""
-    gases = [channel.gas for channel in FEED_CHANNELS]
-    return reports.wide_report(flux_plan(spark, data_dir).reported, gases)
+    fluxes = flux_columns(Archive(spark, data_dir)["gas_masses"])
+    return reports.wide_report(flux_plan(spark, data_dir).shown, fluxes)
 
 
 def order_readings(spark: SparkSession, data_dir: str) -> DataFrame:

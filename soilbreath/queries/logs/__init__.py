@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soilbreath.functions.text import parse_number
-from soilbreath.jobs.backfill import Backfill
 from soilbreath.jobs.reports import describe_reports, write_reports
 from soilbreath.jobs.validation import screen_logs
+from soilbreath.operators.layout import find_separators
 from soilbreath.operators.reports import REPORTED_COLUMNS
 from soilbreath.plans import LogPlan
 from soilbreath.queries.inputs import log_flux_plan, log_plan
@@ -21,7 +21,8 @@ def log_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_separators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log's separator; null if it has too few tabs and commas to tell."""
-    return LogPlan(Archive(spark, data_dir)["log_lines"]).data_starts.select("run_id", "separator")
+    lines = Archive(spark, data_dir)["log_lines"]
+    return lines.select("run_id").distinct().join(find_separators(lines), "run_id", "left")
 
 
 def log_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,23 +67,3 @@ def write_sample_reports(
     folder = output_folder or scratch_path(spark)
     index = write_reports(log_flux_plan(spark, data_dir), Archive(spark, data_dir)["runs"], folder)
     return describe_reports(index, folder)
-
-
-def resume_log_backfill(
-    spark: SparkSession, data_dir: str, output_folder: str | None = None, n_batches: int = 3
-) -> DataFrame:
-    """Backfill all logs through a stop at the worst moment, and return the final ledger.
-
-    This is a recovery drill. The first start commits one batch and ends after writing the next;
-    the second knows only what is in the folder.
-    """
-    archive, folder = Archive(spark, data_dir), output_folder or scratch_path(spark)
-    tables = [archive[name] for name in ("log_lines", "runs", "gas_headers", "gas_masses")]
-
-    stopped = Backfill(*tables, folder)
-    batches = stopped.pending_batches(n_batches)
-    if finished := next(batches, None):
-        stopped.commit(stopped.write(finished))
-    if unfinished := next(batches, None):
-        stopped.write(unfinished)
-    return Backfill(*tables, folder).run(max(n_batches - 1, 1))

@@ -1,10 +1,11 @@
-"""Ranges of whole numbers: expanding long ones in parallel, and cutting a table into some."""
+"""Ranges: expanding long ones in parallel, cutting a table into some, and reading only a few."""
 
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from soilbreath.functions.times import whole_minutes_between
 from soilbreath.scale.salting import BLOCK_SIZE
 
 
@@ -20,12 +21,34 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     return chunks.repartition(partitions).withColumn(name, F.explode(numbers)).drop("_chunk")
 
 
+def covering_filter(periods: DataFrame, column: str) -> Column:
+    """A filter that Parquet can skip by, which passes at least each `run_id` from `start` to `end`.
+
+    Periods are pooled by the order of magnitude of their age, into a few dozen boxes at most. One
+    run that reaches far back therefore doesn't widen the others' boxes.
+    """
+    age = whole_minutes_between(F.col("start"), periods.agg(F.max("start")).scalar())
+    boxes = (
+        periods.withColumn("magnitude", F.floor(F.log2(age + 1)))
+        .groupBy("magnitude")
+        # The times pass as text, which fits any year.
+        .agg(F.min("start").cast("string"), F.max("end").cast("string"), *_ends("run_id"))
+    )
+    passes = F.lit(False)
+    for _, start, end, first_run, last_run in boxes.collect():
+        times = (F.lit(time).cast("timestamp_ntz") for time in (start, end))
+        passes |= F.col(column).between(*times) & F.col("run_id").between(first_run, last_run)
+    return passes
+
+
+def _ends(column: str) -> tuple[Column, Column]:
+    return F.min(column), F.max(column)
+
+
 def even_ranges(rows: DataFrame, column: str, n_ranges: int) -> list[Column]:
     """Up to `n_ranges` filters that between them pass every row once, in about equal shares."""
     shares = F.lit([step / n_ranges for step in range(n_ranges)])
-    first, last, quantiles = rows.agg(
-        F.min(column), F.max(column), F.percentile_approx(column, shares)
-    ).first()
+    first, last, quantiles = rows.agg(*_ends(column), F.percentile_approx(column, shares)).first()
     if first is None:
         return []
     # Quantile sketches work in doubles, so only the inner bounds may come from one.

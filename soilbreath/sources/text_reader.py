@@ -1,101 +1,172 @@
-"""Folders of text files as tables of numbered lines."""
+"""Folders of text files as tables of numbered lines, in which every file is accounted for."""
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from soilbreath.scale.scratch import materialize
-from soilbreath.scale.shipping import ship_with_tasks
+from soilbreath.scale.salting import join_lookup
+from soilbreath.scale.scratch import materialize, materialize_lookup
 from soilbreath.session import temporary_settings, unless_set
+from soilbreath.sources.filesystem import list_files
+from soilbreath.sources.odd_files import read_odd_files
 
-ship_with_tasks(__name__)
+# Spark reckons 4 MB for opening a file, and lists each folder in a task of its own. With many small
+# logs that makes for far too many tasks, and for splits so large that a big log isn't split at all.
+SMALL_FILE_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "32k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
 
-# Spark reckons 4 MB for opening a file. With many small logs that makes for far too many tasks,
-# and for splits so large that a big log among them isn't split at all.
-SMALL_FILE_DEFAULTS = {"spark.sql.files.openCostInBytes": "32k"}
+_WHOLE_FILE_BYTES = 4 << 20
+# Names that Spark would try to unpack, and then fail on if they hold anything else.
+_PACKED_NAME = r"(?i)\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)\z"
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
+_LINE_COLUMNS = ["named_id", "file_path", "line_no", "line_text"]
 
-# More lines than a byte of a file can hold, even compressed, so that splits never share a number.
-_LINES_PER_BYTE = 4096
-_CLASHES_SHOWN = 10
 
+class TextFiles(NamedTuple):
+    """The `line_no` and `line_text` of some files, and one row for each file, under a common id.
 
-def read_lines(spark: SparkSession, path: str, id_column: str) -> DataFrame:
-    """Every line of a file, or of all files under a folder, whatever their extension.
+    A file's `named_id` is the number in a name such as `1042.csv`, or else a hash of its
+    `file_path`. That is also its id, unless it `shares_number` with another file and falls back on
+    the hash. A file without lines has a `read_error`.
 
-    The columns are those of `number_lines`. As everywhere in Spark, empty files and files whose
-    name begins with `_` or `.` are skipped, and compressed files are unpacked.
+    `line_no` counts from 0 and keeps the file's order. It skips ahead at each split of a large
+    file, so that no split waits for the line count of another.
     """
-    return number_lines(spark, scan_text(spark.read, path), id_column)
 
-
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """A batch or streaming scan for `number_lines`. Large files are read in parallel splits."""
-    return (
-        reader.option("recursiveFileLookup", "true")
-        .text(path)
-        .select("_metadata.file_path", "_metadata.file_name", "_metadata.file_block_start", "value")
-    )
+    lines: DataFrame
+    files: DataFrame
 
 
-def store_scan(rows: DataFrame, spark: SparkSession) -> DataFrame:
-    """Materialize rows that come from a text scan, with settings that suit many small files."""
+def read_folder(spark: SparkSession, path: str, id_column: str) -> TextFiles:
+    """Read a file, or all files under a folder, whatever their names. Packed ones are unpacked."""
     with temporary_settings(spark, unless_set(spark, SMALL_FILE_DEFAULTS)):
-        return materialize(rows, spark)
+        scan = _scan_text(spark.read, path)
+    return store_files(spark, _with_listing(scan, _listing(scan, path)), id_column)
 
 
-def number_lines(spark: SparkSession, scan: DataFrame, id_column: str) -> DataFrame:
-    """Store a scan as `<id_column>`, `file_name`, `line_no` and `line_text`.
+def list_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_path` and `file_name` of every file under a folder, hidden and empty ones too."""
+    scan = spark.read.option("recursiveFileLookup", True).text(path)
+    return _listing(scan, path).withColumn("file_name", _file_name())
 
-    A file named by a number, such as `1042.csv`, has that number as its id; any other file has a
-    hash of its path. `line_no` counts from 0 and keeps the file's order. It skips ahead at each
-    split of a large file, so that no split waits for the line count of another.
-    """
-    path_hash = F.shiftrightunsigned(F.xxhash64("file_path"), 1).alias("path_hash")
-    numbered = scan.select(path_hash, "file_name", "value", "file_block_start").mapInArrow(
-        _number_batches, "path_hash BIGINT, file_name STRING, value STRING, line_no BIGINT"
+
+def watch_folder(reader: DataStreamReader, path: str) -> DataFrame:
+    """A stream for `store_files`. It passes over empty files and hidden names."""
+    scan = _scan_text(reader, path)
+    files = _with_metadata(reader.format("binaryFile").schema(_FILE_SCHEMA).load(path))
+    return _with_listing(scan, files.where("is_packed").select("file_path"))
+
+
+def store_files(spark: SparkSession, scan: DataFrame, id_column: str) -> TextFiles:
+    """Run a scan once, and read in tasks whichever listed files it gave no lines for."""
+    place = F.when(F.col("kind") == "split", F.monotonically_increasing_id())
+    with temporary_settings(spark, unless_set(spark, SMALL_FILE_DEFAULTS)):
+        stored = materialize(scan.withColumn("place", place), spark, partition_by="kind")
+    files = materialize_lookup(
+        stored.where("kind <> 'later'")
+        .groupBy("named_id", "file_path")
+        .agg(F.every(F.col("kind") == "listed").alias("is_odd"), F.count("place").alias("n_split"))
+        .withColumn("shares_number", F.count("*").over(Window.partitionBy("named_id")) > 1)
+    )
+    any_split, any_odd, any_shared = files.agg(
+        *map(F.max, ["n_split", "is_odd", "shares_number"])
+    ).first()
+
+    lines = stored.where("kind IN ('first', 'later')").select(_LINE_COLUMNS)
+    if any_split:
+        lines = lines.union(_number_splits(stored.where("kind = 'split'")))
+    if any_odd:
+        odd = materialize(read_odd_files(files.where("is_odd")).withColumn("named_id", _named_id()))
+        lines = lines.union(odd.where("read_error IS NULL").select(_LINE_COLUMNS))
+        errors = odd.select("file_path", "read_error").dropna()
+        files = materialize_lookup(files.join(errors, "file_path", "left"))
+    else:
+        files = files.withColumn("read_error", F.lit(None).cast("string"))
+
+    own_id = F.when(F.col("shares_number"), _path_hash()).otherwise(F.col("named_id"))
+    if any_shared:
+        shared = files.where("shares_number").select("named_id", "shares_number").distinct()
+        lines = join_lookup(lines, shared, ["named_id"], _path_hash() - F.col("line_no"), "left")
+        lines = materialize(lines.select(own_id.alias("named_id"), "line_no", "line_text"))
+    return TextFiles(
+        lines.select(F.col("named_id").alias(id_column), "line_no", "line_text"),
+        files.drop("is_odd", "n_split").withColumns({id_column: own_id, "file_name": _file_name()}),
+    )
+
+
+def _scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Small files are read whole, which numbers their lines. Large ones are read in splits."""
+    reader = reader.option("recursiveFileLookup", True)
+    is_small = F.col("file_size") <= _WHOLE_FILE_BYTES
+    small, large = (
+        _with_metadata(reader.text(path, wholetext=whole))
+        .where(~F.col("is_packed") & (is_small if whole else ~is_small))
+        .withColumn("named_id", _named_id())
+        for whole in (True, False)
+    )
+    text = F.regexp_replace("value", r"\A\x{FEFF}|(?:\r\n?|\n)\z", "")
+    whole_files = small.select(
+        "named_id",
+        "file_path",
+        F.posexplode(F.split(text, r"\r\n?|\n")).alias("line_no", "line_text"),
+    ).withColumns(
+        {
+            "line_no": F.col("line_no").cast("long"),
+            "kind": F.when(F.col("line_no") == 0, "first").otherwise("later"),
+        }
+    )
+    splits = large.selectExpr(
+        "named_id", "file_path", "file_block_start", "value AS line_text", "'split' AS kind"
     )
-    file_id = F.coalesce(_number_in(F.col("file_name")), "path_hash").alias(id_column)
-    stored = store_scan(
-        numbered.select(file_id, "file_name", "line_no", F.col("value").alias("line_text")), spark
+    return whole_files.unionByName(splits, allowMissingColumns=True)
+
+
+def _number_splits(rows: DataFrame) -> DataFrame:
+    """Count each split's lines from its first byte. It can't have more lines than bytes."""
+    split = ["file_path", "file_block_start"]
+    firsts = materialize_lookup(rows.groupBy(split).agg(F.min("place").alias("first_place")))
+    line_no = F.col("file_block_start") + F.col("place") - F.col("first_place")
+    # The first split also reads the line that starts exactly where the second does.
+    line_no += F.signum("file_block_start").cast("long")
+    numbered = rows.join(firsts, split).withColumn("line_no", line_no)
+    return materialize(numbered.select(_LINE_COLUMNS))
+
+
+def _with_metadata(scan: DataFrame) -> DataFrame:
+    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return scan.select(
+        "*",
+        F.regexp_replace(decoded, r"^(\w+):///", "$1:/").alias("file_path"),
+        F.col("_metadata.file_name").rlike(_PACKED_NAME).alias("is_packed"),
+        "_metadata.file_size",
+        "_metadata.file_block_start",
     )
-    lines = stored.withColumn("file_name", decode_name(F.col("file_name")))
-    _require_one_file_per_id(file_names(lines, id_column), id_column)
-    return lines
 
 
-def file_names(lines: DataFrame, id_column: str) -> DataFrame:
-    """The id and `file_name` of each file in the result of `number_lines`."""
-    return lines.where("line_no = 0").select(id_column, "file_name")
+def _listing(scan: DataFrame, path: str) -> DataFrame:
+    paths = pa.array(list_files(scan, path), pa.string())
+    return scan.sparkSession.createDataFrame(pa.table({"file_path": paths}))
 
 
-def decode_name(name: Column) -> Column:
-    """A name from Spark's file metadata, without its percent-encoding."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+def _with_listing(scan: DataFrame, paths: DataFrame) -> DataFrame:
+    listed = paths.withColumns({"named_id": _named_id(), "kind": F.lit("listed")})
+    return scan.unionByName(listed, allowMissingColumns=True)
 
 
-def _number_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count lines as a task reads them. A window would do the same, but shuffle all the text."""
-    split, counted = None, 0
-    for batch in batches:
-        paths, starts = (batch[name].to_numpy() for name in ("path_hash", "file_block_start"))
-        places = np.arange(len(paths))
-        opens = np.r_[(paths[0], starts[0]) != split, (np.diff(paths) | np.diff(starts)) != 0]
-        in_split = places - np.maximum.accumulate(np.where(opens, places, -counted))
-        split, counted = (paths[-1], starts[-1]), in_split[-1] + 1
-        line_no = starts * _LINES_PER_BYTE + in_split
-        yield batch.drop_columns("file_block_start").append_column("line_no", pa.array(line_no))
+def _file_name() -> Column:
+    return F.substring_index("file_path", "/", -1)
 
 
-def _number_in(name: Column) -> Column:
-    number = F.substring_index(name, ".", 1).try_cast("long")
-    return F.when(name.rlike(r"^-?\d++(?:\.\D[^.]*+)*+\z"), number)
+def _path_hash() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("file_path"), 1)
 
 
-def _require_one_file_per_id(files: DataFrame, id_column: str) -> None:
-    if clashes := files.groupBy(id_column).count().where("count > 1").take(_CLASHES_SHOWN):
-        ids = ", ".join(str(clash[id_column]) for clash in clashes)
-        raise ValueError(f"several files are named for the same {id_column}: {ids}")
+def _named_id() -> Column:
+    number = F.substring_index(_file_name(), ".", 1).try_cast("long")
+    is_numbered = _file_name().rlike(r"^-?\d++(?:\.\D[^.]*+)*+\z")
+    return F.coalesce(F.when(is_numbered, number), _path_hash())

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from soilbreath.functions.times import add_minutes, period_number, period_start, seconds_between
 from soilbreath.operators.feed import gas_concentrations
 from soilbreath.scale.ordering import merge_spans, with_previous
+from soilbreath.scale.ranges import covering_filter
 from soilbreath.scale.salting import join_lookup
-from soilbreath.scale.scratch import materialize
+from soilbreath.scale.scratch import materialize, materialize_lookup
 from soilbreath.streaming.job import StreamJob
 from soilbreath.streaming.repeats import first_deliveries
 
@@ -25,29 +26,37 @@ class StandardizedReadings(StreamJob):
 
 
 class ConcentrationWindows(StreamJob):
-    """Keeps the count, mean and range of each run's concentrations per gas and clock window."""
+    """Keeps the count, mean and range of each run's concentrations per gas and clock window.
+
+    A batch's figures are merged into the stored windows that it touches, and no others are read.
+    """
 
-    output_mode = "update"
     window_minutes = 10
     _KEY = ("run_id", "gas", "window_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        window = period_number(F.col("datetime"), self.window_minutes)
-        start = period_start(window, self.window_minutes)
-        timed = first_deliveries(stream.where("datetime IS NOT NULL"))
-        return (
-            gas_concentrations(timed.withColumn("window_start", start))
-            .groupBy(*self._KEY)
-            .agg(
-                F.count("*").alias("n_values"),
-                F.avg("concentration").alias("mean_concentration"),
-                F.min("concentration").alias("min_concentration"),
-                F.max("concentration").alias("max_concentration"),
-            )
-        )
+        return first_deliveries(stream.where("datetime IS NOT NULL"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.results.replace(batch.select(*self._KEY), batch, label)
+        window = period_number(F.col("datetime"), self.window_minutes)
+        readings = batch.withColumn("window_start", period_start(window, self.window_minutes))
+        figures = [f"concentration AS {name}_concentration" for name in ("mean", "min", "max")]
+        single_values = gas_concentrations(readings).selectExpr("*", "1L AS n_values", *figures)
+        windows = new = materialize_lookup(self._merge(single_values))
+        if self.results.exists():
+            periods = new.selectExpr("run_id", "window_start AS start", "window_start AS end")
+            nearby = self.results.read().where(covering_filter(periods, "window_start"))
+            windows = self._merge(new.unionByName(nearby.join(new, list(self._KEY), "left_semi")))
+        self.results.replace(new.select(*self._KEY), windows, label)
+
+    def _merge(self, parts: DataFrame) -> DataFrame:
+        total = F.sum(F.col("n_values") * F.col("mean_concentration"))
+        return parts.groupBy(*self._KEY).agg(
+            F.sum("n_values").alias("n_values"),
+            (total / F.sum("n_values")).alias("mean_concentration"),
+            F.min("min_concentration").alias("min_concentration"),
+            F.max("max_concentration").alias("max_concentration"),
+        )
 
 
 class MeasuringSessions(StreamJob):

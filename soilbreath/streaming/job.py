@@ -28,7 +28,6 @@ class StreamJob(ABC):
     """
 
     input_table = "readings"
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, output_folder: str):
         self.spark = spark
@@ -65,7 +64,6 @@ class StreamJob(ABC):
         writer = (
             self.prepare(stream)
             .writeStream.foreachBatch(self._on_batch)
-            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_folder}/progress")
             .trigger(**(trigger or {"availableNow": True}))
         )

@@ -1,24 +1,32 @@
 """Jobs on logs that arrive as finished files, or line by line while they are written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from soilbreath.functions.times import FORMAT_NUMBERS
 from soilbreath.gases import default_gas_masses
 from soilbreath.operators.clock import extend_trials, try_time_formats
 from soilbreath.operators.layout import data_lines
-from soilbreath.operators.verdicts import PROFILE_COLUMNS, profile_logs, rejected_lines
+from soilbreath.operators.verdicts import (
+    DUPLICATE_RUN_ID,
+    PROFILE_COLUMNS,
+    judge_files,
+    profile_logs,
+)
 from soilbreath.plans.logs import LogPlan, standardize
 from soilbreath.scale.salting import rows_with_ids
 from soilbreath.scale.scratch import materialize_lookup
-from soilbreath.sources.text_reader import number_lines, scan_text
+from soilbreath.sources.filesystem import full_path
+from soilbreath.sources.text_reader import TextFiles, list_folder, store_files, watch_folder
 from soilbreath.streaming.job import StreamJob
 
 
 class FinishedLogs(StreamJob):
     """Adds the slot statistics of each log in a drop folder, or puts its lines in `quarantine`.
 
-    Logs are named `<run_id>.<any extension>` and must appear whole, for instance by a rename.
+    Logs are named `<run_id>.<any extension>` and must appear whole, for instance by a rename from a
+    name that starts with `_` or a dot. Each file gets a row in `verdicts`. Files that are named for
+    the same run are all rejected there, and whatever the first of them gave is withdrawn.
     """
 
     def __init__(
@@ -32,20 +40,50 @@ class FinishedLogs(StreamJob):
         super().__init__(spark, output_folder)
         self._runs, self._gas_headers = runs, gas_headers
         self._gas_masses = gas_masses or default_gas_masses(self.spark)
+        self._verdicts = self.table("verdicts")
 
     def watch(self, inbox: str, **options) -> DataFrame:
-        return scan_text(self.spark.readStream.options(**options), inbox)
-
-    def land(self, batch: DataFrame) -> DataFrame:
-        return number_lines(self.spark, batch, "run_id")
+        return watch_folder(self.spark.readStream.options(**options), inbox)
+
+    def land(self, batch: DataFrame) -> TextFiles:
+        return store_files(self.spark, batch, "run_id")
+
+    def apply(self, batch: TextFiles, label: str) -> None:
+        logs = LogPlan(batch.lines, self._gas_headers)
+        verdicts = self._with_namesakes(
+            judge_files(batch.files, logs.verdicts(self._runs))
+            .join(batch.files.select("run_id", "named_id"), "run_id")
+            .withColumn("run_id", F.col("named_id"))
+            .drop("named_id")
+        )
+        unique = verdicts.where(~F.col("error").eqNullSafe(DUPLICATE_RUN_ID))
+        flux, rejected = logs.flux_and_rejected(self._runs, self._gas_masses, unique)
+        touched = verdicts.select("run_id")
+        self.table("quarantine").replace(touched, rejected, label)
+        self.results.replace(touched, flux.slot_statistics, label)
+        # This comes last, so that a replayed batch doesn't take its own files for namesakes.
+        self._verdicts.replace(touched, verdicts, label)
+
+    def account_for(self, inbox: str) -> DataFrame:
+        """Every file now in the inbox with its `error`, or the reason why it hasn't been read."""
+        judged = self._verdicts.read().select("file_path", "run_id", "error")
+        within = F.replace("file_path", F.lit(full_path(self.spark, inbox)))
+        unread = F.when(within.rlike("/[_.]"), "hidden_name").otherwise("empty_or_new")
+        return (
+            list_folder(self.spark, inbox)
+            .join(judged, "file_path", "left")
+            .withColumn("error", F.when(F.col("run_id").isNull(), unread).otherwise(F.col("error")))
+        )
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        logs = LogPlan(batch, self._gas_headers)
-        arrived = logs.profiles.select("run_id")
-        rejected = rejected_lines(batch, logs.verdicts(self._runs))
-        self.table("quarantine").replace(arrived, rejected, label)
-        slots = logs.flux(self._runs, self._gas_masses).slot_statistics
-        self.results.replace(arrived, slots, label)
+    def _with_namesakes(self, verdicts: DataFrame) -> DataFrame:
+        """Add the earlier files of these runs, and reject all files of a run that has several."""
+        if self._verdicts.exists():
+            verdicts = materialize_lookup(verdicts)
+            runs = verdicts.select("run_id").distinct()
+            verdicts = verdicts.unionByName(rows_with_ids(self._verdicts.read(), runs, F.lit(0)))
+        is_shared = F.count("*").over(Window.partitionBy("run_id")) > 1
+        error = F.when(is_shared, DUPLICATE_RUN_ID).otherwise(F.col("error"))
+        return materialize_lookup(verdicts.withColumn("error", error))
 
 
 class GrowingLogs(StreamJob):
@@ -95,7 +133,7 @@ class GrowingLogs(StreamJob):
 
     def _examine(self, lines: DataFrame) -> DataFrame:
         evidence = LogPlan(lines, self._gas_headers).evidence
-        not_kept_up = ["n_lines", "is_long", "n_rows", "orders_differ"]
+        not_kept_up = ["n_lines", "is_long", "timed_preamble", "n_rows", "orders_differ"]
         return _with_last_text(evidence.drop(*not_kept_up), lines)
 
     def _all_lines_of(self, logs: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Jobs on the live feed that follow each run's schedule.
 
 A late reading can move a run's origin or a slot's start, so these jobs keep the `readings` they
-have seen. Those are stored in order of arrival, and each batch works out how far back it has to
-look, so that Parquet skips the older ones.
+have seen. Those are stored in order of arrival, and a batch that needs some of them works out
+where to look, so that Parquet skips the others.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,24 +10,30 @@ from pyspark.sql import functions as F
 
 from soilbreath.functions.times import add_minutes
 from soilbreath.operators.blank import SINGLE
-from soilbreath.operators.feed import distinct_readings, measured_gases
+from soilbreath.operators.feed import measured_gases
 from soilbreath.operators.schedule import label_slots, mark_settling, run_origin, timed_seq
 from soilbreath.operators.settings import valid_settings
+from soilbreath.operators.statistics import SLOT_COLUMNS, correct_slots, flux_moments, merge_moments
 from soilbreath.plans import FeedPlan
+from soilbreath.plans.feed import feed_flux
+from soilbreath.scale.ranges import covering_filter
 from soilbreath.scale.salting import join_lookup, rows_with_ids
 from soilbreath.scale.scratch import materialize, materialize_lookup
+from soilbreath.sources.stored_table import StoredTable
 from soilbreath.streaming.job import StreamJob
 from soilbreath.streaming.repeats import first_deliveries
 
 # Longer than any span between two real times, and short enough not to overflow.
 _FOREVER_MINUTES = 6e9
+_CYCLE = ["run_id", "cycle"]
 
 
 class LiveSlotStatistics(StreamJob):
     """Keeps blank-corrected slot statistics current while runs are in progress.
 
-    A batch redoes a run from the earliest cycle that it has readings for. Only if it moves the
-    run's origin, brings a new gas or may touch a blank cycle is the whole run redone.
+    Each slot's `moments` are stored, and a batch merges its own into them. The few readings that
+    are still `settling` are kept too, since an earlier start of their slot would make them count.
+    A run's other readings are read again only if its origin moves or it gains a gas.
     """
 
     def __init__(
@@ -36,45 +42,59 @@ class LiveSlotStatistics(StreamJob):
         super().__init__(spark, output_folder)
         self._settings, self._gas_masses = valid_settings(runs), gas_masses
         self._readings, self._seen = self.table("readings"), self.table("runs_seen")
+        self._moments, self._settling = self.table("moments"), self.table("settling")
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self._readings.append(distinct_readings(batch), label)
-        facts = materialize_lookup(self._plan_revision(batch))
-        plan = FeedPlan(self._needed_readings(facts), facts.withColumn("is_long", F.lit(True)))
-        slots = plan.flux(self._gas_masses).slot_statistics
-        rows = materialize(
-            join_lookup(slots, facts.select("run_id", "from_cycle"), ["run_id"], "cycle")
-            .where("from_cycle IS NULL OR cycle >= from_cycle")
-            .drop("from_cycle")
-        )
-
-        # Cycles vanish only if a run has moved; otherwise the new rows name all outdated ones.
-        outdated = rows
-        if self.results.exists():
-            moved = facts.where("moved").select("run_id")
-            outdated = rows.unionByName(rows_with_ids(self.read(), moved, "cycle"))
-        self.results.replace(outdated.select("run_id", "cycle").distinct(), rows, label)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return first_deliveries(stream.drop("received_at"))
 
-        # This comes last, so that a replayed batch plans the same revision again.
+    def apply(self, batch: DataFrame, label: str) -> None:
+        self._readings.append(batch, label)
+        facts = materialize_lookup(self._run_facts(batch))
+        is_first = not self._seen.exists()
+        readings = batch if is_first else self._with_earlier_readings(batch, facts)
+        marked = materialize(FeedPlan(readings, facts.withColumn("is_long", F.lit(True))).marked)
+        moments = flux_moments(feed_flux(marked.where("settled"), self._gas_masses).fluxes)
+        cycles = marked.select(_CYCLE).distinct()
+        if not is_first:
+            cycles, moments = self._merge_with_stored(cycles, moments, facts)
+        moments = materialize_lookup(moments)
+
+        # Each table is worked out from itself and those after it, so a replay finds the same input.
+        revised = cycles.union(moments.where("NOT is_blank").select(_CYCLE)).distinct()
+        self.results.replace(revised, correct_slots(moments).select(SLOT_COLUMNS), label)
+        self._moments.replace(cycles, moments.join(cycles, _CYCLE, "left_semi"), label)
+        settling = marked.where("NOT settled").select(*batch.columns, "cycle")
+        self._settling.replace(cycles, settling, label)
         seen = facts.select("run_id", "first_seq", "origin", "measured", "earliest", "latest")
         self._seen.replace(seen.select("run_id"), seen, label)
 
-    def _needed_readings(self, facts: DataFrame) -> DataFrame:
-        """The stored readings of the cycles to redo, and of the blank cycles that they use."""
-        stored = self._readings.read()
-        start = F.coalesce(_cycle_start(F.col("from_cycle")), "earliest")
-        redone = _between(stored, facts, start, F.col("latest"))
-
-        past_blank = facts.where((F.col("blank_mode") == SINGLE) & F.col("from_cycle").isNotNull())
-        blank = F.col("blank_index")
-        end = add_minutes(_cycle_start(blank + 1), 2)
-        return redone.unionByName(_between(stored, past_blank, _cycle_start(blank), end))
-
-    def _plan_revision(self, batch: DataFrame) -> DataFrame:
-        """The facts of the batch's runs, and `from_cycle`: where to start, null for everything.
+    def _merge_with_stored(
+        self, cycles: DataFrame, moments: DataFrame, facts: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The cycles that change, former ones of moved runs too, and the moments to correct."""
+        stored = materialize_lookup(_of_runs(self._moments, facts))
+        for former in (stored, _of_runs(self._settling, facts.where("moved"))):
+            cycles = cycles.union(former.where("moved").select(_CYCLE))
+        cycles = materialize_lookup(cycles.distinct())
+        valid = stored.where("NOT moved").drop("moved")
+        merged = merge_moments(valid.join(cycles, _CYCLE, "left_semi"), moments)
+        return cycles, merged.unionByName(_dependants(valid, cycles))
+
+    def _with_earlier_readings(self, batch: DataFrame, facts: DataFrame) -> DataFrame:
+        """The batch with the settling readings of its cycles, or all readings of a moved run."""
+        steady = facts.where("NOT moved")
+        new = label_slots(join_lookup(batch.dropna(subset="datetime"), steady, ["run_id"], "seq"))
+        settling = _of_runs(self._settling, steady).join(
+            new.select(_CYCLE).distinct(), _CYCLE, "left_semi"
+        )
+        redone = _between(
+            self._readings.read(), facts.where("moved"), F.col("earliest"), F.col("latest")
+        )
+        first, second, third = (rows.select(batch.columns) for rows in (new, settling, redone))
+        return materialize(first.union(second).union(third))
 
-        `moved` tells whether a run's origin or gases have changed, and is null for a new run.
-        """
+    def _run_facts(self, batch: DataFrame) -> DataFrame:
+        """The facts of the batch's runs, and whether their origin or gases have `moved`."""
         parts = batch.groupBy("run_id").agg(
             F.min(timed_seq()).alias("first_seq"),
             run_origin(),
@@ -84,31 +104,23 @@ class LiveSlotStatistics(StreamJob):
             F.lit(True).alias("is_new"),
         )
         if self._seen.exists():
-            earlier = self._seen.read().join(parts, "run_id", "left_semi")
+            earlier = rows_with_ids(self._seen.read(), parts.select("run_id"), F.lit(0))
             parts = parts.unionByName(earlier.withColumn("is_new", F.lit(False)))
 
-        is_new = F.col("is_new")
-
         def so_far(name: str) -> Column:
-            return F.min(F.when(~is_new, F.col(name)))
+            return F.min(F.when(~F.col("is_new"), F.col(name)))
 
         origin, measured = F.min_by("origin", "first_seq"), F.bit_or("measured")
-        earliest_new = F.coalesce(F.min(F.when(is_new, F.col("earliest"))), F.max("latest"))
+        moved = (origin != so_far("origin")) | (measured != so_far("measured"))
         facts = parts.groupBy("run_id").agg(
             F.min("first_seq").alias("first_seq"),
             origin.alias("origin"),
             measured.alias("measured"),
             F.min("earliest").alias("earliest"),
             F.max("latest").alias("latest"),
-            earliest_new.alias("datetime"),
-            ((origin != so_far("origin")) | (measured != so_far("measured"))).alias("moved"),
-        )
-        past_blank = (F.col("blank_mode") != SINGLE) | (F.col("cycle") > F.col("blank_index"))
-        return label_slots(facts.join(self._settings, "run_id")).select(
-            *self._settings.columns,
-            *facts.drop("run_id", "datetime").columns,
-            F.when(~F.col("moved") & past_blank, F.col("cycle")).alias("from_cycle"),
+            moved.eqNullSafe(True).alias("moved"),
         )
+        return facts.join(self._settings, "run_id")
 
 
 class RunStatusBoard(StreamJob):
@@ -161,9 +173,21 @@ class RunStatusBoard(StreamJob):
         self.results.replace(latest.select("run_id"), rows, label)
 
 
-def _cycle_start(cycle: Column) -> Column:
-    slots_before = (cycle.cast("double") - 1) * F.col("samples_per_cycle")
-    return _just_before(slots_before * F.col("minutes_per_sample"))
+def _of_runs(table: StoredTable, facts: DataFrame) -> DataFrame:
+    """The stored rows of these runs, and whether their run has `moved`."""
+    theirs = rows_with_ids(table.read(), facts.select("run_id"), "cycle")
+    return join_lookup(theirs, facts.select("run_id", "moved"), ["run_id"], "cycle")
+
+
+def _dependants(stored: DataFrame, cycles: DataFrame) -> DataFrame:
+    """The stored moments outside the changed cycles that are corrected along with them.
+
+    These are a run's blank cycle, which its other cycles need, and all of those if it has changed.
+    """
+    others = stored.join(cycles, _CYCLE, "left_anti").where(F.col("blank_mode") == SINGLE)
+    blanks = cycles.withColumnRenamed("cycle", "blank_cycle")
+    affected = join_lookup(others, blanks, ["run_id", "blank_cycle"], "cycle", "left_semi")
+    return others.where("is_blank").unionByName(affected)
 
 
 def _just_before(elapsed_minutes: Column) -> Column:
@@ -175,9 +199,7 @@ def _just_before(elapsed_minutes: Column) -> Column:
 def _between(readings: DataFrame, runs: DataFrame, start: Column, end: Column) -> DataFrame:
     """The readings of these runs from each run's `start` to its `end`."""
     periods = runs.select("run_id", start.alias("start"), end.alias("end"))
-    # Only literal bounds reach the Parquet reader. They pass as text, which fits any year.
-    bounds = periods.agg(F.min("start").cast("string"), F.max("end").cast("string")).first()
-    near = F.col("datetime").between(*[F.lit(bound).cast("timestamp_ntz") for bound in bounds])
+    near = covering_filter(periods, "datetime")
     return (
         join_lookup(readings.where(near), periods, ["run_id"], "seq")
         .where("datetime BETWEEN start AND end")

@@ -9,23 +9,12 @@ from soilbreath.gases import default_gas_masses
 from soilbreath.operators.feed import GAS_COLUMNS
 from soilbreath.plans import FeedPlan, LogPlan
 from soilbreath.quality.feed import feed_health
-from soilbreath.session import build_session
+from tests.event_log import logging_session
 from tests.made_up import run, table
 
 
 def main(event_folder: str) -> None:
-    spark = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.autoBroadcastJoinThreshold": "1k",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": event_folder,
-            "spark.eventLog.compress": "false",
-            "spark.eventLog.rolling.enabled": "false",
-        },
-    )
+    spark = logging_session(event_folder, broadcast_threshold="1k", n_partitions=8)
     runs, masses = table(spark, "runs", [run(1)]), default_gas_masses(spark)
     time = "TIMESTAMP_NTZ '2025-01-01 00:00:00' + INTERVAL '1' MINUTE * id"
     readings = (

@@ -22,10 +22,11 @@ def test_from_the_example_config_to_reports_and_chart_data(spark, tmp_path, caps
     log.write_text("\n".join(log_text(separator="\t", minutes=range(120))))
 
     assert main(["process", str(log), str(output), "--config", str(config)]) == 0
-    assert "5 reports" in capsys.readouterr().out
-    reports = sorted((output / "reports").iterdir())
-    names = [path.name.split("_", 1)[1] for path in reports]
-    assert names == [f"tray 4_{sample}_out.csv" for sample in range(2, 7)]
+    *paths, summary = capsys.readouterr().out.splitlines()[1:]
+    reports = sorted(output.glob("reports/*/*"))
+    assert summary.startswith("5 reports")
+    assert paths == list(map(str, reports))
+    assert [path.name for path in reports] == [f"tray 4_{sample}_out.csv" for sample in range(2, 7)]
 
     assert main(["chart", str(reports[0]), str(output)]) == 0
     assert main(["show", f"{output}/chart_layers", "--to", f"{tmp_path}/layers"]) == 0

@@ -16,18 +16,20 @@ from soilbreath.operators.reports import REPORTED_COLUMNS
 from soilbreath.operators.statistics import METRICS
 from soilbreath.plans import FeedPlan
 from soilbreath.queries import feed, settings
-from soilbreath.queries.logs import resume_log_backfill, validate_logs, write_sample_reports
+from soilbreath.queries.logs import validate_logs, write_sample_reports
 from soilbreath.sources.stored_table import StoredTable
 from tests.comparing import assert_same_rows, defined
 from tests.made_up import config_text, lay_out_files, log_text, run, table
 
+LONG_STEM = "2025_11_08_" + "north_field_" * 8
+
 
 def stored(spark, folder, name):
     return StoredTable(spark, f"{folder}/{name}").read()
 
 
 def files_under(folder):
-    return sorted(Path(folder).rglob("*"))
+    return sorted(path for path in Path(folder).rglob("*") if path.is_file())
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +42,7 @@ def test_reports_hold_exactly_the_computed_values(odd, log_folder, tmp_path):
     done = logs.process_log_folder(spark, log_folder, odd["runs"], str(tmp_path), options)
     assert_same_rows(done.metrics, defined(odd, "log_flux_metrics"))
     assert_same_rows(done.slot_statistics, defined(odd, "log_slot_statistics"))
-    assert_same_rows(done.verdicts.drop("file_name"), defined(odd, "validate_logs"))
+    assert_same_rows(done.verdicts.drop("file_name", "file_path"), defined(odd, "validate_logs"))
     assert done.verdicts.where("run_id = 113").first().file_name == "113.dat"
     assert_same_rows(
         stored(spark, tmp_path, "quarantine").groupBy("run_id", "error").count(),
@@ -50,7 +52,7 @@ def test_reports_hold_exactly_the_computed_values(odd, log_folder, tmp_path):
     read_back = (
         reports.load_report_folder(spark, f"{tmp_path}/reports", str(tmp_path))
         .join(stored(spark, tmp_path, "report_files"), "report_id")
-        .withColumn("run_id", F.substring_index("file_name", "_", 1).cast("long"))
+        .withColumn("run_id", F.split_part("file_path", F.lit("/"), F.lit(-2)).cast("long"))
         .withColumn("datetime", F.col("datetime").cast("timestamp_ntz"))
         .select(REPORTED_COLUMNS)
     )
@@ -74,30 +76,70 @@ def test_written_reports_are_named_ordered_and_described(odd, tmp_path):
     assert second[100].report_name == second[101].report_name == "tray.1_2_out.csv"
     assert second[102].report_name is None
     assert second[103].report_name == "../odd: name.v2 [ü]_2_out.csv"
+    assert second[100].file_path == f"{tmp_path}/reports/100/tray.1_2_out.csv"
+    assert second[103].file_path == f"{tmp_path}/reports/103/103_2_out.csv"
     assert second[100].first_datetime == "2025-03-30T00:37:00.000000"
     names = [f"{gas}_{metric}" for metric in METRICS for gas in ("NO", "CO2")]
     assert second[100].header_text == ",".join(["cycle", "sample", "datetime", *names])
 
 
-def test_a_rerun_replaces_its_own_runs_reports_and_no_others(spark, tmp_path):
+def test_a_rerun_replaces_its_own_runs_results_and_no_others(spark, tmp_path):
     folder, output = tmp_path / "logs", str(tmp_path / "out")
     folder.mkdir()
-    for name in "1.log", "2.log":
+    for name in "1.log", "2.log", "3.log":
         (folder / name).write_text("\n".join(log_text()))
 
     def process(source, **changes):
         runs = [run(1, file_name="a.log", samples_per_cycle=3, **changes), run(2)]
         done = logs.process_log_folder(spark, str(source), table(spark, "runs", runs), output)
         contents = {path.name: path.read_text() for path in files_under(f"{output}/reports")}
-        return sorted(row.file_name for row in done.report_index.collect()), contents
+        paths = [row.report_path.removeprefix("reports/") for row in done.report_index.collect()]
+        return sorted(paths), contents
 
     first_index, first = process(folder)
     second_index, second = process(folder / "1.log", blank_index=2)
-    assert first_index == ["1_a_2_out.csv", "1_a_3_out.csv", "2_run_2_out.csv"]
-    assert second_index == ["1_a_1_out.csv", "1_a_3_out.csv", "2_run_2_out.csv"]
-    assert second["1_a_3_out.csv"] != first["1_a_3_out.csv"]
-    assert second["1_a_2_out.csv"].splitlines() == first["1_a_2_out.csv"].splitlines()[:1]
-    assert second["2_run_2_out.csv"] == first["2_run_2_out.csv"]
+    assert first_index == ["1/a_2_out.csv", "1/a_3_out.csv", "2/2_2_out.csv"]
+    assert second_index == ["1/a_1_out.csv", "1/a_3_out.csv", "2/2_2_out.csv"]
+    assert second["a_3_out.csv"] != first["a_3_out.csv"]
+    assert second["a_2_out.csv"].splitlines() == first["a_2_out.csv"].splitlines()[:1]
+    assert second["2_2_out.csv"] == first["2_2_out.csv"]
+    slots = stored(spark, output, "slot_statistics").select("run_id", "sample")
+    assert set(slots.collect()) == {(1, 1), (1, 3), (2, 2)}
+    verdicts = stored(spark, output, "verdicts").select("run_id", "error")
+    assert sorted(verdicts.collect()) == [(1, None), (2, None), (3, "no_settings")]
+    assert stored(spark, output, "quarantine").count() == len(log_text())
+
+
+@pytest.fixture
+def awkward_folder(tmp_path):
+    for name in ["_x.log", "2.gz", "a/1.csv", "b/1.csv", f"{LONG_STEM}.dat"]:
+        (tmp_path / "logs" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "logs" / name).write_text("\n".join(log_text()))
+    (tmp_path / "logs/empty.log").touch()
+    return str(tmp_path / "logs")
+
+
+def test_logs_of_any_name_are_processed_under_one_config(spark, awkward_folder, tmp_path):
+    config, output = tmp_path / "config.toml", tmp_path / "out"
+    config.write_text(config_text())
+    done = logs.process_with_config(spark, awkward_folder, str(config), str(output))
+    errors = done.verdicts.select("file_name", "error").dropna()
+    assert errors.collect() == [("empty.log", "empty_file")]
+    written = files_under(output / "reports")
+    expected = [f"{stem}_2_out.csv" for stem in ("_x", "2", "1", "1", LONG_STEM)]
+    assert sorted(path.name for path in written) == sorted(expected)
+    assert sorted(output / row.report_path for row in done.report_index.collect()) == written
+    assert len({path.read_text() for path in written}) == 1
+
+
+def test_strict_mode_names_empty_and_clashing_files(spark, awkward_folder, tmp_path):
+    runs, strict = table(spark, "runs", [run(1), run(2)]), logs.LogOptions(strict=True)
+    with pytest.raises(RejectedLogsError, match="5 rejected") as raised:
+        logs.process_log_folder(spark, awkward_folder, runs, str(tmp_path / "out"), strict)
+    reasons = {"a/1.csv": "duplicate_run_id", "b/1.csv": "duplicate_run_id"}
+    for name, error in (reasons | {"empty.log": "empty_file", "_x.log": "no_settings"}).items():
+        assert f"{error} file:{awkward_folder}/{name}" in str(raised.value)
+    assert stored(spark, tmp_path / "out", "quarantine").count() == 4 * len(log_text())
 
 
 def test_a_bad_config_stops_the_job_before_any_log_is_read(spark, tmp_path):
@@ -122,9 +164,14 @@ def test_a_folder_is_standardized_whatever_the_settings(odd, log_folder, tmp_pat
 
 
 def test_an_interrupted_backfill_ends_like_an_unbroken_one(odd, tmp_path):
-    ledger = resume_log_backfill(odd.spark, odd.folder, str(tmp_path))
     tables = [odd[name] for name in ("log_lines", "runs", "gas_headers", "gas_masses")]
+    stopped = Backfill(*tables, str(tmp_path))
+    finished, unfinished, _ = stopped.pending_batches(3)
+    stopped.commit(stopped.write(finished))
+    stopped.write(unfinished)
+
     backfill = Backfill(*tables, str(tmp_path))
+    ledger = backfill.run(2)
     metrics = defined(odd, "log_flux_metrics")
     assert_same_rows(backfill.results.read(), metrics)
     verdicts = defined(odd, "validate_logs").select(["run_id", "error"])

@@ -6,11 +6,13 @@ import pytest
 
 from soilbreath.gases import GAS_HEADERS, MOLAR_VOLUME
 from soilbreath.plans import LogPlan
+from soilbreath.plans.tables import UnreadableTableError, standardize_table
 from soilbreath.quality.recovery import recover_rejected_logs
 from tests.comparing import assert_same_rows, defined
 from tests.made_up import lines, log_text, run, table
 
 WIDE_HEADER = "Time,NO Conc" + "," * 60
+TABBED = log_text(separator="\t")
 
 
 def timed(*times: str) -> list[str]:
@@ -25,6 +27,7 @@ CASES = {
     "tabs win by one": ([",\t" * 50, "\t,"], "\t", None, None, "no_header"),
     "one mark a line": (["\t", ","] * 50 + [",", "\t"], ",", None, None, "no_header"),
     "preamble": (["Export", "", *log_text(separator="\t")], "\t", 2, 3, None),
+    "timed header": (["1/1/2025 0:00," + TABBED[0], *TABBED[1:]], "\t", 0, 3, None),
     "starts with data": (log_text()[1:], ",", None, None, "no_header"),
     "unknown time style": (timed("1/2/2025 11:00AM"), ",", None, None, "no_header"),
     "ambiguous date": (timed("4/3/2025 23:58", "4/3/2025 23:59"), ",", 0, 1, None),
@@ -123,3 +126,32 @@ def test_damaged_logs_are_recovered_exactly(odd):
 
 def test_all_cells_are_read_as_text(odd):
     assert_same_rows(LogPlan(odd["log_lines"]).text_cells, defined(odd, "text_cells"))
+
+
+def vendor_table(spark, names, times=("4/3/2025 23:59", "4/4/2025 0:00", "4/4/2025 0:01", None)):
+    rows = [(1, 5000 * seq, time, " 2 ", 3.0, "on") for seq, time in enumerate(times)]
+    return spark.createDataFrame(rows, ["run_id", "seq", "Date, time", *names])
+
+
+def test_a_table_of_vendor_columns_is_standardized(spark):
+    found = standardize_table(vendor_table(spark, [" NO Conc", "NO2 (ppb)", "Lamp no. 1"]))
+    rows = sorted(found.collect())
+    assert len(rows) == 8
+    assert rows[:2] == [
+        (1, 0, datetime(2025, 4, 3, 23, 59), "NO", 2 * 1e-6 / MOLAR_VOLUME),
+        (1, 0, datetime(2025, 4, 3, 23, 59), "NO2", 3 * 1e-9 / MOLAR_VOLUME),
+    ]
+    assert rows[-1].datetime is None
+
+
+@pytest.mark.parametrize(
+    "names, error",
+    [
+        (["a", "b", "c"], "no_gas"),
+        (["NO2 (ppb)", "NO2 / ppm (cal)", "c"], "duplicate_gas"),
+        (["NO Conc", "b", "c"], "bad_time"),
+    ],
+)
+def test_an_unreadable_table_says_why(spark, names, error):
+    with pytest.raises(UnreadableTableError, match=error):
+        standardize_table(vendor_table(spark, names, times=["noon", "later"]))

@@ -1,16 +1,14 @@
 """What the physical plans look like, and that no task is handed the bulk of a huge run."""
 
-import json
 import re
-import subprocess
-import sys
-from collections import defaultdict
-from pathlib import Path
+from collections import Counter, defaultdict
 
 import pytest
 
+from soilbreath.jobs.backfill import Backfill
 from soilbreath.operators import layout, statistics
 from soilbreath.queries import analysis, feed, inputs, logs, quality
+from tests.event_log import run_workload
 
 
 @pytest.fixture
@@ -57,17 +55,28 @@ def test_only_the_first_lines_of_a_log_are_shuffled_to_find_its_separator(small,
     assert "row_number(), 101, Partial" in plan_of(layout.find_separators(small["log_lines"]))
 
 
-def test_a_huge_run_is_spread_over_the_tasks(tmp_path):
-    """Runs `skewed_load` in a process of its own, and reads each task's load off the event log."""
-    command = [sys.executable, "-m", "tests.skewed_load", str(tmp_path)]
-    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=900)
+def test_separators_are_found_without_parsing_times(odd, plan_of):
+    plan = plan_of(logs.log_separators(odd.spark, odd.folder))
+    assert "log_lines.parquet" in plan
+    assert "timestamp" not in plan
+
+
+def test_the_wide_report_is_a_projection(odd, plan_of):
+    plan = plan_of(feed.wide_report(odd.spark, odd.folder)).partition("Subqueries")[0]
+    assert not re.search("Aggregate|Exchange|Generate", plan)
+
 
+def test_a_backfill_batch_reads_only_its_own_files(odd, plan_of, tmp_path):
+    tables = [odd[name] for name in ("log_lines", "runs", "gas_headers", "gas_masses")]
+    plan = plan_of(next(Backfill(*tables, str(tmp_path)).pending_batches(12)).lines)
+    assert re.search(r"PartitionFilters: .*batch#\d+L = \d+", plan)
+    assert "log_lines.parquet" not in plan
+
+
+def test_a_huge_run_is_spread_over_the_tasks(tmp_path):
     loads = defaultdict(list)
-    for line in next(tmp_path.glob("local-*")).read_text().splitlines():
-        if line.startswith('{"Event":"SparkListenerTaskEnd"'):
-            task = json.loads(line)
-            shuffled = task.get("Task Metrics", {}).get("Shuffle Read Metrics", {})
-            loads[task["Stage ID"]].append(shuffled.get("Total Records Read", 0))
+    for task in run_workload("tests.skewed_load", tmp_path):
+        loads[task.stage].append(task.rows_fetched)
     heavy = [tasks for tasks in loads.values() if sum(tasks) > 10_000]
     assert len(heavy) >= 10
     assert max(max(tasks) / sum(tasks) for tasks in heavy) < 0.25

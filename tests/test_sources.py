@@ -2,23 +2,26 @@
 
 import gzip
 import os
+from contextlib import nullcontext
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from soilbreath.sources import text_writer
-from soilbreath.sources.stored_table import StoredTable
-from soilbreath.sources.text_reader import file_names, read_lines
+from soilbreath.sources import stored_table, text_reader, text_writer
+from soilbreath.sources.filesystem import publish_text
+from soilbreath.sources.stored_table import ConcurrentWriteError, StoredTable
+from soilbreath.sources.text_reader import read_folder
 from soilbreath.sources.text_writer import write_text_files
 
 LINE_COLUMNS = ["file_name", "line_no", "line_text"]
+ONE_AND_TWO = [(0, "one"), (1, "two")]
 
 
-def texts_by_file(lines):
+def texts_by_file(folder):
     files = {}
-    for line in lines.orderBy("line_no").collect():
+    for line in folder.lines.join(folder.files, "id").orderBy("line_no").collect():
         files.setdefault(line.file_name, []).append(line.line_text)
     return files
 
@@ -35,7 +38,7 @@ def test_text_files_survive_a_round_trip(spark, tmp_path):
     folder = str(tmp_path / "with space")
     assert write_text_files(lines, folder, "line_no") == 4
     assert sorted(os.listdir(folder)) == sorted(files)
-    assert texts_by_file(read_lines(spark, folder, "id")) == files
+    assert texts_by_file(read_folder(spark, folder, "id")) == files
 
 
 def test_a_failed_write_leaves_earlier_files_as_they_were(spark, tmp_path):
@@ -58,37 +61,59 @@ def test_both_writing_steps_can_be_retried(tmp_path):
     assert [(tmp_path / name).read_text() for name in "ab"] == ["one\ntwo\n", "three\n"]
 
 
-def test_a_file_read_in_many_splits_keeps_its_order(spark, tmp_path):
-    texts = [""] * 3000 + [f"line {i}" * (i % 4) for i in range(2000)]
-    (tmp_path / "7.log").write_text("\n".join(texts) + "\n")
+def test_a_file_read_in_many_splits_keeps_its_order(spark, tmp_path, monkeypatch):
+    files = {"7.log": [""] * 3000 + [f"line {i}" * (i % 4) for i in range(2000)], "8.log": ["a"]}
+    for name, texts in files.items():
+        (tmp_path / name).write_text("\n".join(texts) + "\n")
+    monkeypatch.setattr(text_reader, "_WHOLE_FILE_BYTES", 100)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
-    lines = read_lines(session, str(tmp_path), "run_id")
-    assert texts_by_file(lines) == {"7.log": texts}
-    assert lines.select("line_no").distinct().count() == len(texts)
-    assert lines.agg(F.max("line_no")).first()[0] > len(texts)
+    folder = read_folder(session, str(tmp_path), "id")
+    assert texts_by_file(folder) == files
+    numbers = {row.line_no for row in folder.lines.where("id = 7").collect()}
+    assert min(numbers) == 0
+    assert max(numbers) > len(numbers) == len(files["7.log"])
 
 
-def test_files_are_identified_by_number_or_else_by_path(spark, tmp_path):
-    for name in ["12.csv", "a/tray.csv", "b/tray.csv", "2025.11.08.dat"]:
+def test_files_are_identified_by_a_unique_number_or_else_by_path(spark, tmp_path):
+    for name in ["12.csv", "a/tray.csv", "b/tray.csv", "2025.11.08.dat", "a/1.csv", "b/1.csv"]:
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(b"one\r\ntwo\r\n")
     (tmp_path / "13.log.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
-    lines = read_lines(spark, str(tmp_path), "run_id")
-    names = dict(file_names(lines, "run_id").collect())
-    assert (len(names), names[12], names[13], 2025 in names) == (5, "12.csv", "13.log.gz", False)
-    assert {(row.line_no, row.line_text) for row in lines.collect()} == {(0, "one"), (1, "two")}
-
-    (tmp_path / "12.dat").write_text("another\n")
-    with pytest.raises(ValueError, match="same run_id: 12"):
-        read_lines(spark, str(tmp_path), "run_id")
+    lines, files = read_folder(spark, str(tmp_path), "id")
+    names = dict(files.select("id", "file_name").collect())
+    assert (len(names), names[12], names[13]) == (7, "12.csv", "13.log.gz")
+    assert not {1, 2025} & names.keys()
+    assert [row.named_id for row in files.where("shares_number").collect()] == [1, 1]
+    assert sorted(lines.collect()) == [(i, *line) for i in sorted(names) for line in ONE_AND_TWO]
+
+
+def test_every_file_is_read_or_has_a_reason(spark, tmp_path):
+    # The last two are deliberately misnamed and cut short.
+    contents = {
+        "_x.log": b"hidden\r\nname",
+        ".attic/old 100%.log": b"hidden folder\n",
+        "empty.log": b"",
+        "2.gz": b"plain text\n",
+        "3.gz": gzip.compress(os.urandom(100_000).hex().encode())[:-5000],
+    }
+    (tmp_path / ".attic/nothing").mkdir(parents=True)
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    folder = read_folder(spark, str(tmp_path), "id")
+    read = {"_x.log": ["hidden", "name"], "old 100%.log": ["hidden folder"], "2.gz": ["plain text"]}
+    unread = {"empty.log": "empty_file", "3.gz": "unreadable_file"}
+    assert texts_by_file(folder) == read
+    errors = dict(folder.files.select("file_name", "read_error").collect())
+    assert errors == dict.fromkeys(read) | unread
+    assert read_folder(spark, str(tmp_path / "_x.log"), "id").lines.count() == 2
+    assert read_folder(spark, str(tmp_path / ".attic/nothing"), "id").files.isEmpty()
 
 
 def test_bytes_that_are_not_utf8_do_not_stop_the_read(spark, tmp_path):
     (tmp_path / "1.log").write_bytes("21°C\nnext\n".encode("latin-1"))
-    lines = read_lines(spark, str(tmp_path), "run_id")
-    assert texts_by_file(lines) == {"1.log": ["21\N{REPLACEMENT CHARACTER}C", "next"]}
+    folder = read_folder(spark, str(tmp_path), "id")
+    assert texts_by_file(folder) == {"1.log": ["21\N{REPLACEMENT CHARACTER}C", "next"]}
 
 
 def test_stored_table_applies_commits_in_order(spark, tmp_path):
@@ -115,3 +140,46 @@ def test_stored_table_applies_commits_in_order(spark, tmp_path):
 
     assert len(table.compact()) == 3
     assert stored() == expected
+
+
+def test_a_version_can_be_claimed_only_once(spark, tmp_path):
+    claims = [publish_text(spark, str(tmp_path / "1.json"), text) for text in ("first", "second")]
+    assert claims == [True, False]
+    assert [path.read_text() for path in tmp_path.glob("1*")] == ["first"]
+
+
+@pytest.mark.parametrize(
+    "slow, quick", [("compact", "append"), ("append", "compact"), ("append", "append")]
+)
+def test_overlapping_writes_are_kept_or_fail_loudly(spark, tmp_path, monkeypatch, slow, quick):
+    def table():
+        return StoredTable(spark, str(tmp_path))
+
+    def write(kind):
+        return table().compact() if kind == "compact" else table().append(spark.range(2, 3))
+
+    def publish_after_another_writer(*args):
+        monkeypatch.undo()
+        write(quick)
+        return publish_text(*args)
+
+    table().append(spark.range(2))
+    monkeypatch.setattr(stored_table, "publish_text", publish_after_another_writer)
+    with pytest.raises(ConcurrentWriteError) if slow == quick else nullcontext():
+        write(slow)
+    assert sorted(row.id for row in table().read().collect()) == [0, 1, 2]
+
+
+def test_many_commits_are_folded_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "_PARTS_PER_FOLD", 2)
+    table, expected = StoredTable(spark, str(tmp_path)), {}
+    for commit in range(14):
+        added, withdrawn = commit % 9, commit * 5 % 9
+        keys = spark.range(1, numPartitions=1).select(F.explode(F.lit([added, withdrawn])))
+        table.replace(keys, keys.limit(1).withColumn("commit", F.lit(commit)))
+        expected.pop(withdrawn, None)
+        expected[added] = commit
+    rows = StoredTable(spark, str(tmp_path)).read()
+    assert sorted(rows.collect()) == sorted(expected.items())
+    assert len({os.path.dirname(file) for file in rows.inputFiles() if "/rows/" in file}) == 3
+    assert table.last_added().collect() == [(4, 13)]

@@ -8,11 +8,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from soilbreath import streaming
+from soilbreath.plans import FeedPlan
 from soilbreath.scale.scratch import materialize
 from soilbreath.sources.archive import Archive
 from soilbreath.sources.stored_table import StoredTable
+from soilbreath.streaming import schedule
 from tests.comparing import assert_same_rows, defined
-from tests.made_up import lay_out_files, reading, run, table
+from tests.made_up import lay_out_files, log_text, reading, run, table
 
 # Each job with the archive tables that it needs and the SQL definition of its result.
 JOBS = {
@@ -113,6 +115,35 @@ def test_a_batch_rewrites_only_the_cycles_that_it_can_change(odd, tmp_path):
     assert job.read().count() == 8
 
 
+def test_one_reading_after_a_long_overrun_touches_a_few_rows(odd, tmp_path, monkeypatch):
+    spark, sizes = odd.spark, []
+    runs = table(spark, "runs", [run(1)])
+    feeder = Feeder(spark, tmp_path, streaming.LiveSlotStatistics, runs, odd["gas_masses"])
+    readings = table(spark, "readings", (reading(1, i, i, no_ppm=i % 7) for i in range(100_001)))
+    feeder.deliver(readings.where("seq < 100000"))
+
+    def counting_plan(rows, facts):
+        sizes.append(rows.count())
+        return FeedPlan(rows, facts)
+
+    monkeypatch.setattr(schedule, "FeedPlan", counting_plan)
+    job = feeder.deliver(readings.where("seq = 100000"))
+    assert sizes == [3]
+    afresh = FeedPlan.of(readings, runs).flux(odd["gas_masses"])
+    assert_same_rows(job.read(), afresh.slot_statistics)
+
+
+def test_a_batch_rewrites_only_its_own_windows(spark, tmp_path):
+    feeder = Feeder(spark, tmp_path, streaming.ConcentrationWindows)
+    feeder.deliver(table(spark, "readings", [reading(1, i, i, no_ppm=1.0) for i in range(95)]))
+    later = [reading(1, 3, 3, no_ppm=1.0), reading(1, 95, 95, no_ppm=7.0)]
+    job = feeder.deliver(table(spark, "readings", later))
+    [window] = job.results.last_added().collect()
+    assert window.n_values == 6
+    assert window.mean_concentration == pytest.approx(2 * window.min_concentration, rel=1e-9)
+    assert job.read().count() == 10
+
+
 def test_logs_that_grow_at_their_end(odd, tmp_path):
     feeder = Feeder(odd.spark, tmp_path, streaming.GrowingLogs, odd["gas_headers"])
     place = F.col("line_no") / F.pow(3001, F.col("run_id") % 3)
@@ -138,3 +169,22 @@ def test_each_finished_log_is_processed_once(odd, tmp_path):
     verdicts = defined(odd, "validate_logs").drop_null().select(["run_id", "error", "n_lines"])
     set_aside = job.table("quarantine").read().groupBy("run_id", "error")
     assert_same_rows(set_aside.agg(F.count("*").alias("n_lines")), verdicts)
+
+
+@pytest.mark.parametrize("together", [True, False])
+def test_clashing_logs_are_set_aside_however_they_are_batched(spark, tmp_path, together):
+    feeder = Feeder(spark, tmp_path, streaming.FinishedLogs, table(spark, "runs", [run(1), run(2)]))
+    (feeder.inbox / "a").mkdir(parents=True)
+    (feeder.inbox / "4.csv").touch()
+    first, second = ["1.dat", "3.csv"], ["1.csv", "2.gz", "a/3.csv"]
+    for names in [first + second] if together else [first, second]:
+        for name in [*names, "_5.csv"]:
+            (feeder.inbox / name).write_text("\n".join(log_text()))
+        job = feeder.catch_up()
+
+    slots = sorted(job.read().select("run_id", "cycle", "gas").collect())
+    assert slots == [(2, cycle, gas) for cycle in (1, 2) for gas in ("CO2", "NO")]
+    assert job.table("quarantine").read().isEmpty()
+    clashes = dict.fromkeys(["1.csv", "1.dat", "3.csv"], "duplicate_run_id")
+    found = dict(job.account_for(str(feeder.inbox)).select("file_name", "error").collect())
+    assert found == clashes | {"2.gz": None, "4.csv": "empty_or_new", "_5.csv": "hidden_name"}

@@ -5,20 +5,22 @@ system (L + I) o = pull, where L is the network's Laplacian. It is solved by con
 and no offset is further from the exact solution than the largest residual.
 """
 
-import numpy as np
-import pyarrow as pa
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soilbreath.scale.components import connected_components
 from soilbreath.scale.medians import medians
 from soilbreath.scale.salting import join_lookup
-from soilbreath.scale.scratch import materialize
-from soilbreath.scale.shipping import ship_with_tasks
+from soilbreath.scale.scratch import materialize, materialize_lookup
+
+# The solver gives up after this many steps in a row that don't lower the least residual so far.
+_PATIENCE = 100
 
-ship_with_tasks(__name__)
 
-_SCHEMA = "analyser_id BIGINT, group_id BIGINT, n_links BIGINT, offset_ppm DOUBLE"
+class StalledError(ArithmeticError):
+    """The offsets can't be brought within the tolerance, as when a difference isn't finite."""
 
 
 def analyser_links(aligned: DataFrame, runs: DataFrame) -> DataFrame:
@@ -31,11 +33,11 @@ def analyser_links(aligned: DataFrame, runs: DataFrame) -> DataFrame:
     return links.where("analyser_a <> analyser_b")
 
 
-def solve_offsets(links: DataFrame, tolerance: float = 1e-8, limit: int = 1_000_000) -> DataFrame:
+def solve_offsets(links: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     """Per linked analyser: its `offset_ppm`, its links and the smallest id in its group.
 
-    The network has one edge per direction and pair of analysers, however often they met. One of up
-    to `limit` edges is solved in a task, where a step takes milliseconds; a larger one by joins.
+    The network has one edge per direction and pair of analysers, however often they met. In the
+    form of Chronopoulos and Gear, a step takes one join with the edges and one sum over the nodes.
     """
     both_ways = "stack(2, analyser_a, analyser_b, median, analyser_b, analyser_a, -median)"
     edges = materialize(
@@ -43,69 +45,46 @@ def solve_offsets(links: DataFrame, tolerance: float = 1e-8, limit: int = 1_000_
         .groupBy("node", "other")
         .agg(F.count("*").alias("weight"), F.sum("pull").alias("pull"))
     )
-    if edges.count() > limit:
-        return _solve_by_joins(edges, tolerance)
-    return edges.groupBy(F.lit(True)).applyInArrow(
-        lambda table: _solve_in_task(table, tolerance), _SCHEMA
-    )
-
-
-def _solve_by_joins(edges: DataFrame, tolerance: float) -> DataFrame:
-    diagonal, residual, direction = F.col("n_links") + 1, F.col("residual"), F.col("direction")
-    progress = F.max(F.abs(residual)), F.sum(residual**2 / diagonal)
-
-    nodes = materialize(
+    nodes = materialize_lookup(
         edges.groupBy("node")
         .agg(F.sum("weight").alias("n_links"), F.sum("pull").alias("residual"))
-        .withColumns({"offset_ppm": F.lit(0.0), "direction": residual / diagonal})
+        .withColumns(dict.fromkeys(["offset_ppm", "direction", "response"], F.lit(0.0)))
     )
-    worst, size = nodes.agg(*progress).first()
-    while worst > tolerance:
-        others = nodes.selectExpr("node AS other", "direction")
-        coupling = (
-            join_lookup(edges, others, ["other"], "node")
-            .groupBy("node")
-            .agg(F.sum(F.col("weight") * direction).alias("coupling"))
-        )
-        nodes = materialize(nodes.drop("coupling").join(coupling, "node"))
-        response = diagonal * direction - F.col("coupling")
-        step = size / nodes.agg(F.sum(direction * response)).first()[0]
-        nodes = nodes.withColumns(
-            {
-                "offset_ppm": F.col("offset_ppm") + step * direction,
-                "residual": residual - step * response,
-            }
+    residual, nudge, reaction = F.col("residual"), F.col("nudge"), F.col("reaction")
+    progress = F.max(F.abs(residual)), F.sum(residual * nudge), F.sum(reaction * nudge)
+    least, n_idle, last_size, step = math.inf, 0, math.inf, 1.0
+    while True:
+        nodes = materialize_lookup(_with_reaction(nodes, edges))
+        worst, size, curvature = nodes.agg(*progress).first()
+        if worst is None or worst <= tolerance:
+            break
+        least, n_idle = (worst, 0) if worst < least else (least, n_idle + 1)
+        if n_idle > _PATIENCE or not 0 < curvature < math.inf:
+            raise StalledError(f"the largest residual stays at {worst} ppm")
+        momentum = size / last_size
+        step, last_size = size / (curvature - momentum * size / step), size
+        direction = nudge + momentum * F.col("direction")
+        response = reaction + momentum * F.col("response")
+        nodes = nodes.select(
+            "node",
+            "n_links",
+            (residual - step * response).alias("residual"),
+            (F.col("offset_ppm") + step * direction).alias("offset_ppm"),
+            direction.alias("direction"),
+            response.alias("response"),
         )
-        previous_size = size
-        worst, size = nodes.agg(*progress).first()
-        momentum = size / previous_size
-        nodes = nodes.withColumn("direction", residual / diagonal + momentum * direction)
     return nodes.join(connected_components(edges), "node").selectExpr(
         "node AS analyser_id", "component AS group_id", "n_links", "offset_ppm"
     )
 
 
-def _solve_in_task(edges: pa.Table, tolerance: float) -> pa.Table:
-    ids, node = np.unique(edges["node"].to_numpy(), return_inverse=True)
-    other, weight = np.searchsorted(ids, edges["other"].to_numpy()), edges["weight"].to_numpy()
-    n_links = np.bincount(node, weight).astype(np.int64)
-    diagonal = n_links + 1
-
-    offsets, residual = np.zeros(len(ids)), np.bincount(node, edges["pull"].to_numpy())
-    direction = residual / diagonal
-    size = residual @ direction
-    while np.abs(residual).max() > tolerance:
-        response = diagonal * direction - np.bincount(node, weight * direction[other])
-        step = size / (direction @ response)
-        offsets, residual = offsets + step * direction, residual - step * response
-        previous_size, size = size, residual @ (residual / diagonal)
-        direction = residual / diagonal + size / previous_size * direction
-
-    group = np.arange(len(ids))
-    while (group[node] != group[other]).any():
-        np.minimum.at(group, group[node], group[other])
-        while (group[group] != group).any():
-            group = group[group]
-    return pa.table(
-        {"analyser_id": ids, "group_id": ids[group], "n_links": n_links, "offset_ppm": offsets}
+def _with_reaction(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add the `nudge` that would clear each node's own residual, and (L + I) times the nudges."""
+    nodes = nodes.withColumn("nudge", F.col("residual") / (F.col("n_links") + 1))
+    coupling = (
+        join_lookup(edges, nodes.selectExpr("node AS other", "nudge"), ["other"], "node")
+        .groupBy("node")
+        .agg(F.sum(F.col("weight") * F.col("nudge")).alias("coupling"))
     )
+    reaction = F.col("residual") - F.col("coupling")
+    return nodes.join(coupling, "node").withColumn("reaction", reaction)

@@ -19,6 +19,8 @@ from soilbreath.scale.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 MIN_PHASE_SLOTS = 3
+# Cuts whose gain is at least this share of the best one are tied with it, and the earliest wins.
+_TIED = 1 - 1e-12
 _SEGMENT = [*SERIES, "segment"]
 _PHASE_COLUMNS = ["first_cycle", "last_cycle", "n_slots", "mean_flux"]
 _PHASES_TYPE = (
@@ -79,7 +81,7 @@ def _phases_of(cycles: np.ndarray, values: np.ndarray, penalty: float | None) ->
             left = np.arange(MIN_PHASE_SLOTS, n - MIN_PHASE_SLOTS + 1)
             gains = (sums[left - 1] - left * mean) ** 2 * n / (left * (n - left))
             if (best := gains.max()) > penalty:
-                cut = start + int(left[np.argmax(gains >= best * (1 - 1e-12))])
+                cut = start + int(left[np.argmax(gains >= best * _TIED)])
                 pending += [(cut, end), (start, cut)]
                 continue
         phases.append((cycles[start], cycles[end - 1], n, values[start] + mean))
@@ -123,12 +125,14 @@ def _best_cuts(rows: DataFrame) -> DataFrame:
     )
     allowed = left.between(MIN_PHASE_SLOTS, n - MIN_PHASE_SLOTS)
     gain = F.when(allowed, F.col("left_sum") ** 2 * n / (left * (n - left)))
-    best = F.max(F.struct(gain.alias("gain"), (-F.col("cycle")).alias("earliness"), "cycle"))
-    worthwhile = (best["gain"] > F.first("penalty")) & ~all_equal("value")
-    return summed.groupBy(_SEGMENT).agg(
+    gains = materialize(summed.withColumn("gain", gain))
+    earliest_best = F.min(F.when(F.col("gain") >= F.col("best") * _TIED, F.col("cycle")))
+    worthwhile = (F.first("best") > F.first("penalty")) & ~all_equal("value")
+    compared = with_totals(gains, _SEGMENT, "cycle", best=(F.max, F.col("gain")))
+    return compared.groupBy(_SEGMENT).agg(
         F.min("cycle").alias("first_cycle"),
         F.max("cycle").alias("last_cycle"),
         F.count("*").alias("n_slots"),
         steady_avg("value").alias("mean_flux"),
-        F.when(worthwhile, best["cycle"]).alias("cut"),
+        F.when(worthwhile, earliest_best).alias("cut"),
     )

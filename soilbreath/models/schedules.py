@@ -2,12 +2,13 @@
 
 Three things are learnt from the runs with valid settings: which schedules are in use, which way
 each gas moves when the analyser reads the blank, and how to weigh the evidence for a schedule.
+The slot length is chosen first, and then the samples per cycle that go with it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from soilbreath.functions.numbers import quotient, steady_std
+from soilbreath.functions.numbers import floor_quotient, steady_std
 from soilbreath.functions.times import whole_minutes_between
 from soilbreath.models.linear import fit_classifier
 from soilbreath.operators.blank import MULTIPLEXED, SINGLE, mark_blanks
@@ -27,58 +28,74 @@ _SWITCH_MINUTES = 2
 # Steps below this many deviations are all treated as equally small.
 _NOISE_FLOOR = 0.05
 
-_FEATURES = [
-    "pile_up",
-    "pile_up_on_time",
-    "agreement_weight",
-    "agreement",
-    "one_sample",
-    "log_share",
-]
 
-
-def infer_run_schedule(readings: DataFrame, runs: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """The `PROPOSED` settings of each run with a varying signal, and the model's `confidence`.
+def infer_run_schedule(readings: DataFrame, runs: DataFrame) -> DataFrame:
+    """The `PROPOSED` settings of every run of the feed, and the model's `confidence`.
 
     `settings` is 'valid', 'invalid' or 'missing', and `agrees` compares the proposal with what is
-    stored, which exposes settings that pass validation but are wrong. A schedule counts as in use
-    if at least `min_share` of the valid runs have it; rarer ones are taken for typing errors.
+    stored, which exposes settings that pass validation but are wrong. Any schedule that a valid run
+    has can be proposed. A run without a proposal has nulls and a `reason`: 'no_signal' if no gas
+    varies from minute to minute, or 'no_known_schedule' if it is shorter than every known slot.
     """
     known = valid_settings(runs)
     signal = materialize(_blankness_by_minute(_standard_scores(readings), known))
-    evidence = materialize(_weigh_schedules(signal, _schedules_in_use(known, min_share)))
-
-    stored = F.struct(*SCHEDULE).alias("stored")
-    examples = evidence.join(known.select("run_id", stored), "run_id").withColumn(
-        "label", F.struct(*SCHEDULE) == F.col("stored")
+    steps = signal.where("step IS NOT NULL")
+    spans = materialize_lookup(
+        steps.groupBy("run_id").agg((F.max("minute") - F.min("minute") + 2).alias("span"))
     )
-    score = fit_classifier(examples, _FEATURES, penalty=1e-4).probability()
-    best = F.max(F.struct(score.alias("score"), "pile_up", *SCHEDULE))
-    schedules = materialize_lookup(
-        evidence.groupBy("run_id").agg(
-            *[best[name].alias(name) for name in SCHEDULE],
-            (best["score"] / F.greatest(F.sum(score), F.lit(1.0))).alias("confidence"),
-        )
+    # Popularity counts only runs that have been seen to work, but every schedule is a candidate.
+    in_use = materialize_lookup(
+        known.join(spans, "run_id", "left").groupBy(SCHEDULE).agg(F.count("span").alias("n_runs"))
+    )
+    lengths = _choose(_weigh_lengths(steps, _possible_lengths(spans, in_use)), known, SCHEDULE[:1])
+    schedules = _choose(
+        _weigh_cycles(steps, join_lookup(lengths, in_use, SCHEDULE[:1], "run_id")), known, SCHEDULE
     )
 
     status = F.when(F.col("valid"), "valid").when(~F.col("valid"), "invalid").otherwise("missing")
+    reason = F.when(F.col("span").isNull(), "no_signal").when(
+        F.col("confidence").isNull(), "no_known_schedule"
+    )
     proposed = F.struct(*PROPOSED)
     register = validate_settings(runs).select("run_id", "valid", proposed.alias("stored"))
-    return (
-        schedules.join(_locate_blanks(signal, schedules), "run_id", "left")
-        .join(register, "run_id", "left")
-        .select(
-            "run_id",
-            status.alias("settings"),
-            *PROPOSED,
-            "confidence",
-            (proposed == F.col("stored")).alias("agrees"),
+    rows = readings.select("run_id").distinct()
+    for facts in (spans, schedules, _locate_blanks(signal, schedules), register):
+        rows = rows.join(facts, "run_id", "left")
+    return rows.select(
+        "run_id",
+        status.alias("settings"),
+        *PROPOSED,
+        "confidence",
+        F.when(reason.isNull(), proposed == F.col("stored")).alias("agrees"),
+        reason.alias("reason"),
+    )
+
+
+def _choose(evidence: DataFrame, known: DataFrame, settings: list[str]) -> DataFrame:
+    """Each run's likeliest candidate for some settings, by a model fitted on the known runs.
+
+    `evidence` has a row per run and candidate, with the `confidence` so far. Its other columns are
+    the features, of which the first decides if nothing could be learnt.
+    """
+    evidence = materialize(evidence)
+    features = evidence.drop("run_id", "confidence", *settings).columns
+    stored = known.select("run_id", F.struct(*settings).alias("stored"))
+    examples = evidence.join(stored, "run_id").withColumn(
+        "label", F.struct(*settings) == F.col("stored")
+    )
+    score = fit_classifier(examples, features, penalty=1e-4).probability()
+    best = F.max(F.struct(score.alias("score"), features[0], *settings))
+    share = best["score"] / F.greatest(F.sum(score), F.lit(1.0))
+    return materialize_lookup(
+        evidence.groupBy("run_id").agg(
+            *[best[name].alias(name) for name in settings],
+            (F.first("confidence") * share).alias("confidence"),
         )
     )
 
 
 def _standard_scores(readings: DataFrame) -> DataFrame:
-    """Readings from their run's origin on, each gas in deviations from its mean, clipped at 3."""
+    """The timed readings, each gas in deviations from its mean, clipped at 3."""
     timed = materialize(timed_readings(readings.drop("received_at")))
     scales = materialize_lookup(
         timed.groupBy("run_id").agg(
@@ -91,11 +108,8 @@ def _standard_scores(readings: DataFrame) -> DataFrame:
         f"3 * tanh(try_divide({column} - means[{i}], 3 * stds[{i}])) AS {column}"
         for i, column in enumerate(GAS_COLUMNS)
     ]
-    return materialize(
-        join_lookup(timed, scales, ["run_id"], "seq")
-        .where("datetime >= origin")
-        .selectExpr("run_id", "seq", "datetime", "origin", *scores)
-    )
+    scaled = join_lookup(timed, scales, ["run_id"], "seq")
+    return materialize(scaled.selectExpr("run_id", "seq", "datetime", "origin", *scores))
 
 
 def _blankness_by_minute(scores: DataFrame, known: DataFrame) -> DataFrame:
@@ -127,89 +141,83 @@ def _blankness_by_minute(scores: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _schedules_in_use(known: DataFrame, min_share: float) -> Column:
-    """An array of at most 1 / `min_share` schedules, each with its `share` of the valid runs."""
-    n_runs = known.agg(F.count("*")).scalar()
-    return (
-        known.groupBy(SCHEDULE)
-        .count()
-        .withColumn("share", F.col("count") / n_runs)
-        .where(F.col("share") >= min_share)
-        .agg(F.collect_list(F.struct(*SCHEDULE, "share")))
-        .scalar()
-    )
+def _possible_lengths(spans: DataFrame, in_use: DataFrame) -> DataFrame:
+    """Each run with the slot lengths that fit into it. They meet by their number of digits."""
+    lengths = in_use.groupBy("minutes_per_sample").agg(F.sum("n_runs").alias("n_runs"))
+    lengths = lengths.withColumn("digits", F.length("minutes_per_sample"))
+    seekers = spans.withColumn("digits", F.explode(F.sequence(F.lit(1), F.length("span"))))
+    return join_lookup(seekers, lengths, ["digits"], "run_id").where("minutes_per_sample <= span")
 
 
-def _weigh_schedules(signal: DataFrame, schedules: Column) -> DataFrame:
-    """The `_FEATURES` of each run under each schedule.
+def _weigh_lengths(steps: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Folded by the right slot length, large steps pile up in one minute of the slot.
 
-    Folded by the right slot length, large steps pile up in one minute of the slot. Folded by the
-    right cycle length, the steps in each minute also agree in direction. Neither is disturbed by
-    trends, or by a run whose first readings were lost.
+    That isn't disturbed by trends, or by a run whose first readings were lost.
     """
-    length, n = F.col("minutes_per_sample"), F.col("n")
-    trial = ["run_id", *SCHEDULE, "share"]
-    sample = quotient(F.col("minute"), length) % F.col("samples_per_cycle")
-    slot_minutes = (
-        signal.where("step IS NOT NULL")
-        .withColumn("schedules", schedules)
-        .select("*", F.inline("schedules"))
-        .groupBy(*trial, (F.col("minute") % length).alias("into_slot"), sample)
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("step").alias("total"),
-            F.sum(F.col("step") ** 2).alias("squares"),
-            F.sum("log_size").alias("sizes"),
-        )
-        .groupBy(*trial, "into_slot")
+    trial, n = ["run_id", "minutes_per_sample", "n_runs"], F.col("n")
+    whole = Window.partitionBy(trial)
+    excess = (F.col("sizes") - n * F.sum("sizes").over(whole) / F.sum(n).over(whole)) / F.sqrt(n)
+    return (
+        join_lookup(steps, materialize_lookup(candidates), ["run_id"], "minute")
+        .groupBy(*trial, F.pmod("minute", "minutes_per_sample").alias("into_slot"))
+        .agg(F.count("*").alias("n"), F.sum("log_size").alias("sizes"))
+        .withColumn("excess", excess)
+        .groupBy(trial)
         .agg(
-            F.sum(n).alias("n"),
-            F.sum(n * (n - 1.0)).alias("pairs"),
-            F.sum(F.col("total") ** 2 - F.col("squares")).alias("products"),
-            F.sum("squares").alias("squares"),
-            F.sum("sizes").alias("sizes"),
+            F.max("excess").alias("pile_up"),
+            F.max(F.when(F.col("into_slot") == 1, F.col("excess"))).alias("pile_up_on_time"),
+            F.lit(1.0).alias("confidence"),
         )
-        .repartition("run_id")
+        .withColumns({name: _share_of_best(name) for name in ("pile_up", "pile_up_on_time")})
+        .withColumn("popularity", F.sqrt(_share_of_best("n_runs")))
+        .drop("n_runs")
     )
-    whole, run = Window.partitionBy(trial), Window.partitionBy("run_id")
-    excess = (F.col("sizes") - n * F.sum("sizes").over(whole) / F.sum(n).over(whole)) / F.sqrt(n)
-    agreement = F.try_divide(F.sum("products") * F.sum(n), F.sum("pairs") * F.sum("squares"))
 
-    def share_of_best(name: str) -> Column:
-        merit = F.greatest(name, F.lit(0.0))
-        return F.zeroifnull(F.try_divide(merit, F.max(merit).over(run)))
 
+def _weigh_cycles(steps: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Folded by the right cycle length, the steps in each minute agree in direction."""
+    trial, n = ["run_id", *SCHEDULE, "n_runs", "confidence"], F.col("n")
+    length, n_samples = F.col("minutes_per_sample"), F.col("samples_per_cycle")
+    sample = F.pmod(floor_quotient(F.col("minute"), length), n_samples)
+    pairs, products = F.sum(n * (n - 1.0)), F.sum(F.col("total") ** 2 - F.col("squares"))
+    agreement = F.zeroifnull(F.try_divide(products * F.sum(n), pairs * F.sum("squares")))
+    best_agreement = F.max("agreement").over(Window.partitionBy("run_id"))
     return (
-        slot_minutes.withColumn("excess", excess)
-        .groupBy(trial)
+        join_lookup(steps, materialize_lookup(candidates), ["run_id"], "minute")
+        .groupBy(*trial, F.pmod("minute", length), sample)
         .agg(
-            F.max("excess").alias("pile_up"),
-            F.max(F.when(F.col("into_slot") == 1, F.col("excess"))).alias("pile_up_on_time"),
-            (agreement * F.sqrt(F.sum("pairs"))).alias("agreement_weight"),
-            F.zeroifnull(agreement).alias("agreement"),
+            F.count("*").alias("n"),
+            F.sum("step").alias("total"),
+            F.sum(F.col("step") ** 2).alias("squares"),
         )
+        .groupBy(trial)
+        .agg((agreement * F.sqrt(pairs)).alias("agreement_weight"), agreement.alias("agreement"))
         .withColumns(
             {
-                "pile_up": share_of_best("pile_up"),
-                "pile_up_on_time": share_of_best("pile_up_on_time"),
-                "agreement_weight": share_of_best("agreement_weight"),
-                "agreement": F.col("agreement") - F.max("agreement").over(run),
-                "one_sample": (F.col("samples_per_cycle") == 1).cast("double"),
-                "log_share": F.log("share"),
+                "agreement_weight": _share_of_best("agreement_weight"),
+                "agreement": F.col("agreement") - best_agreement,
+                "one_sample": (n_samples == 1).cast("double"),
+                "popularity": F.sqrt(_share_of_best("n_runs")),
             }
         )
+        .drop("n_runs")
     )
 
 
+def _share_of_best(name: str) -> Column:
+    merit = F.greatest(name, F.lit(0.0))
+    return F.zeroifnull(F.try_divide(merit, F.max(merit).over(Window.partitionBy("run_id"))))
+
+
 def _locate_blanks(signal: DataFrame, schedules: DataFrame) -> DataFrame:
     """Per run: the one sample or the one cycle that looks most like the blank."""
     length, n_samples = F.col("minutes_per_sample"), F.col("samples_per_cycle")
-    switches = quotient(F.col("minute"), length)
+    switches = floor_quotient(F.col("minute"), length)
     placed = join_lookup(signal, schedules, ["run_id"], "minute").withColumns(
         {
-            "cycle": quotient(switches, n_samples) + 1,
-            "sample": switches % n_samples + 1,
-            "settled": F.col("minute") % length >= F.least(F.lit(_SWITCH_MINUTES), length - 1),
+            "cycle": floor_quotient(switches, n_samples) + 1,
+            "sample": F.pmod(switches, n_samples) + 1,
+            "settled": F.pmod("minute", length) >= F.least(F.lit(_SWITCH_MINUTES), length - 1),
         }
     )
     options = f"stack(2, '{MULTIPLEXED}', sample, '{SINGLE}', cycle) AS (blank_mode, blank_index)"
@@ -218,6 +226,7 @@ def _locate_blanks(signal: DataFrame, schedules: DataFrame) -> DataFrame:
     return (
         placed.where("settled")
         .selectExpr("run_id", "blankness", options)
+        .where("blank_index > 0")
         .groupBy("run_id", "blank_mode", "blank_index")
         .agg(blankness.alias("blankness"))
         .groupBy("run_id")

@@ -3,7 +3,8 @@
 The model is value = a + b * exp(-t / tau), with a and b free in each slot and one tau per run and
 gas. For a given tau the slots are independent linear fits, and their summed misfit is a very smooth
 function of ln(tau). So tasks evaluate it at fixed Chebyshev nodes, Spark adds up their shares, and
-the minimum is read off the polynomial through the sums. No run is ever gathered in one place.
+the minimum is read off the polynomial through the sums. No run is ever gathered in one place,
+and a slot only after a check of its size. A larger one is fitted from mergeable sums.
 """
 
 from collections.abc import Iterator
@@ -14,10 +15,10 @@ from numpy.polynomial import chebyshev
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soilbreath.functions.numbers import steady_avg
+from soilbreath.functions.numbers import quotient, steady_avg
 from soilbreath.functions.times import minutes_between
 from soilbreath.operators.feed import gas_values
-from soilbreath.scale.salting import block_of, join_lookup
+from soilbreath.scale.salting import BLOCK_SIZE, join_lookup, split_by_size, with_totals
 from soilbreath.scale.scratch import materialize
 from soilbreath.scale.shipping import ship_with_tasks
 
@@ -28,23 +29,36 @@ MIN_TIMES = 4
 TIME_CONSTANTS_TO_SETTLE = 3
 _NODES = chebyshev.chebpts2(48)
 _CHANNEL = ["run_id", "gas"]
+_SLOT = [*_CHANNEL, "cycle", "sample"]
+_CYCLES_TOGETHER = 64
 
 
-def settling_time_constants(marked: DataFrame) -> DataFrame:
-    """Per run and gas: the best `tau_minutes`, its `rss` and a `suggested_discard` in minutes."""
-    curves = materialize(_slot_curves(marked))
+def settling_time_constants(marked: DataFrame, limit: int = BLOCK_SIZE) -> DataFrame:
+    """Per run and gas: the best `tau_minutes`, its `rss` and a `suggested_discard` in minutes.
+
+    No array holds more than `limit` points of a slot.
+    """
+    short, long = split_by_size(materialize(_slot_points(marked)), _SLOT, "seq", limit)
+    curves = materialize(_as_curves(short))
+    shares = curves.select(*_CHANNEL, "points").mapInArrow(
+        _rss_at_nodes, "run_id BIGINT, gas STRING, rss ARRAY<DOUBLE>"
+    )
+    if long is not None:
+        long = materialize(_centred(long))
+        shares = shares.unionByName(_rss_at_nodes_from_sums(long))
     node_sums = F.expr(f"array({', '.join(f'sum(rss[{i}])' for i in range(len(_NODES)))})")
     taus = materialize(
-        curves.select(*_CHANNEL, "points")
-        .mapInArrow(_rss_at_nodes, "run_id BIGINT, gas STRING, rss ARRAY<DOUBLE>")
-        .groupBy(_CHANNEL)
+        shares.groupBy(_CHANNEL)
         .agg(node_sums.alias("rss"))
         .select(*_CHANNEL, F.arrow_udf(_best_tau, "DOUBLE")("rss").alias("tau_minutes"))
     )
+    fits = join_lookup(curves, taus, _CHANNEL, "cycle")
+    fits = fits.withColumn("rss", F.arrow_udf(_rss_at_tau, "DOUBLE")("points", "tau_minutes"))
+    if long is not None:
+        long_fits = _fit_from_sums(join_lookup(long, taus, _CHANNEL, "seq"))
+        fits = fits.drop("points").unionByName(long_fits)
     return (
-        join_lookup(curves, taus, _CHANNEL, "cycle")
-        .withColumn("rss", F.arrow_udf(_rss_at_tau, "DOUBLE")("points", "tau_minutes"))
-        .groupBy(_CHANNEL)
+        fits.groupBy(_CHANNEL)
         .agg(
             F.count("*").alias("n_slots"),
             F.sum("n_values").alias("n_values"),
@@ -55,33 +69,66 @@ def settling_time_constants(marked: DataFrame) -> DataFrame:
     )
 
 
-def _slot_curves(marked: DataFrame) -> DataFrame:
+def _slot_points(marked: DataFrame) -> DataFrame:
     """Per slot and gas: one point per clock tick within the slot's scheduled length.
 
     Readings at the same tick merge into a weighted point; their `scatter` adds to any fit's rss.
     """
-    slot = [*_CHANNEL, "cycle", "sample"]
     t = minutes_between(F.col("slot_start"), F.col("datetime"))
     return (
         gas_values(marked.withColumn("t", t).where("t < minutes_per_sample"))
-        .groupBy(*slot, "t")
+        .groupBy(*_SLOT, "t")
         .agg(
+            F.min("seq").alias("seq"),
             F.count("*").alias("n"),
             steady_avg("value").alias("mean"),
             (F.var_pop("value") * F.count("*")).alias("scatter"),
         )
-        .withColumn("block", block_of("cycle"))
-        .repartition(*_CHANNEL, "block")
-        .groupBy("block", *slot)
+    )
+
+
+def _as_curves(points: DataFrame) -> DataFrame:
+    """Each slot's `points` as an array. Neighbouring cycles stay together, to be added up early."""
+    return (
+        points.withColumn("stretch", quotient(F.col("cycle"), _CYCLES_TOGETHER))
+        .repartition(*_CHANNEL, "stretch")
+        .groupBy("stretch", *_SLOT)
         .agg(
             F.sort_array(F.collect_list(F.struct("t", "n", "mean"))).alias("points"),
             F.sum("n").alias("n_values"),
             F.sum("scatter").alias("scatter"),
         )
         .where(F.size("points") >= MIN_TIMES)
+        .drop("stretch")
     )
 
 
+def _centred(points: DataFrame) -> DataFrame:
+    """Measure `t` from each slot's first point and `mean` from its mean, to keep sums accurate."""
+    t, n, mean = F.col("t"), F.col("n"), F.col("mean")
+    totals = {"first_t": (F.min, t), "total": (F.sum, n * mean), "total_n": (F.sum, n)}
+    return with_totals(points, _SLOT, "seq", **totals).withColumns(
+        {"t": t - F.col("first_t"), "mean": mean - F.col("total") / F.col("total_n")}
+    )
+
+
+def _fit_from_sums(centred: DataFrame) -> DataFrame:
+    """The `rss` of each slot under each `tau_minutes` that its points carry."""
+    n, x, y = F.col("n"), F.expm1(-F.col("t") / F.col("tau_minutes")), F.col("mean")
+    explained = F.sum(n * x * y) ** 2 / (F.sum(n * x * x) - F.sum(n * x) ** 2 / F.sum(n))
+    return centred.groupBy(*_SLOT, "tau_minutes").agg(
+        F.sum(n).alias("n_values"),
+        F.sum("scatter").alias("scatter"),
+        F.greatest(F.sum(n * y * y) - explained, F.lit(0.0)).alias("rss"),
+    )
+
+
+def _rss_at_nodes_from_sums(centred: DataFrame) -> DataFrame:
+    trials = centred.withColumn("tau_minutes", F.explode(F.lit(_tau_at(_NODES))))
+    by_tau = F.sort_array(F.collect_list(F.struct("tau_minutes", "rss")))["rss"]
+    return _fit_from_sums(trials).groupBy(_SLOT).agg(by_tau.alias("rss")).select(*_CHANNEL, "rss")
+
+
 class _Curves:
     """A batch of slot curves as flat arrays, so that all are fitted at once."""
 

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from soilbreath.analysis.robust import robust_slot_means
 from soilbreath.jobs.faults import score_with_saved_model, train_and_score
-from soilbreath.models import clusters, gap_filling, offsets, phases, schedules
+from soilbreath.models import clusters, gap_filling, offsets, phases, schedules, settling_curves
+from soilbreath.operators.feed import GAS_COLUMNS
 from soilbreath.operators.schedule import SLOT
 from soilbreath.operators.statistics import SERIES, SLOT_GAS
 from soilbreath.queries import analysis, inputs, models
 from soilbreath.scale.scratch import materialize
 from soilbreath.sources.stored_table import StoredTable
 from tests.comparing import assert_same_rows, defined
-from tests.made_up import at
+from tests.made_up import at, reading, run, table
 
 
 @pytest.fixture(params=["fleet", "medium"])
@@ -107,7 +108,8 @@ def test_phases_of_long_series(spark, limit):
     assert_phases(phases.flux_phases(slots, limit), values)
 
 
-def test_time_constants_reach_the_least_misfit(odd):
+@pytest.mark.parametrize("limit", [5, 10_000])
+def test_time_constants_reach_the_least_misfit(odd, limit):
     labelled = frame(odd, "label_schedule").merge(odd["runs"].toPandas())
     since_start = labelled.datetime - labelled.groupby(SLOT).datetime.transform("min")
     points = (
@@ -125,7 +127,8 @@ def test_time_constants_reach_the_least_misfit(odd):
             total += ((y - x * (x @ y / (x * x).sum(axis=1))[:, None]) ** 2).sum(axis=1)
         return total
 
-    fits = {r[:2]: r for r in models.settling_time_constants(odd.spark, odd.folder).collect()}
+    marked = inputs.feed_plan(odd.spark, odd.folder).marked
+    fits = {r[:2]: r for r in settling_curves.settling_time_constants(marked, limit).collect()}
     channels = points.groupby(["run_id", "gas"])
     assert fits.keys() == channels.groups.keys()
     for key, rows in channels:
@@ -138,14 +141,31 @@ def test_time_constants_reach_the_least_misfit(odd):
         assert fit.suggested_discard == math.ceil(3 * fit.tau_minutes)
 
 
-def assert_offsets(found, links: list[tuple[int, int, float]]):
+def test_a_huge_slot_is_fitted_without_being_gathered(spark, monkeypatch):
+    gathered, gather = [], settling_curves._as_curves
+    monkeypatch.setattr(settling_curves, "_as_curves", lambda p: gathered.append(p) or gather(p))
+    marked = spark.range(300_000).selectExpr(
+        *(f"1L AS {name}" for name in SLOT),
+        "id AS seq",
+        "1000000L AS minutes_per_sample",
+        "TIMESTAMP_NTZ '2025-01-01 00:00:00' AS slot_start",
+        "slot_start + INTERVAL '0.001' SECOND * id AS datetime",
+        "400 + 20 * exp(-id / 60000 / 1.5) + sin(id) AS co2_ppm",
+        *(f"double(NULL) AS {column}" for column in GAS_COLUMNS if column != "co2_ppm"),
+    )
+    [fit] = settling_curves.settling_time_constants(marked).collect()
+    assert fit[2:6] == pytest.approx((1, 300_000, 1.5, 150_000), rel=1e-3)
+    assert gathered[0].isEmpty()
+
+
+def assert_offsets(found, links: list[tuple[int, int, float]], tolerance: float = 1e-7):
     ids = sorted({analyser for link in links for analyser in link[:2]})
     incidence = np.array([[int(i == a) - int(i == b) for i in ids] for a, b, _ in links])
     system = incidence.T @ incidence + np.eye(len(ids))
     solution = np.linalg.solve(system, incidence.T @ [link[2] for link in links])
-    groups = (np.linalg.matrix_power(np.abs(system), len(ids)) > 0).argmax(axis=1)
+    groups = np.linalg.matrix_power(system != 0, len(ids)).argmax(axis=1)
     assert {row[0]: row[1:] for row in found.collect()} == {
-        analyser: pytest.approx((ids[groups[i]], system[i, i] - 1, solution[i]), abs=1e-7)
+        analyser: pytest.approx((ids[groups[i]], system[i, i] - 1, solution[i]), abs=tolerance)
         for i, analyser in enumerate(ids)
     }
 
@@ -158,11 +178,25 @@ def test_offsets_equal_a_dense_solve(odd):
     assert_offsets(models.analyser_offsets(odd.spark, odd.folder), links)
 
 
-@pytest.mark.parametrize("limit", [0, 1000])
-def test_offsets_in_a_task_and_by_joins(spark, limit):
+def as_links(spark, links: list[tuple[int, int, float]]):
+    return spark.createDataFrame(links, "analyser_a LONG, analyser_b LONG, median DOUBLE")
+
+
+def test_offsets_without_broadcasts(salting_spark):
     links = [(9, 3, 1.0), (3, 9, -2.0), (3, 7, 4.0), (7, 1, -1.5), (20, 21, 6.0)]
-    rows = spark.createDataFrame(links, ["analyser_a", "analyser_b", "median"])
-    assert_offsets(offsets.solve_offsets(rows, limit=limit), links)
+    assert_offsets(offsets.solve_offsets(as_links(salting_spark, links)), links)
+
+
+def test_offsets_of_hundreds_of_analysers(spark):
+    rng = random.Random(6)
+    links = [(*rng.sample(range(400), 2), rng.gauss(0, 20)) for _ in range(900)]
+    assert_offsets(offsets.solve_offsets(as_links(spark, links), 1e-4), links, 1e-4)
+
+
+def test_the_solver_raises_instead_of_stalling(spark):
+    assert offsets.solve_offsets(as_links(spark, [])).isEmpty()
+    with pytest.raises(offsets.StalledError):
+        offsets.solve_offsets(as_links(spark, [(1, 2, math.inf)]))
 
 
 def test_the_fault_model_ranks_held_out_slots_well_and_says_so(learnable, tmp_path):
@@ -254,6 +288,27 @@ def test_withheld_schedules_are_found_again(learnable):
         assert (rows[f"{name}_x"] == rows[f"{name}_y"]).mean() >= 0.8, name
 
 
+def test_a_protocol_of_one_run_in_twenty_thousand_is_still_found(fleet):
+    rare = (F.col("minutes_per_sample") == 6) & (F.col("samples_per_cycle") == 3)
+    rare_ids = [row.run_id for row in fleet["runs"].where(rare).collect()]
+    runs = fleet["runs"].where(~rare | (F.col("run_id") == rare_ids[0]))
+    crowd = table(fleet.spark, "runs", (run(i, minutes_per_sample=10) for i in range(100, 20_100)))
+    hopeless = [reading(97, 0, None), *(reading(98, i, i, no_ppm=1.0) for i in range(30))]
+    hopeless += [reading(99, i, i, no_ppm=float(i)) for i in range(3)]
+    readings = fleet["readings"].union(table(fleet.spark, "readings", hopeless))
+
+    found = schedules.infer_run_schedule(readings, runs.union(crowd))
+    rows = {row.run_id: row for row in found.collect()}
+    assert rows.keys() == {*range(60), 97, 98, 99}
+    assert {(rows[i].minutes_per_sample, rows[i].samples_per_cycle) for i in rare_ids} == {(6, 3)}
+    assert [rows[i].reason for i in (97, 98, 99)] == ["no_signal", "no_signal", "no_known_schedule"]
+
+
+def test_without_valid_runs_every_run_still_has_a_row(fleet):
+    found = schedules.infer_run_schedule(fleet["readings"], fleet["runs"].limit(0))
+    assert found.groupBy("reason").count().collect() == [("no_known_schedule", 60)]
+
+
 def test_quantiles_are_within_their_rank_error(learnable):
     by_gas = frame(learnable, "blank_correction").dropna().groupby("gas").flux_corrected
     found = analysis.approx_flux_quantiles(learnable.spark, learnable.folder).collect()

@@ -18,6 +18,7 @@ from soilbreath.llm.arrays import (
     Words,
     changes,
     combine_hashes,
+    concatenated_ranges,
     each_value,
     in_chunks,
     sigmoid,
@@ -33,6 +34,8 @@ _FEATURE_BITS = 20
 _CALIBRATION_FOLDS = 3
 _MAX_EPOCHS = 30
 _TOLERANCE = 0.05
+# Added to the length of a text, so that one word of a very short one makes up no large share.
+_DOUBTFUL_WORDS = 10
 
 # What a byte looks like: a digit, a capital or any other letter. Symbols stand for themselves.
 _LOOKS = np.arange(256, dtype=np.uint64)
@@ -43,20 +46,19 @@ _LOOKS[ord("a") : ord("z") + 1] = _LOOKS[0x80:] = ord("a")
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Log-count `ratios` and `weights` by feature, and the logistic curve from margin to score."""
+    """Log-count `ratios` and `weights` by feature. A margin shifts the `prior` log odds."""
 
     ratios: np.ndarray
     weights: np.ndarray
-    bias: float
     slope: float = 1.0
-    intercept: float = 0.0
+    prior: float = 0.0
 
     def margin(self, features: np.ndarray) -> float:
-        return float(self.weights[features] @ _scaled(self.ratios, features)) + self.bias
+        return float(self.weights[features] @ _scaled(self.ratios, features))
 
     def scores(self, texts: Iterable[bytes]) -> np.ndarray:
         margins = np.fromiter(map(self.margin, ngram_features(texts)), np.float64)
-        return sigmoid(self.slope * margins + self.intercept)
+        return sigmoid(self.slope * margins + self.prior)
 
 
 def train_quality_model(
@@ -96,8 +98,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add `score`, the chance that a text is good, and `predicted`: 1 from `threshold` up, or 0.
 
-    The score depends on the whole text and on nothing else. A null or empty text has no n-grams
-    and is scored by the bias alone. There is no shuffle.
+    The score depends on the whole text and on nothing else, and takes no shuffle. A null or empty
+    text offers no evidence, so it scores the share of good documents among the examples.
     """
 
     @F.arrow_udf("double")
@@ -120,15 +122,16 @@ def ngram_features(texts: Iterable[bytes]) -> Iterator[np.ndarray]:
     """The distinct hashed n-grams of each text: up to two words, and up to three word shapes.
 
     Shapes let the model recognize shouting, symbol noise and stutter in words it has never seen.
+    A broad shape also has one indicator for each hundredth of the text that it makes up.
     """
     hasher = SubstringHasher()
     for chunk in in_chunks(texts):
         words = Words.of(chunk)
         spellings = hasher(words.data, words.starts, words.ends)
         owners = words.owners.astype(np.uint32) << _FEATURE_BITS
-        keys = np.concatenate(
-            [*_ngram_keys(spellings, owners, 2), *_ngram_keys(_shapes(words, spellings), owners, 3)]
-        )
+        shapes = _shapes(words, spellings)
+        ngrams = [*_ngram_keys(spellings, owners, 2), *_ngram_keys(shapes, owners, 3)]
+        keys = np.concatenate([*ngrams, _share_keys(shapes, words.owners)])
         keys.sort()
         keys = keys[changes(keys)]
         firsts = np.searchsorted(keys, np.arange(1, len(chunk), dtype=np.uint32) << _FEATURE_BITS)
@@ -137,10 +140,11 @@ def ngram_features(texts: Iterable[bytes]) -> Iterator[np.ndarray]:
 
 def fit(features: list[np.ndarray], good: np.ndarray, cost: float = 1.0) -> QualityModel:
     """Fit the machine on all examples, and its calibration on margins from cross-validation."""
+    odds = (good.sum() + 0.5) / ((~good).sum() + 0.5) if len(good) else np.inf
+    prior = float(np.log(odds))
     if good.all() or not good.any():
         nothing = np.zeros(2**_FEATURE_BITS, np.float32)
-        odds = (good.sum() + 0.5) / ((~good).sum() + 0.5) if len(good) else np.inf
-        return QualityModel(nothing, nothing, 0.0, intercept=float(np.log(odds)))
+        return QualityModel(nothing, nothing, prior=prior)
     folds = np.empty(len(good), int)
     folds[np.argsort(good, kind="stable")] = np.arange(len(good)) % _CALIBRATION_FOLDS
     margins = np.empty(len(good))
@@ -148,8 +152,8 @@ def fit(features: list[np.ndarray], good: np.ndarray, cost: float = 1.0) -> Qual
         seen, unseen = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
         machine = _fit_machine([features[i] for i in seen], good[seen], cost)
         margins[unseen] = [machine.margin(features[i]) for i in unseen]
-    slope, intercept = _fit_logistic_curve(margins, good)
-    return replace(_fit_machine(features, good, cost), slope=slope, intercept=intercept)
+    slope = _fit_slope(margins, good, prior)
+    return replace(_fit_machine(features, good, cost), slope=slope, prior=prior)
 
 
 def _shapes(words: Words, spellings: np.ndarray) -> np.ndarray:
@@ -168,6 +172,14 @@ def _ngram_keys(tokens: np.ndarray, owners: np.ndarray, max_order: int) -> Itera
         yield keys[owners[skipped:] == owners[: len(keys)]]
 
 
+def _share_keys(shapes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    is_repeat, is_capitals = shapes >> 32, (shapes >> 16 & 0xFF) == ord("A")
+    broad = ((is_repeat * 2 + is_capitals) << 8 | shapes & 0xFF).astype(np.int64)
+    cells, counts = np.unique(owners << _FEATURE_BITS | broad << 7, return_counts=True)
+    percents = 100 * counts // (np.bincount(owners)[cells >> _FEATURE_BITS] + _DOUBTFUL_WORDS)
+    return concatenated_ranges(cells, percents).astype(np.uint32)
+
+
 def _scaled(ratios: np.ndarray, features: np.ndarray) -> np.ndarray:
     """A text's vector, of unit length so that long and short texts share one margin."""
     values = ratios[features]
@@ -192,33 +204,30 @@ def _fit_machine(features: list[np.ndarray], good: np.ndarray, cost: float) -> Q
     ratios = _log_count_ratios(features, good)
     vectors = [_scaled(ratios, found) for found in features]
     signs = np.where(good, 1.0, -1.0).tolist()
-    weights, bias = np.zeros_like(ratios), 0.0
+    weights = np.zeros_like(ratios)
     multipliers = [0.0] * len(features)
     random = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         largest_step = 0.0
         for i in random.permutation(len(features)).tolist():
-            gradient = signs[i] * (float(weights[features[i]] @ vectors[i]) + bias) - 1
-            # The curvature is the squared length of the vector with its constant for the bias.
-            step = min(max(multipliers[i] - gradient / 2, 0.0), cost) - multipliers[i]
+            gradient = signs[i] * float(weights[features[i]] @ vectors[i]) - 1
+            # The vectors have unit length, so the gradient is also the Newton step.
+            step = min(max(multipliers[i] - gradient, 0.0), cost) - multipliers[i]
             if step:
                 multipliers[i] += step
                 weights[features[i]] += step * signs[i] * vectors[i]
-                bias += step * signs[i]
                 largest_step = max(largest_step, abs(step))
         if largest_step < _TOLERANCE * cost:
             break
-    return QualityModel(ratios, weights, bias)
-
-
-def _fit_logistic_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """Platt scaling by Newton's method. Soft targets keep it finite when the classes separate."""
-    n_good, n_bad = good.sum(), (~good).sum()
-    targets = np.where(good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    inputs = np.column_stack([margins, np.ones(len(margins))])
-    curve = np.zeros(2)
-    for _ in range(25):
-        scores = sigmoid(inputs @ curve)
-        curvature = inputs.T * (scores * (1 - scores)) @ inputs + 1e-3 * np.eye(2)
-        curve -= np.linalg.solve(curvature, inputs.T @ (scores - targets))
-    return float(curve[0]), float(curve[1])
+    return QualityModel(ratios, weights)
+
+
+def _fit_slope(margins: np.ndarray, good: np.ndarray, prior: float) -> float:
+    """Platt scaling through the prior. Soft targets keep it finite when the classes separate."""
+    targets = np.where(good, 1 - 1 / (good.sum() + 2), 1 / ((~good).sum() + 2))
+
+    def loss(slope: float) -> float:
+        log_odds = slope * margins + prior
+        return (np.logaddexp(0, log_odds) - targets * log_odds).sum()
+
+    return float(min(np.geomspace(0.01, 100, 200), key=loss))

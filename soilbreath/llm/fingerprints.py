@@ -8,6 +8,8 @@ repeated, so it follows edit distance.
 Rather than hash every k-mer once for each element, a hash deals each k-mer to one of the elements
 (Dahlgaard et al., 2017). A short text is dealt for several rounds, so that every element has enough
 to pick from. A later round never displaces an earlier one, so texts of any lengths compare.
+
+Spark interprets the lambdas, and there a bitwise operator costs far less than an addition.
 """
 
 from dataclasses import dataclass
@@ -16,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soilbreath.llm.frames import (
-    count_leading,
+    count_below,
     indices,
+    long_array,
     or_empty,
+    search_steps,
     shift_left,
     unwrap_rows,
     with_stored,
@@ -30,8 +34,8 @@ _ELEMENT_SHIFT, _ROUND_SHIFT = 55, 43
 _MAX_ELEMENTS = 2 ** (63 - _ELEMENT_SHIFT)
 _MAX_TUPLE_SIZE = 4
 _DRAWS_PER_PICK = 4
-# White space, or the end of a Thai, Lao, kana or Han character, as those scripts have no spaces.
-_WORD_BREAK = r"\s+|(?<=[\u0e00-\u0eff\u3040-\u9fff])"
+# Thai, Lao, kana and Han are written without spaces, so each of their characters is a word.
+_UNSPACED = r"[\u0e00-\u0eff\u3040-\u9fff]"
 
 
 @dataclass(frozen=True)
@@ -45,6 +49,8 @@ class OrderMinHash:
     def __post_init__(self) -> None:
         if not (0 < self.n_elements <= _MAX_ELEMENTS and 0 < self.tuple_size <= _MAX_TUPLE_SIZE):
             raise ValueError(f"at most {_MAX_ELEMENTS} tuples of {_MAX_TUPLE_SIZE} k-mers fit")
+        if self.n_elements.bit_count() != 1:
+            raise ValueError("the number of elements must be a power of two")
 
     def with_signature(
         self, docs: DataFrame, column: str = "text", output: str = "signature"
@@ -55,9 +61,11 @@ class OrderMinHash:
         null, empty and blank texts share one signature. The work is n log n in the words.
         """
         rows = wrap_rows(docs, or_empty(column).alias("text"))
-        rows = with_stored(rows, words=F.array_remove(F.split("text", _WORD_BREAK), ""))
+        spaced = F.regexp_replace(F.regexp_replace("text", _UNSPACED, " $0 "), r"[\t-\r]", " ")
+        rows = with_stored(rows, words=F.array_remove(F.split(spaced, " "), ""))
         rows = _with_numbered_kmers(rows, self.k)
-        rows = with_stored(rows, draws=self._draws(), signature=self._hash_tuples())
+        rows = with_stored(rows, draws=self._draws(), steps=search_steps(F.size("draws")))
+        rows = with_stored(rows, signature=self._hash_tuples())
         return unwrap_rows(rows, **{output: F.col("signature")})
 
     def likeness(self, first: Column | str, second: Column | str) -> Column:
@@ -72,40 +80,38 @@ class OrderMinHash:
     def _draws(self) -> Column:
         wanted = _DRAWS_PER_PICK * self.tuple_size * self.n_elements
         rounds = indices(F.ceil(wanted / F.size("labels")).cast("int")).cast("array<long>")
-        hash_mask = (2**_ROUND_SHIFT - 1) - F.col("index_mask")
+        hashed_bits = (self.n_elements - 1 << _ELEMENT_SHIFT) + 2**_ROUND_SHIFT - 1
 
-        def deal(round_no: Column) -> Column:
-            def pack(value: Column, index: Column) -> Column:
-                element = F.shiftrightunsigned(value, _ROUND_SHIFT) % self.n_elements
-                head = F.shiftleft(element, _ELEMENT_SHIFT) + F.shiftleft(round_no, _ROUND_SHIFT)
-                return head + value.bitwiseAND(hash_mask) + index
+        def deal(round_bits: Column, mask: Column) -> Column:
+            def draw(label: Column, index: Column) -> Column:
+                hashed = F.xxhash64(label.bitwiseXOR(round_bits)).bitwiseAND(mask)
+                return _never_null(hashed.bitwiseOR(round_bits).bitwiseOR(index))
 
-            return F.transform("labels", lambda label, i: pack(F.xxhash64(label, round_no), i))
+            return F.transform("labels", draw)
 
-        return F.sort_array(F.flatten(F.transform(rounds, deal)))
+        shifted = F.transform(rounds, lambda round_no: F.shiftleft(round_no, _ROUND_SHIFT))
+        masks = F.transform(rounds, lambda _: hashed_bits - F.col("index_mask"))
+        return F.sort_array(F.flatten(F.zip_with(shifted, masks, deal)))
 
     def _hash_tuples(self) -> Column:
         draws = F.col("draws")
 
-        def element_of(draw: Column) -> Column:
-            return F.shiftright(draw, _ELEMENT_SHIFT)
-
         def placed(draw: Column) -> Column:
-            place = _index_in(F.col("grouped")[_index_in(draw)])
-            return F.struct(place, F.col("labels")[_index_in(draw)].alias("label"))
+            index = _index_in(draw)
+            label = F.col("labels")[index].alias("label")
+            return F.struct(_index_in(F.col("places")[index]), label)
 
-        def hash_tuple(first: Column, element: Column) -> Column:
+        def least_draws(bound: Column) -> Column:
             # The rare element that was dealt nothing borrows the picks of the next one.
-            start = first % F.size(draws)
-            least = F.slice(draws, start + 1, self.tuple_size)
-            picks = F.filter(least, lambda draw: element_of(draw) == element_of(draws[start]))
+            first = count_below(draws, bound, F.col("steps")) % F.size(draws)
+            return F.slice(draws, first + 1, self.tuple_size)
+
+        def hash_tuple(least: Column, element: Column) -> Column:
+            picks = F.filter(least, lambda draw: draw.bitwiseXOR(least[0]) < 2**_ELEMENT_SHIFT)
             return F.hash(element, F.sort_array(F.transform(picks, placed))["label"])
 
-        firsts = F.transform(
-            indices(F.lit(self.n_elements)),
-            lambda element: count_leading(draws, lambda draw: element_of(draw) < element),
-        )
-        return F.transform(firsts, hash_tuple)
+        bounds = long_array(element << _ELEMENT_SHIFT for element in range(self.n_elements))
+        return F.transform(F.transform(bounds, least_draws), hash_tuple)
 
 
 def as_hex(signature: Column | str) -> Column:
@@ -118,35 +124,39 @@ def as_hex(signature: Column | str) -> Column:
 
 
 def _with_numbered_kmers(rows: DataFrame, k: int) -> DataFrame:
-    """Add the k-mers sorted into runs of equal ones, which numbers them in linear time.
+    """Add `labels`, the hash of each k-mer with its number, and their `places` in the text.
 
-    `labels` holds the hash of each k-mer with its number, and `grouped` its place in the text.
+    Where k-mers repeat, they are sorted into runs of equal ones and numbered along each run.
     """
-    n_kmers = F.greatest(F.size("words") - (k - 1), F.lit(1))
-    rows = with_stored(
-        rows,
-        kmers=F.transform(indices(n_kmers), lambda i: F.xxhash64(F.slice("words", i + 1, k))),
-    )
-    index_bits = F.floor(F.log2(F.size("kmers"))).cast("int") + 1
-    grouped, mask, ends = F.col("grouped"), F.col("index_mask"), F.col("run_ends")
-
-    def ends_run(i: Column) -> Column:
-        difference = grouped[i].bitwiseXOR(F.get(grouped, i + 1))
-        return ~difference.bitwiseOR(mask).eqNullSafe(mask)
-
-    def label_run(end: Column, run: Column) -> Column:
-        numbers = F.sequence(F.lit(1), end - F.coalesce(F.get(ends, run - 1), F.lit(-1)))
-        kmer = F.col("kmers")[_index_in(grouped[end])]
-        return F.transform(numbers, lambda number: F.xxhash64(kmer, number))
-
+    kmers, places, mask = F.col("kmers"), F.col("places"), F.col("index_mask")
+
+    def label(before: Column, i: Column) -> Column:
+        is_repeat = places[i].bitwiseOR(mask) == before.bitwiseOR(mask)
+        run_start = count_below(places, before.bitwiseAND(F.bitwise_not(mask)), F.col("steps"))
+        return kmers[_index_in(places[i])].bitwiseXOR(F.when(is_repeat, i - run_start).otherwise(0))
+
+    previous = F.slice(F.array_prepend(places, None), 1, F.size(places))
+    words = F.when(F.size("words") > 0, F.col("words")).otherwise(F.lit([""]))
+    n_kmers = F.greatest(F.size("hashes") - (k - 1), F.lit(1))
+    shifted = [F.slice("hashes", offset + 1, n_kmers) for offset in range(k)]
+    index_bits = F.floor(F.log2(F.size(kmers))).cast("int") + 1
+    placed = F.transform(kmers, lambda kmer, i: _never_null(kmer.bitwiseOR(mask) - mask + i))
     return with_stored(
         rows,
+        hashes=F.transform(words.cast("array<binary>"), lambda word: F.xxhash64(word)),
+        kmers=F.transform(F.arrays_zip(*shifted), lambda kmer: F.xxhash64(kmer)),
+        repeats=F.size(F.array_distinct(kmers)) < F.size(kmers),
         index_mask=shift_left(F.lit(1).cast("long"), index_bits) - 1,
-        grouped=F.sort_array(F.transform("kmers", lambda kmer, i: kmer.bitwiseOR(mask) - mask + i)),
-        run_ends=F.filter(indices(F.size(grouped)), ends_run),
-        labels=F.flatten(F.transform(ends, label_run)),
+        places=F.when(F.col("repeats"), F.sort_array(placed)).otherwise(indices(F.size(kmers))),
+        steps=search_steps(F.size(kmers)),
+        labels=F.when(F.col("repeats"), F.transform(previous, label)).otherwise(kmers),
     )
 
 
+def _never_null(value: Column) -> Column:
+    """Spark sorts an array far faster if the type of its elements rules out nulls."""
+    return F.coalesce(value, F.lit(0))
+
+
 def _index_in(packed: Column) -> Column:
     return packed.bitwiseAND(F.col("index_mask")).cast("int")

@@ -1,6 +1,6 @@
 """DataFrame and column helpers that the text operators share."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,10 +57,10 @@ def with_stored(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns one after the other, each computed exactly once per row.
 
     Catalyst inlines an ordinary column into the lambda that uses it, and would then rebuild a
-    whole array for every element. It never inlines the output of a generator.
+    whole array for every element. It never inlines across a generator, even one of a single row.
     """
     for name, value in columns.items():
-        rows = rows.select("*", F.explode(F.array(value)).alias(name))
+        rows = rows.withColumn(name, value).withColumn("once", F.explode(F.lit([0]))).drop("once")
     return rows
 
 
@@ -74,18 +74,20 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
-def count_leading(ordered: Column, holds: Callable[[Column], Column]) -> Column:
-    """By binary search, the length of the prefix of an array whose elements satisfy `holds`."""
-    size = F.size(ordered)
-    top_bit = F.floor(F.log2(size + 1)).cast("int")
+def search_steps(size: Column) -> Column:
+    """The descending powers of two with which `count_below` searches an array of this size."""
+    bits = F.sequence(F.floor(F.log2(size + 1)).cast("int"), F.lit(0), F.lit(-1))
+    return F.transform(bits, lambda bit: shift_left(F.lit(1), bit))
 
-    def advance(count: Column, bit: Column) -> Column:
-        further = count + shift_left(F.lit(1), bit)
-        return F.when((further <= size) & holds(F.get(ordered, further - 1)), further).otherwise(
-            count
-        )
 
-    return F.aggregate(F.sequence(top_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)
+def count_below(ordered: Column, bound: Column, steps: Column) -> Column:
+    """By binary search, how many elements of a sorted array are less than `bound`."""
+
+    def advance(count: Column, step: Column) -> Column:
+        further = count.bitwiseOR(step)
+        return F.when(F.try_element_at(ordered, further) < bound, further).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def shift_left(value: Column, bits: Column) -> Column:

@@ -66,7 +66,8 @@ class FluxPlan:
     @cached_property
     def slots(self) -> DataFrame:
         """The rows of `slot_statistics`, with the figures of their blanks as well."""
-        return statistics.correct_slots(materialize(statistics.flux_moments(self.fluxes)))
+        slots = statistics.correct_slots(materialize(statistics.flux_moments(self.fluxes)))
+        return materialize(slots) if self._readings_are_stored else slots
 
     @property
     def slot_statistics(self) -> DataFrame:

@@ -42,7 +42,7 @@ def run_workload(module: str, folder: Path) -> list[Task]:
 
 def read_tasks(folder: Path) -> list[Task]:
     groups, tasks = {}, []
-    for event in map(json.loads, next(folder.glob("local-*")).read_text().splitlines()):
+    for event in map(json.loads, next(folder.glob("local-*")).read_bytes().splitlines()):
         if event["Event"] == "SparkListenerJobStart":
             group = event["Properties"].get("spark.jobGroup.id")
             groups |= dict.fromkeys(event["Stage IDs"], group)

@@ -7,8 +7,6 @@ import random
 import sys
 from pathlib import Path
 
-from soilbreath.gases import default_gas_headers, default_gas_masses
-from soilbreath.jobs.backfill import Backfill
 from soilbreath.jobs.logs import process_log_folder, standardize_log_folder
 from soilbreath.plans import LogPlan
 from soilbreath.scale.scratch import materialize
@@ -36,7 +34,6 @@ def main(folder: str) -> None:
     schedule = {"total_cycles": 6, "samples_per_cycle": 4, "minutes_per_sample": 10}
     runs = table(spark, "runs", [run(run_id, **schedule) for run_id in range(N_LOGS)])
     lines = materialize(read_folder(spark, logs, "run_id").lines)
-    catalogues = default_gas_headers(spark), default_gas_masses(spark)
 
     def drain(rows) -> None:
         rows.write.format("noop").mode("append").save()
@@ -46,7 +43,6 @@ def main(folder: str) -> None:
         "timestamps": lambda: drain(LogPlan(lines).timestamps),
         "standardize": lambda: standardize_log_folder(spark, logs, f"{folder}/standardized"),
         "process": lambda: drain(process_log_folder(spark, logs, runs, f"{folder}/out").metrics),
-        "backfill": lambda: Backfill(lines, runs, *catalogues, f"{folder}/backfill").run(4),
     }
     for name, job in jobs.items():
         spark.sparkContext.setJobGroup(name, name)

@@ -80,3 +80,15 @@ def test_a_huge_run_is_spread_over_the_tasks(tmp_path):
     heavy = [tasks for tasks in loads.values() if sum(tasks) > 10_000]
     assert len(heavy) >= 10
     assert max(max(tasks) / sum(tasks) for tasks in heavy) < 0.25
+
+
+def test_log_text_is_read_and_shuffled_sparingly_without_broadcasts(tmp_path):
+    scanned, shuffled = Counter(), Counter()
+    for task in run_workload("tests.log_chain_load", tmp_path):
+        scanned[task.group] += task.rows_scanned
+        shuffled[task.group] += task.bytes_shuffled
+    # Rows read and bytes shuffled, as multiples of one plain shuffle of the lines.
+    limits = {"timestamps": (3.5, 1.0), "standardize": (4.5, 1.9), "process": (11, 7.5)}
+    for job, (passes, shuffles) in limits.items():
+        assert scanned[job] / scanned["one_shuffle"] <= passes, job
+        assert shuffled[job] / shuffled["one_shuffle"] <= shuffles, job

@@ -83,7 +83,8 @@ def test_context_flows_both_ways_but_not_between_pages():
 
 @pytest.mark.parametrize("layout", LAYOUTS, ids=["semantic", "named", "anonymous"])
 def test_held_out_layouts(spark, labeller, layout):
-    found = extract_main_text(pages(spark, [laid_out(layout, seed) for seed in range(40)]), labeller)
+    held_out = pages(spark, [laid_out(layout, seed) for seed in range(40)])
+    found = extract_main_text(held_out, labeller)
     assert sum(row.text == row.expected for row in found.collect()) >= 38
 
 

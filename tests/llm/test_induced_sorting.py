@@ -25,7 +25,8 @@ def assert_sorted_like_brute_force(text: bytes, max_common: int, store: SpillSto
 
 
 @pytest.mark.parametrize(
-    "text", [b"", b"a", b"mississippi", b"a" * 500, b"ab" * 200, b"b" + b"a" * 300 + b"b", b"\0\xff\0"]
+    "text",
+    [b"", b"a", b"mississippi", b"a" * 500, b"ab" * 200, b"b" + b"a" * 300 + b"b", b"\0\xff\0"],
 )
 @pytest.mark.parametrize("block", [8, 4096])
 def test_special_texts(tmp_path, text, block):

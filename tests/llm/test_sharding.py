@@ -28,7 +28,8 @@ def shard(docs, n_shards):
 
 def test_bytes_are_even_when_a_third_of_the_rows_are_copies(spark):
     rows = [(i, prose(20, "copy") if i % 3 == 0 else prose(i % 50, i)) for i in range(1500)]
-    totals = [row[1] for row in shard(documents(spark, rows), 10).groupBy("shard").sum("size").collect()]
+    sharded = shard(documents(spark, rows), 10)
+    totals = [total for _, total in sharded.groupBy("shard").sum("size").collect()]
     assert len(totals) == 10
     assert max(totals) < 1.02 * min(totals)
 

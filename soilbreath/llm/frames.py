@@ -101,5 +101,12 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def stable_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
-    """At most `limit` rows, chosen by a hash of their keys and so the same on every run."""
-    return rows.orderBy(F.xxhash64(*keys), *keys).limit(limit)
+    """At most `limit` distinct rows, chosen by a hash of their keys and so the same on every run.
+
+    A bare top-k would gather `limit` rows from every partition. A count first tells which hashes
+    are too large to stand a chance.
+    """
+    rank, n_rows = F.xxhash64(*keys), rows.count()
+    share = min(1.0, (2 * limit + 100) / max(n_rows, 1))
+    likely = rows.where(rank <= int(share * 2**64) - 2**63 - 1).distinct()
+    return likely.orderBy(rank, *keys).limit(limit)

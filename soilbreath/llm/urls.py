@@ -70,7 +70,7 @@ def train_url_model(labelled: DataFrame, max_urls: int = MAX_TRAINING_URLS) -> U
         .agg(F.count("*").alias("n_urls"), F.avg("blocked").alias("block_rate"))
         .where(F.col("n_urls") >= _MIN_SUFFIX_URLS)
     )
-    sample = materialize(stable_sample(labelled.distinct(), max_urls, "url", "blocked"))
+    sample = materialize(stable_sample(labelled, max_urls, "url", "blocked"))
     described, features = _with_features(sample, suffixes, block_rate)
     rows = sorted(described.select(*features, "blocked").collect())
     table = np.array(rows, np.float64).reshape(len(rows), len(features) + 1)

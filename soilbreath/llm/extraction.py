@@ -26,12 +26,12 @@ from soilbreath.scale.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 N_SOURCE_PAGES = 100
-N_TRAINING_PAGES = 2000
-N_UPDATES = 300
+N_TRAINING_PAGES = 3000
+N_UPDATES = 700
 _MAX_SOURCE_PAGE_BYTES = 200_000
 _MAX_PATH_TOKENS = 512
 _WORD_BITS = 5
-_N_MEASURES = 8
+_N_MEASURES = 11
 _PLACEHOLDER_WORDS = "lorem ipsum dolor sit amet, consectetur adipiscing elit.".split() * 50
 
 
@@ -52,8 +52,8 @@ class BlockLabeller:
         for marked in filter(None, (leaf_blocks(page, token_bits) for page in marked_pages)):
             blocks = [block._replace(text=block.text.replace(MAIN_MARK, "")) for block in marked]
             labels = np.array([MAIN_MARK in block.text for block in marked])
-            examples.append((_describe([blocks], len(tokens), hasher), labels))
-        network = BiLstm.untrained(len(tokens) + 2**_WORD_BITS + _N_MEASURES)
+            examples.append((_describe([blocks], len(tokens), hasher).astype(np.float16), labels))
+        network = BiLstm.untrained(2 * len(tokens) + 2**_WORD_BITS + _N_MEASURES)
         network.fit(examples, n_updates)
         return cls(token_bits, network)
 
@@ -105,9 +105,10 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
 def _describe(pages: list[list[Block]], n_tokens: int, hasher: SubstringHasher) -> np.ndarray:
     """One row for each block of the pages: its path, its hashed words and its measures."""
     blocks = [block for page in pages for block in page]
-    width = n_tokens // 8 + 1
-    packed = np.frombuffer(b"".join(b.path.to_bytes(width, "little") for b in blocks), np.uint8)
-    paths = np.unpackbits(packed.reshape(-1, width), axis=1, count=n_tokens, bitorder="little")
+    width = n_tokens // 4 + 1
+    packed = b"".join((b.path << n_tokens | b.near).to_bytes(width, "little") for b in blocks)
+    rows = np.frombuffer(packed, np.uint8).reshape(-1, width)
+    paths = np.unpackbits(rows, axis=1, count=2 * n_tokens, bitorder="little")
 
     words = Words.of([block.text.encode().lower() for block in blocks])
     buckets = hasher(words.data, words.starts, words.ends) >> np.uint64(64 - _WORD_BITS)
@@ -120,18 +121,23 @@ def _describe(pages: list[list[Block]], n_tokens: int, hasher: SubstringHasher)
 
 
 def _measure(page: list[Block]) -> Iterator[tuple[float, ...]]:
-    prose = Counter()
+    in_container, under_parent = Counter(), Counter()
     for block in page:
-        prose[block.container] += len(block.text) * (1 - block.link_share)
-    most_prose = max(prose.values(), default=0) + 1
+        prose = len(block.text) * (1 - block.link_share)
+        in_container[block.container] += prose
+        under_parent[block.parent] += prose
+    total = in_container.total() + 1
     for before, block, after in zip([None, *page], page, [*page[1:], None]):
         yield (
             min(log(len(block.text) + 1), 7) / 3 - 1,
             block.link_share,
-            prose[block.container] / most_prose,
+            in_container[block.container] / total,
+            under_parent[block.parent] / total,
             min(block.closed, 5) / 2,
             min(block.opened, 5) / 2,
             before is not None and before.container == block.container,
+            before is not None and before.parent == block.parent,
             after is not None and after.container == block.container,
+            after is not None and after.parent == block.parent,
             after is None,
         )

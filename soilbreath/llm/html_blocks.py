@@ -56,8 +56,10 @@ class Block(NamedTuple):
 
     text: str
     path: int  # One bit for each known token on the path from the root
+    near: int  # The same for the path from the nearest box that is more than a bare div
     link_share: float
     container: int  # The same for blocks whose nearest enclosing box is the same
+    parent: int  # The same again, but text that lies bare in a box counts as that box itself
     closed: int  # How many block-level elements ended since the block before
     opened: int
 
@@ -65,11 +67,13 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     tag: str
     path: int
+    near: int
     in_link: bool
     hidden: bool
     block: int  # Where on the stack the nearest block-level element is, itself included
     depth: int
     container: int
+    parent: int
 
 
 def path_tokens(html: str) -> set[str]:
@@ -106,7 +110,7 @@ class _BlockReader:
     def __init__(self, token_bits: Mapping[str, int]):
         self.blocks: list[Block] = []
         self._bits = token_bits
-        self._stack = [_Element("", 0, False, False, 0, 0, 0)]
+        self._stack = [_Element("", 0, 0, False, False, 0, 0, 0, 0)]
         self._places: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._path, self._link_chars = -1, 0
@@ -134,20 +138,23 @@ class _BlockReader:
             self.close("a")
         if tag in _VOID_TAGS or (tag in _UNSEEN_TAGS and attributes.endswith("/")):
             return
-        _, path, in_link, hidden, block, depth, container = self._stack[-1]
-        path |= self._bits.get(f"<{tag}>", 0)
+        _, path, near, in_link, hidden, block, depth, container, parent = self._stack[-1]
+        own = self._bits.get(f"<{tag}>", 0)
         # Classes of the whole page, such as "has-sidebar", say nothing about any one block.
         if attributes and tag not in ("html", "body"):
             values = _parse_attributes(attributes)
             for word in _name_words(values):
-                path |= self._bits.get(word, 0)
+                own |= self._bits.get(word, 0)
             hidden |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         if is_block:
-            block, depth = len(self._stack), depth + 1
-            container = container if tag in _TEXT_TAGS else identity
+            block, depth, parent = len(self._stack), depth + 1, container
+            if tag not in _TEXT_TAGS:
+                container, near = identity, near if own == self._bits.get("<div>") else 0
         in_link, hidden = in_link or tag == "a", hidden or tag in _UNSEEN_TAGS
         self._places[tag].append(len(self._stack))
-        self._stack.append(_Element(tag, path, in_link, hidden, block, depth, container))
+        self._stack.append(
+            _Element(tag, path | own, near | own, in_link, hidden, block, depth, container, parent)
+        )
 
     def close(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -168,8 +175,10 @@ class _BlockReader:
                 Block(
                     text,
                     self._path | self._bits.get(f"leaf <{element.tag}>", 0),
+                    element.near,
                     min(1.0, self._link_chars / len(text)),
                     element.container,
+                    element.parent,
                     self._last_depth - self._least_depth,
                     element.depth - self._least_depth,
                 )

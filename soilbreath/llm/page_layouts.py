@@ -12,30 +12,36 @@ from random import Random
 # Put inside a block of a training page, this private-use character marks it as main text.
 MAIN_MARK = "\ue000"
 
-# For each part of a page: the element made for it, and names that sites commonly give it.
-_PARTS = {
-    "article": ("article", "article content post entry story text body prose main-content "
-                "post-body entry-content article-body articleBody blog-post"),
-    "wrapper": ("main", "main page wrapper wrap container layout site row col column inner app "
-                "root primary content grid"),
-    "menu": ("nav", "nav navbar navigation menu main-menu site-nav breadcrumb breadcrumbs crumbs "
-             "pagination pager links topnav toolbar"),
-    "header": ("header", "header site-header masthead topbar top-bar top banner logo brand head "
-               "hdr"),
-    "footer": ("footer", "footer site-footer page-footer foot bottom copyright legal colophon "
-               "contentinfo ftr"),
-    "sidebar": ("aside", "sidebar side aside widget rail complementary secondary popular "
-                "trending side-col"),
-    "related": ("aside", "related related-posts recommended teaser more share social sharing tags "
-                "read-more"),
-    "notice": ("dialog", "notice cookie cookies cookie-banner consent gdpr alert popup modal "
-               "overlay dialog notification disclaimer paywall"),
-    "advert": ("aside", "ad ads advert adverts advertisement advertising adv ad-slot adsbygoogle "
-               "sponsor sponsored promo promotion ad-box"),
-    "form": ("form", "form newsletter subscribe signup login search contact"),
-    "comments": ("section", "comments comment comment-list discussion replies reply responses "
-                 "thread disqus reader-comments feedback"),
+# The element made for each part of a page.
+_TAGS = {
+    "article": "article",
+    "wrapper": "main",
+    "menu": "nav",
+    "header": "header",
+    "footer": "footer",
+    "sidebar": "aside",
+    "related": "aside",
+    "notice": "dialog",
+    "advert": "aside",
+    "form": "form",
+    "comments": "section",
 }
+# Names that sites commonly give each part, the most usual one first.
+_NAMES = {
+    "article": "article content post entry story text body prose main-content post-body blog-post",
+    "wrapper": "main page wrapper wrap container layout site row col inner app root content grid",
+    "menu": "nav navbar navigation menu main-menu breadcrumb breadcrumbs crumbs pagination links",
+    "header": "header site-header masthead topbar top-bar top banner logo brand head hdr",
+    "footer": "footer site-footer page-footer foot bottom copyright legal colophon contentinfo ftr",
+    "sidebar": "sidebar side aside widget rail complementary secondary popular trending side-col",
+    "related": "related related-posts recommended teaser more share social sharing tags read-more",
+    "notice": "notice cookie cookies cookie-banner consent gdpr alert popup modal overlay dialog",
+    "advert": "ad ads advert adverts advertisement advertising adv ad-slot sponsor sponsored promo",
+    "form": "form newsletter subscribe signup login search contact",
+    "comments": "comments comment comment-list discussion replies reply responses thread feedback",
+}
+# Wrappers around a whole page that look like one of its parts.
+_DECOYS = ("<form>", '<div class="layout has-sidebar">', '<div class="page with-ads comments-on">')
 # Stock phrases of the parts around an article.
 _PHRASES = {
     "header": ("Skip to content", "Sign in", "Welcome to our site"),
@@ -61,8 +67,9 @@ class _Composer:
     def __init__(self, words: Sequence[str], random: Random):
         self._words, self._random = words, random
         self._tag_rate, self._name_rate = random.choice(
-            [(0.9, 0.3), (0.9, 0.3), (0.5, 1), (0, 1), (0, 1), (0.3, 0.5), (0, 0)]
+            [(0.9, 0.3), (0.9, 0.3), (0.5, 1), (0, 1), (0, 1), (0.3, 0.5), (0, 0), (0, 0)]
         )
+        self._paragraph = random.choice(["<p>{}</p>"] * 4 + ["<div>{}</div>"])
 
     def page(self) -> str:
         pick, some = self._random.choice, self._some_parts
@@ -72,14 +79,21 @@ class _Composer:
             middle = self._box("wrapper", middle)
         footer = self._part("footer") if self._chance(0.8) else ""
         columns = [some(_ABOVE, pick([0, 1, 2, 3])), middle, some(_BELOW, pick([0, 0, 1])) + footer]
-        if self._chance(0.06):
-            return "<body><table><tr><td>" + "<td>".join(columns)
         body = "".join(columns) + some(["notice"], self._chance(0.1))
-        return pick(["<html><body>", "<html><body>", "<html><body><div>", ""]) + body
+        if self._chance(0.12):
+            top = f"<td>{self._text(2, 20)}<tr>" if self._chance(0.5) else ""
+            cells = "".join(pick(["<td>", "<tr><td>"]) + self._unboxed(cell) for cell in columns)
+            body = f"<table><tr>{top}{cells}" + pick(["", f"<tr><td>{self._text(2, 20)}"])
+        opening = pick(_DECOYS) if self._chance(0.1) else pick(["", "", "<div>"])
+        return pick(["<html><body>", "<html><body>", "<body>", ""]) + opening + body
+
+    def _unboxed(self, markup: str) -> str:
+        return markup.removeprefix('<div class="">') if self._chance(0.7) else markup
 
     def _article(self) -> str:
-        title = f"<h1>{self._main(1, 12)}</h1>"
-        title = self._random.choice([title] * 5 + ["", title.replace("h1>", "h2>")])
+        words = self._main(1, 12)
+        others = ["", f"<h2>{words}</h2>", f"<h1><a>{words}</a></h1>", f"<div>{words}</div>"]
+        title = f"<h1>{words}</h1>" if self._chance(0.65) else self._random.choice(others)
         blocks = [
             self._part(self._random.choice(_INSIDE), always_marked=True)
             if self._chance(0.08)
@@ -87,6 +101,11 @@ class _Composer:
             for _ in range(self._random.choice([1, 1, 2, 3, 5, 8, 12, 25]))
         ]
         body = "".join(blocks)
+        if self._chance(0.15):
+            halves = blocks[: len(blocks) // 2], blocks[len(blocks) // 2 :]
+            body = "".join(
+                f"<section><h2>{self._main(1, 8)}</h2>{''.join(half)}</section>" for half in halves
+            )
         if self._chance(0.25):
             body = f'<div class="{self._name("article")}">{body}</div>'
         if self._chance(0.2):
@@ -94,7 +113,7 @@ class _Composer:
             body += self._part(closing, always_marked=True)
         if self._chance(0.15 * self._tag_rate):
             return f"<article><header>{title}</header>{body}</article>"
-        if self._chance(0.15 * self._tag_rate):
+        if self._chance(0.25 * self._tag_rate):
             return f"<main>{title}{body}</main>"
         return self._box("article", title + body)
 
@@ -105,6 +124,8 @@ class _Composer:
             lambda: f"<p><b>{main(1, 60)}</b></p>",
             lambda: f"<p><em>{main(1, 30)}</em></p>",
             lambda: f"<p>{main(4, 50)} {self._link(4)} <span>{main(1, 30)}</span></p>",
+            lambda: f"<p>{main(1, 6)} {self._link(9)}</p>",
+            lambda: f"<p><a>{main(2, 9)}</a></p>",
             lambda: f"<h{count}>{main(1, 8)}</h{count}>",
             lambda: f"<section><h2>{main(1, 8)}</h2><p>{main(5, 90)}</p></section>",
             lambda: f"<div>{main(10, 90)}<br>{main(1, 60)}</div>",
@@ -118,7 +139,8 @@ class _Composer:
             lambda: f"<table><tbody><tr><th>{main(1, 3)}<tr><td>{main(1, 20)}</table>",
             lambda: main(10, 120),
         ]
-        return self._random.choice(shapes)() if self._chance(0.4) else f"<p>{main(3, 300)}</p>"
+        paragraph = self._paragraph.format(main(2, 300))
+        return self._random.choice(shapes)() if self._chance(0.35) else paragraph
 
     def _some_parts(self, kinds: Sequence[str], count: int) -> str:
         return "".join(self._part(kind) for kind in self._random.sample(kinds, count))
@@ -132,9 +154,9 @@ class _Composer:
             return self._box(kind, self._links(2), always_marked)
         heading = self._random.choice(["", f"<h2>{line(3)}</h2>", f"<h3>{line(3)}</h3>"])
         prose, button = f"<p>{line(60)}</p>", f"<button>{self._text(1, 2)}</button>"
+        brand = self._random.choice(["", f"<h1>{self._link(3)}</h1>", f"<h1>{line(3)}</h1>"])
         contents = {
-            "header": [f"<h1>{self._link(3)}</h1>", f"<h1>{line(3)}</h1>{self._links(2)}", line(9),
-                       f"<p>{line(12)}</p>{self._links(2)}"],
+            "header": [brand, line(20), brand + self._links(2), f"{brand}<p>{line(20)}</p>"],
             "footer": [line(30), prose, self._links(2) + prose],
             "sidebar": [heading + self._links(9), heading + prose, prose + self._links(6)],
             "related": [heading + self._links(9)],
@@ -165,17 +187,18 @@ class _Composer:
         )
 
     def _box(self, kind: str, inner: str, always_marked: bool = False) -> str:
-        tag = _PARTS[kind][0] if self._chance(self._tag_rate) else "div"
+        tag = _TAGS[kind] if self._chance(self._tag_rate) else "div"
         if kind in ("advert", "notice", "related") and self._chance(0.8):
             tag = "div"
-        needs_name = tag in ("div", "section") and (always_marked or self._tag_rate > 0.5)
+        is_marked = always_marked or self._chance(self._tag_rate**3)
+        needs_name = is_marked and tag in ("div", "section")
         name = self._name(kind) if needs_name or self._chance(self._name_rate) else ""
         if name and self._chance(0.2):
             name += self._random.choice([" container", " inner", " wrapper", " box", " content"])
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _name(self, kind: str) -> str:
-        names = _PARTS[kind][1].split()
+        names = _NAMES[kind].split()
         return names[0] if self._chance(0.2) else self._random.choice(names)
 
     def _links(self, longest: int) -> str:

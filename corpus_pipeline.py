@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it kept, and the folder that holds the `labels`
 and `benchmark` tables. Its result is written to the cluster's shared folder and read again, so a
 lost executor never repeats an earlier stage.
+
+Null and empty texts are judged like any other, and count as copies of one another. Repeated rows
+leave one copy, and of several copies the one with the smallest id stays. Extra columns pass through
+to the packing stage, whatever their names, and an empty table gives no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +16,9 @@ from soilbreath.llm import decontamination, near_duplicates, packing, quality, r
 from soilbreath.llm.queries import quality_model, read_table, vocabulary_path
 from soilbreath.scale.scratch import materialize
 
+# About the length of fifty short words.
+MIN_REPEAT_BYTES = 256
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -24,8 +31,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the strings of 400 bytes or more that occur twice, and recount the characters."""
-    return repeats.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out every long passage that occurs twice, and recount the characters."""
+    cut = repeats.remove_repeats(docs.drop("n_chars"), MIN_REPEAT_BYTES)
+    return cut.withColumn("n_chars", F.length("text")).to(docs.schema)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ of the text and hashes that tuple. Unlike plain MinHash it changes when passages
 repeated, so it follows edit distance.
 
 Rather than hash every k-mer once for each element, a hash deals each k-mer to one of the elements
-(Dahlgaard et al., 2017). A short text is dealt for several rounds, so that every element has enough
-to pick from. A later round never displaces an earlier one, so texts of any lengths compare.
+(Dahlgaard et al., 2017). A short text is dealt in several turns, so that every element has enough
+to pick from. A later turn never displaces an earlier one, so texts of any lengths compare.
 
 Spark interprets the lambdas, and there a bitwise operator costs far less than an addition.
 """
@@ -29,8 +29,8 @@ from soilbreath.llm.frames import (
     wrap_rows,
 )
 
-# A draw is one positive long: its element, its round, a hash and the k-mer's index, in this order.
-_ELEMENT_SHIFT, _ROUND_SHIFT = 55, 43
+# A draw is one positive long: its element, its turn, a hash and the k-mer's index, in this order.
+_ELEMENT_SHIFT, _TURN_SHIFT = 55, 43
 _MAX_ELEMENTS = 2 ** (63 - _ELEMENT_SHIFT)
 _MAX_TUPLE_SIZE = 4
 _DRAWS_PER_PICK = 4
@@ -58,7 +58,8 @@ class OrderMinHash:
         """Add the signature of a whole text as an array of integers, without a shuffle.
 
         Equal texts have equal signatures. A text of fewer than `k` words is a single k-mer, so
-        null, empty and blank texts share one signature. The work is n log n in the words.
+        null, empty and blank texts share one signature. The work is n log n in the words. Other
+        columns pass through, and an empty table stays empty.
         """
         rows = wrap_rows(docs, or_empty(column).alias("text"))
         spaced = F.regexp_replace(F.regexp_replace("text", _UNSPACED, " $0 "), r"[\t-\r]", " ")
@@ -79,18 +80,18 @@ class OrderMinHash:
 
     def _draws(self) -> Column:
         wanted = _DRAWS_PER_PICK * self.tuple_size * self.n_elements
-        rounds = indices(F.ceil(wanted / F.size("labels")).cast("int")).cast("array<long>")
-        hashed_bits = (self.n_elements - 1 << _ELEMENT_SHIFT) + 2**_ROUND_SHIFT - 1
+        turns = indices(F.ceil(wanted / F.size("labels")).cast("int")).cast("array<long>")
+        hashed_bits = (self.n_elements - 1 << _ELEMENT_SHIFT) + 2**_TURN_SHIFT - 1
 
-        def deal(round_bits: Column, mask: Column) -> Column:
+        def deal(turn_bits: Column, mask: Column) -> Column:
             def draw(label: Column, index: Column) -> Column:
-                hashed = F.xxhash64(label.bitwiseXOR(round_bits)).bitwiseAND(mask)
-                return _never_null(hashed.bitwiseOR(round_bits).bitwiseOR(index))
+                hashed = F.xxhash64(label.bitwiseXOR(turn_bits)).bitwiseAND(mask)
+                return _never_null(hashed.bitwiseOR(turn_bits).bitwiseOR(index))
 
             return F.transform("labels", draw)
 
-        shifted = F.transform(rounds, lambda round_no: F.shiftleft(round_no, _ROUND_SHIFT))
-        masks = F.transform(rounds, lambda _: hashed_bits - F.col("index_mask"))
+        shifted = F.transform(turns, lambda turn: F.shiftleft(turn, _TURN_SHIFT))
+        masks = F.transform(turns, lambda _: hashed_bits - F.col("index_mask"))
         return F.sort_array(F.flatten(F.zip_with(shifted, masks, deal)))
 
     def _hash_tuples(self) -> Column:

@@ -39,7 +39,7 @@ def find_separators(lines: DataFrame) -> DataFrame:
     )
 
 
-def survey_blocks(lines: DataFrame) -> DataFrame:
+def summarize_blocks(lines: DataFrame) -> DataFrame:
     """Per block: `n_lines`, `first_line`, its first separator `marks`, and where data could begin.
 
     Data begins at the first line whose first field is a time. That line is found for both
@@ -65,7 +65,7 @@ def survey_blocks(lines: DataFrame) -> DataFrame:
 
 
 def find_data_starts(blocks: DataFrame) -> DataFrame:
-    """Per log of `survey_blocks`: `n_lines`, `separator`, `first_data_line` and any `error`.
+    """Per log of `summarize_blocks`: `n_lines`, `separator`, `first_data_line` and any `error`.
 
     `is_long` marks the logs of several blocks, and `timed_preamble` those in which a time that is
     followed by the other separator comes before the data.

@@ -144,7 +144,7 @@ class LogPlan:
 
     @cached_property
     def _blocks(self) -> DataFrame:
-        return materialize_lookup(layout.survey_blocks(self.lines))
+        return materialize_lookup(layout.summarize_blocks(self.lines))
 
     @property
     def _block_keys(self) -> DataFrame:

@@ -56,7 +56,7 @@ def list_files(scan: DataFrame, path: str) -> list[str]:
         return set(joined.split("\0")) - {""}
 
     files = {re.sub(r"^(\w+):///", r"\1:/", unquote(uri)) for uri in fetch(scan._jdf.inputFiles())}
-    unknown = {location.toString()} - files
+    unknown = fetch(hadoop.fs.FileUtil.stat2Paths(filesystem.globStatus(location))) - files
     while unknown:
         locations = hadoop.util.StringUtils.stringToPath(strings.split("\0".join(unknown), "\0"))
         found = fetch(hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(locations)))

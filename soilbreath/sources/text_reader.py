@@ -21,8 +21,8 @@ SMALL_FILE_DEFAULTS = {
 }
 
 _WHOLE_FILE_BYTES = 4 << 20
-# Names that Spark would try to unpack, and then fail on if they hold anything else.
-_PACKED_NAME = r"(?i)\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)\z"
+# Spark fails on a name with a colon, and on a file that isn't packed the way its name says.
+_RISKY_NAME = r"(?i):|\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)\z"
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
 _LINE_COLUMNS = ["named_id", "file_path", "line_no", "line_text"]
 
@@ -59,7 +59,7 @@ def watch_folder(reader: DataStreamReader, path: str) -> DataFrame:
     """A stream for `store_files`. It passes over empty files and hidden names."""
     scan = _scan_text(reader, path)
     files = _with_metadata(reader.format("binaryFile").schema(_FILE_SCHEMA).load(path))
-    return _with_listing(scan, files.where("is_packed").select("file_path"))
+    return _with_listing(scan, files.where("is_risky").select("file_path"))
 
 
 def store_files(spark: SparkSession, scan: DataFrame, id_column: str) -> TextFiles:
@@ -105,20 +105,24 @@ def _scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     is_small = F.col("file_size") <= _WHOLE_FILE_BYTES
     small, large = (
         _with_metadata(reader.text(path, wholetext=whole))
-        .where(~F.col("is_packed") & (is_small if whole else ~is_small))
+        .where(~F.col("is_risky") & (is_small if whole else ~is_small))
         .withColumn("named_id", _named_id())
         for whole in (True, False)
     )
-    text = F.regexp_replace("value", r"\A\x{FEFF}|(?:\r\n?|\n)\z", "")
-    whole_files = small.select(
-        "named_id",
-        "file_path",
-        F.posexplode(F.split(text, r"\r\n?|\n")).alias("line_no", "line_text"),
-    ).withColumns(
-        {
-            "line_no": F.col("line_no").cast("long"),
-            "kind": F.when(F.col("line_no") == 0, "first").otherwise("later"),
-        }
+    text = F.col("value")
+    unified = F.when(text.contains("\r"), F.regexp_replace(text, "\r\n?", "\n")).otherwise(text)
+    n_lines = F.size("pieces") - (F.element_at("pieces", -1) == "").cast("int")
+    is_first, unmarked = F.col("pos") == 0, F.regexp_replace("col", "^\N{BYTE ORDER MARK}", "")
+    whole_files = (
+        small.withColumn("pieces", F.split(unified, "\n"))
+        .select("named_id", "file_path", F.posexplode(F.slice("pieces", 1, n_lines)))
+        .select(
+            "named_id",
+            "file_path",
+            F.col("pos").cast("long").alias("line_no"),
+            F.when(is_first, unmarked).otherwise(F.col("col")).alias("line_text"),
+            F.when(is_first, "first").otherwise("later").alias("kind"),
+        )
     )
     splits = large.selectExpr(
         "named_id", "file_path", "file_block_start", "value AS line_text", "'split' AS kind"
@@ -142,7 +146,7 @@ def _with_metadata(scan: DataFrame) -> DataFrame:
     return scan.select(
         "*",
         F.regexp_replace(decoded, r"^(\w+):///", "$1:/").alias("file_path"),
-        F.col("_metadata.file_name").rlike(_PACKED_NAME).alias("is_packed"),
+        F.col("_metadata.file_name").rlike(_RISKY_NAME).alias("is_risky"),
         "_metadata.file_size",
         "_metadata.file_block_start",
     )

@@ -94,6 +94,7 @@ def test_every_file_is_read_or_has_a_reason(spark, tmp_path):
         "_x.log": b"hidden\r\nname",
         ".attic/old 100%.log": b"hidden folder\n",
         "empty.log": b"",
+        "at 09:30.log": b"colon",
         "2.gz": b"plain text\n",
         "3.gz": gzip.compress(os.urandom(100_000).hex().encode())[:-5000],
     }
@@ -102,11 +103,13 @@ def test_every_file_is_read_or_has_a_reason(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
     folder = read_folder(spark, str(tmp_path), "id")
     read = {"_x.log": ["hidden", "name"], "old 100%.log": ["hidden folder"], "2.gz": ["plain text"]}
+    read["at 09:30.log"] = ["colon"]
     unread = {"empty.log": "empty_file", "3.gz": "unreadable_file"}
     assert texts_by_file(folder) == read
     errors = dict(folder.files.select("file_name", "read_error").collect())
     assert errors == dict.fromkeys(read) | unread
     assert read_folder(spark, str(tmp_path / "_x.log"), "id").lines.count() == 2
+    assert read_folder(spark, str(tmp_path / ".attic/*.log"), "id").lines.count() == 1
     assert read_folder(spark, str(tmp_path / ".attic/nothing"), "id").files.isEmpty()
 
 

@@ -30,6 +30,7 @@ from soilbreath.llm.frames import (
 from soilbreath.scale.scratch import materialize
 
 _MAX_BROADCAST_ENTRIES = 1_000_000
+_SIEVE_CELL_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -133,12 +134,15 @@ def _promising_windows(texts: DataFrame, items: DataFrame, matching: Matching) -
     width, threshold = matching.shingle_words, matching.min_similarity
     known = materialize(items.select("size", F.explode("hashes").alias("hash")).distinct())
     words, position = F.col("words"), F.col("position")
-    hits = (
+    shingles = (
         with_stored(texts, words=_words())
         .withColumn("n_shingles", F.size(words) - (width - 1))
         .withColumn("position", F.explode(indices(F.col("n_shingles"))))
         .withColumn("hash", F.xxhash64(*(words[position + i] for i in range(width))))
-        .join(_broadcast_if_small(known, F.lit(1)), "hash")
+    )
+    hits = (
+        _sieve(shingles, known)
+        .join(known, "hash")
         .groupBy(*DOCUMENT_KEY, "n_shingles", "size")
         .agg(F.sort_array(F.collect_set("position")).alias("hits"))
     )
@@ -164,6 +168,19 @@ def _promising_windows(texts: DataFrame, items: DataFrame, matching: Matching) -
     )
 
 
+def _sieve(shingles: DataFrame, known: DataFrame) -> DataFrame:
+    """Drop nearly all shingles whose `hash` isn't known, before they reach a shuffle.
+
+    This is a Bloom filter as a table of 64-bit cells. However large the benchmark, it has at most
+    2**20 rows to broadcast, and it lets every known shingle through.
+    """
+    cell = F.shiftrightunsigned("hash", 64 - _SIEVE_CELL_BITS).alias("cell")
+    probe = F.expr(" | ".join(f"shiftleft(1L, int(hash >> {6 * i} & 63))" for i in range(4)))
+    cells = known.groupBy(cell).agg(F.bit_or(probe).alias("cell_bits"))
+    met = shingles.withColumn("cell", cell).join(F.broadcast(cells), "cell")
+    return met.where(F.col("cell_bits").bitwiseAND(probe) == probe)
+
+
 def _verified_matches(passages: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     items = items.withColumnsRenamed({"fingerprint": "item_fingerprint", "bag": "item_bag"})
     candidates = within_radius(

@@ -6,7 +6,7 @@ of its close pairs, and connected components join those forests.
 """
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ SHARD_SIZE = 32_768
 MAX_TREE_SAMPLE = 500_000
 _SAMPLE_PER_SHARD = 64
 _HASH_SEED = 42
+# A walk through a large forest costs the same for few points as for many, so many walk together.
+_BATCHES_PER_WALK, _SHARDS_PER_BATCH = 100, 32
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -95,14 +97,12 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, shard_size: in
     forest = plan_shards(_unsigned(sample), max_distance, _SAMPLE_PER_SHARD)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            shards, members = zip(*route(forest, _unsigned(batch["fingerprint"])))
-            yield pa.record_batch(
-                {
-                    "shard": np.repeat(shards, [len(points) for points in members]),
-                    "fingerprint": np.concatenate(members).view(np.int64),
-                }
-            )
+        while some := [_unsigned(batch[0]) for batch in islice(batches, _BATCHES_PER_WALK)]:
+            routed = route(forest, np.concatenate(some))
+            while members := dict(islice(routed, _SHARDS_PER_BATCH)):
+                shards = np.repeat(list(members), [len(points) for points in members.values()])
+                points = np.concatenate(list(members.values())).view(np.int64)
+                yield pa.record_batch({"shard": shards, "fingerprint": points})
 
     def link(shard: pa.Table) -> pa.Table:
         points = np.sort(_unsigned(shard["fingerprint"]))

@@ -27,7 +27,7 @@ ship_with_tasks(__name__)
 
 N_SOURCE_PAGES = 100
 N_TRAINING_PAGES = 3000
-N_UPDATES = 700
+N_EPOCHS = 8
 _MAX_SOURCE_PAGE_BYTES = 200_000
 _MAX_PATH_TOKENS = 512
 _WORD_BITS = 5
@@ -43,7 +43,7 @@ class BlockLabeller:
     network: BiLstm
 
     @classmethod
-    def fit(cls, marked_pages: Sequence[str], n_updates: int = N_UPDATES) -> "BlockLabeller":
+    def fit(cls, marked_pages: Sequence[str], n_epochs: int = N_EPOCHS) -> "BlockLabeller":
         """Train on pages in which each block of main text holds `MAIN_MARK`."""
         counts = Counter(token for page in marked_pages for token in sorted(path_tokens(page)))
         tokens = [token for token, _ in counts.most_common(_MAX_PATH_TOKENS)]
@@ -54,7 +54,7 @@ class BlockLabeller:
             labels = np.array([MAIN_MARK in block.text for block in marked])
             examples.append((_describe([blocks], len(tokens), hasher).astype(np.float16), labels))
         network = BiLstm.untrained(2 * len(tokens) + 2**_WORD_BITS + _N_MEASURES)
-        network.fit(examples, n_updates)
+        network.fit(examples, n_epochs)
         return cls(token_bits, network)
 
     def main_texts(self, pages: Iterable[bytes]) -> Iterator[str]:

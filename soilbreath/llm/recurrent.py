@@ -57,9 +57,9 @@ class BiLstm:
         """The log odds for every row of sequences of these lengths, laid end to end."""
         return self._forward(inputs, lengths).logits
 
-    def fit(self, examples: Sequence[tuple[np.ndarray, np.ndarray]], n_updates: int) -> None:
+    def fit(self, examples: Sequence[tuple[np.ndarray, np.ndarray]], n_epochs: int) -> None:
         """Train in place with Adam on (inputs, labels) of sequences. The outcome is repeatable."""
-        random = np.random.default_rng(0)
+        random, n_updates = np.random.default_rng(0), n_epochs * len(examples) // _BATCH_SEQUENCES
         means = {name: np.zeros_like(weight) for name, weight in self.weights.items()}
         squares = {name: np.zeros_like(weight) for name, weight in self.weights.items()}
         for update in range(1, n_updates + 1):

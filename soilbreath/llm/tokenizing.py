@@ -1,10 +1,12 @@
 """Token ids for batches of texts, from a vocabulary file of the `tokenizers` library."""
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from soilbreath.llm.arrays import concatenated_ranges, each_value, in_chunks, offsets_of
@@ -14,20 +16,32 @@ ship_with_tasks(__name__)
 
 TOKEN_TYPE = np.dtype("<u4")
 _WORDS_PER_CALL = 512
+# The split of byte-level BPE, and the bytes that stand for themselves in its vocabularies.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# Anything outside Latin, Greek, Cyrillic, punctuation and common Han might be classed differently
+# by two regular expression engines, if they follow different versions of Unicode.
+_UNSETTLED_CHARACTER = r"[^\x00-\u052f\u2000-\u205f\u4e00-\u9fa5]"
+_SEPARATOR = "\U0010ffff"
 
 
 class BatchEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
     A byte-level BPE vocabulary never merges across the start of a word. With one, each distinct
-    word of a batch is encoded once, which is several times faster. Others get whole texts.
+    word of a batch is encoded once, and ordinary words by the same merges in `tiktoken`, which is
+    many times faster. Other vocabularies get whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _keeps_words_apart(json.loads(definition))
+        parsed = json.loads(definition)
+        self._by_word = _keeps_words_apart(parsed)
+        self._by_rank = _rank_encoding(parsed["model"]) if self._by_word else None
+        markers = [re.escape(token["content"]) for token in parsed["added_tokens"]]
+        self._needs_tokenizer = re.compile("|".join([_UNSETTLED_CHARACTER, *markers])).search
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -55,12 +69,19 @@ class BatchEncoder:
         ids, counts = [], []
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-            ids.append(self._ids([word.decode() for word in some]))
+            ids.append(self._word_ids(some))
             word_starts = offsets_of([len(word) for word in some])
             token_starts = offsets_of(self._token_bytes[ids[-1]])
             counts.append(np.diff(np.searchsorted(token_starts, word_starts)))
         return np.concatenate(ids), offsets_of(np.concatenate(counts))
 
+    def _word_ids(self, words: np.ndarray) -> np.ndarray:
+        if not self._by_rank or self._needs_tokenizer(b"".join(words).decode()):
+            return self._ids([word.decode() for word in words])
+        separated = _SEPARATOR.encode().join(words).decode()
+        ids = self._by_rank.encode_to_numpy(separated, allowed_special="all")
+        return ids[ids != self._by_rank.max_token_value]
+
     def _ids(self, text: str | list[str]) -> np.ndarray:
         [encoding] = self._tokenizer.encode_batch_fast(
             [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
@@ -71,7 +92,8 @@ class BatchEncoder:
 def _keeps_words_apart(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
-        splitter.get("type") == "ByteLevel"
+        definition["model"].get("type") == "BPE"
+        and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and definition["normalizer"] is None
@@ -81,6 +103,24 @@ def _keeps_words_apart(definition: dict) -> bool:
     )
 
 
+def _rank_encoding(model: dict) -> tiktoken.Encoding | None:
+    """The same BPE model for `tiktoken`, if its ids follow the order of its merges."""
+    vocabulary = model["vocab"]
+    merged = [vocabulary["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged != list(range(256, 256 + len(merged))):
+        return None
+    others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
+    to_byte = dict(enumerate(others, 256))
+    ranks = {
+        token.translate(to_byte).encode("latin-1"): rank
+        for token, rank in vocabulary.items()
+        if rank < 256 + len(merged)
+    }
+    return tiktoken.Encoding(
+        "", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={_SEPARATOR: len(ranks)}
+    )
+
+
 def _is_plain_marker(token: dict) -> bool:
     visible = all("!" <= character <= "~" for character in token["content"])
     return visible and not (token["lstrip"] or token["rstrip"])

@@ -26,11 +26,14 @@ def test_lengths_are_binary_digits(n_tokens, lengths):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_batches_get_the_ids_of_whole_texts(name):
-    bits = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "'s", "'", "a", "Zoë", "é", "12", "!?"]
-    bits += ["😀", "<|endoftext|>", "\x00", "\x1f"]
+@pytest.mark.parametrize("rare", [[], ["\u3000", "😀", "<|endoftext|>", "\U0010ffff"]])
+def test_batches_get_the_ids_of_whole_texts(name, rare):
+    bits = [" ", " ", "  ", "\n", "\t", "\u00a0", "'s", "'", "a", "Zoë", "é", "12", "!?"]
+    bits += ["\x00", "\x1f", *rare]
     random = Random(0)
     texts = ["".join(random.choices(bits, k=random.randrange(14))) for _ in range(3000)]
+    characters = map(chr, [*range(0x530), *range(0x2000, 0x2060)])
+    texts += [f"a{c}1{c}!{c} {c}  {c}" for c in characters]
     tokenizer = Tokenizer.from_file(str(vocabulary(name)))
     found = BatchEncoder(vocabulary(name).read_text()).encode(pa.array(texts, pa.binary()))
     for text, ids in zip(texts, found, strict=True):

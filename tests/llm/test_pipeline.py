@@ -47,7 +47,9 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path, mo
 
     blank_copies = [row for row in kept if not (row[1] or "").strip() and row[0] != 900]
     distinct = set(kept) - {*COPIES, *blank_copies}
-    cut = {(doc_id, text and text.replace(PASSAGE, "")) for doc_id, text in distinct}
+    # This text is one phrase over and over, so nothing of it is left.
+    [stutter] = [row for row in kept if "😀" in (row[1] or "")]
+    cut = {(doc_id, text and text.replace(PASSAGE, "")) for doc_id, text in distinct - {stutter}}
     clean = cut - set(QUOTING)
     for stage, expected in zip(stages, [kept, distinct, cut, clean]):
         assert stage.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes

@@ -12,6 +12,7 @@ from soilbreath.operators import cells, clock, layout, verdicts
 from soilbreath.operators.settings import valid_settings
 from soilbreath.plans.flux import FLUX_INPUTS, FluxPlan
 from soilbreath.plans.schedule import SchedulePlan
+from soilbreath.scale.salting import fits_broadcast
 from soilbreath.scale.scratch import materialize, materialize_lookup
 
 _REJECTED_COLUMNS = ["run_id", "line_no", "line_text", "error"]
@@ -111,6 +112,8 @@ class LogPlan:
 
     def standardized_and_rejected(self) -> tuple[DataFrame, DataFrame]:
         """`standardized`, and the lines of the unreadable logs, from one shuffle for both."""
+        if fits_broadcast(self.profiles) and fits_broadcast(self._block_keys):
+            return self.standardized, self.rejected_lines(self.profiles)
         rows = self._numbered(self.lines, self.profiles).where("is_data OR error IS NOT NULL")
         readable, rejected = _store_apart(rows, "row_no", "separator", "format_no", "channels")
         return standardize(readable, "row_no"), rejected

@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lookup tables are much smaller than the readings, so hashing them beats sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Times and settings compress so well that a megabyte of them is too much work for one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Jobs and micro-batches share most of their stages. These let them share compiled code too.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",

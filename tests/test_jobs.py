@@ -17,6 +17,7 @@ from soilbreath.operators.statistics import METRICS
 from soilbreath.plans import FeedPlan
 from soilbreath.queries import feed, settings
 from soilbreath.queries.logs import validate_logs, write_sample_reports
+from soilbreath.sources.archive import Archive
 from soilbreath.sources.stored_table import StoredTable
 from tests.comparing import assert_same_rows, defined
 from tests.made_up import config_text, lay_out_files, log_text, run, table
@@ -155,9 +156,11 @@ def test_strict_mode_names_the_rejected_logs(odd):
         validate_logs(odd.spark, odd.folder, strict=True)
 
 
-def test_a_folder_is_standardized_whatever_the_settings(odd, log_folder, tmp_path):
-    options = logs.LogOptions(odd["gas_headers"])
-    rows = logs.standardize_log_folder(odd.spark, log_folder, str(tmp_path), options)
+@pytest.mark.parametrize("session", ["spark", "salting_spark"])
+def test_a_folder_is_standardized_without_settings(request, session, odd, log_folder, tmp_path):
+    spark = request.getfixturevalue(session)
+    options = logs.LogOptions(Archive(spark, odd.folder)["gas_headers"])
+    rows = logs.standardize_log_folder(spark, log_folder, str(tmp_path), options)
     assert_same_rows(rows, defined(odd, "standardized_rows"))
     set_aside = stored(odd.spark, tmp_path, "quarantine").select("run_id").distinct()
     assert {row.run_id for row in set_aside.collect()} == set(range(112, 123))

@@ -52,13 +52,14 @@ class StoredTable:
     that stops earlier leaves the table as it was, and nothing is ever rewritten or deleted. A
     commit with the `label` of the last labelled one is skipped, so a replayed batch is harmless.
 
-    Every eight folders of like age are folded into one, so a read after n commits opens about
-    log n folders.
+    A stream commits without end, so with `folds_itself` every eight folders of like age are folded
+    into one. A read after n commits then opens about log n folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, folds_itself: bool = False):
         self.spark = spark
         self.path = path
+        self._folds_itself = folds_itself
         self._schemas: dict[str, StructType] = {}
         self._version = _Version()
 
@@ -114,6 +115,10 @@ class StoredTable:
             return current._replace(parts=parts, label=label or current.label)
 
         self._publish(with_part)
+        if self._folds_itself:
+            self._fold_newest()
+
+    def _fold_newest(self) -> None:
         while len(newest := self._version.parts[-_PARTS_PER_FOLD:]) == _PARTS_PER_FOLD:
             if newest[0].times_folded > newest[-1].times_folded:
                 break

@@ -36,7 +36,7 @@ class StreamJob(ABC):
 
     def table(self, name: str) -> StoredTable:
         """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.output_folder}/{name}")
+        return StoredTable(self.spark, f"{self.output_folder}/{name}", folds_itself=True)
 
     def read(self) -> DataFrame:
         """The current results."""

@@ -175,7 +175,7 @@ def test_overlapping_writes_are_kept_or_fail_loudly(spark, tmp_path, monkeypatch
 
 def test_many_commits_are_folded_into_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "_PARTS_PER_FOLD", 2)
-    table, expected = StoredTable(spark, str(tmp_path)), {}
+    table, expected = StoredTable(spark, str(tmp_path), folds_itself=True), {}
     for commit in range(14):
         added, withdrawn = commit % 9, commit * 5 % 9
         keys = spark.range(1, numPartitions=1).select(F.explode(F.lit([added, withdrawn])))

@@ -16,8 +16,15 @@ from soilbreath.operators.verdicts import (
 from soilbreath.plans.logs import LogPlan, standardize
 from soilbreath.scale.salting import rows_with_ids
 from soilbreath.scale.scratch import materialize_lookup
+from soilbreath.session import read_with_defaults
 from soilbreath.sources.filesystem import full_path
-from soilbreath.sources.text_reader import TextFiles, list_folder, store_files, watch_folder
+from soilbreath.sources.text_reader import (
+    SMALL_FILE_DEFAULTS,
+    TextFiles,
+    list_folder,
+    store_arrivals,
+    watch_folder,
+)
 from soilbreath.streaming.job import StreamJob
 
 
@@ -43,10 +50,13 @@ class FinishedLogs(StreamJob):
         self._verdicts = self.table("verdicts")
 
     def watch(self, inbox: str, **options) -> DataFrame:
-        return watch_folder(self.spark.readStream.options(**options), inbox)
+        def read(session: SparkSession) -> DataFrame:
+            return watch_folder(session.readStream.options(**options), inbox)
+
+        return read_with_defaults(self.spark, SMALL_FILE_DEFAULTS, read)
 
     def land(self, batch: DataFrame) -> TextFiles:
-        return store_files(self.spark, batch, "run_id")
+        return store_arrivals(self.spark, batch, "run_id")
 
     def apply(self, batch: TextFiles, label: str) -> None:
         logs = LogPlan(batch.lines, self._gas_headers)

@@ -10,12 +10,9 @@ from soilbreath.operators.flux import attach_molar_mass, flux_of, with_flux
 from soilbreath.operators.settings import valid_settings
 from soilbreath.plans.flux import FluxPlan
 from soilbreath.plans.schedule import SchedulePlan
-from soilbreath.scale.salting import BLOCK_SIZE, block_of, join_lookup
+from soilbreath.scale.salting import MAX_BLOCK_ROWS, block_of, join_lookup
 from soilbreath.scale.scratch import materialize_lookup
 
-# A fuller block is mostly repeats, which then get a shuffle of their own that combines them early.
-_MAX_BLOCK_ROWS = BLOCK_SIZE * 9 // 8
-
 
 class FeedPlan(SchedulePlan):
     """The feed's timed readings on their schedules. Its `run_facts` also hold `measured`."""
@@ -36,7 +33,7 @@ class FeedPlan(SchedulePlan):
             F.min_by("origin", "first_seq").alias("origin"),
             F.bit_or("measured").alias("measured"),
             (F.count("*") > 1).alias("is_long"),
-            (F.max("n_rows") > _MAX_BLOCK_ROWS).alias("is_crowded"),
+            (F.max("n_rows") > MAX_BLOCK_ROWS).alias("is_crowded"),
         )
         # Runs without settings are shuffled before they are dropped, so they count as crowded too.
         facts = materialize_lookup(observed.join(valid_settings(runs), "run_id", "left"))

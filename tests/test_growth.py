@@ -1,6 +1,13 @@
 """Costs that grow with the archive: listings, sorts, shuffles and stored copies."""
 
-from soilbreath.sources import text_reader
+import re
+from pathlib import Path
+
+import pyarrow as pa
+
+from soilbreath.plans import flux
+from soilbreath.queries import inputs
+from soilbreath.sources import text_reader, text_writer
 from soilbreath.streaming import FinishedLogs
 
 
@@ -29,3 +36,29 @@ def test_a_watched_folder_is_read_whole_by_one_source_in_few_tasks(spark, tmp_pa
     assert len(query.lastProgress["sources"]) == 1
     assert found == {1: long_log, 2: ["a", "é"], **short_logs}
     assert max(n_tasks) < 4 * n_cores
+
+
+def test_a_path_is_stored_once_and_not_with_every_line(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a\nb\nc\n")
+    lines = text_reader.read_folder(spark, str(tmp_path), "run_id").lines
+    assert sorted(lines.collect()) == [(1, 0, "a"), (1, 1, "b"), (1, 2, "c")]
+    copies = [file for file in lines.inputFiles() if "kind=listed" not in file]
+    assert spark.read.parquet(*copies).where("file_path IS NOT NULL").count() == 1
+
+
+def test_each_task_drafts_in_its_own_folder_and_reports_in_bulk(tmp_path):
+    lines = pa.record_batch({"file_name": list("abc"), "part": [0] * 3, "line_text": [b"x"] * 3})
+    [first], [second] = (text_writer._write_drafts([lines], tmp_path.as_uri()) for _ in range(2))
+    drafts = [Path(draft) for batch in (first, second) for draft in batch["draft"].to_pylist()]
+    assert [draft.read_text() for draft in drafts] == ["x\n"] * 6
+    assert len({draft.parent for draft in drafts}) == 2
+
+
+def test_shown_readings_are_chosen_and_given_figures_in_one_shuffle(
+    salting_spark, fleet, monkeypatch, capsys
+):
+    stored, store = [], flux.materialize
+    monkeypatch.setattr(flux, "materialize", lambda rows: stored.append(rows) or store(rows))
+    assert not inputs.flux_plan(salting_spark, fleet.folder).shown.isEmpty()
+    stored[-1].explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*co2_ppm", capsys.readouterr().out)) == 1

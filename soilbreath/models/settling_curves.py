@@ -17,8 +17,15 @@ from pyspark.sql import functions as F
 
 from soilbreath.functions.numbers import quotient, steady_avg
 from soilbreath.functions.times import minutes_between
-from soilbreath.operators.feed import gas_values
-from soilbreath.scale.salting import BLOCK_SIZE, join_lookup, split_by_size, with_totals
+from soilbreath.operators.feed import GAS_COLUMNS, gas_values
+from soilbreath.operators.schedule import SLOT
+from soilbreath.scale.salting import (
+    BLOCK_SIZE,
+    join_lookup,
+    partition_finely,
+    split_by_size,
+    with_totals,
+)
 from soilbreath.scale.scratch import materialize
 from soilbreath.scale.shipping import ship_with_tasks
 
@@ -38,13 +45,14 @@ def settling_time_constants(marked: DataFrame, limit: int = BLOCK_SIZE) -> DataF
 
     No array holds more than `limit` points of a slot.
     """
-    short, long = split_by_size(materialize(_slot_points(marked)), _SLOT, "seq", limit)
-    curves = materialize(_as_curves(short))
+    short, long = split_by_size(materialize(_slot_readings(marked)), SLOT, "seq", limit)
+    # A reading crosses the shuffle as one row, and only then becomes one row per gas.
+    curves = materialize(_as_curves(_slot_points(partition_finely(short, ["run_id", "stretch"]))))
     shares = curves.select(*_CHANNEL, "points").mapInArrow(
         _rss_at_nodes, "run_id BIGINT, gas STRING, rss ARRAY<DOUBLE>"
     )
     if long is not None:
-        long = materialize(_centred(long))
+        long = materialize(_centred(materialize(_slot_points(long).drop("stretch"))))
         shares = shares.unionByName(_rss_at_nodes_from_sums(long))
     node_sums = F.expr(f"array({', '.join(f'sum(rss[{i}])' for i in range(len(_NODES)))})")
     taus = materialize(
@@ -69,15 +77,25 @@ def settling_time_constants(marked: DataFrame, limit: int = BLOCK_SIZE) -> DataF
     )
 
 
-def _slot_points(marked: DataFrame) -> DataFrame:
-    """Per slot and gas: one point per clock tick within the slot's scheduled length.
+def _slot_readings(marked: DataFrame) -> DataFrame:
+    """The readings within their slot's scheduled length, `t` minutes after its start.
 
-    Readings at the same tick merge into a weighted point; their `scatter` adds to any fit's rss.
+    Neighbouring cycles share a `stretch` and stay together, to be added up early.
     """
     t = minutes_between(F.col("slot_start"), F.col("datetime"))
+    stretch = quotient(F.col("cycle"), _CYCLES_TOGETHER).alias("stretch")
+    within = marked.withColumn("t", t).where("t < minutes_per_sample")
+    return within.select(*SLOT, stretch, "seq", "t", *GAS_COLUMNS)
+
+
+def _slot_points(readings: DataFrame) -> DataFrame:
+    """Per slot and gas: one point per clock tick.
+
+    Readings at the same tick merge into a weighted point; their `scatter` adds to any fit's rss.
+    """
     return (
-        gas_values(marked.withColumn("t", t).where("t < minutes_per_sample"))
-        .groupBy(*_SLOT, "t")
+        gas_values(readings)
+        .groupBy("stretch", *_SLOT, "t")
         .agg(
             F.min("seq").alias("seq"),
             F.count("*").alias("n"),
@@ -88,11 +106,9 @@ def _slot_points(marked: DataFrame) -> DataFrame:
 
 
 def _as_curves(points: DataFrame) -> DataFrame:
-    """Each slot's `points` as an array. Neighbouring cycles stay together, to be added up early."""
+    """Each slot's `points` as an array."""
     return (
-        points.withColumn("stretch", quotient(F.col("cycle"), _CYCLES_TOGETHER))
-        .repartition(*_CHANNEL, "stretch")
-        .groupBy("stretch", *_SLOT)
+        points.groupBy("stretch", *_SLOT)
         .agg(
             F.sort_array(F.collect_list(F.struct("t", "n", "mean"))).alias("points"),
             F.sum("n").alias("n_values"),
@@ -107,7 +123,8 @@ def _centred(points: DataFrame) -> DataFrame:
     """Measure `t` from each slot's first point and `mean` from its mean, to keep sums accurate."""
     t, n, mean = F.col("t"), F.col("n"), F.col("mean")
     totals = {"first_t": (F.min, t), "total": (F.sum, n * mean), "total_n": (F.sum, n)}
-    return with_totals(points, _SLOT, "seq", **totals).withColumns(
+    counted = with_totals(points, _SLOT, "seq", n_times=(F.sum, F.lit(1)), **totals)
+    return counted.where(F.col("n_times") >= MIN_TIMES).withColumns(
         {"t": t - F.col("first_t"), "mean": mean - F.col("total") / F.col("total_n")}
     )
 

@@ -4,13 +4,34 @@ import re
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 
+from soilbreath.models.settling_curves import settling_time_constants
 from soilbreath.plans import flux
 from soilbreath.queries import inputs
+from soilbreath.scale import salting, scratch
 from soilbreath.sources import text_reader, text_writer
 from soilbreath.streaming import FinishedLogs
 
 
+@pytest.fixture
+def stored_plans(monkeypatch, capsys) -> list[str]:
+    """The plan of each intermediate table that is stored during the test."""
+    plans, write = [], scratch.write_splittable
+
+    def explain_and_write(rows, *place):
+        rows.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        write(rows, *place)
+
+    monkeypatch.setattr(scratch, "write_splittable", explain_and_write)
+    return plans
+
+
+def shuffled_columns(plans: list[str]) -> list[str]:
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans))
+
+
 def test_a_watched_folder_is_read_whole_by_one_source_in_few_tasks(spark, tmp_path):
     inbox, found, n_tasks = tmp_path / "inbox", {}, []
     n_cores = spark.sparkContext.defaultParallelism
@@ -62,3 +83,16 @@ def test_shown_readings_are_chosen_and_given_figures_in_one_shuffle(
     assert not inputs.flux_plan(salting_spark, fleet.folder).shown.isEmpty()
     stored[-1].explain("formatted")
     assert len(re.findall(r"\) Exchange\nInput .*co2_ppm", capsys.readouterr().out)) == 1
+
+
+def test_settling_curves_are_gathered_without_shuffling_single_values(fleet, stored_plans):
+    marked = inputs.feed_plan(fleet.spark, fleet.folder).marked
+    assert not settling_time_constants(marked).isEmpty()
+    shuffled = shuffled_columns(stored_plans)
+    assert any(" t#" in columns for columns in shuffled)
+    assert not any(" t#" in columns and " gas#" in columns for columns in shuffled)
+
+
+def test_fine_partitions_grow_in_number_with_the_input(spark, capsys):
+    salting.partition_finely(spark.range(1000 << 19), ["id"]).explain()
+    assert re.search(r"hashpartitioning\(id#\d+L, 1000\)", capsys.readouterr().out)

@@ -10,6 +10,7 @@ from soilbreath.models.settling_curves import settling_time_constants
 from soilbreath.plans import flux
 from soilbreath.queries import inputs
 from soilbreath.scale import salting, scratch
+from soilbreath.session import shared_default
 from soilbreath.sources import text_reader, text_writer
 from soilbreath.streaming import FinishedLogs
 
@@ -96,3 +97,30 @@ def test_settling_curves_are_gathered_without_shuffling_single_values(fleet, sto
 def test_fine_partitions_grow_in_number_with_the_input(spark, capsys):
     salting.partition_finely(spark.range(1000 << 19), ["id"]).explain()
     assert re.search(r"hashpartitioning\(id#\d+L, 1000\)", capsys.readouterr().out)
+
+
+def test_partitioned_copies_are_written_without_sorting(spark, monkeypatch):
+    key, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], scratch.write_splittable
+    monkeypatch.setattr(
+        scratch, "write_splittable", lambda *args: seen.append(spark.conf.get(key)) or write(*args)
+    )
+    rows = spark.range(200, numPartitions=1).selectExpr("id", "id % 20 AS part")
+    assert sorted(scratch.materialize(rows, partition_by="part").collect()) == rows.collect()
+    assert int(seen[0]) > 1
+    assert spark.conf.get(key, None) is None
+
+
+def test_a_shared_default_lasts_until_its_last_user_is_done(spark):
+    first, second = (shared_default(spark, "soilbreath.example", "on") for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("soilbreath.example") == "on"
+    assert spark.conf.get("soilbreath.example", None) is None
+
+
+def test_rows_are_not_sorted_to_meet_their_runs(salting_spark, capsys):
+    rows = salting.with_salt(salting_spark.range(99).selectExpr("id % 9 AS run_id", "id"), "id")
+    runs = salting_spark.range(9).toDF("run_id")
+    salting.partition_and_join(rows, runs, ["run_id"], rows).explain()
+    assert re.search(r"ShuffledHashJoin \[run_id#\d+L, _salt", capsys.readouterr().out)

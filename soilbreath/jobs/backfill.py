@@ -63,9 +63,7 @@ class Backfill:
             attempt += finished.agg(F.max("attempt")).first()[0] or 0
             pending = join_lookup(pending, finished, ["run_id"], "line_no", "left_anti")
         number = F.pmod(F.xxhash64("run_id"), F.lit(n_batches))
-        # Rebalancing gives a batch a few full files, rather than a sliver from every task.
-        sorted_out = pending.withColumn("batch", number).hint("rebalance", "batch")
-        batches = materialize(sorted_out, partition_by="batch")
+        batches = materialize(pending.withColumn("batch", number), partition_by="batch")
         for [batch] in sorted(batches.select("batch").distinct().collect()):
             yield Batch(batches.where(F.col("batch") == batch).drop("batch"), attempt)
 

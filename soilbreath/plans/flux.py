@@ -45,6 +45,7 @@ class FluxPlan:
         self._readings = mark_blanks(settled.select(*FLUX_INPUTS, *gas_columns))
         self._readings_are_stored = is_stored
         self._unpivot = unpivot
+        self._stored_shown: DataFrame | None = None
 
     def store_readings(self) -> "FluxPlan":
         """Store the settled readings, for callers that pass over them more than once."""
@@ -93,15 +94,21 @@ class FluxPlan:
         """All six metrics for every non-blank reading and gas."""
         return self._correct(self._non_blank_readings, self.slot_figures, SLOT)
 
-    @cached_property
+    @property
     def shown(self) -> DataFrame:
         """The non-blank readings that reports show, the first at each time, with `figures`."""
-        return materialize(self._show())
+        if self._stored_shown is None:
+            self._stored_shown = materialize(self._show())
+        return self._stored_shown
 
     @property
     def reported(self) -> DataFrame:
-        """The six metrics for each gas of the readings that reports show."""
-        return subtract_blank(statistics.with_own_figures(self._unpivot(self.shown)))
+        """The six metrics for each gas of the readings that reports show.
+
+        This takes one pass over them, so it uses the stored `shown` only if that is there already.
+        """
+        shown = self._stored_shown or self._show()
+        return subtract_blank(statistics.with_own_figures(self._unpivot(shown)))
 
     @property
     def _non_blank_readings(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
+from soilbreath.jobs.backfill import Backfill
 from soilbreath.models.settling_curves import settling_time_constants
 from soilbreath.plans import flux
 from soilbreath.queries import inputs
@@ -124,3 +125,15 @@ def test_rows_are_not_sorted_to_meet_their_runs(salting_spark, capsys):
     runs = salting_spark.range(9).toDF("run_id")
     salting.partition_and_join(rows, runs, ["run_id"], rows).explain()
     assert re.search(r"ShuffledHashJoin \[run_id#\d+L, _salt", capsys.readouterr().out)
+
+
+def test_a_backfill_neither_shuffles_into_batches_nor_stores_results_twice(
+    odd, stored_plans, tmp_path
+):
+    tables = [odd[name] for name in ("log_lines", "runs", "gas_headers", "gas_masses")]
+    backfill = Backfill(*tables, str(tmp_path))
+    batch = next(backfill.pending_batches(2))
+    assert not shuffled_columns(stored_plans)
+    backfill.write(batch)
+    assert not backfill.results.read().isEmpty()
+    assert not any("figures#" in plan and "fluxes#" in plan for plan in stored_plans)

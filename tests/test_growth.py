@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from soilbreath.jobs.backfill import Backfill
+from soilbreath.jobs.reports import describe_reports
 from soilbreath.models.settling_curves import settling_time_constants
 from soilbreath.plans import flux
 from soilbreath.queries import inputs
@@ -137,3 +138,21 @@ def test_a_backfill_neither_shuffles_into_batches_nor_stores_results_twice(
     backfill.write(batch)
     assert not backfill.results.read().isEmpty()
     assert not any("figures#" in plan and "fluxes#" in plan for plan in stored_plans)
+
+
+def test_reports_are_described_from_their_files_without_a_copy(spark, stored_plans, tmp_path):
+    header = "cycle,sample,datetime,CO2_flux"
+    (tmp_path / "reports").mkdir()
+    for sample, n_rows in enumerate([100_000, 1, 0]):
+        rows = "".join(f"1,{sample},time {row},0.5\n" for row in range(n_rows))
+        (tmp_path / "reports" / f"{sample}.csv").write_text(f"{header}\n{rows}")
+    index = spark.range(4).selectExpr(
+        "7L AS run_id", "id AS sample", "'a' AS report_name", "'reports/'||id||'.csv' report_path"
+    )
+    described = describe_reports(index, str(tmp_path)).drop("run_id", "report_name")
+    assert sorted(described.collect()) == [
+        (0, f"{tmp_path}/reports/0.csv", header, 100_000, "time 0", "time 99999"),
+        (1, f"{tmp_path}/reports/1.csv", header, 1, "time 0", "time 0"),
+        (2, f"{tmp_path}/reports/2.csv", header, 0, None, None),
+    ]
+    assert not stored_plans

@@ -16,8 +16,9 @@ from soilbreath.operators.settings import valid_settings
 from soilbreath.operators.statistics import SLOT_COLUMNS, correct_slots, flux_moments, merge_moments
 from soilbreath.plans import FeedPlan
 from soilbreath.plans.feed import feed_flux
+from soilbreath.plans.flux import FLUX_INPUTS
 from soilbreath.scale.ranges import covering_filter
-from soilbreath.scale.salting import join_lookup, rows_with_ids
+from soilbreath.scale.salting import block_of, join_lookup, rows_with_ids
 from soilbreath.scale.scratch import materialize, materialize_lookup
 from soilbreath.sources.stored_table import StoredTable
 from soilbreath.streaming.job import StreamJob
@@ -52,10 +53,12 @@ class LiveSlotStatistics(StreamJob):
         facts = materialize_lookup(self._run_facts(batch))
         is_first = not self._seen.exists()
         readings = batch if is_first else self._with_earlier_readings(batch, facts)
-        marked = materialize(FeedPlan(readings, facts.withColumn("is_long", F.lit(True))).marked)
+        marked = _store_marked(readings, facts)
         moments = flux_moments(feed_flux(marked.where("settled"), self._gas_masses).fluxes)
         cycles = marked.select(_CYCLE).distinct()
-        if not is_first:
+        if is_first:
+            cycles = materialize_lookup(cycles)
+        else:
             cycles, moments = self._merge_with_stored(cycles, moments, facts)
         moments = materialize_lookup(moments)
 
@@ -173,6 +176,17 @@ class RunStatusBoard(StreamJob):
         self.results.replace(latest.select("run_id"), rows, label)
 
 
+def _store_marked(readings: DataFrame, facts: DataFrame) -> DataFrame:
+    """The readings with `settled` and what their fluxes need.
+
+    Only runs whose readings here span several blocks take the second pass for their slots' starts.
+    """
+    is_long = (block_of(F.min("seq")) != block_of(F.max("seq"))).alias("is_long")
+    sized = materialize_lookup(facts.join(readings.groupBy("run_id").agg(is_long), "run_id"))
+    wanted = dict.fromkeys([*readings.columns, *FLUX_INPUTS, "measured", "settled"])
+    return materialize(FeedPlan(readings, sized).marked.select(*wanted))
+
+
 def _of_runs(table: StoredTable, facts: DataFrame) -> DataFrame:
     """The stored rows of these runs, and whether their run has `moved`."""
     theirs = rows_with_ids(table.read(), facts.select("run_id"), "cycle")

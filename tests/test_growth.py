@@ -9,12 +9,13 @@ import pytest
 from soilbreath.jobs.backfill import Backfill
 from soilbreath.jobs.reports import describe_reports
 from soilbreath.models.settling_curves import settling_time_constants
+from soilbreath.operators import schedule
 from soilbreath.plans import flux
 from soilbreath.queries import inputs
 from soilbreath.scale import salting, scratch
 from soilbreath.session import shared_default
 from soilbreath.sources import text_reader, text_writer
-from soilbreath.streaming import FinishedLogs
+from soilbreath.streaming import FinishedLogs, LiveSlotStatistics
 
 
 @pytest.fixture
@@ -156,3 +157,10 @@ def test_reports_are_described_from_their_files_without_a_copy(spark, stored_pla
         (2, f"{tmp_path}/reports/2.csv", header, 0, None, None),
     ]
     assert not stored_plans
+
+
+def test_live_slots_of_short_runs_take_no_second_pass(fleet, monkeypatch, tmp_path):
+    monkeypatch.setattr(schedule, "start_notices", lambda _: pytest.fail("a second pass"))
+    job = LiveSlotStatistics(fleet.spark, str(tmp_path), fleet["runs"], fleet["gas_masses"])
+    job.apply(fleet["readings"].drop("received_at").where("seq BETWEEN 0 AND 999"), "batch0")
+    assert not job.read().isEmpty()

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soilbreath.functions.times import period_number
-from soilbreath.gases import FEED_CHANNELS
-from soilbreath.operators.feed import distinct_readings, is_late
-from soilbreath.scale.ordering import merge_spans, with_preceding, with_previous
+from soilbreath.operators.feed import GAS_COLUMNS, distinct_readings, gas_values, is_late
+from soilbreath.scale.ordering import distinct_in_blocks, merge_spans, with_preceding, with_previous
 from soilbreath.scale.ranges import explode_range
 from soilbreath.scale.scratch import materialize
 
@@ -80,19 +79,11 @@ def overlapping_runs(readings: DataFrame, runs: DataFrame) -> DataFrame:
 def stuck_channels(readings: DataFrame, min_length: int = 4) -> DataFrame:
     """Streaks in which a gas channel repeats exactly one value. Nulls don't break a streak."""
     channel = ["run_id", "gas"]
-    latest = {
-        f"before_{c.column}": (
-            F.max,
-            F.expr(f"IF({c.column} IS NULL, NULL, struct(seq, {c.column} AS value))"),
-        )
-        for c in FEED_CHANNELS
-    }
-    cells = ", ".join(f"'{c.gas}', {c.column}, before_{c.column}" for c in FEED_CHANNELS)
+    distinct = distinct_in_blocks(readings.select("run_id", "seq", *GAS_COLUMNS), ["run_id"], "seq")
     repeats = materialize(
-        with_preceding(distinct_readings(readings), ["run_id"], "seq", **latest)
-        .selectExpr("run_id", "seq", f"stack({len(latest)}, {cells}) AS (gas, value, before)")
-        .where("value = before.value")
-        .selectExpr(*channel, "value", "before.seq AS start", "seq AS end", "1L AS n")
+        with_previous(gas_values(distinct), channel, "seq", ["seq", "value"])
+        .where("value = previous_value")
+        .selectExpr(*channel, "value", "previous_seq AS start", "seq AS end", "1L AS n")
     )
     streaks = merge_spans(repeats, [*channel, "value"], "start", lambda end, start: start <= end)
     return streaks.selectExpr(

@@ -9,18 +9,31 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from soilbreath.scale.salting import Total, block_of
+from soilbreath.scale.salting import MAX_BLOCK_ROWS, Total, block_of, partition_finely
 
 _BLOCK = "_block"
 
 
+def distinct_in_blocks(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """One row per group and position, in small tasks that `with_previous` needs no shuffle after.
+
+    That also holds once the rows have been multiplied into finer groups.
+    """
+    sizes = rows.groupBy(*keys, block_of(position)).agg(F.count("*").alias("_size"))
+    if not sizes.where(F.col("_size") > MAX_BLOCK_ROWS).isEmpty():
+        rows = rows.dropDuplicates([*keys, position])
+    blocks = partition_finely(rows.withColumn(_BLOCK, block_of(position)), [*keys, _BLOCK])
+    return blocks.dropDuplicates([*keys, _BLOCK, position])
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], position: str, columns: Sequence[str]
 ) -> DataFrame:
     """Add `previous_<column>`, like `lag`. Positions must be unique within a group."""
     block = Window.partitionBy(*keys, _BLOCK).orderBy(position)
     group = Window.partitionBy(*keys).orderBy(position)
-    marked = rows.withColumn(_BLOCK, block_of(position)).withColumns(
+    blocked = rows if _BLOCK in rows.columns else rows.withColumn(_BLOCK, block_of(position))
+    marked = blocked.withColumns(
         {
             **{f"previous_{name}": F.lag(name).over(block) for name in columns},
             "_opens": F.lag(position).over(block).isNull(),

@@ -5,12 +5,15 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from soilbreath.jobs.backfill import Backfill
 from soilbreath.jobs.reports import describe_reports
 from soilbreath.models.settling_curves import settling_time_constants
 from soilbreath.operators import schedule
+from soilbreath.operators.feed import GAS_COLUMNS
 from soilbreath.plans import flux
+from soilbreath.quality.feed import stuck_channels
 from soilbreath.queries import inputs
 from soilbreath.scale import salting, scratch
 from soilbreath.session import shared_default
@@ -164,3 +167,14 @@ def test_live_slots_of_short_runs_take_no_second_pass(fleet, monkeypatch, tmp_pa
     job = LiveSlotStatistics(fleet.spark, str(tmp_path), fleet["runs"], fleet["gas_masses"])
     job.apply(fleet["readings"].drop("received_at").where("seq BETWEEN 0 AND 999"), "batch0")
     assert not job.read().isEmpty()
+
+
+def test_streaks_cross_blocks_and_take_one_shuffle_of_the_readings(spark, stored_plans):
+    values = {0: 1.0, 1: 2.0, 16_383: 2.0, 16_384: None, 40_000: 2.0, 90_000: 2.0, 90_001: 3.0}
+    rows = spark.createDataFrame([*values.items()] * 2, "seq BIGINT, co2_ppm DOUBLE")
+    others = {name: F.lit(None).cast("double") for name in GAS_COLUMNS if name != "co2_ppm"}
+    streaks = stuck_channels(rows.withColumns({"run_id": F.col("seq") * 0 + 7, **others}))
+    assert streaks.collect() == [(7, "CO2", 1, 90_000, 4, 2.0)]
+    [plan] = stored_plans
+    assert "SortAggregate" not in plan
+    assert not any("valueSet" in columns for columns in shuffled_columns([plan]))
